@@ -1,10 +1,12 @@
 """The results of the jobs, stated a second time as DuckDB queries over the raw tables.
 
-Each query is a file in the `sql` folder beside the jobs, named for what it computes. A line
-`-- uses: a, b` lets it select from other such files. The jobs never run this SQL; the tests do.
+Each query is a file in the `sql` folder beside the jobs, named for what it computes. A line `-- uses: a, b`
+lets it select from other such files, and `-- uses: c as a` makes `c` stand in for `a` throughout. The jobs
+never run this SQL; the tests do.
 """
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
 
@@ -18,13 +20,18 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement for the query, with all that it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_in_order(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _in_order(name: str) -> list[str]:
-    used = [each for line in _USES.findall(_texts()[name]) for each in line.split(", ")]
-    return [*(step for each in used for step in _in_order(each)), name]
+    steps: dict[str, str] = {}
+    for alias, file in _in_order(name, name):
+        steps.setdefault(alias, f"{alias} AS (\n{_texts()[file]})")
+    return "WITH RECURSIVE " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+
+
+def _in_order(alias: str, file: str) -> Iterator[tuple[str, str]]:
+    for line in _USES.findall(_texts()[file]):
+        for used in line.split(", "):
+            used_file, _, used_alias = used.partition(" as ")
+            yield from _in_order(used_alias or used_file, used_file)
+    yield alias, file
 
 
 @cache

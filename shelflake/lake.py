@@ -1,7 +1,6 @@
 """Where a job finds its input and leaves its output."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +25,9 @@ class Lake:
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self.is_temporary = output_dir is None
-        self._given_output_dir = output_dir
+        self.output_dir = output_dir or scratch_folder(spark, "output")
         self._folders: dict[str, OutputFolder] = {}
 
-    @cached_property
-    def output_dir(self) -> str:
-        return self._given_output_dir or scratch_folder(self.spark, "output")
-
     def source_path(self, spec: TableSpec) -> str:
         return f"{self.source_dir}/{spec.name}.parquet"
 
@@ -52,7 +46,7 @@ class Lake:
 
     def is_stored(self, spec: TableSpec) -> bool:
         """Whether a job has written the table to the output."""
-        return (not self.is_temporary or spec.name in self._folders) and self.table(spec).exists()
+        return self.table(spec).exists()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the output table of that name, and return its rows as stored."""

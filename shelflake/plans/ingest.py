@@ -1,76 +1,12 @@
 """Jobs that turn the crawler's log into bronze rows."""
 
-import logging
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
+from shelflake.loader import BronzeLoader
 from shelflake.operators import crawl_log, url_queue
-from shelflake.operators.joins import lookup
-from shelflake.operators.sequences import with_run_numbers
-from shelflake.sources import schemas
-from shelflake.sources.schemas import BRONZE, CRAWL_SESSIONS, FETCH_ATTEMPTS, URL_QUEUE, VISIT_KEY
-
-log = logging.getLogger(__name__)
-
-_MAX_ID = 2**63 - 1
-
-
-class BronzeLoader:
-    """Appends crawler attempts to bronze, each at most once, however often a load is stopped or repeated."""
-
-    def __init__(self, lake: Lake):
-        self.lake = lake
-        self.table = lake.table(BRONZE)
-
-    def load(self) -> DataFrame:
-        """Append the visits that the queue waits for, then mark their addresses. Returns the new rows.
-
-        Each of the two writes is all or nothing. After a stop between them, the next load chooses the same
-        visits, finds their attempts stored, and only marks the addresses.
-        """
-        visits = self.waiting_visits()
-        appended = self.append_visits(visits)
-        self.lake.table(URL_QUEUE).replace(url_queue.mark_processed(self.lake.queue(), visits))
-        counts = (F.count_if(F.col("endpoint") == name) for name in (schemas.REVIEW_STATS, schemas.REVIEWS))
-        log.info("Appended %d statistics responses and %d review pages.", *appended.agg(*counts).first())
-        return appended
-
-    def waiting_visits(self) -> DataFrame:
-        return crawl_log.visits_to_load(self.attempts, self.lake.queue())
-
-    def append_visits(self, visits: DataFrame) -> DataFrame:
-        return self.append(lookup(self.attempts, visits, VISIT_KEY, "inner"), crawl_log.id_span(self.attempts))
-
-    def append(self, attempts: DataFrame, span: tuple[int, int]) -> DataFrame:
-        """Append those of `attempts` that are not stored yet. Their ids must lie within `span`."""
-        sessions = self.lake.source(CRAWL_SESSIONS)
-        rows = crawl_log.not_in(crawl_log.bronze_rows(attempts, sessions), self.table.read(), span)
-        return self.table.append(self._with_ids(rows, span))
-
-    @cached_property
-    def attempts(self) -> DataFrame:
-        """The log as it was when first read, so that all steps of a load see the same files."""
-        return self.lake.source(FETCH_ATTEMPTS)
-
-    @cached_property
-    def _last_id(self) -> int:
-        stored = self.lake.bronze() if self.lake.has_source(BRONZE) else self.table.read()
-        return stored.agg(F.max("id")).first()[0] or 0
-
-    def _with_ids(self, rows: DataFrame, span: tuple[int, int]) -> DataFrame:
-        """Give rows ids above all stored ones, rising with `attempt_id`."""
-        first, last = span
-        base = self._last_id
-        if max(base, 0) + last - first < _MAX_ID // 2:
-            # Bronze ids may have gaps, so shifting the attempt ids spares a global sort.
-            self._last_id = base + 1 + last - first
-            return rows.withColumn("id", F.col("attempt_id") - first + (base + 1))
-        numbered = with_run_numbers(rows, (), ("attempt_id",), ("attempt_id",))
-        self._last_id = base + numbered.count()
-        return numbered.withColumn("id", F.col("run_no") + base)
+from shelflake.sources.schemas import CRAWL_SESSIONS, FETCH_ATTEMPTS
 
 
 def session_tokens(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

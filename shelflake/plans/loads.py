@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shelflake import refresh
 from shelflake.functions.times import utc_instant
 from shelflake.lake import Lake
+from shelflake.loader import BronzeLoader
 from shelflake.operators import silver
-from shelflake.plans.ingest import BronzeLoader
 from shelflake.sources.schemas import (
     BRONZE,
     GOLD_PRICE_FEATURES,

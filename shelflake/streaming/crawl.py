@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
+from shelflake.loader import BronzeLoader
 from shelflake.operators import bronze, crawl_log, sitemaps, url_queue
-from shelflake.plans.ingest import BronzeLoader
 from shelflake.sources.schemas import (
     BRONZE,
     CRAWL_HEALTH,
