@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelflake.functions.binding import once
 from shelflake.functions.casts import as_int
-from shelflake.functions.json_text import parse_document
+from shelflake.functions.json_text import read_object
 
 # Where the shop puts a product id: product pages, offer pages and the links inside API responses.
 PRODUCT_PAGE_ID = r"-d([0-9]+)\.htm"
@@ -35,7 +36,7 @@ def request_token(html: Column, name: str) -> Column:
 
 def page_offset(request_params: Column) -> Column:
     """The `offset` of a request, or null if it is absent or unreadable."""
-    return as_int(F.get(parse_document(request_params, "struct<offset string>"), 0)["offset"])
+    return F.when(request_params != "{}", once(read_object(request_params, "offset string")["offset"], as_int))
 
 
 def _first_match(text: Column, pattern: str) -> Column:

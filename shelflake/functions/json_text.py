@@ -2,7 +2,8 @@
 
 `from_json` alone cannot tell a valid text from a broken one: it stops after the first value, ignoring what
 follows, and it reports a syntax error in the same way as a field of an unexpected shape. The text is
-therefore parsed inside an envelope whose last field is reached only if all of the text is well formed.
+therefore parsed as the first item of a list whose second item is an end marker. The parser finds the marker
+in that place only if the text is exactly one well-formed value.
 """
 
 from collections.abc import Callable
@@ -17,35 +18,45 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_END_MARKER = '{"end_of_text":true}'
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING_VALUE = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
 
 
-def parse_document(text: Column, schema: str) -> Column:
+def parse_document(text: Column, *fields: str) -> Column:
     """Return an array that holds the parsed document, or null unless `text` is exactly one JSON value.
 
-    Exploding the result parses and filters in one step; a `where` on a parsed column would be pushed below
-    the projection and parse every text a second time. `schema` is a struct type. Any part of the document
-    whose shape contradicts it is null, so a valid text that is not an object gives an array of one null.
+    `fields` declares what to read, each as "name type". Any part of the document whose shape contradicts
+    its type is null, so a valid text that is not an object gives an array of one null.
+
+    Exploding the result parses and filters in one step. A `where` on a parsed column would be pushed below
+    the projection and parse every text a second time.
     """
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    envelope_schema = f"struct<documents array<{schema}>, complete boolean, error string>"
-    regular = _keep_if(F.from_json(envelope, envelope_schema, _STRICT), lambda read: F.isnull(read["error"]))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_MARKER}]}}"))
+    schema = f"struct<items array<struct<{', '.join((*fields, 'end_of_text boolean'))}>>, error string>"
+    regular = once(F.from_json(envelope, schema, _STRICT), lambda read: F.when(F.isnull(read["error"]), read))
     # Only the few texts that `from_json` flags take the slower variant route, which nulls just the odd part.
-    irregular = F.try_variant_get(F.try_parse_json(envelope), "$", envelope_schema)
-    return _keep_if(
-        F.coalesce(regular, irregular), lambda read: read["complete"] & (F.size(read["documents"]) == 1)
-    )["documents"]
+    irregular = F.try_variant_get(F.try_parse_json(envelope), "$", schema)
+
+    def without_marker(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1)["end_of_text"], F.slice(items, 1, 1))
+
+    return once(F.coalesce(regular, irregular)["items"], without_marker)
+
+
+def read_object(text: Column, *fields: str) -> Column:
+    """A struct of the declared `fields`, or null unless `text` is exactly one JSON object."""
+    return F.get(parse_document(text, *fields), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value. Never null."""
-    return F.isnotnull(parse_document(text, "struct<>"))
+    return F.isnotnull(parse_document(text))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one JSON object. Never null."""
-    return F.isnotnull(F.get(parse_document(text, "struct<>"), 0))
+    return F.isnotnull(read_object(text))
 
 
 def field_types(text: Column, nested: str) -> Column:
@@ -53,36 +64,57 @@ def field_types(text: Column, nested: str) -> Column:
 
     The fields of `nested` are named `<nested>.<key>`.
     """
+    return F.coalesce(_field_types_by_variant(text, nested), _field_types_by_text(text, nested))
 
-    def typed_fields(fields: Column, prefix: str) -> Column:
-        return F.transform(
-            F.coalesce(F.map_entries(fields), F.array()),
-            lambda entry: F.struct(
-                F.concat(F.lit(prefix), entry["key"]).alias("field"),
-                _json_type(entry["value"]).alias("json_type"),
-            ),
+
+def _field_types_by_variant(text: Column, nested: str) -> Column:
+    """The fast way. Spark's variant parser refuses a document that repeats a key, which gives null."""
+
+    def json_type(value: Column) -> Column:
+        scalar_types = F.expr("map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean')")
+        return (
+            F.when(F.isnotnull(value.try_cast("struct<>")), "object")
+            .when(F.isnotnull(value.try_cast("array<struct<>>")), "array")
+            .otherwise(F.coalesce(F.try_element_at(scalar_types, F.schema_of_variant(value)), F.lit("number")))
+        )
+
+    def both_levels(envelope: Column) -> Column:
+        top, inner = (F.try_variant_get(envelope, path, "map<string,variant>") for path in ("$[0]", f"$[0].{nested}"))
+        is_one_value = F.try_variant_get(envelope, "$[1].end_of_text", "boolean")
+        return F.when(is_one_value, _typed_fields(top, inner, nested, json_type))
+
+    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))), both_levels)
+
+
+def _field_types_by_text(text: Column, nested: str) -> Column:
+    """The slow way, for any document. With all string values emptied, a value's text gives its type."""
+
+    def json_type(value: Column) -> Column:
+        return (
+            F.when(F.isnull(value), "null")
+            .when(value == "", "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
         )
 
     def both_levels(top: Column) -> Column:
         inner_text = F.try_element_at(top, F.lit(nested))
         inner = F.when(inner_text.startswith("{"), F.from_json(inner_text, "map<string,string>"))
-        return F.array_union(typed_fields(top, ""), typed_fields(inner, f"{nested}."))
+        return F.array_distinct(_typed_fields(top, inner, nested, json_type))
 
-    # Read as text, "12" and 12 look alike. With all string values emptied, a value's text gives its type.
     skeleton = F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
     return F.when(is_json_object(text), once(F.from_json(skeleton, "map<string,string>"), both_levels))
 
 
-def _json_type(value: Column) -> Column:
-    return (
-        F.when(F.isnull(value), "null")
-        .when(value == "", "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
+def _typed_fields(top: Column, inner: Column, nested: str, json_type: Callable[[Column], Column]) -> Column:
+    def of_level(fields: Column, prefix: str) -> Column:
+        return F.transform(
+            F.map_entries(fields),
+            lambda entry: F.struct(
+                F.concat(F.lit(prefix), entry["key"]).alias("field"), json_type(entry["value"]).alias("json_type")
+            ),
+        )
 
-def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
-    return once(value, lambda bound: F.when(condition(bound), bound))
+    return F.concat(of_level(top, ""), F.coalesce(of_level(inner, f"{nested}."), F.array()))

@@ -18,7 +18,7 @@ _ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'
 
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _COMMENT_OR_INSTRUCTION = r"<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
-_ROOT = rf"\A[^<]*+(?:<![^<]*+)*+<({URLSET}|{SITEMAP_INDEX})[\s>]"
+_ROOT = rf"\A[^<]*+(?:<[!?][^<]*+)*+<({URLSET}|{SITEMAP_INDEX})[\s>]"
 _REST_OF_OPENING_TAG = r"(?:\s[^<>]*+)?(?<!/)>"
 _LOC = rf"(?s)<loc{_REST_OF_OPENING_TAG}((?:[^<]++|{_CDATA})*+)</loc\s*>"
 _TEXT_PIECE = rf"(?s){_CDATA}|&#?\w+;|[^&<]+|."
@@ -26,7 +26,9 @@ _TEXT_PIECE = rf"(?s){_CDATA}|&#?\w+;|[^&<]+|."
 
 def without_comments(xml: Column) -> Column:
     """Remove comments and processing instructions. The other functions here expect this form."""
-    return F.regexp_replace(xml, rf"(?s)(?=<[!?])(?:({_CDATA})|{_COMMENT_OR_INSTRUCTION})", "$1")
+    removed = F.regexp_replace(xml, rf"(?s)(?=<[!?])(?:({_CDATA})|{_COMMENT_OR_INSTRUCTION})", "$1")
+    # Most documents hold nothing of the kind but the XML declaration, which does no harm.
+    return F.when(xml.rlike(r"<[!?](?!xml\s)"), removed).otherwise(xml)
 
 
 def sitemap_kind(xml: Column) -> Column:
@@ -41,7 +43,7 @@ def sitemap_locs(xml: Column, kind: Column) -> Column:
     )
     # The separator keeps a loc that one entry leaves open from being closed by the next.
     raw = F.regexp_extract_all(F.array_join(entries, "<>"), F.lit(_LOC), 1)
-    return F.array_remove(F.transform(raw, lambda loc: strip_space(decode_text(loc))), "")
+    return F.array_remove(F.transform(F.transform(raw, decode_text), strip_space), "")
 
 
 def decode_text(text: Column) -> Column:
@@ -53,7 +55,7 @@ def decode_text(text: Column) -> Column:
 
 def _contents(xml: Column, tag: str) -> Column:
     """What lies inside each `tag` element, the last of which may be cut off."""
-    return F.regexp_extract_all(xml, F.lit(rf"(?s)<{tag}{_REST_OF_OPENING_TAG}(.*?)(?:</{tag}\s*>|\z)"), 1)
+    return F.regexp_extract_all(xml, F.lit(rf"<{tag}{_REST_OF_OPENING_TAG}((?:[^<]++|<(?!/{tag}\s*>))*+)"), 1)
 
 
 def _decode_piece(piece: Column) -> Column:

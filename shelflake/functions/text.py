@@ -1,5 +1,8 @@
 """Cleaning and splitting free text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ _WARRANTY = r"\A([0-9]{1,3}) (month|year)s?\z"
 
 def strip_space(text: Column) -> Column:
     """Remove outer ASCII white space. No-break spaces stay."""
-    return F.btrim(text, F.lit(ASCII_SPACE))
+    # `btrim` walks through all of a long text, so it is kept for those that have something to trim.
+    is_padded = reduce(or_, map(text.endswith, ASCII_SPACE), text < "!")
+    return F.when(is_padded, F.btrim(text, F.lit(ASCII_SPACE))).otherwise(text)
 
 
 def collapse_space(text: Column) -> Column:

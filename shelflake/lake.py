@@ -3,10 +3,20 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflake.operators import gold, silver
-from shelflake.sources import filesystem, schemas
-from shelflake.sources.schemas import TableSpec
+from shelflake.sources import filesystem
+from shelflake.sources.literals import literal_table
+from shelflake.sources.schemas import (
+    BRONZE,
+    GOLD_PRICE_FEATURES,
+    SILVER_PRODUCT,
+    SILVER_REVIEW,
+    SILVER_REVIEW_STATS,
+    URL_QUEUE,
+    TableSpec,
+)
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import OutputFolder, Table
 
@@ -38,55 +48,82 @@ class Lake:
         """A raw table. Declared columns that its files lack are null."""
         return self.spark.read.schema(spec.ddl).parquet(self.source_path(spec))
 
+    def source_or_empty(self, spec: TableSpec) -> DataFrame:
+        """A raw table that a new lake does not have yet."""
+        return self.source(spec) if self.has_source(spec) else literal_table(self.spark, [], spec.ddl)
+
     def folder(self, name: str) -> OutputFolder:
+        """The output of that name: a table, an export or a model."""
         return self._folders.setdefault(name, OutputFolder(self.spark, f"{self.output_dir}/{name}"))
 
     def table(self, spec: TableSpec) -> Table:
+        """An output table with a declared layout, whether or not it has been written yet."""
         return Table(self.folder(spec.name), spec)
 
-    def is_stored(self, spec: TableSpec) -> bool:
-        """Whether a job has written the table to the output."""
-        return self.table(spec).exists()
+    def is_stored(self, *specs: TableSpec) -> bool:
+        """Whether jobs have written all these tables to the output."""
+        return all(self.table(spec).exists() for spec in specs)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the output table of that name, and return its rows as stored."""
         return self.folder(name).write(rows)
 
+    def published(self, name: str) -> DataFrame:
+        """The rows that `publish` stored last under that name."""
+        return self.spark.read.parquet(self.folder(name).latest())
+
     def queue(self) -> DataFrame:
         """The queue as last written, else as given. It is empty if there is none yet."""
-        if self.has_source(schemas.URL_QUEUE) and not self.is_stored(schemas.URL_QUEUE):
-            return self.source(schemas.URL_QUEUE)
-        return self.table(schemas.URL_QUEUE).read()
+        return self.table(URL_QUEUE).read() if self.is_stored(URL_QUEUE) else self.source_or_empty(URL_QUEUE)
 
     def bronze(self) -> DataFrame:
         """The given responses, read in place, together with those that were appended since."""
-        if not self.is_stored(schemas.BRONZE):
-            return self.source(schemas.BRONZE)
-        appended = self.table(schemas.BRONZE).read()
-        return self.source(schemas.BRONZE).unionByName(appended) if self.has_source(schemas.BRONZE) else appended
+        if not self.is_stored(BRONZE):
+            return self.source(BRONZE)
+        return self.source_or_empty(BRONZE).unionByName(self.table(BRONZE).read())
+
+    def last_response_id(self) -> int:
+        """The greatest id in bronze; 0 while there are no responses."""
+        responses = self.bronze() if self.has_source(BRONZE) else self.table(BRONZE).read()
+        return responses.agg(F.max("id")).first()[0] or 0
 
     def products(self, *columns: str) -> DataFrame:
-        return self._layer(schemas.SILVER_PRODUCT, columns, lambda names: silver.products(self.bronze(), names))
+        """Silver products: one row per product."""
+        return self._layer(SILVER_PRODUCT, columns, lambda names: silver.products(self.bronze(), names))
 
     def review_stats(self, *columns: str) -> DataFrame:
-        return self._layer(
-            schemas.SILVER_REVIEW_STATS, columns, lambda names: silver.review_stats(self.bronze(), names)
-        )
+        """Silver review statistics: one row per product."""
+        return self._layer(SILVER_REVIEW_STATS, columns, lambda names: silver.review_stats(self.bronze(), names))
 
     def reviews(self, *columns: str) -> DataFrame:
-        return self._layer(schemas.SILVER_REVIEW, columns, lambda names: silver.reviews(self.bronze(), names))
+        """Silver reviews: one row per review."""
+        return self._layer(SILVER_REVIEW, columns, lambda names: silver.reviews(self.bronze(), names))
 
     def price_features(self, *columns: str) -> DataFrame:
-        return self._layer(schemas.GOLD_PRICE_FEATURES, columns, self._derive_price_features)
+        """The gold feature table: one row per product that has a positive price and a section."""
+        return self._layer(GOLD_PRICE_FEATURES, columns, self._derive_price_features)
 
     def stored_price_features(self) -> DataFrame:
         """The feature table for jobs that read it many times. It is stored first if it is not yet."""
-        table = self.table(schemas.GOLD_PRICE_FEATURES)
+        table = self.table(GOLD_PRICE_FEATURES)
         return table.read() if table.exists() else table.replace(self.price_features())
 
+    def create_views(self) -> None:
+        """Make the queue, bronze, silver and the feature table available to `spark.sql` under their names."""
+        readers = (
+            (URL_QUEUE, self.queue),
+            (BRONZE, self.bronze),
+            (SILVER_PRODUCT, self.products),
+            (SILVER_REVIEW_STATS, self.review_stats),
+            (SILVER_REVIEW, self.reviews),
+            (GOLD_PRICE_FEATURES, self.price_features),
+        )
+        for spec, read in readers:
+            read().createOrReplaceTempView(spec.name)
+
     def _derive_price_features(self, columns: Sequence[str]) -> DataFrame:
         from_stats = [name for name in columns if name in gold.STATS_FEATURES]
-        products = self.products(*gold.ELIGIBILITY_COLUMNS, *(c for c in columns if c not in from_stats))
+        products = self.products(*gold.ELIGIBILITY_COLUMNS, *(name for name in columns if name not in from_stats))
         if not from_stats:
             return gold.eligible_products(products)
         return gold.price_features(products, self.review_stats(*from_stats))

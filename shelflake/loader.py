@@ -8,22 +8,31 @@ from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import crawl_log, url_queue
-from shelflake.operators.joins import lookup
-from shelflake.operators.sequences import with_run_numbers
-from shelflake.sources import schemas
-from shelflake.sources.schemas import BRONZE, CRAWL_SESSIONS, FETCH_ATTEMPTS, URL_QUEUE, VISIT_KEY
+from shelflake.operators.sequences import with_runs
+from shelflake.sources.schemas import BRONZE, CRAWL_SESSIONS, FETCH_ATTEMPTS, REVIEW_STATS, REVIEWS, URL_QUEUE
+from shelflake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_MAX_ID = 2**63 - 1
+# Ids with gaps may use up the lower half of the 64-bit range. Beyond it, rows are numbered densely.
+_MAX_SPARSE_ID = 2**62
 
 
 class BronzeLoader:
-    """Appends crawler attempts to bronze, each at most once, however often a load is stopped or repeated."""
+    """Appends crawler attempts to bronze, each at most once, however often a load is stopped or repeated.
+
+    Every stored row remembers its `attempt_id`, so the table itself tells what has been loaded already.
+    """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.table = lake.table(BRONZE)
+        self._last_id: int | None = None
+
+    @cached_property
+    def attempts(self) -> DataFrame:
+        """The log as it was when first read, so that all steps of a load see the same files."""
+        return self.lake.source(FETCH_ATTEMPTS)
 
     def load(self) -> DataFrame:
         """Append the visits that the queue waits for, then mark their addresses. Returns the new rows.
@@ -31,43 +40,40 @@ class BronzeLoader:
         Each of the two writes is all or nothing. After a stop between them, the next load chooses the same
         visits, finds their attempts stored, and only marks the addresses.
         """
-        visits = self.waiting_visits()
-        appended = self.append_visits(visits)
-        self.lake.table(URL_QUEUE).replace(url_queue.mark_processed(self.lake.queue(), visits))
-        counts = (F.count_if(F.col("endpoint") == name) for name in (schemas.REVIEW_STATS, schemas.REVIEWS))
+        chosen = self.choose()
+        appended = self.append_chosen(chosen)
+        self.lake.table(URL_QUEUE).replace(url_queue.mark_processed(self.lake.queue(), chosen))
+        counts = (F.count_if(F.col("endpoint") == name) for name in (REVIEW_STATS, REVIEWS))
         log.info("Appended %d statistics responses and %d review pages.", *appended.agg(*counts).first())
         return appended
 
-    def waiting_visits(self) -> DataFrame:
-        return crawl_log.visits_to_load(self.attempts, self.lake.queue())
+    def choose(self) -> DataFrame:
+        """The ids of the attempts that make up the visits which the queue is waiting for."""
+        return materialize(crawl_log.attempts_to_load(self.attempts, self.lake.queue()))
 
-    def append_visits(self, visits: DataFrame) -> DataFrame:
-        return self.append(lookup(self.attempts, visits, VISIT_KEY, "inner"), crawl_log.id_span(self.attempts))
+    def append_chosen(self, chosen: DataFrame) -> DataFrame:
+        """Append the attempts that `choose` named. Their bodies cross the network once, keyed by attempt."""
+        span = crawl_log.id_span(chosen)
+        logged = crawl_log.distinct_attempts(self.attempts.where(F.col("attempt_id").between(*span)))
+        return self._append(logged.join(chosen.drop("source_url"), "attempt_id"), span)
 
-    def append(self, attempts: DataFrame, span: tuple[int, int]) -> DataFrame:
-        """Append those of `attempts` that are not stored yet. Their ids must lie within `span`."""
-        sessions = self.lake.source(CRAWL_SESSIONS)
-        rows = crawl_log.not_in(crawl_log.bronze_rows(attempts, sessions), self.table.read(), span)
-        return self.table.append(self._with_ids(rows, span))
+    def append_all(self, attempts: DataFrame) -> DataFrame:
+        """Append any attempts, complete visit or not, each under its own time of fetching."""
+        timed = crawl_log.distinct_attempts(attempts).withColumnRenamed("fetched_at", "scraped_at")
+        return self._append(timed, crawl_log.id_span(attempts))
 
-    @cached_property
-    def attempts(self) -> DataFrame:
-        """The log as it was when first read, so that all steps of a load see the same files."""
-        return self.lake.source(FETCH_ATTEMPTS)
-
-    @cached_property
-    def _last_id(self) -> int:
-        stored = self.lake.bronze() if self.lake.has_source(BRONZE) else self.table.read()
-        return stored.agg(F.max("id")).first()[0] or 0
+    def _append(self, attempts: DataFrame, span: tuple[int, int]) -> DataFrame:
+        unseen = crawl_log.not_in(attempts, self.table.read(), span)
+        return self.table.append(self._with_ids(crawl_log.bronze_rows(unseen, self.lake.source(CRAWL_SESSIONS)), span))
 
     def _with_ids(self, rows: DataFrame, span: tuple[int, int]) -> DataFrame:
         """Give rows ids above all stored ones, rising with `attempt_id`."""
         first, last = span
-        base = self._last_id
-        if max(base, 0) + last - first < _MAX_ID // 2:
+        base = self.lake.last_response_id() if self._last_id is None else self._last_id
+        if abs(base) + last - first < _MAX_SPARSE_ID:
             # Bronze ids may have gaps, so shifting the attempt ids spares a global sort.
             self._last_id = base + 1 + last - first
             return rows.withColumn("id", F.col("attempt_id") - first + (base + 1))
-        numbered = with_run_numbers(rows, (), ("attempt_id",), ("attempt_id",))
+        numbered = with_runs(rows, (), ("attempt_id",), ("attempt_id",))
         self._last_id = base + numbered.count()
         return numbered.withColumn("id", F.col("run_no") + base)

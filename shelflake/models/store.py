@@ -12,7 +12,4 @@ def save(model: PipelineModel, folder: OutputFolder) -> None:
 
 def load(folder: OutputFolder) -> PipelineModel:
     """The model that was saved last."""
-    saved = folder.current()
-    if not saved:
-        raise FileNotFoundError(f"No model has been saved in {folder.path}.")
-    return PipelineModel.load(saved[-1])
+    return PipelineModel.load(folder.latest())

@@ -5,29 +5,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.functions.casts import as_bigint
 from shelflake.functions.identifiers import page_offset
 from shelflake.functions.json_text import field_types
-from shelflake.operators import documents
+from shelflake.operators import documents, silver
 from shelflake.operators.documents import DETAIL, REVIEW, REVIEW_PAGE, STATS, Extract, pick
-from shelflake.operators.silver import successful_responses
-from shelflake.sources.schemas import PRODUCT_DETAIL, REVIEW_STATS, REVIEWS, REVIEWS_PER_PAGE
+from shelflake.operators.ranking import latest_per_key
+from shelflake.sources.schemas import ENDPOINTS, PRODUCT_DETAIL, REVIEW_STATS, REVIEWS, REVIEWS_PER_PAGE
 from shelflake.sources.scratch import materialize
 
 _AUDITED_CASTS = {
-    PRODUCT_DETAIL: (
-        documents.flatten_details,
-        pick(DETAIL, ("price", "original_price", "rating", "sales", "producer_id", "category_id", "in_stock")),
+    PRODUCT_DETAIL: pick(
+        DETAIL, ("price", "original_price", "rating", "sales", "producer_id", "category_id", "in_stock")
     ),
-    REVIEW_STATS: (
-        documents.flatten,
-        pick(STATS, ("avg_rating", "recommendation_rate", "rating_count", "review_count")),
-    ),
-    REVIEWS: (documents.flatten_reviews, pick(REVIEW, ("rating", "like_count", "is_translated"))),
+    REVIEW_STATS: pick(STATS, ("avg_rating", "recommendation_rate", "rating_count", "review_count")),
+    REVIEWS: pick(REVIEW, ("rating", "like_count", "is_translated")),
 }
 _BODY_IDS = {
-    PRODUCT_DETAIL: (documents.flatten_details, pick(DETAIL, ("body_product_id",))),
-    REVIEW_STATS: (documents.flatten, pick(STATS, ("body_product_id",))),
-    REVIEWS: (documents.flatten, pick(REVIEW_PAGE, ("body_product_id",))),
+    "detail_id": Extract({"data": "struct<id string>"}, lambda data: as_bigint(data["id"])),
+    "linked_id": STATS["body_product_id"],
 }
 # A product's pages are planned in blocks, so that even an absurd review total builds no large array.
 _REVIEWS_PER_BLOCK = 1000 * REVIEWS_PER_PAGE
@@ -36,31 +32,30 @@ _REVIEWS_PER_BLOCK = 1000 * REVIEWS_PER_PAGE
 def cast_failures(bronze: DataFrame) -> DataFrame:
     """For each typed field, how many values are absent, readable or unfit under silver's own casts."""
     reports = []
-    for endpoint, (flatten, extracts) in _AUDITED_CASTS.items():
+    for endpoint, extracts in _AUDITED_CASTS.items():
         fits = {field: _fits_type(extract) for extract in extracts.values() for field in extract.fields}
         counts = ", ".join(
             f"""struct('{field}' AS field, count(*) - count({field}) AS absent_count,
                        count_if({field}) AS readable_count, count_if(NOT {field}) AS unfit_count)"""
             for field in fits
         )
-        totals = flatten(successful_responses(bronze, endpoint), fits).selectExpr(f"array({counts}) AS counts")
+        totals = silver.scrapes(bronze, endpoint, fits).selectExpr(f"array({counts}) AS counts")
         reports.append(totals.select(F.lit(endpoint).alias("endpoint"), F.inline("counts")))
     return reduce(DataFrame.unionByName, reports)
 
 
 def key_mismatches(bronze: DataFrame) -> DataFrame:
     """The usable responses whose body names no product, or another one than was requested."""
-    identified = (
-        flatten(successful_responses(bronze, endpoint), extracts).withColumn("endpoint", F.lit(endpoint))
-        for endpoint, (flatten, extracts) in _BODY_IDS.items()
-    )
+    responses = bronze.where(F.col("endpoint").isin(*ENDPOINTS) & (F.col("http_status") == 200))
+    parsed = documents.parse(responses.withColumnRenamed("raw_response", "body"), _BODY_IDS)
     return (
-        reduce(DataFrame.unionByName, identified)
-        .where("body_product_id IS DISTINCT FROM product_id")
+        documents.unpack(parsed, _BODY_IDS)
+        .withColumn("body_product_id", F.expr(f"if(endpoint = '{PRODUCT_DETAIL}', detail_id, linked_id)"))
+        .where("body_product_id IS DISTINCT FROM commodity_id")
         .selectExpr(
-            "response_id",
+            "id AS response_id",
             "endpoint",
-            "product_id AS commodity_id",
+            "commodity_id",
             "body_product_id",
             "if(body_product_id IS NULL, 'missing', 'different') AS problem",
         )
@@ -89,7 +84,10 @@ def missing_review_pages(bronze: DataFrame) -> DataFrame:
         page_offset(F.col("request_params")).alias("page_offset"),
         F.expr("raw_response AS body"),
     )
-    pages = materialize(documents.flatten(responses, pick(REVIEW_PAGE, ("review_total",))))
+    extracts = pick(REVIEW_PAGE, ("review_total",))
+    scraped = documents.unpack(documents.parse(responses, extracts), extracts)
+    # One row per page, however often it was scraped, keeps a hot product out of the join below.
+    pages = materialize(latest_per_key(scraped, ("product_id", "page_offset"), ("recency",)))
     totals = (
         pages.unionByName(bronze.selectExpr("commodity_id AS product_id"), allowMissingColumns=True)
         .groupBy("product_id")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.identifiers import page_offset
-from shelflake.functions.json_text import is_json, parse_document
-from shelflake.operators.sequences import with_run_numbers
+from shelflake.functions.json_text import is_json, read_object
+from shelflake.operators.sequences import with_runs
 from shelflake.sources.schemas import ENDPOINTS, PRODUCT_DETAIL, REVIEW_STATS
 
 
@@ -58,12 +58,9 @@ def hourly_health(bronze: DataFrame) -> DataFrame:
 
 def response_labels(bronze: DataFrame) -> DataFrame:
     """The product name that each detail and statistics response carries, or '?'."""
-
-    def read(schema: str) -> Column:
-        return F.get(parse_document(F.col("raw_response"), schema), 0)
-
-    name = F.when(F.col("endpoint") == REVIEW_STATS, read("struct<name string>")["name"]).otherwise(
-        read("struct<data struct<name string>>")["data"]["name"]
+    body = F.col("raw_response")
+    name = F.when(F.col("endpoint") == REVIEW_STATS, read_object(body, "name string")["name"]).otherwise(
+        read_object(body, "data struct<name string>")["data"]["name"]
     )
     return bronze.where(F.col("endpoint").isin(PRODUCT_DETAIL, REVIEW_STATS)).select(
         F.expr("id AS response_id"),
@@ -89,7 +86,7 @@ def compact(bronze: DataFrame) -> DataFrame:
         F.unhex(F.sha2("raw_response", 256)).alias("digest"),
     )
     runs = (
-        with_run_numbers(digests, request, ("scraped_at", "id"), ("digest",))
+        with_runs(digests, request, ("scraped_at", "id"), ("digest",))
         .groupBy(*request, "run_no")
         .agg(
             F.expr("max(id) FILTER (WHERE starts_run) AS id"),

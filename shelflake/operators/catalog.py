@@ -9,11 +9,20 @@ from shelflake.operators.joins import lookup
 from shelflake.sources.scratch import materialize
 
 
+def spec_rows(products: DataFrame) -> DataFrame:
+    """One row per parameter in `spec_entries`, with the places of its group and of itself from 1."""
+    # For a plain `inline` Spark adds a filter on the list's size, which would build each list three times.
+    entries = products.select("product_id", F.inline_outer("spec_entries")).where("param_name IS NOT NULL")
+    return entries.selectExpr(
+        "product_id", "group_index + 1 AS group_no", "param_index + 1 AS param_no", "param_name", "param_value"
+    )
+
+
 def spec_coverage(products: DataFrame) -> DataFrame:
     """For each category and specification, the share of products that carry it and its commonest value."""
     sizes = products.groupBy(*CATEGORY).agg(F.count("*").alias("category_size"))
     per_spec = (
-        products.selectExpr(*CATEGORY, "explode(specs) AS (param_name, param_value)")
+        products.selectExpr(*CATEGORY, "inline(map_entries(specs)) AS (param_name, param_value)")
         .groupBy(*CATEGORY, "param_name", "param_value")
         .agg(F.count("*").alias("uses"))
         .groupBy(*CATEGORY, "param_name")

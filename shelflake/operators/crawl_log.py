@@ -62,20 +62,30 @@ def visits(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(*VISIT_KEY).agg(F.min("fetched_at").alias("started_at"), F.expr(_IS_COMPLETE))
 
 
-def visits_to_load(attempts: DataFrame, queue: DataFrame) -> DataFrame:
-    """The complete visit of the earliest run for each address that the queue is still waiting for."""
+def attempts_to_load(attempts: DataFrame, queue: DataFrame) -> DataFrame:
+    """Choose the earliest run's complete visit for each address that the queue is still waiting for.
+
+    Returns each `attempt_id` of those visits once, with its `source_url` and the visit's start as `scraped_at`.
+    No body is read for this.
+    """
     waiting = url_queue.ready(queue).selectExpr("url AS source_url")
-    return (
+    chosen = (
         visits(attempts)
         .where("is_complete")
         .groupBy("source_url")
         .agg(F.expr("min(session_id) AS session_id"), F.expr("min_by(started_at, session_id) AS scraped_at"))
         .join(waiting, "source_url", "left_semi")
     )
+    return lookup(attempts, chosen, VISIT_KEY, "inner").select("attempt_id", "source_url", "scraped_at").distinct()
+
+
+def distinct_attempts(attempts: DataFrame) -> DataFrame:
+    """Each attempt once. Rows that share an id are copies, so it does not matter which one stays."""
+    return attempts.dropDuplicates(["attempt_id"])
 
 
 def bronze_rows(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Turn attempts, each with its `scraped_at`, into bronze rows that still lack their id.
+    """Turn distinct attempts, each with its `scraped_at`, into bronze rows that still lack their id.
 
     A blank body or a JSON null is stored as null beside its status. An unreadable body counts as a failed
     call and loses its status too. Review pages are retried, so those without valid JSON are not stored.
@@ -91,12 +101,8 @@ def bronze_rows(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     # The filter parses the pages and the projection the other bodies, so each is parsed once.
     is_valid = is_json(body)
-    judged = (
-        attempts.dropDuplicates(["attempt_id"])
-        .withColumn("body", strip_space(body))
-        .where(~is_page | is_valid)
-        .withColumn("is_valid", is_page | is_valid)
-    )
+    trimmed = attempts.withColumn("body", strip_space(body))
+    judged = trimmed.where(~is_page | is_valid).withColumn("is_valid", is_page | is_valid)
     return lookup(judged, session_tokens(sessions), ["session_id"]).select(
         "attempt_id",
         "session_id",

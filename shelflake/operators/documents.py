@@ -3,6 +3,9 @@
 Spark cannot prune fields inside JSON text, so each column declares the fields it needs, and a document is
 parsed with the schema of just the columns asked for. Scalars are declared as text and cast afterwards,
 because the shop sometimes quotes them.
+
+Reading takes two steps, `parse` and `unpack`, so that superseded responses can be dropped in between and
+never pay for casts and list handling. To add a column, add an `Extract` to the document's table below.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -46,33 +49,40 @@ def _breadcrumb_name(level: int, breadcrumb: Column) -> Column:
     return F.get(breadcrumb, level)["category"]["name"]
 
 
+def _name_and_value(param: Column) -> tuple[Column, Column]:
+    return param["name"].alias("param_name"), F.get(param["values"], 0)["desc"].alias("param_value")
+
+
+def _has_name_and_value(entry: Column) -> Column:
+    return F.isnotnull(entry["param_name"]) & F.isnotnull(entry["param_value"])
+
+
 def _spec_entries(groups: Column) -> Column:
-    """Every parameter that has a name and a first value, with its place among groups and parameters."""
+    """Every parameter that has a name and a first value, with its place among groups and parameters from 0."""
 
     def entries_of(group: Column, group_index: Column) -> Column:
         return F.transform(
             F.coalesce(group["params"], F.array()),
             lambda param, param_index: F.struct(
-                (group_index + 1).alias("group_no"),
-                (param_index + 1).alias("param_no"),
-                param["name"].alias("param_name"),
-                F.get(param["values"], 0)["desc"].alias("param_value"),
+                group_index.alias("group_index"), param_index.alias("param_index"), *_name_and_value(param)
             ),
         )
 
-    entries = F.flatten(F.transform(groups, entries_of))
-    return F.filter(entries, lambda entry: F.isnotnull(entry["param_name"]) & F.isnotnull(entry["param_value"]))
+    return F.filter(F.flatten(F.transform(groups, entries_of)), _has_name_and_value)
 
 
 def _spec_map(groups: Column) -> Column:
     """Parameter names and values as a map in which the first of equal names wins; null without any."""
 
     def to_map(entries: Column) -> Column:
-        names = F.array_distinct(entries["param_name"])
-        firsts = F.transform(names, lambda name: entries[F.array_position(entries["param_name"], name) - 1])
-        return F.when(F.size(entries) > 0, F.map_from_arrays(names, firsts["param_value"]))
+        def first_of_each(names: Column) -> Column:
+            return F.filter(entries, lambda entry, index: F.array_position(names, entry["param_name"]) > index)
+
+        return F.when(F.size(entries) > 0, F.map_from_entries(once(entries["param_name"], first_of_each)))
 
-    return once(_spec_entries(groups), to_map)
+    params = F.flatten(F.array_compact(groups["params"]))
+    entries = F.transform(params, lambda param: F.struct(*_name_and_value(param)))
+    return once(F.filter(entries, _has_name_and_value), to_map)
 
 
 def _recommendations(related: Column) -> Column:
@@ -96,6 +106,10 @@ def _variant_ids(groups: Column) -> Column:
     return F.array_compact(F.transform(F.flatten(F.array_compact(groups["variants"]))["id"], as_bigint))
 
 
+def _price_term(name: str, cast: Callable[[Column], Column], *versions: Column) -> Column:
+    return cast(F.coalesce(*(version[name] for version in versions)))
+
+
 def _star_ratings(ratings: Column) -> Column:
     return F.transform(
         ratings,
@@ -107,6 +121,8 @@ _BREADCRUMB = {"breadcrumb": "array<struct<category struct<name string>>>"}
 _PARAMETERS = {
     "parameterGroups": "array<struct<params array<struct<name string, values array<struct<desc string>>>>>>"
 }
+# The shop has renamed this object over time. The newest name comes first.
+_PRICE_TERMS = dict.fromkeys(("priceInfoV3", "priceInfoV2", "priceInfo"), "struct<vatRate string, instalments string>")
 _COMPLAINT = {"complaint": "struct<rate string, description string>"}
 _LINKED_PRODUCT = Extract({"self": "struct<href string>"}, lambda link: product_id_from_href(link["href"]))
 
@@ -140,6 +156,10 @@ DETAIL = {
         {"related_commodity": "array<struct<id string, price string>>"}, _recommendations
     ),
     "variant_ids": Extract({"variantGroups": "array<struct<variants array<struct<id string>>>>"}, _variant_ids),
+    "image_urls": Extract({"imgs": "array<struct<url string>>"}, lambda images: F.array_compact(images["url"])),
+    "vat_rate": Extract(_PRICE_TERMS, partial(_price_term, "vatRate", as_double)),
+    "has_instalments": Extract(_PRICE_TERMS, partial(_price_term, "instalments", as_boolean)),
+    "discussion_posts": _typed("discussionPostCount", as_int),
 }
 
 # Columns of a reviewStats response.
@@ -182,34 +202,41 @@ def pick(extracts: Extracts, columns: Iterable[str]) -> Extracts:
     return {name: extracts[name] for name in columns}
 
 
-def flatten(responses: DataFrame, extracts: Extracts) -> DataFrame:
-    """Replace the JSON text in `body` by typed columns. Rows whose text is not valid JSON are dropped."""
-    document = F.explode(parse_document(F.col("body"), _schema(extracts)))
-    return _unpack(responses.withColumn("body", document), extracts)
+def parse(responses: DataFrame, extracts: Extracts) -> DataFrame:
+    """Replace the JSON text in `body` by a struct of the fields needed. Rows without valid JSON are dropped."""
+    return responses.withColumn("body", F.explode(parse_document(F.col("body"), *_fields(extracts))))
 
 
-def flatten_details(responses: DataFrame, extracts: Extracts) -> DataFrame:
-    """Like `flatten`, for the `data` object. A withdrawn product has none and gets nulls."""
-    return _unpack(flatten(responses, {"body": Extract({"data": _schema(extracts)})}), extracts)
+def parse_details(responses: DataFrame, extracts: Extracts) -> DataFrame:
+    """Like `parse`, for the `data` object. A withdrawn product has none and gets a null."""
+    return parse(responses, {"data": Extract({"data": _struct(extracts)})}).withColumn("body", F.col("body.data"))
 
 
-def flatten_reviews(pages: DataFrame, extracts: Extracts, page_extracts: Extracts | None = None) -> DataFrame:
-    """Like `flatten`, with one row per review of a page and its `review_no` from 1."""
-    reviews = Extract({"value": f"array<{_schema(extracts)}>"})
-    listed = flatten(pages, {**(page_extracts or {}), "_reviews": reviews})
-    exploded = listed.selectExpr("* EXCEPT (_reviews)", "posexplode(_reviews) AS (review_no, body)")
-    return _unpack(exploded.withColumn("review_no", F.expr("review_no + 1")), extracts)
+def parse_reviews(pages: DataFrame, extracts: Extracts, page_extracts: Extracts | None = None) -> DataFrame:
+    """Like `parse`, with one row per review, its `review_no` from 1 and the `page_extracts` of its page."""
+    of_page = {**(page_extracts or {}), "_reviews": Extract({"value": f"array<{_struct(extracts)}>"})}
+    return (
+        unpack(parse(pages, of_page), of_page)
+        .selectExpr("* EXCEPT (_reviews)", "posexplode(_reviews) AS (review_no, body)")
+        .withColumn("review_no", F.expr("review_no + 1"))
+    )
 
 
-def _schema(extracts: Extracts) -> str:
-    fields = {field: kind for extract in extracts.values() for field, kind in extract.fields.items()}
-    return "struct<" + ", ".join(f"{field} {kind}" for field, kind in fields.items()) + ">"
+def unpack(parsed: DataFrame, extracts: Extracts) -> DataFrame:
+    """Replace the struct in `body` by the typed columns that are read from it."""
+    columns = (column(extract).alias(name) for name, extract in extracts.items())
+    return parsed.select(F.expr("* EXCEPT (body)"), *columns)
 
 
-def _unpack(parsed: DataFrame, extracts: Extracts) -> DataFrame:
-    """Replace the struct in `body` by the columns that are read from it."""
-    columns = (
-        extract.read(*(F.col(f"body.{field}") for field in extract.fields)).alias(name)
-        for name, extract in extracts.items()
-    )
-    return parsed.select(F.expr("* EXCEPT (body)"), *columns)
+def column(extract: Extract) -> Column:
+    """One typed column, read from the struct in `body`."""
+    return extract.read(*(F.col(f"body.{field}") for field in extract.fields))
+
+
+def _fields(extracts: Extracts) -> list[str]:
+    types = {field: kind for extract in extracts.values() for field, kind in extract.fields.items()}
+    return [f"{field} {kind}" for field, kind in types.items()]
+
+
+def _struct(extracts: Extracts) -> str:
+    return f"struct<{', '.join(_fields(extracts))}>"

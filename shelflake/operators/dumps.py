@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelflake.functions.json_text import is_json_object
 from shelflake.functions.text import collapse_space, join_items
 from shelflake.operators import documents, silver
-from shelflake.operators.documents import DETAIL, REVIEW, REVIEW_PAGE, STATS, pick
+from shelflake.operators.documents import DETAIL, REVIEW, REVIEW_PAGE, STATS, Extracts, pick
 from shelflake.operators.ranking import latest_per_key
-from shelflake.sources.schemas import PRODUCT_KEY, REVIEW_KEY, SILVER_PRODUCT, SILVER_REVIEW_STATS
+from shelflake.sources.schemas import PRODUCT_KEY, SILVER_PRODUCT, SILVER_REVIEW_STATS
 
 # Readers of the file-based tables know these two product columns by other names.
 _PRODUCT_NAMES = {"in_stock": "is_in_stock", "availability": "availability_text"}
@@ -21,21 +21,21 @@ _PRODUCT_NAMES = {"in_stock": "is_in_stock", "availability": "availability_text"
 def products(lines: DataFrame) -> DataFrame:
     """One row per product id in a dump of product details, from its last line."""
     columns = SILVER_PRODUCT.data_columns
-    extracts = pick({**DETAIL, "product_id": DETAIL["body_product_id"]}, columns)
-    latest = _last_per_product(documents.flatten_details(_bodies(lines), extracts))
+    extracts = pick(DETAIL, ("body_product_id", *(name for name in columns if name not in PRODUCT_KEY)))
+    latest = _last_per_product(documents.parse_details(_bodies(lines), extracts), extracts)
     return latest.select(*columns).withColumnsRenamed(_PRODUCT_NAMES)
 
 
 def review_stats(lines: DataFrame) -> DataFrame:
     """One row per product id in a dump of review statistics, from its last line."""
-    flat = documents.flatten(_bodies(lines), STATS).withColumnRenamed("body_product_id", "product_id")
-    return silver.pivot_stars(_last_per_product(flat)).select(*SILVER_REVIEW_STATS.data_columns)
+    latest = _last_per_product(documents.parse(_bodies(lines), STATS), STATS)
+    return silver.pivot_stars(latest).select(*SILVER_REVIEW_STATS.data_columns)
 
 
 def reviews(lines: DataFrame) -> DataFrame:
     """Each review in a dump of review pages once, with clean text and its pros and cons joined."""
-    flat = documents.flatten_reviews(_bodies(lines), REVIEW, {"product_id": REVIEW_PAGE["body_product_id"]})
-    return latest_per_key(flat, REVIEW_KEY, ("line_no", F.negative("review_no"))).select(
+    parsed = documents.parse_reviews(_bodies(lines), REVIEW, {"product_id": REVIEW_PAGE["body_product_id"]})
+    return silver.latest_copies(documents.unpack(parsed, REVIEW), ("line_no",)).select(
         "product_id",
         "author",
         "rating",
@@ -59,5 +59,7 @@ def _bodies(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("line_no", "line AS body")
 
 
-def _last_per_product(flat: DataFrame) -> DataFrame:
-    return latest_per_key(flat.where("product_id IS NOT NULL"), PRODUCT_KEY, ("line_no",))
+def _last_per_product(parsed: DataFrame, extracts: Extracts) -> DataFrame:
+    identified = parsed.withColumn("product_id", documents.column(extracts["body_product_id"]))
+    latest = latest_per_key(identified.where("product_id IS NOT NULL"), PRODUCT_KEY, ("line_no",))
+    return documents.unpack(latest, extracts)

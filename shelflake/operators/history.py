@@ -11,7 +11,7 @@ from shelflake.operators.gold import eligible_products
 from shelflake.operators.joins import lookup
 from shelflake.operators.quantiles import MEDIAN, summarize
 from shelflake.operators.ranking import latest_per_key
-from shelflake.operators.sequences import with_previous, with_run_numbers
+from shelflake.operators.sequences import with_runs
 from shelflake.sources.schemas import PRODUCT_KEY, RECENCY
 
 VERSIONED_COLUMNS = ("price", "original_price", "in_stock")
@@ -25,7 +25,7 @@ def price_versions(observations: DataFrame) -> DataFrame:
     # The observation that opens a version also closes the one before, so it is sent to both groups.
     versions = "if(starts_run AND run_no > 1, array(run_no, run_no - 1), array(run_no))"
     return (
-        with_run_numbers(observations, PRODUCT_KEY, RECENCY, VERSIONED_COLUMNS)
+        with_runs(observations, PRODUCT_KEY, RECENCY, VERSIONED_COLUMNS)
         .selectExpr("*", f"explode(CAST({versions} AS ARRAY<INT>)) AS version_no")
         .groupBy("product_id", "version_no")
         .agg(
@@ -95,7 +95,7 @@ def price_steps(arrived: DataFrame, known: DataFrame) -> DataFrame:
     candidates = context.unionByName(arrived.selectExpr("*", "response_id AS slot", "true AS is_new"))
     timeline = latest_per_key(candidates, ("product_id", "slot"), (*RECENCY, "is_new")).drop("slot")
     return (
-        with_previous(timeline, PRODUCT_KEY, RECENCY, ("price", "is_new"))
+        with_runs(timeline, PRODUCT_KEY, RECENCY, ("price", "is_new"))
         .where("previous IS NOT NULL AND (is_new OR previous.is_new)")
         .selectExpr(
             "response_id",

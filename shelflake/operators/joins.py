@@ -1,4 +1,8 @@
-"""The join for keys that may be null or hot."""
+"""Joins for keys that may be null or hot.
+
+None of them carries a broadcast hint. Spark broadcasts a side when its size allows, and otherwise splits the
+partitions of hot keys at run time.
+"""
 
 from collections.abc import Sequence
 
@@ -9,10 +13,15 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row per key. Null keys match each other.
 
-    There is no broadcast hint: Spark broadcasts `table` when its size allows, and otherwise splits the
-    partitions of hot keys at run time. It can only split a join that has a shuffle of its own on both sides,
-    which a plain join lacks when `table` was just aggregated by the key. A null-safe join always has them.
+    Spark can only split a join that has a shuffle of its own on both sides, which a plain join lacks when
+    `table` was just aggregated by the key. A null-safe join always has them.
     """
     renamed = {name: f"_lookup_{name}" for name in key}
     matches = [F.equal_null(name, other) for name, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs in `others`, and the rest. While `others` is small, `rows` is not shuffled."""
+    keys = others.select(*key)
+    return lookup(rows, keys, key, "left_semi"), lookup(rows, keys, key, "left_anti")

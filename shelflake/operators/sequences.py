@@ -1,81 +1,67 @@
 """Walking each key's rows in order, also when one key holds a large share of the table.
 
 A window partitioned by the key would hand all rows of a hot key to one task. Here the table is cut into
-slices of even size along key and order, so a hot key spans many slices. Windows run inside a slice, and one
-small row per slice carries over what it needs to know about the slices before it.
+slices of even size along key and order, so a hot key spans many slices, and the windows run inside a slice.
+Where a key crosses from one slice into the next, one small row, a seam, carries over what the later slice
+could not see.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import lookup
 from shelflake.sources.scratch import materialize
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add `previous`, a struct of `columns` in the key's row before, or null in its first row.
+def with_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Find each key's runs of neighbouring rows that are equal in `columns`, nulls equal.
 
-    `order` must tell the rows of a key apart.
+    Adds `previous`, a struct of `columns` in the key's row before (null in its first row), `starts_run`, and
+    `run_no`, which counts from 1 within the key. `order` must tell the rows of a key apart.
     """
-    return _with_previous(_slice(rows, key, order), key, order, columns).drop("_slice")
-
-
-def with_run_numbers(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Find the runs of neighbouring rows that are equal in `columns`, nulls equal.
-
-    Adds `run_no`, from 1 within each key, and `starts_run`. `order` must tell the rows of a key apart.
-    """
-    marked = _with_previous(_slice(rows, key, order), key, order, columns).withColumn(
-        "starts_run", ~F.equal_null("previous", F.struct(*columns))
-    )
-    starts = F.count_if("starts_run")
-    run_no = F.coalesce("_carried", F.lit(0)) + starts.over(_within_slice(key, order))
+    values = F.struct(*columns)
+    sliced = _runs_within_slices(rows, key, order, values)
+    # There is at most one seam per shuffle partition, however large the table is.
+    seams = F.broadcast(_seams(sliced, key, order, values))
     return (
-        _with_carry(marked, key, starts, F.sum)
-        .withColumn("run_no", run_no)
-        .drop("_slice", "_carried", "previous")
+        lookup(sliced, seams, [*key, "_slice"])
+        .withColumn("previous", F.coalesce("previous", "_previous_at_seam"))
+        .withColumn("starts_run", ~F.equal_null("previous", values))
+        .withColumn("run_no", F.expr("run_no + coalesce(_runs_before_seam, 0)"))
+        .drop("_slice", "_previous_at_seam", "_runs_before_seam")
     )
 
 
-def _slice(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_slice`. The boundaries come from a sample, so the result is stored for all readers to agree."""
+def _runs_within_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
+    """Add `_slice`, `previous` and `run_no`. The cuts come from a sample, so the result has to be stored."""
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Drawing the sample is a pass of its own; the cache saves computing `rows` again for the shuffle.
-    cached = rows.select("*", F.lit(0).alias("_slice")).persist()
+    cached = rows.withColumn("_slice", F.lit(0)).persist()
     try:
-        return materialize(cached.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+        return materialize(
+            cached.repartitionByRange(*key, *order)
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("previous", F.lag(values).over(in_slice))
+            .withColumn("run_no", F.count_if(~F.equal_null("previous", values)).over(so_far))
+        )
     finally:
         cached.unpersist()
 
 
-def _with_previous(
-    sliced: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    values = F.struct(*columns)
-    previous = F.coalesce(F.lag(values).over(_within_slice(key, order)), "_carried")
-    carried = _with_carry(sliced, key, F.max_by(values, F.struct(*order)), F.last)
-    return carried.withColumn("previous", previous).drop("_carried")
-
-
-def _with_carry(
-    sliced: DataFrame, key: Sequence[str], summary: Column, combine: Callable[[str], Column]
-) -> DataFrame:
-    """Add `_carried`: the `summary` of each earlier slice of the key, folded with `combine`."""
-    earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        sliced.groupBy(*key, "_slice")
-        .agg(summary.alias("_summary"))
-        .select(*key, "_slice", combine("_summary").over(earlier).alias("_carried"))
-        .where("_carried IS NOT NULL")
+def _seams(sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
+    """One row per slice whose first key began in an earlier slice."""
+    edge = F.struct(F.struct(*key).alias("key"), values.alias("values"), "run_no")
+    position = F.struct(*key, *order)
+    # A run that crosses the seam was counted on both sides.
+    runs_ended = F.expr("before.run_no - int(before.values <=> head.values)")
+    return (
+        sliced.groupBy("_slice")
+        .agg(F.min_by(edge, position).alias("head"), F.max_by(edge, position).alias("tail"))
+        .withColumn("before", F.lag("tail").over(Window.orderBy("_slice")))
+        .where("head.key <=> before.key")
+        .withColumn("_runs_before_seam", F.sum(runs_ended).over(Window.partitionBy("head.key").orderBy("_slice")))
+        .selectExpr("head.key.*", "_slice", "before.values AS _previous_at_seam", "_runs_before_seam")
     )
-    # Only the first key of a slice can have begun in an earlier one: at most one row per shuffle partition.
-    return lookup(sliced, F.broadcast(carries), [*key, "_slice"])
-
-
-def _within_slice(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*key, "_slice").orderBy(*order)

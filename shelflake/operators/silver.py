@@ -6,72 +6,69 @@ table takes one scan, one parse and one shuffle. Every function takes the `colum
 recency columns always come with them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import collapse_space, join_items
 from shelflake.operators import documents
-from shelflake.operators.documents import DETAIL, REVIEW, STATS, pick
+from shelflake.operators.documents import DETAIL, REVIEW, STATS, Extracts
+from shelflake.operators.joins import split_by_keys
 from shelflake.operators.ranking import latest_per_key
 from shelflake.sources import schemas
-from shelflake.sources.schemas import PRODUCT_KEY, RECENCY, REVIEW_KEY
+from shelflake.sources.schemas import PRODUCT_DETAIL, PRODUCT_KEY, RECENCY, REVIEW_KEY, REVIEW_STATS, REVIEWS
 
 STAR_COLUMNS = {f"stars_{star}": star for star in range(1, 6)}
 
-_RESPONSE_COLUMNS = (*PRODUCT_KEY, *RECENCY)
+_PARSERS = {PRODUCT_DETAIL: documents.parse_details, REVIEW_STATS: documents.parse, REVIEWS: documents.parse_reviews}
 _JOINED_LISTS = {"pros_text": "pros", "cons_text": "cons"}
 
 
-def successful_responses(bronze: DataFrame, endpoint: str) -> DataFrame:
-    """The responses of one endpoint that have status 200 and a `body`."""
-    return bronze.where(
-        (F.col("endpoint") == endpoint)
-        & F.expr("http_status = 200 AND raw_response IS NOT NULL AND commodity_id IS NOT NULL")
-    ).selectExpr("commodity_id AS product_id", "id AS response_id", "scraped_at", "raw_response AS body")
+def scrapes(bronze: DataFrame, endpoint: str, extracts: Extracts) -> DataFrame:
+    """The `extracts` of every good response of an endpoint; for review pages, of every review on them."""
+    return documents.unpack(_parse(bronze, endpoint, extracts), extracts)
 
 
 def product_scrapes(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per good productDetail response."""
-    responses = successful_responses(bronze, schemas.PRODUCT_DETAIL)
-    return documents.flatten_details(responses, pick(DETAIL, _from_body(columns)))
+    return scrapes(bronze, PRODUCT_DETAIL, _pick(DETAIL, columns))
 
 
 def review_stats_scrapes(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per good reviewStats response."""
-    responses = successful_responses(bronze, schemas.REVIEW_STATS)
-    return documents.flatten(responses, pick(STATS, _from_body(columns)))
+    return scrapes(bronze, REVIEW_STATS, _pick(STATS, columns))
 
 
 def review_scrapes(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per review on every good page, with its `review_no` and its text as written."""
-    pages = successful_responses(bronze, schemas.REVIEWS)
-    return documents.flatten_reviews(pages, pick(REVIEW, _from_body(columns)))
+    return scrapes(bronze, REVIEWS, _pick(REVIEW, columns))
 
 
 def products(bronze: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER_PRODUCT.fields)) -> DataFrame:
     """One row per product, from its latest good detail response."""
-    return latest_per_key(product_scrapes(bronze, columns), PRODUCT_KEY, RECENCY)
+    return _latest(bronze, PRODUCT_DETAIL, _pick(DETAIL, columns))
 
 
-def review_stats(
-    bronze: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER_REVIEW_STATS.fields)
-) -> DataFrame:
+def review_stats(bronze: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER_REVIEW_STATS.fields)) -> DataFrame:
     """One row per product, from its latest good statistics response."""
-    read = ["star_ratings" if name in STAR_COLUMNS else name for name in columns]
-    latest = latest_per_key(review_stats_scrapes(bronze, read), PRODUCT_KEY, RECENCY)
-    return pivot_stars(latest) if STAR_COLUMNS.keys() & set(columns) else latest
+    extracts = _pick(STATS, ("star_ratings" if name in STAR_COLUMNS else name for name in columns))
+    latest = _latest(bronze, REVIEW_STATS, extracts)
+    return pivot_stars(latest) if "star_ratings" in extracts else latest
 
 
 def reviews(bronze: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER_REVIEW.fields)) -> DataFrame:
     """Each review once, as its first copy on the latest page that shows it, with clean text."""
-    read = [_JOINED_LISTS.get(name, name) for name in (*REVIEW_KEY, *columns)]
-    latest = latest_per_key(review_scrapes(bronze, read), REVIEW_KEY, (*RECENCY, F.negative("review_no")))
+    copies = review_scrapes(bronze, [_JOINED_LISTS.get(name, name) for name in (*REVIEW_KEY, *columns)])
     cleaned = {name: join_items(F.col(items)) for name, items in _JOINED_LISTS.items() if name in columns}
     if "review_text" in columns:
         cleaned["review_text"] = collapse_space(F.col("review_text"))
-    return latest.withColumns(cleaned).drop("review_no")
+    return latest_copies(copies, RECENCY).withColumns(cleaned)
+
+
+def latest_copies(copies: DataFrame, page_order: Sequence[str]) -> DataFrame:
+    """Of all copies of a review, keep the first one on the page that comes last in `page_order`."""
+    return latest_per_key(copies, REVIEW_KEY, (*page_order, F.negative("review_no"))).drop("review_no")
 
 
 def pivot_stars(stats: DataFrame) -> DataFrame:
@@ -81,10 +78,32 @@ def pivot_stars(stats: DataFrame) -> DataFrame:
 
 
 def merge(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The latest row per key of two silver tables, with `merge_action` 'inserted', 'updated' or 'kept'."""
-    both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    action = F.when(F.every("_incoming"), "inserted").when(F.some("_incoming"), "updated").otherwise("kept")
-    return latest_per_key(both, key, RECENCY, action.alias("merge_action")).drop("_incoming")
+    """The latest row per key of two silver tables, with `merge_action` 'inserted', 'updated' or 'kept'.
+
+    Only the stored rows that `incoming` touches take part in the comparison.
+    """
+    touched, untouched = split_by_keys(stored, incoming, key)
+    both = touched.withColumn("was_stored", F.lit(True)).unionByName(incoming.withColumn("was_stored", F.lit(False)))
+    action = F.when(F.some("was_stored"), "updated").otherwise("inserted").alias("merge_action")
+    merged = latest_per_key(both, key, RECENCY, action).drop("was_stored")
+    return merged.unionByName(untouched.withColumn("merge_action", F.lit("kept")))
+
+
+def _parse(bronze: DataFrame, endpoint: str, extracts: Extracts) -> DataFrame:
+    is_good = F.expr("http_status = 200 AND raw_response IS NOT NULL AND commodity_id IS NOT NULL")
+    responses = bronze.where((F.col("endpoint") == endpoint) & is_good).selectExpr(
+        "commodity_id AS product_id", "id AS response_id", "scraped_at", "raw_response AS body"
+    )
+    return _PARSERS[endpoint](responses, extracts)
+
+
+def _latest(bronze: DataFrame, endpoint: str, extracts: Extracts) -> DataFrame:
+    return documents.unpack(latest_per_key(_parse(bronze, endpoint, extracts), PRODUCT_KEY, RECENCY), extracts)
+
+
+def _pick(document: Extracts, columns: Iterable[str]) -> Extracts:
+    """The extracts for those of `columns` that come from the body rather than from the bronze row."""
+    return documents.pick(document, (name for name in columns if name not in (*PRODUCT_KEY, *RECENCY)))
 
 
 def _star_total(star: int) -> Column:
@@ -94,7 +113,3 @@ def _star_total(star: int) -> Column:
             CAST(NULL AS BIGINT),
             (total, entry) -> coalesce(total, 0) + entry.star_count)"""
     )
-
-
-def _from_body(columns: Sequence[str]) -> list[str]:
-    return [name for name in columns if name not in _RESPONSE_COLUMNS]

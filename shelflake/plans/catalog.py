@@ -1,7 +1,6 @@
 """Jobs on the catalogue: specifications, links between products, and how products change over time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import catalog, history, silver
@@ -11,7 +10,7 @@ from shelflake.operators.gold import CATEGORY
 def product_spec_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the specifications of current products, one row per parameter, repeated names included."""
     products = silver.products(Lake(spark, source_dir, output_dir).bronze(), ("spec_entries",))
-    return products.select("product_id", F.inline("spec_entries"))
+    return catalog.spec_rows(products)
 
 
 def spec_coverage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def bronze_ingest_restart(
     waiting = url_queue.ready(lake.queue()).select("url")
     broken_off = BronzeLoader(lake)
     reached = F.pmod(F.xxhash64("source_url"), F.lit(1000)) < stop_at * 1000
-    broken_off.append_visits(broken_off.waiting_visits().where(reached))
+    broken_off.append_chosen(broken_off.choose().where(reached))
 
     BronzeLoader(Lake(spark, source_dir, lake.output_dir)).load()
 

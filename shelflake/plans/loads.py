@@ -37,7 +37,7 @@ def medallion_full_refresh(spark: SparkSession, source_dir: str, output_dir: str
         .selectExpr(
             f"'{spec.name}' AS table_name", "count(*) AS row_count", "count(DISTINCT product_id) AS product_count"
         )
-        for spec in (SILVER_PRODUCT, SILVER_REVIEW_STATS, SILVER_REVIEW, GOLD_PRICE_FEATURES)
+        for spec in refresh.LAYER_TABLES
     )
     return reduce(DataFrame.unionByName, sizes)
 
@@ -49,7 +49,7 @@ def crawl_to_gold(spark: SparkSession, source_dir: str, output_dir: str | None =
     """
     lake = Lake(spark, source_dir, output_dir)
     BronzeLoader(lake).load()
-    refresh.rebuild_all(lake, lake.bronze())
+    refresh.catch_up(lake)
     first_appended = lake.table(BRONZE).read().agg(F.min("id")).scalar()
     is_fresh = F.coalesce(F.col("response_id") >= first_appended, F.lit(False)).alias("is_fresh")
     return lake.price_features().join(lake.products("response_id").select("product_id", is_fresh), "product_id")
@@ -75,7 +75,7 @@ def gold_incremental_refresh(
     """Apply recent responses to the feature table, and list the rows inserted, updated and deleted."""
     lake = Lake(spark, source_dir, output_dir)
     base, increment = _split(lake.bronze(), since)
-    if not all(map(lake.is_stored, (SILVER_PRODUCT, SILVER_REVIEW_STATS, GOLD_PRICE_FEATURES))):
+    if not lake.is_stored(SILVER_PRODUCT, SILVER_REVIEW_STATS, GOLD_PRICE_FEATURES):
         refresh.rebuild_features(lake, base)
     return refresh.update_features(lake, increment)
 

@@ -1,15 +1,46 @@
 """Bringing the stored silver and gold tables up to date: from all of bronze, or from an increment of it.
 
-Both ways can be repeated after a stop and end with the same tables.
+Every function here can be repeated after a stop and ends with the same tables.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import gold, silver
 from shelflake.session import run_together
-from shelflake.sources.schemas import GOLD_PRICE_FEATURES, SILVER_PRODUCT, SILVER_REVIEW, SILVER_REVIEW_STATS
+from shelflake.sources.schemas import (
+    GOLD_PRICE_FEATURES,
+    REFRESH_MARK,
+    SILVER_PRODUCT,
+    SILVER_REVIEW,
+    SILVER_REVIEW_STATS,
+)
+
+log = logging.getLogger(__name__)
+
+LAYER_TABLES = (SILVER_PRODUCT, SILVER_REVIEW_STATS, SILVER_REVIEW, GOLD_PRICE_FEATURES)
+
+
+def catch_up(lake: Lake) -> None:
+    """Apply the responses that reached bronze since the last call; the first call builds from all of them.
+
+    Bronze ids rise in order of arrival, so the greatest id applied so far marks the place to go on from, and
+    a response that comes late is not missed. The mark moves only after all tables are written.
+    """
+    bronze, mark = lake.bronze(), lake.table(REFRESH_MARK)
+    last_applied = mark.read().first().last_response_id if lake.is_stored(REFRESH_MARK, *LAYER_TABLES) else None
+    if last_applied is None:
+        log.info("Building silver and gold from all of bronze.")
+        applied = bronze
+        rebuild_all(lake, applied)
+    else:
+        log.info("Applying the responses after id %d to silver and gold.", last_applied)
+        applied = bronze.where(F.col("id") > last_applied)
+        update_all(lake, applied)
+    mark.replace(applied.agg(F.coalesce(F.max("id"), F.lit(last_applied)).alias("last_response_id")))
 
 
 def rebuild_all(lake: Lake, bronze: DataFrame) -> None:
@@ -31,6 +62,15 @@ def rebuild_features(lake: Lake, bronze: DataFrame) -> None:
     lake.table(GOLD_PRICE_FEATURES).replace(gold.price_features(products, review_stats))
 
 
+def update_all(lake: Lake, increment: DataFrame) -> None:
+    """Upsert some bronze rows into the three silver tables, and correct the feature table."""
+    run_together(
+        lake.spark,
+        lambda: update_features(lake, increment),
+        lambda: lake.table(SILVER_REVIEW).upsert(silver.reviews(increment)),
+    )
+
+
 def update_features(lake: Lake, increment: DataFrame) -> DataFrame:
     """Upsert some bronze rows into silver products and statistics, and correct the feature table.
 

@@ -15,6 +15,14 @@ SETTINGS = {
     # Joins on a product or a category count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON bodies compress tenfold and are costly to parse, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Unlike the default, this type has statistics, so a filter on time can skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loops and streams repeat their plans, whose generated code should not have to be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

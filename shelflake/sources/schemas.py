@@ -198,6 +198,9 @@ GOLD_PRICE_FEATURES = TableSpec(
     key=PRODUCT_KEY,
 )
 
+# One row: the greatest bronze id that the regular load has applied to silver and gold.
+REFRESH_MARK = TableSpec("refresh_mark", {"last_response_id": "bigint"})
+
 VISIT_STEPS = TableSpec(
     "visit_steps",
     {

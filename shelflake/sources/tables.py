@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.operators.joins import split_by_keys
 from shelflake.operators.ranking import latest_per_key
 from shelflake.sources import filesystem
 from shelflake.sources.literals import literal_table
@@ -25,7 +26,12 @@ from shelflake.sources.schemas import TableSpec
 SNAPSHOT = "snapshot"
 DELTA = "delta"
 
-_COMMIT_NAME = re.compile(rf"commit=([0-9]+)-({SNAPSHOT}|{DELTA})")
+_COMMIT_NAME = re.compile(rf"commit=[0-9]+-({SNAPSHOT}|{DELTA})")
+
+
+def commit_name(folder: str) -> str:
+    """The value that the `commit` partition column has for the rows in a subfolder."""
+    return folder.rpartition("/commit=")[2]
 
 
 class OutputFolder:
@@ -39,7 +45,7 @@ class OutputFolder:
     @contextmanager
     def commit(self, kind: str = SNAPSHOT) -> Iterator[str]:
         """Yield a new subfolder to write to. It becomes visible if the block ends without an error."""
-        last = max((int(_COMMIT_NAME.fullmatch(name)[1]) for name in self._names()), default=0)
+        last = max((int(commit_name(folder).partition("-")[0]) for folder in self._subfolders()), default=0)
         folder = f"{self.path}/commit={last + 1:08d}-{kind}"
         yield folder
         filesystem.touch(self.spark, f"{folder}/_SUCCESS")
@@ -53,23 +59,35 @@ class OutputFolder:
     def current(self) -> list[str]:
         """The subfolders that make up the output now, oldest first; none if it was never written."""
         folders = []
-        for name in reversed(self._names()):
-            folder = f"{self.path}/{name}"
+        for folder in reversed(self._subfolders()):
             if folder in self._known_complete or filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
                 folders.append(folder)
-                if name.endswith(SNAPSHOT):
+                if folder.endswith(SNAPSHOT):
                     break
         self._known_complete.update(folders)
         return folders[::-1]
 
-    def superseded(self) -> list[str]:
-        """The subfolders that new readers no longer need, for a retention policy to expire."""
+    def latest(self) -> str:
+        """The subfolder of the last complete write."""
         current = self.current()
-        folders = [f"{self.path}/{name}" for name in self._names()]
-        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
+        if not current:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        return current[-1]
+
+    def superseded(self) -> list[str]:
+        """The subfolders that new readers no longer need: replaced writes, and writes that broke off."""
+        current = set(self.current())
+        last_complete = max(current, default="")
+        return [folder for folder in self._subfolders() if folder < last_complete and folder not in current]
 
-    def _names(self) -> list[str]:
-        return [name for name in filesystem.list_names(self.spark, self.path) if _COMMIT_NAME.fullmatch(name)]
+    def unfinished(self) -> list[str]:
+        """The subfolders after the last complete one. Their writer has stopped or is still at work."""
+        last_complete = max(self.current(), default="")
+        return [folder for folder in self._subfolders() if folder > last_complete]
+
+    def _subfolders(self) -> list[str]:
+        names = filesystem.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if _COMMIT_NAME.fullmatch(name)]
 
 
 class Table:
@@ -85,19 +103,20 @@ class Table:
 
     def read(self, columns: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
         """The current rows, narrowed to some `columns` and `keys` if given. An absent table has no rows."""
-        spark, spec = self.folder.spark, self.spec
-        columns = columns or spec.columns
+        spec, columns = self.spec, columns or self.spec.columns
         folders = self.folder.current()
         if not folders:
-            return literal_table(spark, [], spec.ddl).select(*columns)
-        reader = spark.read.schema(f"{spec.ddl}, is_deleted boolean, commit string")
-        rows = reader.option("basePath", self.folder.path).parquet(*folders)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        if spec.key and len(folders) > 1:
-            order = spec.recency or ("commit",)
-            needed = dict.fromkeys((*spec.key, *columns, *order, "is_deleted"))
-            rows = latest_per_key(rows.select(*needed), spec.key, order)
+            return literal_table(self.folder.spark, [], spec.ddl).select(*columns)
+        if not spec.key or len(folders) == 1:
+            rows = self._scan(folders, keys)
+        elif keys is None and folders[0].endswith(SNAPSHOT):
+            # Deltas are small beside the snapshot, most of which can pass without being shuffled.
+            deltas = self._scan(folders[1:])
+            touched, untouched = split_by_keys(self._scan(folders[:1]), deltas, spec.key)
+            changed = self._latest(touched.unionByName(deltas), columns)
+            rows = changed.unionByName(untouched.select(*changed.columns))
+        else:
+            rows = self._latest(self._scan(folders, keys), columns)
         return rows.where("is_deleted IS NOT TRUE").select(*columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -119,3 +138,13 @@ class Table:
         if len(self.folder.current()) > self.max_deltas:
             self.replace(self.read())
         return stored.drop("is_deleted")
+
+    def _scan(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.spec.ddl}, is_deleted boolean, commit string")
+        rows = reader.option("basePath", self.folder.path).parquet(*folders)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+    def _latest(self, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+        order = self.spec.recency or ("commit",)
+        needed = dict.fromkeys((*self.spec.key, *columns, *order, "is_deleted"))
+        return latest_per_key(versions.select(*needed), self.spec.key, order)

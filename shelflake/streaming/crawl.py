@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelflake.lake import Lake
 from shelflake.loader import BronzeLoader
 from shelflake.operators import bronze, crawl_log, sitemaps, url_queue
+from shelflake.operators.joins import lookup
 from shelflake.sources.schemas import (
-    BRONZE,
     CRAWL_HEALTH,
     FETCH_ATTEMPTS,
     SITEMAP_DOCUMENTS,
@@ -18,7 +18,7 @@ from shelflake.sources.schemas import (
     VISIT_STEPS,
     VISITS,
 )
-from shelflake.streaming.runner import catch_up, read_stream
+from shelflake.streaming.runner import catch_up, read_bronze_stream, read_stream
 
 
 def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str |
         queue.append(url_queue.new_entries(urls, queue.read(), datetime.now(timezone.utc)))
 
     catch_up(lake, "stream_queue_upsert", sitemaps.page_urls(read_stream(lake, SITEMAP_DOCUMENTS)), insert_new)
-    given = Lake(spark, source_dir).queue().select("url", F.lit(False).alias("is_new"))
+    given = lake.source_or_empty(URL_QUEUE).select("url", F.lit(False).alias("is_new"))
     return queue.read().drop("created_at").join(given, "url", "left").fillna(True, "is_new")
 
 
@@ -43,8 +43,7 @@ def stream_bronze_landing(spark: SparkSession, source_dir: str, output_dir: str
     """Append each logged response to bronze at once and exactly once, without waiting for its visit to end."""
     lake = Lake(spark, source_dir, output_dir)
     loader = BronzeLoader(lake)
-    attempts = read_stream(lake, FETCH_ATTEMPTS).withColumnRenamed("fetched_at", "scraped_at")
-    catch_up(lake, "stream_bronze_landing", attempts, lambda batch: loader.append(batch, crawl_log.id_span(batch)))
+    catch_up(lake, "stream_bronze_landing", read_stream(lake, FETCH_ATTEMPTS), loader.append_all)
     return loader.table.read(crawl_log.LANDED_COLUMNS)
 
 
@@ -61,7 +60,7 @@ def stream_visit_completion(spark: SparkSession, source_dir: str, output_dir: st
         arrived = steps.append(batch)
         of_same_runs = steps.read().where(F.col("session_id").between(*crawl_log.id_span(arrived, "session_id")))
         touched = arrived.select(*VISIT_KEY).distinct()
-        visits.upsert(crawl_log.visit_progress(of_same_runs).join(touched, list(VISIT_KEY), "left_semi"))
+        visits.upsert(crawl_log.visit_progress(lookup(of_same_runs, touched, VISIT_KEY, "left_semi")))
 
     catch_up(lake, "stream_visit_completion", crawl_log.visit_steps(read_stream(lake, FETCH_ATTEMPTS)), recount)
     return visits.read()
@@ -71,5 +70,5 @@ def stream_crawl_health(spark: SparkSession, source_dir: str, output_dir: str |
     """Keep each endpoint's hourly failure rate up to date. The state is one row per hour and endpoint."""
     lake = Lake(spark, source_dir, output_dir)
     health = lake.table(CRAWL_HEALTH)
-    catch_up(lake, "stream_crawl_health", bronze.hourly_health(read_stream(lake, BRONZE)), health.upsert, "update")
+    catch_up(lake, "stream_crawl_health", bronze.hourly_health(read_bronze_stream(lake)), health.upsert, "update")
     return health.read()

@@ -7,8 +7,7 @@ from shelflake import refresh
 from shelflake.lake import Lake
 from shelflake.operators import history, silver
 from shelflake.sources import schemas
-from shelflake.sources.schemas import BRONZE
-from shelflake.streaming.runner import catch_up, read_stream
+from shelflake.streaming.runner import catch_up, read_bronze_stream
 
 
 def stream_silver_product(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def stream_price_changes(spark: SparkSession, source_dir: str, output_dir: str |
         steps = history.price_steps(observations.append(batch), known)
         changes.upsert(steps, delete_if=F.col("new_price") == F.col("old_price"))
 
-    prices = silver.product_scrapes(read_stream(lake, BRONZE), ("price",)).where("price > 0")
+    prices = silver.product_scrapes(read_bronze_stream(lake), ("price",)).where("price > 0")
     catch_up(lake, "stream_price_changes", prices, record)
     return changes.read()
 
@@ -55,7 +54,7 @@ def stream_price_changes(spark: SparkSession, source_dir: str, output_dir: str |
 def _responses(lake: Lake, *endpoints: str) -> DataFrame:
     """Bronze, narrowed on the stream, because no filter or projection reaches the scan from inside a batch."""
     return (
-        read_stream(lake, BRONZE)
+        read_bronze_stream(lake)
         .where(F.col("endpoint").isin(*endpoints))
         .select("id", "commodity_id", "endpoint", "http_status", "raw_response", "scraped_at")
     )

@@ -4,24 +4,42 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.sources import filesystem
-from shelflake.sources.schemas import TableSpec
+from shelflake.sources.schemas import BRONZE, TableSpec
+from shelflake.sources.tables import commit_name
 
 # A backlog is taken in several steps, so that a stop loses little work and no batch grows without bound.
 _CATCH_UP_BATCHES = 3
 _MAX_FILES_PER_BATCH = 4096
+_MIN_ROWS_PER_FILE = 5000
 
 
 def read_stream(lake: Lake, spec: TableSpec) -> DataFrame:
-    """Follow a raw table. A folder is watched in place; a single file is first cut into a few."""
+    """Follow a raw table. A folder is watched in place; a single file is first cut into several."""
     path = lake.source_path(spec)
     if not filesystem.is_folder(lake.spark, path):
         path = _split_into_files(lake, spec)
-    file_count = len(lake.spark.read.schema(spec.ddl).parquet(path).inputFiles())
-    files_per_batch = min(max(math.ceil(file_count / _CATCH_UP_BATCHES), 1), _MAX_FILES_PER_BATCH)
-    return lake.spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _follow(lake, path, spec.ddl)
+
+
+def read_bronze_stream(lake: Lake) -> DataFrame:
+    """Follow bronze: the given responses and those that loads append, leaving out loads that broke off.
+
+    A checkpoint fixes the number of sources, so there are always two, even while one of them is empty.
+    """
+    loads = lake.folder(BRONZE.name)
+    schema = f"{BRONZE.ddl}, commit string"
+    for folder in loads.unfinished():
+        if _count_files(lake, folder, BRONZE.ddl):
+            raise RuntimeError(f"The load into {folder} has not finished. Wait for it, or run it again.")
+    filesystem.make_folder(lake.spark, loads.path)
+    is_abandoned = F.col("commit").isin([commit_name(folder) for folder in loads.superseded()])
+    appended = _follow(lake, loads.path, schema).where(~is_abandoned).drop("commit")
+    given = read_stream(lake, BRONZE) if lake.has_source(BRONZE) or not loads.current() else _idle(lake, BRONZE)
+    return given.unionByName(appended)
 
 
 def catch_up(
@@ -41,11 +59,34 @@ def catch_up(
         query.stop()
 
 
+def _follow(lake: Lake, folder: str, schema: str) -> DataFrame:
+    share = math.ceil(_count_files(lake, folder, schema) / _CATCH_UP_BATCHES)
+    files_per_batch = min(max(share, 1), _MAX_FILES_PER_BATCH)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = lake.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
+
+
+def _idle(lake: Lake, spec: TableSpec) -> DataFrame:
+    folder = f"{lake.output_dir}/landing/none"
+    filesystem.make_folder(lake.spark, folder)
+    return _follow(lake, folder, spec.ddl)
+
+
+def _count_files(lake: Lake, folder: str, schema: str) -> int:
+    return len(lake.spark.read.schema(schema).parquet(folder).inputFiles())
+
+
 def _split_into_files(lake: Lake, spec: TableSpec) -> str:
-    """Copy a single-file table to a folder of several files, once, since a stream advances file by file."""
+    """Copy a single-file table to a folder, once, since a stream advances file by file.
+
+    There are enough files for several batches and, if the table is large, for all cores in each batch.
+    """
     folder = lake.folder(f"landing/{spec.name}")
     if not folder.current():
         rows = lake.source(spec)
+        per_batch = math.ceil(rows.count() / _CATCH_UP_BATCHES)
+        per_core = math.ceil(per_batch / lake.spark.sparkContext.defaultParallelism)
         with folder.commit() as path:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _CATCH_UP_BATCHES)).parquet(path)
-    return folder.current()[-1]
+            rows.write.option("maxRecordsPerFile", min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))).parquet(path)
+    return folder.latest()
