@@ -5,40 +5,69 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from shelflake.jobs import all_jobs
+from shelflake.jobs import Job, all_jobs
+from shelflake.lake import Lake
 from shelflake.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's keyword-only parameters."""
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="shelflake", description="Run a catalogue or review job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
-        command.add_argument("--source", dest="source_dir", required=True, help="folder of the raw tables")
-        command.add_argument("--output", dest="output_dir", help="folder of the written tables")
-        command.add_argument("--show", type=int, default=20, help="number of result rows to print")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                is_required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=parameter.annotation,
-                    required=is_required,
-                    default=parameter.default,
-                    help=None if is_required else f"default: {parameter.default}",
-                )
+        _add_options(command, job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, rows_to_show = arguments.pop("job"), arguments.pop("show")
+    """Run the job that the command line names and print the first rows of its result."""
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    job, rows_to_show, save = arguments.pop("job"), arguments.pop("show"), arguments.pop("save")
+    if save and not arguments["output_dir"]:
+        parser.error("--save needs --output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelflake").setLevel(logging.INFO)
-    job(build_session(), **arguments).show(rows_to_show, truncate=60)
+
+    spark = build_session()
+    result = job(spark, **arguments)
+    if save:
+        lake = Lake(spark, arguments["source_dir"], arguments["output_dir"])
+        result = lake.publish(f"reports/{job.__name__}", result)
+    if rows_to_show:
+        result.show(rows_to_show, truncate=60)
+
+
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    """Add the options that all jobs share, and one for each of this job's keyword-only parameters."""
+    parameters = inspect.signature(job).parameters
+    command.add_argument("--source", dest="source_dir", required=True, help="folder of the raw tables")
+    command.add_argument(
+        "--output",
+        dest="output_dir",
+        required=parameters["output_dir"].default is inspect.Parameter.empty,
+        help="folder of the written tables; without it, nothing outlasts the run",
+    )
+    command.add_argument("--show", type=int, default=20, help="number of result rows to print (default: 20)")
+    command.add_argument("--save", action="store_true", help="also store the result under reports/ in the output")
+    for parameter in parameters.values():
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            continue
+        is_switch = parameter.annotation is bool
+        settings = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": parameter.annotation}
+        if parameter.default is parameter.empty:
+            settings.update(required=True)
+        else:
+            settings.update(default=parameter.default, help=f"default: {parameter.default}")
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
 if __name__ == "__main__":

@@ -36,6 +36,11 @@ def sitemap_kind(xml: Column) -> Column:
     return F.regexp_extract(xml, _ROOT, 1)
 
 
+def is_closed(xml: Column) -> Column:
+    """Whether a sitemap's root element is closed, as it is unless the download was cut off."""
+    return xml.rlike(rf"</(?:{URLSET}|{SITEMAP_INDEX})\s*>")
+
+
 def sitemap_locs(xml: Column, kind: Column) -> Column:
     """The non-empty addresses of a sitemap in order, decoded and trimmed; null for a foreign document."""
     entries = F.when(kind == URLSET, _contents(xml, "url")).when(

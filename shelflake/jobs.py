@@ -11,6 +11,7 @@ from shelflake.plans import (
     discovery,
     dumps,
     gold,
+    housekeeping,
     ingest,
     loads,
     pricing,
@@ -21,18 +22,18 @@ from shelflake.plans import (
 )
 from shelflake.streaming import crawl, layers
 
-_MODULES = (
-    *(discovery, ingest, bronze, silver, dumps, gold, loads),
-    *(profile, catalog, reviews, pricing, sentiment),
-    *(crawl, layers),
-)
+Job = Callable[..., DataFrame]
+
+_PIPELINE = (discovery, ingest, bronze, silver, dumps, gold, loads)
+_ANALYSES = (profile, catalog, reviews, pricing, sentiment)
+_STREAMS = (crawl, layers)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules, by name, in the order in which data flows through them."""
     return {
         name: job
-        for module in _MODULES
+        for module in (*_PIPELINE, *_ANALYSES, *_STREAMS, housekeeping)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

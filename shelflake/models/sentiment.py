@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
 from shelflake.models.folds import is_test
-from shelflake.operators.reviews import WORDING_COLUMNS, sentiment_label, wording
+from shelflake.operators.reviews import WORDING_COLUMNS, sentiment_label, with_wording, wording
 from shelflake.sources.literals import literal_table
 
 _VOCABULARY_SIZE = 2**18
@@ -23,7 +23,7 @@ _SCORE_STEPS = 10_000
 def prepare(reviews: DataFrame) -> DataFrame:
     """The reviews that have any wording, with their distinct `words` in its place, `label` and `is_test`."""
     columns = {"words": F.array_distinct(words(wording())), "label": sentiment_label(), "is_test": is_test()}
-    return reviews.where(wording().rlike(r"\p{L}")).withColumns(columns).drop(*WORDING_COLUMNS)
+    return with_wording(reviews).withColumns(columns).drop(*WORDING_COLUMNS)
 
 
 def fit(prepared: DataFrame) -> PipelineModel:

@@ -14,16 +14,19 @@ from shelflake.sources.scratch import materialize
 _HOPS_PER_PASS = 6
 
 
-def depths_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every `node` that directed `edges` (source, target) reach from `starts`, with its least `depth`."""
-    reached = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
-    depth = 0
-    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
-        depth += 1
-        followed = edges.join(frontier.selectExpr("node AS source"), "source", "left_semi")
-        found = followed.selectExpr("target AS node", f"{depth} AS depth")
-        reached = materialize(reached.unionByName(found).groupBy("node").agg(F.min("depth").alias("depth")))
-    return reached
+def depths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every `node` that can be reached from `starts`, with its least `depth`.
+
+    `links` has one row per `node` that leads anywhere, with its `targets` as an array, and is read many times.
+    """
+    reached, depth = starts.select("node", F.lit(0).alias("depth")), 0
+    while True:
+        for _ in range(_HOPS_PER_PASS):
+            reached = _reach_on(reached, links, depth)
+            depth += 1
+        reached = materialize(reached)
+        if reached.where(F.col("depth") == depth).isEmpty():
+            return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -88,6 +91,14 @@ def page_rank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     return state.select("node", (F.col("rank") / state.agg(F.sum("rank")).scalar()).alias("score"))
 
 
+def _reach_on(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add the targets of the nodes that were first reached at `depth`."""
+    onward = "transform(targets, target -> struct(target AS node, depth + 1 AS depth))"
+    found = f"concat(array(struct(node, depth)), if(depth = {depth} AND targets IS NOT NULL, {onward}, array()))"
+    messages = reached.join(links, "node", "left").selectExpr(f"inline({found})")
+    return messages.groupBy("node").agg(F.min("depth").alias("depth"))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     ends = ("least(source, target) AS source", "greatest(source, target) AS target")

@@ -3,21 +3,24 @@
 Each function takes observations: one row per good productDetail response, from `silver.product_scrapes`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.times import utc_month
 from shelflake.operators.gold import eligible_products
 from shelflake.operators.joins import lookup
 from shelflake.operators.quantiles import MEDIAN, summarize
-from shelflake.operators.ranking import latest_per_key
+from shelflake.operators.ranking import latest_per_key, top_overall
 from shelflake.operators.sequences import with_runs
 from shelflake.sources.schemas import PRODUCT_KEY, RECENCY
+from shelflake.sources.scratch import materialize
 
 VERSIONED_COLUMNS = ("price", "original_price", "in_stock")
 
 _RECENCY = f"struct({', '.join(RECENCY)})"
 _MICROSECONDS_PER_DAY = 86_400_000_000
+# Until its own history says otherwise, a product is taken to change once in this many days.
+_PRIOR_DAYS_PER_CHANGE = 30
 
 
 def price_versions(observations: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def month_end_snapshots(observations: DataFrame) -> DataFrame:
     bounded by the calendar, however often a product was scraped.
     """
     dated = observations.withColumn("observed_in", utc_month(F.col("scraped_at")))
-    states = latest_per_key(dated, ("product_id", "observed_in"), RECENCY)
+    states = materialize(latest_per_key(dated, ("product_id", "observed_in"), RECENCY))
     months = states.agg(F.collect_set("observed_in")).scalar()
     replaced_in = F.lead("observed_in").over(Window.partitionBy("product_id").orderBy("observed_in"))
     in_force = "filter(months, month -> month >= observed_in AND (month < replaced_in) IS NOT FALSE)"
@@ -76,10 +79,45 @@ def sales_velocity(observations: DataFrame) -> DataFrame:
             F.expr(f"bigint(max_by(sales, {_RECENCY})) - min_by(sales, {_RECENCY}) AS units_sold"),
         )
     )
-    days = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / _MICROSECONDS_PER_DAY
+    days = _days_between("first_seen", "last_seen")
     return spans.where(days >= 1).withColumn("units_per_day", F.col("units_sold") / days)
 
 
+def discount_verdicts(observations: DataFrame, days: int) -> DataFrame:
+    """Compare each advertised discount with the other prices seen in the `days` up to the product's last scrape."""
+    seen = materialize(observations)
+    offers = latest_per_key(seen, PRODUCT_KEY, RECENCY).where("price > 0 AND original_price > price")
+    earlier = seen.selectExpr("product_id", "price AS seen_price", "scraped_at AS seen_at")
+    counts = F.expr("seen_price > 0 AND seen_price != price") & (_days_between("seen_at", "scraped_at") <= days)
+    verdict = """CASE WHEN lowest_prior_price IS NULL THEN 'unverified'
+                      WHEN lowest_prior_price < price THEN 'price_raised'
+                      WHEN lowest_prior_price < original_price THEN 'overstated'
+                      ELSE 'confirmed' END"""
+    return (
+        lookup(earlier, offers, PRODUCT_KEY, "inner")
+        .groupBy("product_id", "price", "original_price")
+        .agg(F.min(F.when(counts, F.col("seen_price"))).alias("lowest_prior_price"))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def most_outdated(observations: DataFrame, size: int) -> DataFrame:
+    """The `size` products whose price or stock has probably changed most often since their last scrape."""
+    runs = with_runs(observations, PRODUCT_KEY, RECENCY, VERSIONED_COLUMNS)
+    spans = runs.groupBy("product_id").agg(
+        F.expr("min(scraped_at) AS first_seen"),
+        F.expr("max(scraped_at) AS last_seen"),
+        F.expr("max(run_no) - 1 AS change_count"),
+    )
+    daily_rate = (F.col("change_count") + 1) / (_days_between("first_seen", "last_seen") + _PRIOR_DAYS_PER_CHANGE)
+    rated = (
+        spans.withColumn("crawl_end", runs.agg(F.max("scraped_at")).scalar())
+        .withColumn("expected_changes", daily_rate * _days_between("last_seen", "crawl_end"))
+        .select("product_id", "last_seen", "change_count", "expected_changes")
+    )
+    return top_overall(rated, (F.desc("expected_changes"), F.asc("product_id")), size)
+
+
 def price_steps(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Compare prices with the one before, wherever newly `arrived` observations change what comes before.
 
@@ -106,3 +144,7 @@ def price_steps(arrived: DataFrame, known: DataFrame) -> DataFrame:
             "(price - previous.price) / previous.price * 100 AS change_pct",
         )
     )
+
+
+def _days_between(start: str, end: str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROSECONDS_PER_DAY

@@ -21,6 +21,11 @@ def wording() -> Column:
     return F.concat_ws(" ", *WORDING_COLUMNS)
 
 
+def with_wording(reviews: DataFrame) -> DataFrame:
+    """The reviews that say anything in words, rather than with stars or emoji alone."""
+    return reviews.where(wording().rlike(r"\p{L}"))
+
+
 def sentiment_label() -> Column:
     """1 for a review of at least four stars, 0 for one of at most two, else null."""
     return F.expr("CASE WHEN rating >= 4 THEN 1 WHEN rating <= 2 THEN 0 END")

@@ -4,20 +4,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.binding import once
-from shelflake.functions.sitemap_xml import SITEMAP_INDEX, URLSET, sitemap_kind, sitemap_locs, without_comments
+from shelflake.functions.sitemap_xml import (
+    SITEMAP_INDEX,
+    URLSET,
+    is_closed,
+    sitemap_kind,
+    sitemap_locs,
+    without_comments,
+)
 from shelflake.operators.graphs import depths_from
 from shelflake.sources.scratch import materialize
 
 
 def parse(documents: DataFrame) -> DataFrame:
-    """Each document with its `kind` and the array of its `locs`, which is null for a foreign document."""
+    """Replace `content` by the document's `kind` and the array of its `locs`, null for a foreign document."""
 
     def read(xml: Column) -> Column:
         return once(sitemap_kind(xml), lambda kind: F.struct(kind, sitemap_locs(xml, kind)))
 
     # Filters are not pushed through a generator, so a filter on the result never parses a document again.
     parsed = F.inline(F.array(once(without_comments(F.col("content")), read))).alias("kind", "locs")
-    return documents.select("sitemap_url", "is_entry", parsed)
+    return documents.select("*", parsed).drop("content")
 
 
 def locs(documents: DataFrame) -> DataFrame:
@@ -56,9 +63,8 @@ def expand(documents: DataFrame) -> DataFrame:
 def expand_fully(documents: DataFrame) -> DataFrame:
     """The pages that the entry documents lead to through any number of indexes, cycles allowed."""
     parsed = materialize(parse(documents).withColumn("locs", F.array_distinct("locs")))
-    indexes = parsed.where(F.col("kind") == SITEMAP_INDEX)
-    edges = materialize(indexes.selectExpr("sitemap_url AS source", "explode(locs) AS target"))
-    reached = depths_from(parsed.where("is_entry").selectExpr("sitemap_url AS node"), edges)
+    indexes = parsed.where(F.col("kind") == SITEMAP_INDEX).selectExpr("sitemap_url AS node", "locs AS targets")
+    reached = depths_from(parsed.where("is_entry").selectExpr("sitemap_url AS node"), indexes)
     return (
         parsed.where(F.col("kind") == URLSET)
         .join(reached.withColumnRenamed("node", "sitemap_url"), "sitemap_url")
@@ -66,3 +72,29 @@ def expand_fully(documents: DataFrame) -> DataFrame:
         .groupBy("url")
         .agg(F.min("depth").alias("depth"), F.count("*").alias("sitemap_count"))
     )
+
+
+def health(documents: DataFrame) -> DataFrame:
+    """The `status` of every sitemap that was fetched or that an index names, and how many indexes name it."""
+    content = F.col("content")
+    status = """CASE WHEN has_text IS NOT TRUE THEN 'empty'
+                     WHEN locs IS NULL THEN 'foreign'
+                     WHEN NOT is_closed THEN 'cut_off'
+                     ELSE 'ok' END"""
+    fetched = materialize(
+        parse(documents.withColumns({"has_text": content.rlike(r"\S"), "is_closed": is_closed(content)})).selectExpr(
+            "sitemap_url",
+            "is_entry",
+            f"{status} AS status",
+            "greatest(size(locs), 0) AS loc_count",
+            f"if(kind = '{SITEMAP_INDEX}', array_distinct(locs), NULL) AS named",
+        )
+    )
+    mentions = fetched.selectExpr("explode(named) AS sitemap_url").groupBy("sitemap_url").count()
+    return fetched.join(mentions, "sitemap_url", "full").selectExpr(
+        "sitemap_url",
+        "is_entry IS TRUE AS is_entry",
+        "coalesce(status, 'not_fetched') AS status",
+        "loc_count",
+        "coalesce(count, 0) AS index_count",
+    )

@@ -1,4 +1,7 @@
-"""Jobs that check, describe, export and compact the bronze table."""
+"""Jobs that check, describe, export and compact the bronze table. None of them changes it.
+
+A response is usable, or good, if it has status 200 and its body is valid JSON.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +16,9 @@ from shelflake.sources.schemas import ENDPOINTS
 def bronze_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split bronze into usable rows and a quarantine, and return the verdict on every row.
 
-    One pass writes them all: `destination=<endpoint>` holds an endpoint's usable rows, and
-    `destination=quarantine` the rejected rows with the reason.
+    `verdict` is 'ok' or the first of 'unknown_endpoint', 'no_status', 'bad_status', 'no_body' and 'bad_json'
+    that fits. One pass writes all rows to bronze_validated, where `destination=<endpoint>` holds an endpoint's
+    usable rows and `destination=quarantine` the rejected ones with their verdict.
     """
     lake = Lake(spark, source_dir, output_dir)
     destination = F.expr("if(verdict = 'ok', endpoint, 'quarantine')")
@@ -24,7 +28,12 @@ def bronze_validation(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def bronze_jsonl_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the usable bodies as one JSON-lines folder per endpoint; count lines and skipped rows."""
+    """Write the usable bodies as one JSON-lines folder per endpoint; count lines and skipped rows.
+
+    This hands the responses to tools that cannot read the lake, in the form that `jsonl_silver_run` reads.
+    Replaces bronze_jsonl, with a subfolder `endpoint=<name>` each. Returns one row per endpoint: the lines
+    found in the written files, and the bronze rows that were left out.
+    """
     lake = Lake(spark, source_dir, output_dir)
     responses = lake.bronze().where(F.col("endpoint").isin(*ENDPOINTS))
     with lake.folder("bronze_jsonl").commit() as folder:
@@ -39,7 +48,12 @@ def bronze_jsonl_export(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def bronze_compaction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a copy of bronze without the responses that merely repeat the one before; list the runs."""
+    """Write a copy of bronze without the responses that merely repeat the one before; list the runs.
+
+    A product that is scraped often mostly answers the same. For each product, endpoint and page, consecutive
+    usable responses with the same text form a run. The first of each run goes to bronze_compact with its body,
+    the run's length and its first and last time, so no change is lost.
+    """
     lake = Lake(spark, source_dir, output_dir)
     return lake.publish("bronze_compact", bronze.compact(lake.bronze())).selectExpr(
         "id AS response_id", "commodity_id", "endpoint", "page_offset", "response_count", "first_seen", "last_seen"
@@ -47,35 +61,64 @@ def bronze_compaction(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def batch_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sum up the responses, failures and products that each crawl run stored."""
+    """Sum up the responses, failures and products that each crawl run stored.
+
+    One row per batch id and endpoint, with the numbers of responses (pages, for reviews), usable responses,
+    calls without a status and different products, and the time that the run covered. Rows without a batch id
+    count as one run.
+    """
     return bronze.batch_summary(Lake(spark, source_dir, output_dir).bronze())
 
 
 def response_labels(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Name each detail and statistics response after its product, for people who browse bronze."""
+    """Name each detail and statistics response after its product, for people who browse bronze.
+
+    Failed and repeated responses are listed too. `label` is '?' where the body is unreadable or has no name.
+    """
     return bronze.response_labels(Lake(spark, source_dir, output_dir).bronze())
 
 
 def cast_failure_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count for each typed field the values that silver turns into null because they do not fit."""
+    """Count for each typed field the values that silver turns into null because they do not fit.
+
+    Silver never fails on a value such as "n/a" or "50+", so this is the place where such losses show. One row
+    per endpoint and JSON field, with its absent, readable and unfit values over all usable responses.
+    """
     return audit.cast_failures(Lake(spark, source_dir, output_dir).bronze())
 
 
 def product_key_mismatches(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the responses whose body does not confirm the product that was requested."""
+    """List the responses whose body does not confirm the product that was requested.
+
+    The tables built from bronze trust the requested id, and those built from dumps the id in the body, so these
+    are the responses on which they disagree. `problem` is 'missing' or 'different'.
+    """
     return audit.key_mismatches(Lake(spark, source_dir, output_dir).bronze())
 
 
 def bronze_schema_drift(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show when each field and JSON type came and went, to notice changes in the shop's API."""
+    """Show when each field and JSON type came and went, to notice changes in the shop's API.
+
+    Covers every key at the top of a usable body and inside its `data` object, whether or not silver reads it.
+    One row per endpoint, field and type, with the number of bodies and the first and last time seen. A quoted
+    number counts as a string.
+    """
     return audit.schema_drift(Lake(spark, source_dir, output_dir).bronze())
 
 
 def review_page_gaps(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the review pages that the crawler still has to fetch."""
+    """List the review pages that the crawler still has to fetch.
+
+    A product needs its first page and one more for every further 100 reviews that its latest good page
+    announces. Returns each needed `page_offset` that no scrape has stored intact, with that `review_total`.
+    """
     return audit.missing_review_pages(Lake(spark, source_dir, output_dir).bronze())
 
 
 def approx_crawl_coverage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the different products scraped per day, per trailing week and since the start."""
+    """Estimate the different products scraped per day, per trailing week and since the start.
+
+    One row per UTC day with usable detail responses. `response_count` is exact; the three product counts come
+    from HyperLogLog sketches and are typically within 1%.
+    """
     return sketches.crawl_coverage(silver.product_scrapes(Lake(spark, source_dir, output_dir).bronze(), ()))

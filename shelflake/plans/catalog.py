@@ -8,48 +8,108 @@ from shelflake.operators.gold import CATEGORY
 
 
 def product_spec_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the specifications of current products, one row per parameter, repeated names included."""
+    """List the specifications of current products, one row per parameter, repeated names included.
+
+    Unlike the `specs` map in silver, this keeps the shop's order as `group_no` and `param_no`. The value is the
+    parameter's first one; parameters without a name or a first value are left out.
+    """
     products = silver.products(Lake(spark, source_dir, output_dir).bronze(), ("spec_entries",))
     return catalog.spec_rows(products)
 
 
 def spec_coverage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show which specifications are common enough in each category to filter or model by."""
+    """Show which specifications are common enough in each category to filter or model by.
+
+    One row per section, category and parameter: how many of the category's products carry it, their share as
+    `coverage`, the number of different values and the most frequent one.
+    """
     return catalog.spec_coverage(Lake(spark, source_dir, output_dir).products(*CATEGORY, "specs"))
 
 
 def related_product_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List what each product recommends, with the listed price beside the current one."""
+    """List what each product recommends, with the listed price beside the current one.
+
+    One row per product and recommended id, with its first `place` in the list. Recommendations of the product
+    itself are left out. `is_scraped` is false, and the current price and section are null, where the crawl has
+    not reached the recommended product.
+    """
     bronze = Lake(spark, source_dir, output_dir).bronze()
     return catalog.recommendation_rows(silver.products(bronze, ("recommendations", "price", "breadcrumb_section")))
 
 
 def related_product_rank(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score products by PageRank over the recommendations, which shows what to scrape next."""
+    """Score products by PageRank over the recommendations, which shows what to scrape next.
+
+    One row per product that is scraped or recommended, with the number of products that recommend it. The
+    damping is 0.85, the scores add up to 1, and each is within 0.1% of its exact value.
+    """
     bronze = Lake(spark, source_dir, output_dir).bronze()
     return catalog.recommendation_rank(silver.products(bronze, ("recommendations",)))
 
 
 def variant_families(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group the colours and sizes of one item into a family, following variant links to any length."""
+    """Group the colours and sizes of one item into a family, following variant links to any length.
+
+    Product pages often list only some of their variants, so links count in both directions and also through ids
+    that were never scraped. One row per product: `family_id` is the least id in its family, and `family_size`
+    the number of scraped products in it.
+    """
     bronze = Lake(spark, source_dir, output_dir).bronze()
     return catalog.variant_families(silver.products(bronze, ("variant_ids",)))
 
 
 def product_price_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the history of each product's price and stock, as versions with validity periods."""
+    """Rebuild the history of each product's price and stock, as versions with validity periods.
+
+    Replaces product_price_history. A new version begins whenever price, original price or stock differ from the
+    scrape before. It is valid from that scrape until the next version begins; `valid_to` is null for the
+    current one.
+    """
     lake = Lake(spark, source_dir, output_dir)
     observations = silver.product_scrapes(lake.bronze(), history.VERSIONED_COLUMNS)
     return lake.publish("product_price_history", history.price_versions(observations))
 
 
 def catalog_month_end_snapshots(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show each section's size, stock and median price as they were known at every month's end."""
+    """Show each section's size, stock and median price as they were known at every month's end.
+
+    A product counts with its last scrape up to the end of the UTC month, however old, if that has a positive
+    price and a section. `refreshed_count` tells how many were scraped within the month, and so how fresh the
+    picture was. Months without any scrape are left out.
+    """
     bronze = Lake(spark, source_dir, output_dir).bronze()
     return history.month_end_snapshots(silver.product_scrapes(bronze, ("price", "breadcrumb_section", "in_stock")))
 
 
 def product_sales_velocity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate each product's daily sales from how its sales counter moved between scrapes."""
+    """Estimate each product's daily sales from how its sales counter moved between scrapes.
+
+    One row per product whose first and last sales figures lie at least 24 hours apart. The shop sometimes
+    lowers a counter, so `units_sold` can be negative.
+    """
     bronze = Lake(spark, source_dir, output_dir).bronze()
     return history.sales_velocity(silver.product_scrapes(bronze, ("sales",)))
+
+
+def discount_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None, *, days: int = 30) -> DataFrame:
+    """Check each advertised discount against the prices that the product really had.
+
+    One row per product whose latest scrape shows an original price above its price. `lowest_prior_price` is the
+    lowest other price seen in the `days` up to that scrape. `verdict` is 'confirmed' if it was at least the
+    original price, 'overstated' if it lay between the two, 'price_raised' if it was below the current price,
+    and 'unverified' if no other price was seen.
+    """
+    bronze = Lake(spark, source_dir, output_dir).bronze()
+    return history.discount_verdicts(silver.product_scrapes(bronze, ("price", "original_price")), days)
+
+
+def recrawl_priority(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 20_000
+) -> DataFrame:
+    """Choose the products to scrape again: those whose stored price or stock is most likely out of date.
+
+    `expected_changes` is a product's own rate of change, smoothed towards once a month, times the time from its
+    last scrape to the latest scrape of any product. Returns the `size` highest with their `place`.
+    """
+    bronze = Lake(spark, source_dir, output_dir).bronze()
+    return history.most_outdated(silver.product_scrapes(bronze, history.VERSIONED_COLUMNS), size)

@@ -16,23 +16,50 @@ log = logging.getLogger(__name__)
 
 
 def sitemap_locs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the addresses inside every sitemap, including sitemaps with broken XML."""
+    """List the addresses inside every sitemap, including sitemaps with broken XML.
+
+    One row per address, numbered within its document, with the document's `kind`: 'urlset' for pages or
+    'sitemapindex' for further sitemaps. Addresses are trimmed and their XML escapes decoded. A download that
+    was cut off still gives its complete addresses, and anything that is not a sitemap gives none.
+    """
     return sitemaps.locs(Lake(spark, source_dir, output_dir).source(SITEMAP_DOCUMENTS))
 
 
 def sitemap_expand(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the addresses within one level of the entry sitemaps, which is what gets queued."""
+    """List the addresses within one level of the entry sitemaps, which is what gets queued.
+
+    An entry whose first address ends in '.xml' is replaced by the contents of the sitemaps it names; any other
+    entry lists pages itself. Returns each resulting `url` once, with `times_listed`.
+    """
     return sitemaps.expand(Lake(spark, source_dir, output_dir).source(SITEMAP_DOCUMENTS))
 
 
 def sitemap_full_depth(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the pages at any depth below the entry sitemaps, to show what one level misses."""
+    """List the pages at any depth below the entry sitemaps, to show what one level misses.
+
+    Indexes are followed until nothing new is found, so cycles do no harm. Returns each page's `url`, the least
+    `depth` at which it is listed (0 in an entry itself) and the number of reachable sitemaps that list it.
+    """
     return sitemaps.expand_fully(Lake(spark, source_dir, output_dir).source(SITEMAP_DOCUMENTS))
 
 
+def sitemap_health(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show which sitemaps need to be fetched again before their pages go missing from the queue.
+
+    One row per sitemap that was fetched or that an index names. `status` is 'ok', 'cut_off', 'foreign' (an
+    error page or other document), 'empty' or 'not_fetched'. `loc_count` is the number of addresses that could
+    be read, and `index_count` the number of indexes that name it.
+    """
+    return sitemaps.health(Lake(spark, source_dir, output_dir).source(SITEMAP_DOCUMENTS))
+
+
 def collect_urls(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue the newly discovered addresses and fill in missing product ids.
 
+    Discovered addresses are those of `sitemap_expand`. New ones enter url_queue unprocessed and stamped with
+    the time of the run; known ones keep their flag and time, so running the job again changes nothing. The
+    queue is created if there is none.
+
     Returns the whole queue, with `is_new` for the rows that this run inserted.
     """
     lake = Lake(spark, source_dir, output_dir)
@@ -50,7 +77,12 @@ def collect_urls(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def queue_fill_ids(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give queue rows without a product id the one that their address holds."""
+    """Give queue rows without a product id the one that their address holds.
+
+    The crawler can only visit an address whose product is known. The id is taken from '-d<digits>.htm' or, if
+    there is no such part, from 'dq=<digits>'; ids that are set already stay. Writes url_queue, adding the
+    column if an old queue lacks it, and returns all rows with `was_filled`.
+    """
     lake = Lake(spark, source_dir, output_dir)
     filled = url_queue.fill_ids(lake.queue())
     stored = lake.table(URL_QUEUE).replace(filled)
@@ -61,7 +93,11 @@ def queue_fill_ids(spark: SparkSession, source_dir: str, output_dir: str | None
 def queue_next_batch(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 20_000
 ) -> DataFrame:
-    """Choose the addresses for the next crawler run: the oldest unvisited ones with a product id."""
+    """Choose the addresses for the next crawler run: the oldest unvisited ones with a product id.
+
+    Returns up to `size` addresses with their `place` in line. Rows queued at the same time go by url, and rows
+    without a time come last. The queue itself is not changed.
+    """
     waiting = url_queue.ready(Lake(spark, source_dir, output_dir).queue())
     return url_queue.longest_waiting(waiting, size).select("url", "commodity_id", "place")
 
@@ -69,13 +105,21 @@ def queue_next_batch(
 def queue_oldest_unprocessed(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 50
 ) -> DataFrame:
-    """Show the unvisited addresses that have been queued longest, with or without a product id."""
+    """Show the unvisited addresses that have been queued longest, with or without a product id.
+
+    An address that stays on this list from run to run is stuck, usually because no id can be read from it.
+    Returns up to `size` rows with their `place`.
+    """
     waiting = Lake(spark, source_dir, output_dir).queue().where("processed = false")
     return url_queue.longest_waiting(waiting, size).select("url", "created_at", "place")
 
 
 def queue_mark_processed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mark the addresses as processed whose visit reached bronze, whether or not its calls succeeded."""
+    """Mark the addresses as processed whose visit reached bronze, whether or not its calls succeeded.
+
+    This repairs a queue that has fallen behind bronze. A visit ends with its productDetail call, so any such
+    row for an address counts. Writes url_queue and returns all rows, with `was_marked` where the flag changed.
+    """
     lake = Lake(spark, source_dir, output_dir)
     visits = lake.bronze().where(F.col("endpoint") == PRODUCT_DETAIL)
     marked = materialize(url_queue.mark_processed(lake.queue(), visits))
@@ -84,7 +128,12 @@ def queue_mark_processed(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def queue_retry_failed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put processed addresses back in line if their product still lacks a good response; list them."""
+    """Put processed addresses back in line if their product still lacks a good response; list them.
+
+    A visit is marked processed even if its calls failed, so without this job such products would never be tried
+    again. A good response through any address counts. Writes url_queue and returns the reopened addresses, with
+    a flag for each endpoint that is lacking.
+    """
     lake = Lake(spark, source_dir, output_dir)
     checked = materialize(url_queue.reopen_failed(lake.queue(), lake.bronze()))
     lake.table(URL_QUEUE).replace(checked)
@@ -92,5 +141,9 @@ def queue_retry_failed(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def queue_progress(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count processed, ready and blocked addresses for each day on which some were queued."""
+    """Count processed, ready and blocked addresses for each day on which some were queued.
+
+    Ready addresses are unvisited and have a product id, blocked ones are unvisited and have none, and unknown
+    ones have no flag at all. `product_count` tells how many different products the day's addresses stand for.
+    """
     return url_queue.progress(Lake(spark, source_dir, output_dir).queue())

@@ -24,22 +24,39 @@ _TABLES = {
 
 
 def jsonl_silver_products(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the product table from the dump of detail responses, skipping malformed lines."""
+    """Build the product table from the dump of detail responses, skipping malformed lines.
+
+    Replaces jsonl_silver_products with one row per id in the bodies, from its last line. The columns are those
+    of `silver_product`, except that two are called `is_in_stock` and `availability_text`.
+    """
     return _build(Lake(spark, source_dir, output_dir), "products")[0]
 
 
 def jsonl_silver_review_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the review statistics from the dump of statistics responses, skipping malformed lines."""
+    """Build the review statistics from the dump of statistics responses, skipping malformed lines.
+
+    Replaces jsonl_silver_review_stats with one row per product, from its last line, in the columns of
+    `silver_review_stats`. The product id comes from the link in the body; lines without one are left out.
+    """
     return _build(Lake(spark, source_dir, output_dir), "review_stats")[0]
 
 
 def jsonl_silver_reviews(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the review table from the dump of review pages, skipping malformed lines."""
+    """Build the review table from the dump of review pages, skipping malformed lines.
+
+    Replaces jsonl_silver_reviews with one row per author, date and product name, from the last line that shows
+    the review. White space in the text is collapsed, and pros and cons are joined with '; '. A review stays
+    even if its page links to no product.
+    """
     return _build(Lake(spark, source_dir, output_dir), "reviews")[0]
 
 
 def jsonl_silver_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build all three tables from their dumps, and report lines read, lines rejected and rows written."""
+    """Build all three tables from their dumps, and report lines read, lines rejected and rows written.
+
+    The three are built side by side, each as by its own job. A line is rejected if it is not a JSON object;
+    that is counted and never fails the run. Returns one row per table.
+    """
     lake = Lake(spark, source_dir, output_dir)
 
     def build_and_report(name: str) -> DataFrame:

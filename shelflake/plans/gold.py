@@ -9,7 +9,12 @@ from shelflake.sources.schemas import GOLD_PRICE_FEATURES
 
 
 def gold_ml_price_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the feature table for price prediction from silver products and review statistics."""
+    """Rebuild the feature table for price prediction from silver products and review statistics.
+
+    Replaces gold_ml_price_features with one row per product that currently has a positive price and a section.
+    The four review figures are null for a product without statistics. The profile and price jobs all start from
+    this table.
+    """
     lake = Lake(spark, source_dir, output_dir)
     products = lake.products(*gold.PRODUCT_FEATURES)
     features = gold.price_features(products, lake.review_stats(*gold.STATS_FEATURES))
@@ -17,7 +22,12 @@ def gold_ml_price_features(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def gold_csv_roundtrip(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the feature table as CSV, and return it as read back to show that nothing is lost."""
+    """Export the feature table as CSV, and return it as read back to show that nothing is lost.
+
+    Replaces gold_ml_price_features_csv with UTF-8 files that have a header and quote as in RFC 4180, for
+    notebooks and spreadsheets. Line breaks and outer blanks inside values survive, and null (an empty field)
+    stays apart from empty text (a pair of quotes).
+    """
     lake = Lake(spark, source_dir, output_dir)
     with lake.folder("gold_ml_price_features_csv").commit() as folder:
         text_files.write_csv(lake.price_features(), folder)
@@ -25,7 +35,11 @@ def gold_csv_roundtrip(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def gold_product(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the product overview, which brings all three silver tables together."""
+    """Rebuild the product overview, which brings all three silver tables together.
+
+    Replaces gold_product with one row per product, whatever its price: the rating and counts that the shop
+    reports, beside the number, likes, mean rating and latest date of the reviews that were collected.
+    """
     lake = Lake(spark, source_dir, output_dir)
     overview = gold.product_overview(
         lake.products("name", "price", "breadcrumb_section"),
@@ -36,7 +50,12 @@ def gold_product(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def gold_category_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the totals for the whole shop and for every section, category and subcategory."""
+    """Rebuild the totals for the whole shop and for every section, category and subcategory.
+
+    Replaces gold_category_stats with one row per node of the category tree, from `depth` 0 for the whole shop
+    to 3: its products, those in stock, its producers, mean and exact median price, and units sold. Products
+    that lack a name at some level form a node of their own there.
+    """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.price_features(*gold.CATEGORY_PATH, "price", "in_stock", "producer_id", "sales")
     return lake.publish("gold_category_stats", gold.category_stats(features))
@@ -45,7 +64,11 @@ def gold_category_stats(spark: SparkSession, source_dir: str, output_dir: str |
 def gold_top_product(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 10
 ) -> DataFrame:
-    """Rebuild the list of each category's best sellers."""
+    """Rebuild the list of each category's best sellers.
+
+    Replaces gold_top_product with up to `size` products per section and category, by units sold and then by id,
+    with their `place`. Products without a sales figure do not compete.
+    """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.price_features(*gold.CATEGORY, "name", "price", "sales", "avg_rating")
     return lake.publish("gold_top_product", gold.best_sellers(features, size))

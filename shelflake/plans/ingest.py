@@ -10,17 +10,34 @@ from shelflake.sources.schemas import CRAWL_SESSIONS, FETCH_ATTEMPTS
 
 
 def session_tokens(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive each crawler run's batch id, and the request tokens from the home page that it fetched."""
+    """Derive each crawler run's batch id, and the request tokens from the home page that it fetched.
+
+    The batch id is the run's start in UTC, such as 20260501T093005Z. `ucik` and `pgrik` are the first such
+    tokens on the page, or '' if it has none. Loads store all three with the responses of the run.
+    """
     return crawl_log.session_tokens(Lake(spark, source_dir, output_dir).source(CRAWL_SESSIONS))
 
 
 def fetch_outcomes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count good, empty, malformed and failed attempts for each crawler run and endpoint."""
+    """Count good, empty, malformed and failed attempts for each crawler run and endpoint.
+
+    `outcome` is the first that fits of 'network_error', 'empty', 'bad_json', 'json_null', 'http_error' and
+    'ok'. An attempt that the log delivered twice counts once, and `retry_count` tells how many were not first
+    tries. This shows whether a run is worth loading or was blocked by the shop.
+    """
     return crawl_log.outcome_counts(Lake(spark, source_dir, output_dir).source(FETCH_ATTEMPTS))
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the log's complete visits into bronze and mark their addresses; return the new rows."""
+    """Load the log's complete visits into bronze and mark their addresses; return the new rows.
+
+    For each address that is ready in the queue, the complete visit of the earliest run is appended to
+    bronze_raw_responses, with its request parameters, batch id and one shared `scraped_at`. Failed detail and
+    statistics calls are stored with a null body; review pages without valid JSON are left out. Visits that
+    broke off stay in the log and their addresses stay in line.
+
+    A stopped load can simply be run again: no visit is stored in part or twice.
+    """
     return BronzeLoader(Lake(spark, source_dir, output_dir)).load().select(*crawl_log.LANDED_COLUMNS)
 
 
@@ -29,8 +46,11 @@ def bronze_ingest_restart(
 ) -> DataFrame:
     """Rehearse recovery: break off a bronze load, restart it, and show what is stored for each address.
 
-    The first attempt appends about the share `stop_at` of the visits and ends before it marks any address.
-    The second knows nothing of the first but the stored tables.
+    The first attempt appends about the share `stop_at` of the visits and ends before it marks any address. The
+    second knows nothing of the first but the stored tables, and leaves them just as `bronze_ingest` would.
+
+    Returns each address that was ready at the start, with its stored flag, the run and number of its bronze
+    rows, and how many of its visits broke off.
     """
     lake = Lake(spark, source_dir, output_dir)
     waiting = url_queue.ready(lake.queue()).select("url")

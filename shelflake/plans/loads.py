@@ -1,7 +1,9 @@
 """Jobs that carry data through several layers, in full or as an increment.
 
-The incremental jobs take the bronze rows scraped at or after `since` as their increment. If the output does
-not hold the table yet, they first build it from the rows before that time.
+`crawl_to_gold` is the one to schedule, and remembers by itself where it left off. The jobs with a `since`
+option are for applying a chosen period: their increment is the bronze rows scraped at or after that time.
+Applying a row twice does no harm, so choose it early enough to cover responses that came late. If the output
+does not hold the table yet, they first build it from the rows before that time.
 """
 
 from collections.abc import Callable
@@ -28,7 +30,12 @@ DEFAULT_SINCE = "2026-04-01"
 
 
 def medallion_full_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild silver and the feature table from all of bronze, and report the sizes of the stored tables."""
+    """Rebuild silver and the feature table from all of bronze, and report the sizes of the stored tables.
+
+    Use this after a change to how bodies are read. It replaces silver_product, silver_review_stats and
+    silver_review, then gold_ml_price_features from what was written. Returns one row per table, with its rows
+    and its different products.
+    """
     lake = Lake(spark, source_dir, output_dir)
     refresh.rebuild_all(lake, lake.bronze())
     sizes = (
@@ -45,7 +52,12 @@ def medallion_full_refresh(spark: SparkSession, source_dir: str, output_dir: str
 def crawl_to_gold(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the regular load: crawler log to bronze, then silver and the feature table.
 
-    Returns the feature table, with `is_fresh` where a product's detail came from the crawler log.
+    The first run builds the three silver tables and gold_ml_price_features from all of bronze. Later runs apply
+    only the responses that have arrived since, so their cost follows the day's crawl. A run that was stopped at
+    any point can be repeated.
+
+    Returns the feature table, with `is_fresh` where a product's detail came from the crawler log rather than
+    from the given bronze table.
     """
     lake = Lake(spark, source_dir, output_dir)
     BronzeLoader(lake).load()
@@ -58,21 +70,35 @@ def crawl_to_gold(spark: SparkSession, source_dir: str, output_dir: str | None =
 def silver_product_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, since: str = DEFAULT_SINCE
 ) -> DataFrame:
-    """Merge recent detail responses into the product table, and tell what happened to each product."""
+    """Merge recent detail responses into the product table, and tell what happened to each product.
+
+    A newer good response replaces all columns of its product in silver_product; an older or failed one changes
+    nothing. Returns the whole table, with `merge_action` 'inserted', 'updated' (scraped again) or 'kept'.
+    """
     return _merge(Lake(spark, source_dir, output_dir), SILVER_PRODUCT, silver.products, since)
 
 
 def silver_review_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, since: str = DEFAULT_SINCE
 ) -> DataFrame:
-    """Merge recent review pages into the review table, and tell what happened to each review."""
+    """Merge recent review pages into the review table, and tell what happened to each review.
+
+    New reviews are added to silver_review and known ones take their latest state. A review that newer pages no
+    longer show stays. Returns the whole table, with `merge_action` 'inserted', 'updated' (seen again) or
+    'kept'.
+    """
     return _merge(Lake(spark, source_dir, output_dir), SILVER_REVIEW, silver.reviews, since)
 
 
 def gold_incremental_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, since: str = DEFAULT_SINCE
 ) -> DataFrame:
-    """Apply recent responses to the feature table, and list the rows inserted, updated and deleted."""
+    """Apply recent responses to the feature table, and list the rows inserted, updated and deleted.
+
+    Silver products and statistics are updated first, and then only the products they touch are corrected in
+    gold_ml_price_features. A product that lost its price or section is deleted. Returns one row per change,
+    with `change_type` and the new values, or the old ones for a delete, to pass on to other systems.
+    """
     lake = Lake(spark, source_dir, output_dir)
     base, increment = _split(lake.bronze(), since)
     if not lake.is_stored(SILVER_PRODUCT, SILVER_REVIEW_STATS, GOLD_PRICE_FEATURES):

@@ -1,4 +1,8 @@
-"""Jobs that train, apply and judge models of the price. Errors are root mean squares of log10 differences."""
+"""Jobs that train, apply and judge models of the price, on the gold feature table.
+
+Products fall into five folds by their id modulo 5, and fold 0 is kept for testing. An error is the root mean
+square of the differences in log10(price), so 0.3 means that predictions are typically off by a factor of two.
+"""
 
 import logging
 
@@ -18,11 +22,19 @@ log = logging.getLogger(__name__)
 MODEL_FOLDER = "models/price"
 
 
-def price_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the price model without the test fold, then predict the price of every product."""
+def price_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, retrain: bool = True
+) -> DataFrame:
+    """Train and save the price model without the test fold, then predict the price of every product.
+
+    The model goes to models/price and is loaded from there for scoring; with `retrain` off, a saved model is
+    used as it is. Replaces price_predictions, and logs the test error beside that of always guessing the mean.
+    """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.stored_price_features()
-    scored = price.predict(_train(lake, features, price.ridge), features)
+    saved = lake.folder(MODEL_FOLDER)
+    model = _train(lake, features, price.ridge) if retrain or not saved.current() else store.load(saved)
+    scored = price.predict(model, features)
     predictions = lake.publish(
         "price_predictions", scored.select("product_id", is_test().alias("is_test"), "price", "predicted_price")
     )
@@ -33,7 +45,12 @@ def price_model(spark: SparkSession, source_dir: str, output_dir: str | None = N
 def price_model_cross_validation(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each price with a model that has not seen it; large residuals hint at mispriced products."""
+    """Predict each price with a model that has not seen it; large residuals hint at mispriced products.
+
+    Feature preparation and model are fitted anew for each fold, on the other four. Replaces
+    price_cross_validation with one row per product, where `log_residual` is log10(price / prediction), and logs
+    each fold's error to show how stable the model is.
+    """
     lake = Lake(spark, source_dir, output_dir)
     predictions = lake.publish(
         "price_cross_validation", price_evaluation.out_of_fold_predictions(lake.stored_price_features())
@@ -46,8 +63,9 @@ def price_model_cross_validation(
 def price_model_tuning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare model types and settings on a validation fold, and save the best as the price model.
 
-    The winner is fitted again on all training rows. It alone gets a `test_error`, so that the test fold has
-    no say in the choice.
+    Ridge regressions and random forests compete; each gets a row with its `place`. The winner is fitted again
+    on all training rows and saved to models/price. It alone gets a `test_error`, so that the test fold has no
+    say in the choice.
     """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.stored_price_features()
@@ -71,7 +89,8 @@ def price_model_tuning(spark: SparkSession, source_dir: str, output_dir: str | N
 def price_feature_importance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the features by how much the price model's test error rises when each is scrambled.
 
-    The saved price model is used if there is one; otherwise one is trained first.
+    One row per gold feature; an `importance` near zero means that the model can do without it. The saved price
+    model is used if there is one; otherwise one is trained first.
     """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.stored_price_features()
@@ -81,19 +100,33 @@ def price_feature_importance(spark: SparkSession, source_dir: str, output_dir: s
 
 
 def price_linear_fit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Regress log10(price) on the numeric features, for coefficients that can be read directly."""
+    """Regress log10(price) on the numeric features, for coefficients that can be read directly.
+
+    Ordinary least squares on the products that have all six figures, without scaling or penalty. Returns one
+    row per feature and one for the intercept, each with the rows used and R squared. If the data does not
+    single out one solution, the coefficients are null.
+    """
     features = Lake(spark, source_dir, output_dir).price_features(*NUMERIC_COLUMNS)
     return least_squares.fit(features, [name for name in NUMERIC_COLUMNS if name != "price"], F.log10("price"))
 
 
 def price_category_baseline(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each price by its category's median: the mark that any model has to beat."""
+    """Predict each price by its category's median: the mark that any model has to beat.
+
+    A product's peers are the training products of its subcategory. With fewer than five of them, its category,
+    section or the whole shop stands in; `depth` tells which, from 3 down to 0. One row per product.
+    """
     features = Lake(spark, source_dir, output_dir).price_features("price", *CATEGORY_PATH)
     return price_baselines.category_medians(features)
 
 
 def price_feature_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the strongest price predictors as plain numbers, free of leakage, for use in any model."""
+    """Store the strongest price predictors as plain numbers, free of leakage, for use in any model.
+
+    Replaces price_feature_matrix. Section, category, producer and sub-store each become the mean log10(price)
+    of the products that share them, leaving out the row's own fold and the test fold; without such products the
+    overall mean stands in. The warranty becomes a number of months.
+    """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.price_features("price", *CATEGORY, "producer_id", "eshop", "warranty", "sales")
     return lake.publish("price_feature_matrix", price_baselines.feature_matrix(features))

@@ -1,4 +1,8 @@
-"""Jobs that explore the gold feature table."""
+"""Jobs that explore the gold feature table: the figures to look at before training a price model.
+
+Unless a job says that it estimates, quantiles are exact and interpolate linearly between neighbouring prices,
+as pandas does. Ties in a ranking go by name.
+"""
 
 import logging
 from collections.abc import Callable
@@ -19,63 +23,107 @@ log = logging.getLogger(__name__)
 def gold_preview(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 5
 ) -> DataFrame:
-    """Show the first rows of the feature table."""
+    """Show the first rows of the feature table.
+
+    These are the `size` products with the lowest ids, so the sample is the same every time.
+    """
     return profile.preview(Lake(spark, source_dir, output_dir).price_features(), size)
 
 
 def profile_columns(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show each feature's type and how often it is null."""
+    """Show each feature's type and how often it is null.
+
+    One row per column of the feature table. `null_rank` 1 is the column with the most nulls, and so the first
+    candidate for imputing or dropping. Empty text counts as filled.
+    """
     return profile.column_summary(Lake(spark, source_dir, output_dir).price_features())
 
 
 def profile_price_describe(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe all prices by count, mean, standard deviation, extremes and exact quartiles."""
+    """Describe all prices by count, mean, standard deviation, extremes and exact quartiles.
+
+    Always one row. The standard deviation is that of a sample, so it needs two prices.
+    """
     return profile.describe_price(Lake(spark, source_dir, output_dir).price_features("price"))
 
 
 def profile_price_hist(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the histogram of prices."""
+    """Give the histogram of prices.
+
+    Fifty bins of equal width from the lowest to the highest price, with their edges and `product_count`. Empty
+    bins are included, and the highest price falls into the last one.
+    """
     return profile.histogram(Lake(spark, source_dir, output_dir).price_features("price"), F.col("price"))
 
 
 def profile_logprice_hist(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the histogram of log10(price), in which the long tail does not hide the rest."""
+    """Give the histogram of log10(price), in which the long tail does not hide the rest.
+
+    The bins are as in `profile_price_hist`, with their edges on the logarithmic scale.
+    """
     return profile.histogram(Lake(spark, source_dir, output_dir).price_features("price"), F.log10("price"))
 
 
 def corr_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correlate the price and the numeric features pair by pair."""
+    """Correlate the price and the numeric features pair by pair.
+
+    Returns all 49 cells of the matrix, ready for a heat map. Each is Pearson's coefficient over the
+    `pair_count` rows where both columns are filled, and null if one of them does not vary there.
+    """
     return profile.correlations(Lake(spark, source_dir, output_dir).price_features(*profile.NUMERIC_COLUMNS))
 
 
 def price_by_section(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the shop's sections by mean price, with their exact medians."""
+    """Rank the shop's sections by mean price, with their exact medians.
+
+    One row per section; `price_rank` 1 is the dearest. A mean far above the median points to a few very
+    expensive products.
+    """
     features = Lake(spark, source_dir, output_dir).price_features("price", "breadcrumb_section")
     return profile.price_by_section(features)
 
 
 def price_by_eshop(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the sub-stores by exact median price."""
+    """Rank the sub-stores by exact median price.
+
+    One row per sub-store; `price_rank` 1 is the dearest. Products without a sub-store are left out.
+    """
     return profile.price_by_eshop(Lake(spark, source_dir, output_dir).price_features("price", "eshop"))
 
 
 def price_by_rating_box(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give quartiles, whiskers and outlier counts of the price for each band of ratings."""
+    """Give quartiles, whiskers and outlier counts of the price for each band of ratings.
+
+    These are the figures of a box plot, which shows whether better rated products cost more. There are always
+    five bands, from (0, 2] to (4.5, 5]; unrated products are in none. The whiskers end at the furthest prices
+    within 1.5 interquartile ranges of the box.
+    """
     return profile.price_by_rating(Lake(spark, source_dir, output_dir).price_features("price", "rating"))
 
 
 def warranty_top10(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the ten warranty texts that most products carry."""
+    """List the ten warranty texts that most products carry.
+
+    Texts are compared as written, which also shows how many spellings a feature made from them has to handle.
+    """
     return profile.most_frequent(Lake(spark, source_dir, output_dir).price_features("warranty"), "warranty", 10)
 
 
 def price_outliers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the products whose price is unusual for their category and may distort a model."""
+    """List the products whose price is unusual for their category and may distort a model.
+
+    A price is unusual if it lies more than 1.5 interquartile ranges outside the quartiles of its section and
+    category. Returns those products with the two quartiles and the `side`, 'low' or 'high'.
+    """
     return profile.price_outliers(Lake(spark, source_dir, output_dir).price_features("price", *CATEGORY))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate seven price quantiles for each section in a single pass."""
+    """Estimate seven price quantiles for each section in a single pass.
+
+    One row per section and `pct` of 1, 5, 25, 50, 75, 95 and 99. Each estimate is a real price of the section
+    whose rank is off by at most 0.05% of the section's products.
+    """
     features = Lake(spark, source_dir, output_dir).price_features("price", "breadcrumb_section")
     return sketches.price_quantiles(features)
 
@@ -101,7 +149,9 @@ _REPORTS = {
 def gold_profile_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a preview and all nine profile results under `profile/`, and return their figures as one table.
 
-    The feature table is stored first if it is not yet, so that bronze is parsed once for all of them.
+    Each row is one figure: the `report` it belongs to, the `item` (the key of its row, joined by '|'), the
+    `measure` and its `amount`. The feature table is stored first if it is not yet, so that all results describe
+    the same rows and bronze is parsed only once.
     """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.stored_price_features()

@@ -1,4 +1,8 @@
-"""Jobs that analyse the collected reviews."""
+"""Jobs that analyse the collected reviews.
+
+A word is a run of letters in any alphabet, lower-cased. A review belongs to the section of its product;
+reviews of products that are unknown or have no section are reported under a null section.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,27 +11,43 @@ from shelflake.operators import reviews, silver, sketches
 
 
 def review_stats_reconciliation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check for each product whether as many reviews were collected as the shop says there are."""
+    """Check for each product whether as many reviews were collected as the shop says there are.
+
+    One row per product with statistics or reviews, showing count and mean rating from both sides. `verdict` is
+    'short', 'complete' or 'surplus', or 'unknown' where the shop gave no count.
+    """
     lake = Lake(spark, source_dir, output_dir)
     return reviews.reconcile(lake.review_stats("review_count", "avg_rating"), lake.reviews("product_id", "rating"))
 
 
 def review_monthly_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show how many reviews each section gets per month, and how they rate it."""
+    """Show how many reviews each section gets per month, and how they rate it.
+
+    One row per section and UTC month of writing, with the numbers of reviews, of those with a text and of
+    translated ones, and their mean rating. Reviews with an unreadable date have a null month.
+    """
     lake = Lake(spark, source_dir, output_dir)
     collected = lake.reviews("product_id", "rating", "review_text", "is_translated")
     return reviews.monthly_trend(collected, lake.products("breadcrumb_section"))
 
 
 def review_word_counts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count every word of the review texts, as the input of a word cloud."""
+    """Count every word of the review texts, as the input of a word cloud.
+
+    One row per word, with all its `occurrences` and the number of reviews that use it. No stop words are
+    removed, and pros and cons are not included.
+    """
     return reviews.word_counts(Lake(spark, source_dir, output_dir).reviews("review_text"))
 
 
 def review_top_pros_cons(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 10
 ) -> DataFrame:
-    """List what customers praise and fault most often in each section."""
+    """List what customers praise and fault most often in each section.
+
+    For each section and `side`, 'pro' or 'con', the `size` phrases that most reviews name, with their `place`.
+    Phrases are compared without regard to case and outer white space, and count once per review.
+    """
     lake = Lake(spark, source_dir, output_dir)
     collected = lake.reviews("product_id", "pros", "cons")
     return reviews.top_pros_and_cons(collected, lake.products("breadcrumb_section"), size)
@@ -36,7 +56,11 @@ def review_top_pros_cons(
 def most_helpful_reviews(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, size: int = 3
 ) -> DataFrame:
-    """Pick each product's written reviews with the most likes."""
+    """Pick each product's written reviews with the most likes.
+
+    Up to `size` reviews per product with their `place`. Reviews without a text do not compete; equal likes go
+    by date, author and product name.
+    """
     collected = Lake(spark, source_dir, output_dir).reviews("product_id", "rating", "like_count", "review_text")
     return reviews.most_helpful(collected, size)
 
@@ -44,13 +68,22 @@ def most_helpful_reviews(
 def review_sentiment_terms(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, min_reviews: int = 5
 ) -> DataFrame:
-    """Measure how strongly each word leans towards good or bad reviews."""
+    """Measure how strongly each word leans towards good or bad reviews.
+
+    Good reviews have at least four stars and bad ones at most two. One row per word that at least `min_reviews`
+    of them use in text, pros or cons. `log_ratio` compares the word's smoothed shares in the two kinds, and is
+    positive for a word of praise.
+    """
     collected = Lake(spark, source_dir, output_dir).reviews("rating", *reviews.WORDING_COLUMNS)
     return reviews.sentiment_terms(collected, min_reviews)
 
 
 def approx_distinct_reviewers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the different review authors of each section, without first removing repeated reviews."""
+    """Estimate the different review authors of each section, without first removing repeated reviews.
+
+    `element_count` is the exact number of signed reviews on the stored pages, repeats included.
+    `approx_reviewers` comes from HyperLogLog sketches and is typically within 1%.
+    """
     lake = Lake(spark, source_dir, output_dir)
     scrapes = silver.review_scrapes(lake.bronze(), ("author",))
     return sketches.distinct_authors(scrapes, lake.products("breadcrumb_section"))
@@ -59,5 +92,9 @@ def approx_distinct_reviewers(spark: SparkSession, source_dir: str, output_dir:
 def approx_frequent_review_words(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the words that dominate the review texts, in fixed memory and without shuffling words."""
+    """Find the words that dominate the review texts, in fixed memory and without shuffling words.
+
+    Every word with at least 0.2% of all uses is reported, and none with less than 0.1%. Its count is off by
+    less than 0.1% of `total_words`, which is exact.
+    """
     return sketches.frequent_words(Lake(spark, source_dir, output_dir).reviews("review_text"))

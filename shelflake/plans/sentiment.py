@@ -1,12 +1,15 @@
-"""Jobs that score how positive the wording of reviews is."""
+"""Jobs that score how positive the wording of reviews is, from 0 to 1.
+
+The wording is a review's text, pros and cons. Reviews without a single letter in them get no score.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.lake import Lake
-from shelflake.models import sentiment, store
-from shelflake.operators.reviews import WORDING_COLUMNS
+from shelflake.models import pretrained, sentiment, store
+from shelflake.operators.reviews import WORDING_COLUMNS, with_wording, wording
 from shelflake.sources.schemas import REVIEW_KEY
 from shelflake.sources.scratch import materialize
 
@@ -15,10 +18,17 @@ log = logging.getLogger(__name__)
 MODEL_FOLDER = "models/sentiment"
 
 
-def review_sentiment_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a sentiment model with star ratings as labels, then score every worded review."""
+def review_sentiment_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, retrain: bool = True
+) -> DataFrame:
+    """Train and save a sentiment model with star ratings as labels, then score every worded review.
+
+    `label` is 1 from four stars up and 0 up to two stars. Reviews of products whose id is divisible by 5 are
+    kept for testing, and the quality on them is logged. The model goes to models/sentiment and is loaded from
+    there for scoring; with `retrain` off, a saved model is used as it is. Replaces review_sentiment.
+    """
     lake = Lake(spark, source_dir, output_dir)
-    scored = _scored_reviews(lake, retrain=True)
+    scored = _scored_reviews(lake, retrain)
     stored = lake.publish(
         "review_sentiment", scored.select(*REVIEW_KEY, "product_id", "label", "is_test", "positive_score")
     )
@@ -29,12 +39,28 @@ def review_sentiment_model(spark: SparkSession, source_dir: str, output_dir: str
 def product_sentiment_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each product's mean review sentiment beside its mean stars.
 
-    The saved sentiment model is used if there is one; otherwise one is trained first.
+    Where the two disagree, customers write something else than they click. Replaces product_sentiment. The
+    saved sentiment model is used if there is one; otherwise one is trained first.
     """
     lake = Lake(spark, source_dir, output_dir)
     return lake.publish("product_sentiment", sentiment.product_scores(_scored_reviews(lake, retrain=False)))
 
 
+def review_sentiment_pretrained(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model_dir: str, max_tokens: int = 512
+) -> DataFrame:
+    """Score every worded review with a pretrained language model, which needs no star ratings.
+
+    `model_dir` holds a text classifier as `model.onnx` and `tokenizer.json`; see `shelflake.models.pretrained`.
+    A review longer than `max_tokens` is scored in several windows, so all of it counts. Replaces
+    review_sentiment_pretrained with one row per review: its `positive_score` beside its stars.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    worded = with_wording(lake.reviews("product_id", "rating", *WORDING_COLUMNS))
+    score = pretrained.positive_score(spark, wording(), model_dir, max_tokens).alias("positive_score")
+    return lake.publish("review_sentiment_pretrained", worded.select(*REVIEW_KEY, "product_id", "rating", score))
+
+
 def _scored_reviews(lake: Lake, retrain: bool) -> DataFrame:
     folder = lake.folder(MODEL_FOLDER)
     prepared = sentiment.prepare(lake.reviews("product_id", "rating", *WORDING_COLUMNS))

@@ -1,11 +1,17 @@
-"""Jobs that rebuild one silver table from all of bronze."""
+"""Jobs that rebuild one silver table from all of bronze, and a check of what they built.
+
+Silver reads good responses only: those with status 200 and valid JSON. Of two responses, the later one has the
+greater `scraped_at` or, at the same instant, the greater id. Numbers and booleans are read whether quoted or
+not, and a value that does not fit its type becomes null; `cast_failure_audit` counts those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.lake import Lake
-from shelflake.operators import documents, silver
+from shelflake.operators import documents, quality, silver
 from shelflake.operators.gold import CATEGORY_PATH
 from shelflake.sources.schemas import RECENCY, SILVER_PRODUCT, SILVER_REVIEW, SILVER_REVIEW_STATS
+from shelflake.sources.scratch import materialize
 
 _PRODUCT_SCRAPE_COLUMNS = (
     "name",
@@ -38,25 +44,55 @@ _STATS_SCRAPE_COLUMNS = (
 
 
 def silver_product(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of current products, with discount, breadcrumb levels and specifications."""
+    """Rebuild the table of current products, with discount, breadcrumb levels and specifications.
+
+    Replaces silver_product with one row per product, from its latest good detail response. A withdrawn product
+    keeps a row of nulls. `discount_pct` is set where the original price is positive and can be negative.
+    `specs` maps each parameter to its first value; of equal names the first counts.
+    """
     lake = Lake(spark, source_dir, output_dir)
     return lake.table(SILVER_PRODUCT).replace(silver.products(lake.bronze())).drop(*RECENCY)
 
 
 def silver_review_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of current review statistics, with a count for each star."""
+    """Rebuild the table of current review statistics, with a count for each star.
+
+    Replaces silver_review_stats with one row per product, from its latest good statistics response alone, so
+    repeated scrapes never add up. A star that the shop gives no count for is null rather than 0.
+    """
     lake = Lake(spark, source_dir, output_dir)
     return lake.table(SILVER_REVIEW_STATS).replace(silver.review_stats(lake.bronze())).drop(*RECENCY)
 
 
 def silver_review(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of reviews, in which each appears once, cleaned and as last seen."""
+    """Rebuild the table of reviews, in which each appears once, cleaned and as last seen.
+
+    Reviews have no id, and come back in later scrapes and under variants of their product. Author, date and
+    product name therefore identify a review, and its copy on the latest page counts. Replaces silver_review.
+    White space in the text is collapsed; pros and cons are kept both as lists and joined with '; '.
+    """
     lake = Lake(spark, source_dir, output_dir)
     return lake.table(SILVER_REVIEW).replace(silver.reviews(lake.bronze())).drop(*RECENCY)
 
 
+def silver_product_extras(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the table of product details that the product table leaves out.
+
+    Replaces silver_product_extras with one row per product: its image addresses, VAT rate, whether it can be
+    paid in instalments, and the number of posts in its discussion. The payment terms are read under whichever
+    name the shop's API gave them at the time.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    extras = silver.products(lake.bronze(), ("image_urls", "vat_rate", "has_instalments", "discussion_posts"))
+    return lake.publish("silver_product_extras", extras.drop(*RECENCY))
+
+
 def silver_product_all_scrapes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten every good detail response, keeping all scrapes of a product."""
+    """Flatten every good detail response, keeping all scrapes of a product.
+
+    Use this rather than `silver_product` to see a product as it was in an earlier response. Replaces
+    silver_product_all_scrapes with one row per `response_id`, which is the id in bronze.
+    """
     lake = Lake(spark, source_dir, output_dir)
     scrapes = silver.product_scrapes(lake.bronze(), _PRODUCT_SCRAPE_COLUMNS)
     return lake.publish(
@@ -67,7 +103,11 @@ def silver_product_all_scrapes(spark: SparkSession, source_dir: str, output_dir:
 def silver_review_stats_all_scrapes(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten every good statistics response, keeping all scrapes of a product."""
+    """Flatten every good statistics response, keeping all scrapes of a product.
+
+    Replaces silver_review_stats_all_scrapes with one row per `response_id`, which is the id in bronze. The
+    product is the one that was requested, whatever the body links to.
+    """
     lake = Lake(spark, source_dir, output_dir)
     scrapes = silver.review_stats_scrapes(lake.bronze(), _STATS_SCRAPE_COLUMNS)
     return lake.publish(
@@ -76,9 +116,27 @@ def silver_review_stats_all_scrapes(
 
 
 def silver_review_all_scrapes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten every good review page into its reviews, keeping repeats and the text as written."""
+    """Flatten every good review page into its reviews, keeping repeats and the text as written.
+
+    Replaces silver_review_all_scrapes with one row per `response_id` and `review_no`, the place on the page. It
+    shows how a review was edited or gathered likes, which `silver_review` does not keep.
+    """
     lake = Lake(spark, source_dir, output_dir)
     scrapes = silver.review_scrapes(lake.bronze(), tuple(documents.REVIEW))
     return lake.publish(
         "silver_review_all_scrapes", scrapes.select("response_id", "review_no", "product_id", *documents.REVIEW)
     )
+
+
+def silver_quality_checks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the silver rows that break an expectation, such as a rating out of range or an unknown product.
+
+    One row per table and rule, with the rows that the rule applies to, those that fail it and their share. The
+    rules are listed in `shelflake.operators.quality`.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    return quality.check_silver(
+        materialize(lake.products("name", "price", "discount_pct", "rating", "breadcrumb_section")),
+        lake.review_stats("avg_rating", "recommendation_rate", "rating_count", *silver.STAR_COLUMNS),
+        lake.reviews("product_id", "rating"),
+    )

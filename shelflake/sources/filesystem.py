@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern with `*` in it."""
+    filesystem, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     filesystem, location = _resolve(spark, path)

@@ -90,6 +90,12 @@ class OutputFolder:
         return [f"{self.path}/{name}" for name in names if _COMMIT_NAME.fullmatch(name)]
 
 
+def find_outputs(spark: SparkSession, root: str) -> list[OutputFolder]:
+    """The outputs in `root` and in its direct subfolders, such as `models`."""
+    commits = (folder for depth in ("*", "*/*") for folder in filesystem.glob(spark, f"{root}/{depth}/commit=*"))
+    return [OutputFolder(spark, path) for path in sorted({folder.rpartition("/")[0] for folder in commits})]
+
+
 class Table:
     """A Parquet table that jobs replace, append to or upsert into."""
 

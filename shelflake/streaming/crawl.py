@@ -24,7 +24,9 @@ from shelflake.streaming.runner import catch_up, read_bronze_stream, read_stream
 def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue the pages of each sitemap as it arrives.
 
-    Returns the whole queue, with `is_new` for the addresses that the given queue did not hold.
+    Every urlset document counts, whether or not an entry leads to it. Addresses that url_queue lacks are
+    appended as unprocessed, with the product id that they hold; queued rows never change. Returns the whole
+    queue, with `is_new` for the addresses that the given queue did not hold.
     """
     lake = Lake(spark, source_dir, output_dir)
     queue = lake.table(URL_QUEUE)
@@ -40,7 +42,11 @@ def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def stream_bronze_landing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each logged response to bronze at once and exactly once, without waiting for its visit to end."""
+    """Append each logged response to bronze at once and exactly once, without waiting for its visit to end.
+
+    Rows are formed as in `bronze_ingest`, but the queue is neither asked nor changed, and `scraped_at` is each
+    attempt's own time. Returns all rows that have been appended to bronze_raw_responses.
+    """
     lake = Lake(spark, source_dir, output_dir)
     loader = BronzeLoader(lake)
     catch_up(lake, "stream_bronze_landing", read_stream(lake, FETCH_ATTEMPTS), loader.append_all)
@@ -50,8 +56,11 @@ def stream_bronze_landing(spark: SparkSession, source_dir: str, output_dir: str
 def stream_visit_completion(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of visits that shows which are complete and which broke off.
 
-    The attempts seen so far are kept, without bodies, in a table rather than in stream state, which would
-    grow for ever. Each batch recounts only the visits that it touches, from the runs that it touches.
+    The table visits has one row per run and address: its attempts, its intact review pages, its first and last
+    time, and whether it reached the closing productDetail call.
+
+    The attempts seen so far are kept, without bodies, in a table rather than in stream state, which would grow
+    for ever. Each batch recounts only the visits that it touches.
     """
     lake = Lake(spark, source_dir, output_dir)
     steps, visits = lake.table(VISIT_STEPS), lake.table(VISITS)
@@ -67,7 +76,11 @@ def stream_visit_completion(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def stream_crawl_health(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each endpoint's hourly failure rate up to date. The state is one row per hour and endpoint."""
+    """Keep each endpoint's hourly failure rate up to date, to notice early when the shop throttles the crawl.
+
+    The table crawl_health has one row per endpoint and UTC hour, and so has the stream's state. A call has
+    failed if it lacks status 200 or a body, and was throttled if its status is 429.
+    """
     lake = Lake(spark, source_dir, output_dir)
     health = lake.table(CRAWL_HEALTH)
     catch_up(lake, "stream_crawl_health", bronze.hourly_health(read_bronze_stream(lake)), health.upsert, "update")

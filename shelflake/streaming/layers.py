@@ -11,7 +11,11 @@ from shelflake.streaming.runner import catch_up, read_bronze_stream
 
 
 def stream_silver_product(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert arriving detail responses into the product table. A late, older one replaces nothing."""
+    """Upsert arriving detail responses into the product table. A late, older one replaces nothing.
+
+    Once caught up, silver_product holds what the `silver_product` job would build. Returns it with the
+    `response_id` and `scraped_at` that each row came from.
+    """
     lake = Lake(spark, source_dir, output_dir)
     products = lake.table(schemas.SILVER_PRODUCT)
     details = _responses(lake, schemas.PRODUCT_DETAIL)
@@ -20,7 +24,11 @@ def stream_silver_product(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def stream_silver_review(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert arriving review pages into the review table, however long ago a review was first seen."""
+    """Upsert arriving review pages into the review table, however long ago a review was first seen.
+
+    Once caught up, silver_review holds what the `silver_review` job would build: the copy that was scraped last
+    counts, not the one that arrived last.
+    """
     lake = Lake(spark, source_dir, output_dir)
     reviews = lake.table(schemas.SILVER_REVIEW)
     pages = _responses(lake, schemas.REVIEWS)
@@ -29,7 +37,11 @@ def stream_silver_review(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def stream_gold_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert, update and delete feature rows as details and statistics arrive, in whichever order."""
+    """Insert, update and delete feature rows as details and statistics arrive, in whichever order.
+
+    Silver products and statistics are kept up to date on the way and serve as the stream's memory. Once caught
+    up, gold_ml_price_features holds what a full rebuild would give.
+    """
     lake = Lake(spark, source_dir, output_dir)
     responses = _responses(lake, schemas.PRODUCT_DETAIL, schemas.REVIEW_STATS)
     catch_up(lake, "stream_gold_features", responses, lambda batch: refresh.update_features(lake, batch))
@@ -37,7 +49,12 @@ def stream_gold_features(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def stream_price_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of all price changes, correcting it when an observation comes late."""
+    """Keep a table of all price changes, correcting it when an observation comes late.
+
+    The table price_changes has one row per detail response whose positive price differs from the product's
+    positive price before it, with both prices and `change_pct`. A late response takes its place in time, which
+    can add, alter or remove the change that follows it.
+    """
     lake = Lake(spark, source_dir, output_dir)
     observations, changes = lake.table(schemas.PRICE_OBSERVATIONS), lake.table(schemas.PRICE_CHANGES)
 

@@ -63,13 +63,15 @@ class _Crawl:
             gaPrice=[10, 10, 10.5, 99, "250", 1e6, 0.001] * 6 + DOUBLES,
             is_in_stock=BOOLEANS,
             **dict.fromkeys(("cpriceNoCurrency", "rating"), DOUBLES),
-            **dict.fromkeys(("sales", "ratingCount", "producerId", "categoryId"), INTS),
+            **dict.fromkeys(("sales", "ratingCount", "producerId", "categoryId", "discussionPostCount"), INTS),
             **dict.fromkeys(text_fields, [*TEXTS, " 2 Years", "24 months", "1000 months"]),
         )
         data["breadcrumb"] = self.some(lambda: {"category": self.fields(name=["a"] * 6 + ["A", "", None])}, 7)
         data["parameterGroups"] = self.some(lambda: {"params": self.some(self.parameter)})
         data["related_commodity"] = self.some(lambda: {"id": self.product_id(), **self.fields(price=DOUBLES)})
         data["variantGroups"] = self.some(lambda: {"variants": self.some(lambda: {"id": self.product_id()}, 1)}, 2)
+        data["imgs"] = self.some(lambda: self.fields(url=TEXTS))
+        data[self.pick(["priceInfo", "priceInfoV2", "other"])] = self.fields(vatRate=DOUBLES, instalments=BOOLEANS)
         return self.pick([{"data": data}] * 20 + [{"data": None}, {"data": "gone"}, {"err": "1"}])
 
     def parameter(self) -> dict:
