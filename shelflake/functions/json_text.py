@@ -60,9 +60,10 @@ def is_json_object(text: Column) -> Column:
 
 
 def field_types(text: Column, nested: str) -> Column:
-    """The distinct (field, json_type) pairs of a JSON object and of its object `nested`; null for no object.
+    """The distinct fields of a JSON object and of its object `nested`, as "<type>:<field>"; null for no object.
 
-    The fields of `nested` are named `<nested>.<key>`.
+    The fields of `nested` are named `<nested>.<key>`. They come as texts because Spark removes repeats from a
+    list of structs by comparing every pair.
     """
     return F.coalesce(_field_types_by_variant(text, nested), _field_types_by_text(text, nested))
 
@@ -102,19 +103,16 @@ def _field_types_by_text(text: Column, nested: str) -> Column:
     def both_levels(top: Column) -> Column:
         inner_text = F.try_element_at(top, F.lit(nested))
         inner = F.when(inner_text.startswith("{"), F.from_json(inner_text, "map<string,string>"))
-        return F.array_distinct(_typed_fields(top, inner, nested, json_type))
+        return _typed_fields(top, inner, nested, json_type)
 
     skeleton = F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
     return F.when(is_json_object(text), once(F.from_json(skeleton, "map<string,string>"), both_levels))
 
 
 def _typed_fields(top: Column, inner: Column, nested: str, json_type: Callable[[Column], Column]) -> Column:
-    def of_level(fields: Column, prefix: str) -> Column:
+    def of_level(fields: Column, infix: str) -> Column:
         return F.transform(
-            F.map_entries(fields),
-            lambda entry: F.struct(
-                F.concat(F.lit(prefix), entry["key"]).alias("field"), json_type(entry["value"]).alias("json_type")
-            ),
+            F.map_entries(fields), lambda entry: F.concat(json_type(entry["value"]), F.lit(infix), entry["key"])
         )
 
-    return F.concat(of_level(top, ""), F.coalesce(of_level(inner, f"{nested}."), F.array()))
+    return F.array_union(of_level(top, ":"), F.coalesce(of_level(inner, f":{nested}."), F.array()))

@@ -66,13 +66,15 @@ def schema_drift(bronze: DataFrame) -> DataFrame:
     """Which fields each endpoint delivers at the top and inside `data`, in which JSON type, and when."""
     return (
         bronze.where("http_status = 200")
-        .select("endpoint", "scraped_at", F.inline(field_types(F.col("raw_response"), nested="data")))
-        .groupBy("endpoint", "field", "json_type")
+        .select("endpoint", "scraped_at", F.explode(field_types(F.col("raw_response"), nested="data")).alias("typed"))
+        .groupBy("endpoint", "typed")
         .agg(
             F.expr("count(*) AS response_count"),
             F.expr("min(scraped_at) AS first_seen"),
             F.expr("max(scraped_at) AS last_seen"),
         )
+        .withColumn("typed", F.split("typed", ":", 2))
+        .selectExpr("endpoint", "typed[1] AS field", "typed[0] AS json_type", "* EXCEPT (endpoint, typed)")
     )
 
 

@@ -4,12 +4,12 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins on a product or a category count on adaptive execution to split hot keys.
@@ -29,9 +29,16 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session suited to the jobs. Without `master` the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("shelflake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session suited to the jobs.
+
+    `master` and `settings` win over what was given to spark-submit, which wins over `DEFAULTS`.
+    """
+    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # What spark-submit was given can only be read once there is a connection to its JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    submitted = SparkConf()
+    defaults = {name: value for name, value in DEFAULTS.items() if not submitted.contains(name)}
+    return SparkSession.builder.appName("shelflake").config(map={**defaults, **chosen}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

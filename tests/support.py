@@ -1,17 +1,23 @@
-"""Building small raw tables, and comparing results."""
+"""Building small raw tables, stopping jobs midway, and comparing results."""
 
+import itertools
 import json
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflake import expected_sql
 from shelflake.sources import schemas
+from shelflake.sources.tables import OutputFolder
 
 RAW_TABLES = {
     spec.name: spec
@@ -62,6 +68,24 @@ def detail(price, *path: str, **fields) -> dict:
     return {"data": {"gaPrice": price, "breadcrumb": [{"category": {"name": name}} for name in path], **fields}}
 
 
+def review(author: str | None, rating=5, text: str | None = "", **fields) -> dict:
+    """One review on a page."""
+    written = {"reviewDate": "2025-01-01T00:00:00Z", "commodityName": "Kettle"}
+    return {"name": author, "rating": rating, "description": text, **written, **fields}
+
+
+def queued(url: str, processed: bool | None = False, commodity_id: int | None = 1) -> dict:
+    """A row of the queue."""
+    return {"url": url, "processed": processed, "created_at": datetime(2026, 1, 1), "commodity_id": commodity_id}
+
+
+def sitemap(url: str, root: str, *locs: str, is_entry: bool = False) -> dict:
+    """A fetched sitemap document."""
+    child = "url" if root == "urlset" else "sitemap"
+    entries = "".join(f"<{child}><loc>{loc}</loc></{child}>" for loc in locs)
+    return {"sitemap_url": url, "is_entry": is_entry, "fetched_at": day(0), "content": f"<{root}>{entries}</{root}>"}
+
+
 def attempt(attempt_id: int, session_id: int, url: str, endpoint: str, body: str | None = "{}", **columns) -> dict:
     """A row of the crawler log."""
     return {
@@ -91,6 +115,39 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, **columns: list) -> DataFrame:
+    """A small DataFrame from its columns. It goes through Arrow, so that no Python worker has to start."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list) -> list:
+    """A column function's result for each of `values`, in order."""
+    return frame(spark, value=values).select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_at(output: str, write_no: int = 1, committed: bool = False) -> Iterator[None]:
+    """Expect the job inside to be stopped at a write to `output`, just before or after that write counts."""
+    commit, writes = OutputFolder.commit, itertools.count(1)
+
+    @contextmanager
+    def interrupted(self: OutputFolder, *arguments) -> Iterator[str]:
+        with commit(self, *arguments) as folder:
+            yield folder
+        if self.path.endswith(f"/{output}") and "/landing/" not in self.path and next(writes) == write_no:
+            if not committed:
+                Path(folder, "_SUCCESS").unlink()
+            raise Stopped("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(OutputFolder, "commit", interrupted)
+        yield
+
+
 def expected(name: str, source_dir: str) -> pa.Table:
     """The result of one of the library's DuckDB queries."""
     with duckdb.connect() as connection:
