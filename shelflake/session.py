@@ -4,41 +4,41 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-DEFAULTS = {
+# Settings that have to be in place when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on a product or a category count on adaptive execution to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # JSON bodies compress tenfold and are costly to parse, so even a file of a few megabytes is worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Unlike the default, this type has statistics, so a filter on time can skip whole files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loops and streams repeat their plans, whose generated code should not have to be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Settings that apply unless the cluster or the caller has chosen otherwise. No result depends on them.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # JSON bodies compress tenfold and are costly to parse, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Unlike Spark's default, this type has statistics, so a filter on time can skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session suited to the jobs.
-
-    `master` and `settings` win over what was given to spark-submit, which wins over `DEFAULTS`.
-    """
-    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
-    # What spark-submit was given can only be read once there is a connection to its JVM.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
-    submitted = SparkConf()
-    defaults = {name: value for name, value in DEFAULTS.items() if not submitted.contains(name)}
-    return SparkSession.builder.appName("shelflake").config(map={**defaults, **chosen}).getOrCreate()
+    """Return a session suited to the jobs. Without `master` the one given to spark-submit applies."""
+    settings = settings or {}
+    builder = SparkSession.builder.appName("shelflake").config(map={**STARTUP_SETTINGS, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = {*settings, *dict(spark.sparkContext.getConf().getAll())}
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
