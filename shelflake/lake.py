@@ -76,6 +76,13 @@ class Lake:
         """The queue as last written, else as given. It is empty if there is none yet."""
         return self.table(URL_QUEUE).read() if self.is_stored(URL_QUEUE) else self.source_or_empty(URL_QUEUE)
 
+    def stored_queue(self) -> Table:
+        """The queue's table, for jobs that append to it. The given queue is stored first if it is not yet."""
+        table = self.table(URL_QUEUE)
+        if not table.exists():
+            table.replace(self.queue())
+        return table
+
     def bronze(self) -> DataFrame:
         """The given responses, read in place, together with those that were appended since."""
         if not self.is_stored(BRONZE):

@@ -5,14 +5,15 @@ a failure rate is usually the first sign that the shop has changed something.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.times import parse_iso_time
-from shelflake.operators.joins import lookup
 from shelflake.operators.silver import STAR_COLUMNS
-from shelflake.sources.schemas import PRODUCT_KEY, SILVER_PRODUCT, SILVER_REVIEW, SILVER_REVIEW_STATS
+from shelflake.sources.schemas import SILVER_PRODUCT, SILVER_REVIEW, SILVER_REVIEW_STATS
+from shelflake.sources.scratch import materialize
 
 # Each rule is a SQL condition. It does not apply to a row for which it is null.
 PRODUCT_RULES = {
@@ -23,13 +24,11 @@ PRODUCT_RULES = {
     "rating_is_0_to_5": "rating BETWEEN 0 AND 5",
 }
 STATS_RULES = {
-    "product_is_known": "is_known IS TRUE",
     "rating_is_0_to_5": "avg_rating BETWEEN 0 AND 5",
     "recommendation_rate_is_0_to_1": "recommendation_rate BETWEEN 0 AND 1",
     "stars_add_up_to_rating_count": " + ".join(f"coalesce({name}, 0)" for name in STAR_COLUMNS) + " = rating_count",
 }
 REVIEW_RULES = {
-    "product_is_known": "is_known IS TRUE",
     "rating_is_1_to_5": "rating BETWEEN 1 AND 5",
     "has_readable_date": "written_at IS NOT NULL",
 }
@@ -37,25 +36,36 @@ REVIEW_RULES = {
 
 def check_silver(products: DataFrame, review_stats: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per table and rule, with the rows that the rule applies to and those that break it."""
-    known = products.select("product_id", F.lit(True).alias("is_known"))
+    products, review_stats = materialize(products), materialize(review_stats)
     dated = reviews.withColumn("written_at", parse_iso_time(F.col("review_date")))
-    return (
-        check(products, SILVER_PRODUCT.name, PRODUCT_RULES)
-        .unionByName(check(lookup(review_stats, known, PRODUCT_KEY), SILVER_REVIEW_STATS.name, STATS_RULES))
-        .unionByName(check(lookup(dated, known, PRODUCT_KEY), SILVER_REVIEW.name, REVIEW_RULES))
-    )
+    checks = {
+        SILVER_PRODUCT.name: check(products, PRODUCT_RULES),
+        SILVER_REVIEW_STATS.name: check(review_stats, STATS_RULES).unionByName(_check_known(review_stats, products)),
+        SILVER_REVIEW.name: check(dated, REVIEW_RULES).unionByName(_check_known(reviews, products)),
+    }
+    named = (counts.select(F.lit(name).alias("table_name"), "*") for name, counts in checks.items())
+    return reduce(DataFrame.unionByName, named).withColumn("failure_rate", F.try_divide("failed_rows", "checked_rows"))
 
 
-def check(table: DataFrame, table_name: str, rules: Mapping[str, str]) -> DataFrame:
+def check(table: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Count the checked and the failed rows of all `rules` in one pass."""
     outcomes = (
         F.struct(
-            F.lit(table_name).alias("table_name"),
             F.lit(rule).alias("rule"),
             F.count(F.expr(condition)).alias("checked_rows"),
             F.count_if(~F.expr(condition)).alias("failed_rows"),
         )
         for rule, condition in rules.items()
     )
-    counts = table.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    return counts.withColumn("failure_rate", F.try_divide("failed_rows", "checked_rows"))
+    return table.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _check_known(table: DataFrame, products: DataFrame) -> DataFrame:
+    """Check that each row's product exists. Rows are counted first, so a hot product joins as one row."""
+    known = products.select("product_id", F.lit(True).alias("is_known"))
+    counts = table.groupBy("product_id").count()
+    return counts.join(known, "product_id", "left").selectExpr(
+        "'product_is_known' AS rule",
+        "coalesce(sum(count), 0) AS checked_rows",
+        "coalesce(sum(count) FILTER (WHERE is_known IS NULL), 0) AS failed_rows",
+    )

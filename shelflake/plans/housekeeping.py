@@ -1,8 +1,13 @@
-"""Jobs for whoever looks after a lake: ad hoc SQL, and finding the folders that may be expired."""
+"""Jobs for whoever looks after a lake: ad hoc SQL, changing the queue by hand, and retention."""
+
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.lake import Lake
+from shelflake.operators import url_queue
+from shelflake.sources import text_files
+from shelflake.sources.schemas import URL_QUEUE
 from shelflake.sources.tables import find_outputs
 
 
@@ -16,6 +21,29 @@ def run_sql(spark: SparkSession, source_dir: str, output_dir: str | None = None,
     return spark.sql(statement)
 
 
+def queue_add_urls(spark: SparkSession, source_dir: str, output_dir: str, *, urls_path: str) -> DataFrame:
+    """Queue addresses that no sitemap lists.
+
+    `urls_path` is a text file or folder with one address per line. Addresses that are queued already stay as
+    they are. Returns the new rows of url_queue.
+    """
+    queue = Lake(spark, source_dir, output_dir).stored_queue()
+    urls = text_files.read_urls(spark, urls_path)
+    return queue.append(url_queue.new_entries(urls, queue.read(), datetime.now(timezone.utc)))
+
+
+def queue_skip_urls(spark: SparkSession, source_dir: str, output_dir: str, *, urls_path: str) -> DataFrame:
+    """Mark addresses as processed by hand, so that the crawler is not sent there.
+
+    `urls_path` is a text file or folder with one address per line. Writes url_queue and returns the rows whose
+    flag changed.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    marked = url_queue.mark_processed(lake.queue(), text_files.read_urls(spark, urls_path).toDF("source_url"))
+    lake.table(URL_QUEUE).replace(marked)
+    return marked.where("was_marked").drop("was_marked")
+
+
 def superseded_folders(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """List the folders that hold replaced or abandoned writes.
 

@@ -11,7 +11,6 @@ from shelflake.lake import Lake
 from shelflake.operators import documents, quality, silver
 from shelflake.operators.gold import CATEGORY_PATH
 from shelflake.sources.schemas import RECENCY, SILVER_PRODUCT, SILVER_REVIEW, SILVER_REVIEW_STATS
-from shelflake.sources.scratch import materialize
 
 _PRODUCT_SCRAPE_COLUMNS = (
     "name",
@@ -136,7 +135,7 @@ def silver_quality_checks(spark: SparkSession, source_dir: str, output_dir: str
     """
     lake = Lake(spark, source_dir, output_dir)
     return quality.check_silver(
-        materialize(lake.products("name", "price", "discount_pct", "rating", "breadcrumb_section")),
+        lake.products("name", "price", "discount_pct", "rating", "breadcrumb_section"),
         lake.review_stats("avg_rating", "recommendation_rate", "rating_count", *silver.STAR_COLUMNS),
         lake.reviews("product_id", "rating"),
     )

@@ -1,10 +1,12 @@
-"""CSV and JSON-lines files, the formats in which data is exchanged with other tools."""
+"""CSV, JSON lines and plain lists: the formats in which data is exchanged with other tools."""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.functions.text import strip_space
+
 # Quotes are doubled as in RFC 4180 and nothing is trimmed. The fixed line separator stops the parser from
 # rewriting a CR LF inside a value.
 _CSV_DIALECT = {
@@ -51,3 +53,8 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line"))
+
+
+def read_urls(spark: SparkSession, path: str) -> DataFrame:
+    """Read a list with one `url` per line. Blank lines and outer white space are ignored."""
+    return spark.read.text(path).select(strip_space(F.col("value")).alias("url")).where("url != ''")

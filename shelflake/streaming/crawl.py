@@ -29,9 +29,7 @@ def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str |
     queue, with `is_new` for the addresses that the given queue did not hold.
     """
     lake = Lake(spark, source_dir, output_dir)
-    queue = lake.table(URL_QUEUE)
-    if not queue.exists():
-        queue.replace(lake.queue())
+    queue = lake.stored_queue()
 
     def insert_new(urls: DataFrame) -> None:
         queue.append(url_queue.new_entries(urls, queue.read(), datetime.now(timezone.utc)))

@@ -11,7 +11,7 @@ from tests.support import evaluate
 
 VALID = ["{}", " {}\n", "null", "0", '""', "[]", "[[1], {}]", '{"a": 1, "a": 2}', '{"a": "\\u017e]}"}', "1e5"]
 INVALID = [
-    *(None, "", " ", "nul", "NaN", "01", "+1", "\\N", "<html>", "﻿{}"),
+    *(None, "", " ", "nul", "NaN", "01", "+1", "\\N", "<html>", "\ufeff{}"),
     *("{", "[1", '{"a": [1', '"open', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": "line\nbreak"}', '"\\x"'),
     *("{} x", "{}{}", "{},{}", "{}]", "{}]}", '{}], "more": [{}', "{} /* note */"),
 ]

@@ -8,7 +8,7 @@ import pytest
 
 from shelflake.lake import Lake
 from shelflake.operators import url_queue
-from shelflake.plans import discovery
+from shelflake.plans import discovery, housekeeping
 from tests.support import frame, queued, response, rows, sitemap, write_file, write_tables
 
 ENTRY = sitemap("entry.xml", "urlset", "/old-d1.htm", "/new-d2.htm", "/new-d2.htm", "/about", is_entry=True)
@@ -66,3 +66,14 @@ def test_only_addresses_of_incomplete_products_are_reopened(spark, tmp_path, out
     flags = {url: row.processed for url, row in stored_queue(spark, source_dir, output_dir).items()}
     assert flags == {"whole": True, "lacking": False, "no id": True, "?": None}
     assert rows(discovery.queue_next_batch(spark, source_dir, output_dir)) == [("lacking", 2, 1)]
+
+
+def test_addresses_can_be_added_and_skipped_by_hand(spark, tmp_path, output_dir):
+    source_dir = write_tables(tmp_path, url_queue=[queued("/known"), queued("/other")])
+    listed = tmp_path / "urls.txt"
+    listed.write_text("/known\n\n /new-d2.htm\r\n/new-d2.htm\n")
+    added = housekeeping.queue_add_urls(spark, source_dir, output_dir, urls_path=str(listed))
+    assert rows(added.select("url", "processed", "commodity_id")) == [("/new-d2.htm", False, 2)]
+    housekeeping.queue_skip_urls(spark, source_dir, output_dir, urls_path=str(listed))
+    flags = {url: row.processed for url, row in stored_queue(spark, source_dir, output_dir).items()}
+    assert flags == {"/known": True, "/new-d2.htm": True, "/other": False}

@@ -72,7 +72,7 @@ def test_a_review_is_one_row_across_pages_and_variants(spark, tmp_path):
 
 def test_discounts_are_judged_by_the_prices_of_the_last_days(spark, tmp_path):
     earlier = {1: (100, 10), 2: (90, 10), 3: (70, 39), 4: (100, 9.99), 5: (80, 20)}
-    bronze = [response(product, product, "productDetail", detail(price), at) for product, (price, at) in earlier.items()]
+    bronze = [response(each, each, "productDetail", detail(price), at) for each, (price, at) in earlier.items()]
     bronze += [response(10 + each, each, "productDetail", detail(80, cpriceNoCurrency=100), 40) for each in earlier]
     audit = catalog.discount_audit(spark, write_tables(tmp_path, bronze_raw_responses=bronze))
     verdicts = [verdict for _, verdict in rows(audit.select("product_id", "verdict"))]

@@ -79,7 +79,8 @@ def test_published_rows_can_be_read_by_name(spark, output_dir):
 
 
 def test_csv_keeps_every_value(spark, output_dir):
-    texts = [None, "", " ", "NA", "null", "\\N", '"', '""', 'a,"b"\\', "#x", " x ", "a\r\nb\rc\n", "ž😀\xa0", "x" * 10**6]
+    texts = [None, "", " ", "NA", "null", "\\N", '"', '""', 'a,"b"\\', "#x", " x ", "a\r\nb\rc\n", "ž😀\xa0"]
+    texts.append("x" * 10**6)
     table = frame(spark, text=texts, number=[0.1 + 0.2, None] * 7, again=texts)
     text_files.write_csv(table, output_dir)
     assert_same(text_files.read_csv(spark, output_dir, "text string, number double, again string"), table)
@@ -93,7 +94,7 @@ def test_csv_can_be_read_by_other_tools(spark, output_dir):
 
 
 def test_exported_lines_equal_the_bodies_and_feed_the_file_based_job(spark, tmp_path, output_dir):
-    bodies = [detail(price, "Home", id=7, name="two\nlines  ž") for price in (10, 20)]
+    bodies = [detail(price, "Home", id=7, name="two\nlines \u2028ž") for price in (10, 20)]
     responses = [
         response(1, 7, "productDetail", json.dumps(bodies[0], indent=2).replace("\n", "\r\n")),
         response(2, 7, "productDetail", bodies[1]),
