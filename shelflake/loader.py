@@ -41,6 +41,9 @@ class BronzeLoader:
         visits, finds their attempts stored, and only marks the addresses.
         """
         chosen = self.choose()
+        if self.lake.is_stored(BRONZE, URL_QUEUE) and chosen.isEmpty():
+            log.info("No complete visit is waiting to be loaded.")
+            return self.table.read().limit(0)
         appended = self.append_chosen(chosen)
         self.lake.table(URL_QUEUE).replace(url_queue.mark_processed(self.lake.queue(), chosen))
         counts = (F.count_if(F.col("endpoint") == name) for name in (REVIEW_STATS, REVIEWS))

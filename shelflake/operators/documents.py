@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.functions.arrays import first_per_key
 from shelflake.functions.binding import once
 from shelflake.functions.casts import as_bigint, as_boolean, as_double, as_int
 from shelflake.functions.identifiers import product_id_from_href
@@ -73,33 +74,22 @@ def _spec_entries(groups: Column) -> Column:
 
 def _spec_map(groups: Column) -> Column:
     """Parameter names and values as a map in which the first of equal names wins; null without any."""
-
-    def to_map(entries: Column) -> Column:
-        def first_of_each(names: Column) -> Column:
-            return F.filter(entries, lambda entry, index: F.array_position(names, entry["param_name"]) > index)
-
-        return F.when(F.size(entries) > 0, F.map_from_entries(once(entries["param_name"], first_of_each)))
-
     params = F.flatten(F.array_compact(groups["params"]))
-    entries = F.transform(params, lambda param: F.struct(*_name_and_value(param)))
-    return once(F.filter(entries, _has_name_and_value), to_map)
+    entries = F.filter(F.transform(params, lambda param: F.struct(*_name_and_value(param))), _has_name_and_value)
+    return once(first_per_key(entries, "param_name"), lambda kept: F.when(F.size(kept) > 0, F.map_from_entries(kept)))
 
 
 def _recommendations(related: Column) -> Column:
     """The first mention of each readable product id, with its place in the whole list and its price."""
-
-    def first_mentions(ids: Column) -> Column:
-        places = F.transform(F.array_distinct(F.array_compact(ids)), lambda one: F.array_position(ids, one))
-        return F.transform(
-            places,
-            lambda place: F.struct(
-                ids[place - 1].alias("related_id"),
-                place.cast("int").alias("place"),
-                as_double(related[place - 1]["price"]).alias("listed_price"),
-            ),
-        )
-
-    return once(F.transform(related["id"], as_bigint), first_mentions)
+    mentions = F.transform(
+        related,
+        lambda product, index: F.struct(
+            as_bigint(product["id"]).alias("related_id"),
+            (index + 1).alias("place"),
+            as_double(product["price"]).alias("listed_price"),
+        ),
+    )
+    return first_per_key(F.filter(mentions, lambda mention: F.isnotnull(mention["related_id"])), "related_id")
 
 
 def _variant_ids(groups: Column) -> Column:

@@ -32,15 +32,17 @@ def catch_up(lake: Lake) -> None:
     """
     bronze, mark = lake.bronze(), lake.table(REFRESH_MARK)
     last_applied = mark.read().first().last_response_id if lake.is_stored(REFRESH_MARK, *LAYER_TABLES) else None
+    pending = bronze if last_applied is None else bronze.where(F.col("id") > last_applied)
     if last_applied is None:
         log.info("Building silver and gold from all of bronze.")
-        applied = bronze
-        rebuild_all(lake, applied)
+        rebuild_all(lake, pending)
+    elif pending.isEmpty():
+        log.info("Silver and gold are up to date.")
+        return
     else:
         log.info("Applying the responses after id %d to silver and gold.", last_applied)
-        applied = bronze.where(F.col("id") > last_applied)
-        update_all(lake, applied)
-    mark.replace(applied.agg(F.coalesce(F.max("id"), F.lit(last_applied)).alias("last_response_id")))
+        update_all(lake, pending)
+    mark.replace(pending.agg(F.max("id").alias("last_response_id")))
 
 
 def rebuild_all(lake: Lake, bronze: DataFrame) -> None:

@@ -23,6 +23,8 @@ class TableSpec:
 
     Of several rows with one `key`, the one with the greatest `recency` is current. If the table has no such
     columns, the one written last is. A table without a key keeps all its rows.
+
+    Once more than `max_deltas` small writes have piled up, the table is rewritten in one piece.
     """
 
     name: str
@@ -30,6 +32,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     recency: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    max_deltas: int | None = 32
 
     @property
     def columns(self) -> list[str]:
@@ -92,6 +95,8 @@ BRONZE = TableSpec(
         "session_id": "bigint",
     },
     partition_by=("endpoint",),
+    # Streams follow the files of bronze, and would take rewritten ones for new responses.
+    max_deltas=None,
 )
 
 _DUMP_FIELDS = {"line_no": "bigint", "line": "string"}

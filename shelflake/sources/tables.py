@@ -99,10 +99,9 @@ def find_outputs(spark: SparkSession, root: str) -> list[OutputFolder]:
 class Table:
     """A Parquet table that jobs replace, append to or upsert into."""
 
-    def __init__(self, folder: OutputFolder, spec: TableSpec, max_deltas: int = 32):
+    def __init__(self, folder: OutputFolder, spec: TableSpec):
         self.folder = folder
         self.spec = spec
-        self.max_deltas = max_deltas
 
     def exists(self) -> bool:
         return bool(self.folder.current())
@@ -131,19 +130,22 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows` or none, and return them as stored."""
-        return self.folder.write(rows.select(*self.spec.columns), DELTA, self.spec.partition_by)
+        return self._write_delta(rows.select(*self.spec.columns))
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         """Insert, update or delete the keys of `rows`, one row per key, and return `rows` as stored.
 
         Only `rows` is written, so the cost follows the change and not the table, and repeating an upsert
-        changes nothing. Once `max_deltas` have piled up they are folded into a snapshot to keep reads fast.
+        changes nothing.
         """
         flagged = rows.withColumn("is_deleted", F.lit(False) if delete_if is None else delete_if)
-        stored = self.folder.write(flagged, DELTA, self.spec.partition_by)
-        if len(self.folder.current()) > self.max_deltas:
+        return self._write_delta(flagged).drop("is_deleted")
+
+    def _write_delta(self, rows: DataFrame) -> DataFrame:
+        stored = self.folder.write(rows, DELTA, self.spec.partition_by)
+        if self.spec.max_deltas and len(self.folder.current()) > self.spec.max_deltas:
             self.replace(self.read())
-        return stored.drop("is_deleted")
+        return stored
 
     def _scan(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.spec.ddl}, is_deleted boolean, commit string")

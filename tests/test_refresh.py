@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from shelflake.lake import Lake
+from shelflake.operators.crawl_log import LANDED_COLUMNS
 from shelflake.plans import loads
 from shelflake.refresh import LAYER_TABLES
-from shelflake.sources.schemas import BRONZE, GOLD_PRICE_FEATURES, SILVER_PRODUCT, SILVER_REVIEW, URL_QUEUE
+from shelflake.sources.schemas import BRONZE, GOLD_PRICE_FEATURES, SILVER_PRODUCT, SILVER_REVIEW
 from tests import awkward_data
 from tests.support import assert_same, detail, expected, response, rows, stopping_at, write_file, write_tables
 
@@ -59,17 +60,16 @@ def test_a_merge_needs_only_the_increment_and_keeps_newer_rows(spark, tmp_path,
 
 
 def test_the_regular_load_survives_a_stop_and_then_changes_nothing(spark, awkward_dir, output_dir):
-    def stored() -> list:
-        lake = Lake(spark, awkward_dir, output_dir)
-        return [rows(lake.table(spec).read()) for spec in (BRONZE, URL_QUEUE, *LAYER_TABLES)]
-
     wanted = expected("crawl_to_gold", awkward_dir)
     with stopping_at("gold_ml_price_features"):
         loads.crawl_to_gold(spark, awkward_dir, output_dir)
     assert_same(loads.crawl_to_gold(spark, awkward_dir, output_dir), wanted)
-    before = stored()
+    appended = Lake(spark, awkward_dir, output_dir).table(BRONZE).read(LANDED_COLUMNS)
+    assert_same(appended, expected("bronze_ingest", awkward_dir))
+
+    files = set(Path(output_dir).rglob("*"))
     assert_same(loads.crawl_to_gold(spark, awkward_dir, output_dir), wanted)
-    assert stored() == before
+    assert set(Path(output_dir).rglob("*")) == files
 
 
 def test_later_regular_loads_apply_only_what_has_arrived(spark, tmp_path, output_dir):

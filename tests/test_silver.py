@@ -77,3 +77,14 @@ def test_discounts_are_judged_by_the_prices_of_the_last_days(spark, tmp_path):
     audit = catalog.discount_audit(spark, write_tables(tmp_path, bronze_raw_responses=bronze))
     verdicts = [verdict for _, verdict in rows(audit.select("product_id", "verdict"))]
     assert verdicts == ["confirmed", "overstated", "price_raised", "unverified", "unverified"]
+
+
+def test_very_long_lists_are_read_whole(spark, tmp_path):
+    size = 100_000
+    related = [{"id": number, "price": price} for price in (1, 2) for number in range(size, 0, -1)]
+    params = [parameter(f"p{number}", value) for value in ("first", "second") for number in range(size)]
+    body = detail(1, related_commodity=related, parameterGroups=[{"params": params}])
+    source_dir = write_tables(tmp_path, bronze_raw_responses=[response(1, 0, "productDetail", body)])
+    links = catalog.related_product_rows(spark, source_dir).select("place", "related_id", "listed_price")
+    assert rows(links) == [(place, size + 1 - place, 1.0) for place in range(1, size + 1)]
+    assert silver.silver_product(spark, source_dir).first().specs == {f"p{number}": "first" for number in range(size)}

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -56,7 +57,7 @@ def test_a_write_that_broke_off_is_never_seen(spark, folder, output_dir):
 
 @pytest.mark.parametrize("max_deltas", [2, 32])
 def test_upserts_insert_update_and_delete(spark, folder, max_deltas):
-    table = Table(folder, PRICES, max_deltas)
+    table = Table(folder, replace(PRICES, max_deltas=max_deltas))
     table.replace(frame(spark, item=["kept", "gone", "back", None], price=[1, 2, 3, 4]))
     table.upsert(frame(spark, item=["gone", "back", None], price=[0, 0, 5]), delete_if=F.col("price") == 0)
     table.upsert(frame(spark, item=["back", "new"], price=[6, 7]))
@@ -65,6 +66,14 @@ def test_upserts_insert_update_and_delete(spark, folder, max_deltas):
     assert len(folder.current()) <= max_deltas
 
 
+@pytest.mark.parametrize(("max_deltas", "parts"), [(2, 1), (None, 3)])
+def test_appends_keep_every_row_when_they_are_folded(spark, folder, max_deltas, parts):
+    table = Table(folder, replace(PRICES, key=(), max_deltas=max_deltas))
+    for _ in range(3):
+        assert rows(table.append(frame(spark, item=["a"], price=[1]))) == [("a", 1)]
+    assert (rows(table.read()), len(folder.current())) == ([("a", 1)] * 3, parts)
+
+
 def test_an_older_row_does_not_replace_a_newer_one(spark, folder):
     table = Table(folder, DATED_PRICES)
     table.replace(frame(spark, item=["a", "b"], price=[1, 1], day=[5, 5]))
