@@ -91,12 +91,23 @@ def page_rank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     return state.select("node", (F.col("rank") / state.agg(F.sum("rank")).scalar()).alias("score"))
 
 
+def _hop(state: DataFrame, links: DataFrame, is_sender: str) -> DataFrame:
+    """Each row of `state` as it is, and a copy for each target of the nodes for which `is_sender` holds.
+
+    A copy has the target as its `node`, `is_copy` set, and the number of its sender's targets as `fan_out`.
+    """
+    targets = f"if({is_sender} AND targets IS NOT NULL, targets, array())"
+    return (
+        state.join(links, "node", "left")
+        .withColumn("fan_out", F.size("targets"))
+        .selectExpr("*", f"posexplode(concat(array(node), {targets})) AS (place, receiver)")
+        .selectExpr("receiver AS node", "place > 0 AS is_copy", "* EXCEPT (node, targets, place, receiver)")
+    )
+
+
 def _reach_on(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     """Add the targets of the nodes that were first reached at `depth`."""
-    onward = "transform(targets, target -> struct(target AS node, depth + 1 AS depth))"
-    found = f"concat(array(struct(node, depth)), if(depth = {depth} AND targets IS NOT NULL, {onward}, array()))"
-    messages = reached.join(links, "node", "left").selectExpr(f"inline({found})")
-    return messages.groupBy("node").agg(F.min("depth").alias("depth"))
+    return _hop(reached, links, f"depth = {depth}").groupBy("node").agg(F.expr("min(depth + int(is_copy)) AS depth"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -118,14 +129,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _pass_rank_on(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """The state after one pass, with the rank `settled` in it and what was `pending_before` it."""
-    keep = "array(struct(node, settled + pending AS settled, 0D AS pending))"
-    share = f"struct(target AS node, 0D AS settled, {damping}D * pending / size(targets) AS pending)"
-    send = f"if(pending > 0 AND targets IS NOT NULL, transform(targets, target -> {share}), array())"
-    sums = (F.expr("sum(settled) AS settled"), F.expr("sum(pending) AS pending"))
-
+    sums = (
+        F.expr("sum(if(is_copy, 0D, settled + pending)) AS settled"),
+        F.expr(f"sum(if(is_copy, {damping}D * pending / fan_out, 0D)) AS pending"),
+    )
     moving = state.where("pending > 0").selectExpr("node", "0D AS settled", "pending")
     for _ in range(_HOPS_PER_PASS):
-        messages = moving.join(links, "node", "left").selectExpr(f"inline(concat({keep}, {send}))")
-        moving = messages.groupBy("node").agg(*sums)
+        moving = _hop(moving, links, "pending > 0").groupBy("node").agg(*sums)
     before = state.selectExpr("node", "rank", "pending AS pending_before")
     return before.join(moving, "node", "left").fillna(0.0).withColumn("rank", F.expr("rank + settled"))
