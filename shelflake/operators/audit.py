@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.casts import as_bigint
 from shelflake.functions.identifiers import page_offset
-from shelflake.functions.json_text import field_types
+from shelflake.functions.json_fields import field_types
 from shelflake.operators import documents, silver
 from shelflake.operators.documents import DETAIL, REVIEW, REVIEW_PAGE, STATS, Extract, pick
 from shelflake.operators.ranking import latest_per_key

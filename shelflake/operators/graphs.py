@@ -4,7 +4,9 @@ Each runs until its result is proven, not for a fixed number of steps, and store
 scratch folder as it goes, so plans stay short and a lost executor costs at most one step.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import lookup
@@ -67,10 +69,10 @@ def page_rank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     A node without targets spreads its rank evenly, just as the random jump does, so the scores are
     proportional to the solution x of x = 1 + A x, where A passes damped rank along the links. Every node
     starts with one unit `pending`; a hop settles what is pending and passes it on. What is still pending is
-    the residual of the equation, and its largest entry bounds the relative error of every node.
+    the residual of the equation, from which a bound on the error of every node follows.
 
     Rank caught in a closed loop fades slowest, but by the same factor in every pass. When nothing else is
-    left, the rest of that geometric series is added at once, and the same bound proves the result.
+    left, the rest of that geometric series is added at once.
     """
     links = nodes.where("size(targets) > 0").select("node", "targets")
     fading = damping**_HOPS_PER_PASS
@@ -80,17 +82,33 @@ def page_rank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     state = nodes.selectExpr("node", "0D AS rank", "1D AS pending")
     while True:
         state = materialize(_pass_rank_on(state, links, damping))
-        residual, residual_beside_loops = state.selectExpr(
-            "coalesce(max(pending), 0D)", f"max(abs(pending - {fading}D * pending_before)) / {1 - fading}D"
+        residual = state.selectExpr(
+            "coalesce(max(pending), 0D) AS largest",
+            "sum(pending) AS total",
+            "max(pending / (rank + pending)) AS largest_share",
+            f"max(abs(pending - {fading}D * pending_before)) / {1 - fading}D AS largest_beside_loops",
         ).first()
-        if residual <= allowed:
+        if _is_accurate(residual, damping, allowed):
             break
-        if residual_beside_loops <= allowed:
+        if residual.largest_beside_loops <= allowed:
             state = state.withColumn("rank", F.expr(f"rank + settled * {fading / (1 - fading)}D"))
             break
     return state.select("node", (F.col("rank") / state.agg(F.sum("rank")).scalar()).alias("score"))
 
 
+def _is_accurate(residual: Row, damping: float, allowed: float) -> bool:
+    """Whether the pending rank can no longer change any node by more than the share `allowed`.
+
+    The largest pending amount is one bound on that share, but it grows with the biggest hub. The other does
+    not: no further hop adds more than `largest_share` to any node, and after enough hops all that is left
+    of the `total` is too little to matter, wherever it lands.
+    """
+    if residual.largest <= allowed:
+        return True
+    hops_that_matter = math.ceil(math.log(allowed / 2 * (1 - damping) / residual.total, damping))
+    return hops_that_matter * residual.largest_share <= allowed / 2
+
+
 def _hop(state: DataFrame, links: DataFrame, is_sender: str) -> DataFrame:
     """Each row of `state` as it is, and a copy for each target of the nodes for which `is_sender` holds.
 

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelflake.functions.json_text import field_types, is_json, is_json_object, read_object
+from shelflake.functions.json_fields import field_types
+from shelflake.functions.json_text import is_json, is_json_object, read_object
 from tests.support import evaluate
 
 VALID = ["{}", " {}\n", "null", "0", '""', "[]", "[[1], {}]", '{"a": 1, "a": 2}', '{"a": "\\u017e]}"}', "1e5"]
