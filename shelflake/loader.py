@@ -58,7 +58,7 @@ class BronzeLoader:
         """Append the attempts that `choose` named. Their bodies cross the network once, keyed by attempt."""
         span = crawl_log.id_span(chosen)
         logged = crawl_log.distinct_attempts(self.attempts.where(F.col("attempt_id").between(*span)))
-        return self._append(logged.join(chosen.drop("source_url"), "attempt_id"), span)
+        return self._append(logged.join(chosen.select("attempt_id", "scraped_at"), "attempt_id"), span)
 
     def append_all(self, attempts: DataFrame) -> DataFrame:
         """Append any attempts, complete visit or not, each under its own time of fetching."""

@@ -65,18 +65,19 @@ def visits(attempts: DataFrame) -> DataFrame:
 def attempts_to_load(attempts: DataFrame, queue: DataFrame) -> DataFrame:
     """Choose the earliest run's complete visit for each address that the queue is still waiting for.
 
-    Returns each `attempt_id` of those visits once, with its `source_url` and the visit's start as `scraped_at`.
-    No body is read for this.
+    Returns each `attempt_id` of those visits once, with the visit's key and its start as `scraped_at`.
+    Runs up to the one that was last loaded for an address do not count. No body is read for this.
     """
-    waiting = url_queue.ready(queue).selectExpr("url AS source_url")
+    waiting = url_queue.ready(queue).selectExpr("url AS source_url", "loaded_session_id")
     chosen = (
         visits(attempts)
         .where("is_complete")
+        .join(waiting, "source_url")
+        .where("loaded_session_id IS NULL OR session_id > loaded_session_id")
         .groupBy("source_url")
         .agg(F.expr("min(session_id) AS session_id"), F.expr("min_by(started_at, session_id) AS scraped_at"))
-        .join(waiting, "source_url", "left_semi")
     )
-    return lookup(attempts, chosen, VISIT_KEY, "inner").select("attempt_id", "source_url", "scraped_at").distinct()
+    return lookup(attempts, chosen, VISIT_KEY, "inner").select("attempt_id", *VISIT_KEY, "scraped_at").distinct()
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:

@@ -44,17 +44,26 @@ def new_entries(urls: DataFrame, queue: DataFrame, queued_at: datetime) -> DataF
         F.lit(False).alias("processed"),
         F.lit(utc_clock.isoformat()).cast("timestamp_ntz").alias("created_at"),
         product_id_from_url(F.col("url")).alias("commodity_id"),
+        F.lit(None).cast("bigint").alias("loaded_session_id"),
     )
 
 
 def mark_processed(queue: DataFrame, visits: DataFrame) -> DataFrame:
-    """Set `processed` for every `source_url` of `visits`, and flag `was_marked` where that is a change."""
-    visited = visits.selectExpr("source_url AS url").distinct().withColumn("visited", F.lit(True))
+    """Set `processed` for every `source_url` of `visits`, and flag `was_marked` where that is a change.
+
+    Each address remembers the greatest `session_id` among its visits, so that it is not marked again for the
+    same visit after it has been reopened.
+    """
+    visited = visits.groupBy(F.expr("source_url AS url")).agg(
+        F.max("session_id").alias("session_id"), F.lit(True).alias("visited")
+    )
+    is_done = "visited IS TRUE AND (session_id <= loaded_session_id) IS NOT TRUE"
     updates = {
-        "processed": F.coalesce("visited", "processed"),
-        "was_marked": F.expr("visited IS TRUE AND processed IS NOT TRUE"),
+        "processed": F.expr(f"processed OR ({is_done})"),
+        "loaded_session_id": F.greatest("loaded_session_id", "session_id"),
+        "was_marked": F.expr(f"processed IS NOT TRUE AND {is_done}"),
     }
-    return queue.join(visited, "url", "left").withColumns(updates).drop("visited")
+    return queue.join(visited, "url", "left").withColumns(updates).drop("visited", "session_id")
 
 
 def reopen_failed(queue: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def collect_urls(spark: SparkSession, source_dir: str, output_dir: str | None =
     queue = known.withColumn("is_new", F.lit(False)).unionByName(inserted.withColumn("is_new", F.lit(True)))
     counts = queue.selectExpr("count_if(is_new)", "count_if(commodity_id IS NULL)").first()
     log.info("Discovered %d addresses and inserted %d; %d still lack an id.", discovered.count(), *counts)
-    return queue.drop("created_at")
+    return queue.select("url", "processed", "commodity_id", "is_new")
 
 
 def queue_fill_ids(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def queue_fill_ids(spark: SparkSession, source_dir: str, output_dir: str | None
     filled = url_queue.fill_ids(lake.queue())
     stored = lake.table(URL_QUEUE).replace(filled)
     log.info("%d queued addresses still lack an id.", stored.where("commodity_id IS NULL").count())
-    return filled
+    return filled.drop("loaded_session_id")
 
 
 def queue_next_batch(
@@ -118,13 +118,14 @@ def queue_mark_processed(spark: SparkSession, source_dir: str, output_dir: str |
     """Mark the addresses as processed whose visit reached bronze, whether or not its calls succeeded.
 
     This repairs a queue that has fallen behind bronze. A visit ends with its productDetail call, so any such
-    row for an address counts. Writes url_queue and returns all rows, with `was_marked` where the flag changed.
+    row counts, unless the address was reopened after that visit. Writes url_queue and returns all rows, with
+    `was_marked` where the flag changed.
     """
     lake = Lake(spark, source_dir, output_dir)
     visits = lake.bronze().where(F.col("endpoint") == PRODUCT_DETAIL)
     marked = materialize(url_queue.mark_processed(lake.queue(), visits))
     lake.table(URL_QUEUE).replace(marked)
-    return marked
+    return marked.drop("loaded_session_id")
 
 
 def queue_retry_failed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

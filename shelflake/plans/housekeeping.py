@@ -39,7 +39,8 @@ def queue_skip_urls(spark: SparkSession, source_dir: str, output_dir: str, *, ur
     flag changed.
     """
     lake = Lake(spark, source_dir, output_dir)
-    marked = url_queue.mark_processed(lake.queue(), text_files.read_urls(spark, urls_path).toDF("source_url"))
+    skipped = text_files.read_urls(spark, urls_path).selectExpr("url AS source_url", "bigint(NULL) AS session_id")
+    marked = url_queue.mark_processed(lake.queue(), skipped)
     lake.table(URL_QUEUE).replace(marked)
     return marked.where("was_marked").drop("was_marked")
 

@@ -55,7 +55,14 @@ SITEMAP_DOCUMENTS = TableSpec(
 
 URL_QUEUE = TableSpec(
     "url_queue",
-    {"url": "string", "processed": "boolean", "created_at": "timestamp_ntz", "commodity_id": "bigint"},
+    {
+        "url": "string",
+        "processed": "boolean",
+        "created_at": "timestamp_ntz",
+        "commodity_id": "bigint",
+        # The crawler run whose visit was loaded last. An address that is queued again waits for a later one.
+        "loaded_session_id": "bigint",
+    },
 )
 
 CRAWL_SESSIONS = TableSpec(

@@ -36,7 +36,7 @@ def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str |
 
     catch_up(lake, "stream_queue_upsert", sitemaps.page_urls(read_stream(lake, SITEMAP_DOCUMENTS)), insert_new)
     given = lake.source_or_empty(URL_QUEUE).select("url", F.lit(False).alias("is_new"))
-    return queue.read().drop("created_at").join(given, "url", "left").fillna(True, "is_new")
+    return queue.read(("url", "processed", "commodity_id")).join(given, "url", "left").fillna(True, "is_new")
 
 
 def stream_bronze_landing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def test_only_new_addresses_get_the_time_of_the_run(cluster_like, tmp_path, outp
     with caplog.at_level("INFO", "shelflake"):
         discovery.collect_urls(cluster_like, source_dir, output_dir)
     queue = stored_queue(cluster_like, source_dir, output_dir)
-    assert tuple(queue["/old-d1.htm"]) == ("/old-d1.htm", None, datetime(2026, 1, 1), 1)
+    assert tuple(queue["/old-d1.htm"]) == ("/old-d1.htm", None, datetime(2026, 1, 1), 1, None)
     age = datetime.now(timezone.utc) - queue["/new-d2.htm"].created_at.replace(tzinfo=timezone.utc)
     assert timedelta(0) < age < timedelta(minutes=10)
     assert "Discovered 3 addresses and inserted 2; 1 still lack an id." in caplog.messages
@@ -68,6 +68,16 @@ def test_only_addresses_of_incomplete_products_are_reopened(spark, tmp_path, out
     assert rows(discovery.queue_next_batch(spark, source_dir, output_dir)) == [("lacking", 2, 1)]
 
 
+def test_a_reopened_address_is_not_marked_again_for_the_visit_that_failed(spark, tmp_path, output_dir):
+    failed = response(1, 1, "productDetail", None, source_url="/a", session_id=7)
+    source_dir = write_tables(tmp_path, bronze_raw_responses=[failed], url_queue=[queued("/a")])
+    flags = []
+    for job in (discovery.queue_mark_processed, discovery.queue_retry_failed, discovery.queue_mark_processed):
+        job(spark, source_dir, output_dir)
+        flags.append(stored_queue(spark, source_dir, output_dir)["/a"].processed)
+    assert flags == [True, False, False]
+
+
 def test_addresses_can_be_added_and_skipped_by_hand(spark, tmp_path, output_dir):
     source_dir = write_tables(tmp_path, url_queue=[queued("/known"), queued("/other")])
     listed = tmp_path / "urls.txt"

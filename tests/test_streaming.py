@@ -13,6 +13,7 @@ from tests.support import (
     assert_same,
     attempt,
     day,
+    deliver,
     detail,
     expected,
     queued,
@@ -38,12 +39,6 @@ STREAMS = {
 }
 
 
-def deliver(source: Path, table: str, arriving: list[dict]) -> None:
-    """Add one file to a raw table that is a folder."""
-    folder = source / f"{table}.parquet"
-    write_file(folder / f"{len(list(folder.glob('*')))}.parquet", table, arriving)
-
-
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_arrival_with_stops_gives_the_batch_result(spark, tmp_path, output_dir, job):
     followed, written = STREAMS[job]
