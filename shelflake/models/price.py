@@ -36,6 +36,7 @@ _CATEGORIES = {
     "_known_figures": "rating > 0, sales >= 0, recommendation_rate >= 0, complaint_rate >= 0",
 }
 # Every number is brought to about the range 0 to 1, so that no wild value can produce a wild price.
+# `greatest` skips nulls, so a missing number becomes 0.
 _NUMBERS = {
     "_sales": "log1p(greatest(sales, 0)) / 10",
     "_reviews": "log1p(greatest(review_count, 0)) / 10",

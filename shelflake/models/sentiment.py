@@ -1,5 +1,7 @@
 """Review sentiment learned from star ratings: a logistic regression on the words that a review uses."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -12,7 +14,7 @@ from shelflake.models.folds import is_test
 from shelflake.operators.reviews import WORDING_COLUMNS, sentiment_label, with_wording, wording
 from shelflake.sources.literals import literal_table
 
-_VOCABULARY_SIZE = 2**18
+_MAX_VOCABULARY = 2**20
 _MIN_REVIEWS_PER_WORD = 2
 # A word's weight is shrunk as if about this many more reviews spoke against it.
 _PENALTY = 4.0
@@ -31,11 +33,12 @@ def fit(prepared: DataFrame) -> PipelineModel:
     # One wordless review of each kind smooths the prior, and keeps the fit defined when a kind is absent.
     neutral = literal_table(prepared.sparkSession, [([""], 0), ([""], 1)], "words array<string>, label int")
     training = prepared.where("label IS NOT NULL AND NOT is_test").select("words", "label").unionByName(neutral)
+    review_count, word_uses = training.selectExpr("count(*)", "sum(size(words))").first()
+    # No more words than the vocabulary holds can be this frequent, so no more than that are ever collected.
+    min_reviews = max(_MIN_REVIEWS_PER_WORD, math.ceil(word_uses / _MAX_VOCABULARY))
     stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_REVIEWS_PER_WORD
-        ),
-        LogisticRegression(regParam=_PENALTY / training.count(), standardization=False, maxIter=_MAX_ITERATIONS),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY, minDF=min_reviews),
+        LogisticRegression(regParam=_PENALTY / review_count, standardization=False, maxIter=_MAX_ITERATIONS),
     ]
     return Pipeline(stages=stages).fit(training)
 

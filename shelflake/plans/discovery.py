@@ -84,9 +84,8 @@ def queue_fill_ids(spark: SparkSession, source_dir: str, output_dir: str | None
     column if an old queue lacks it, and returns all rows with `was_filled`.
     """
     lake = Lake(spark, source_dir, output_dir)
-    filled = url_queue.fill_ids(lake.queue())
-    stored = lake.table(URL_QUEUE).replace(filled)
-    log.info("%d queued addresses still lack an id.", stored.where("commodity_id IS NULL").count())
+    filled = lake.table(URL_QUEUE).replace(url_queue.fill_ids(lake.queue()), notes=["was_filled"])
+    log.info("%d queued addresses still lack an id.", filled.where("commodity_id IS NULL").count())
     return filled.drop("loaded_session_id")
 
 
@@ -123,8 +122,7 @@ def queue_mark_processed(spark: SparkSession, source_dir: str, output_dir: str |
     """
     lake = Lake(spark, source_dir, output_dir)
     visits = lake.bronze().where(F.col("endpoint") == PRODUCT_DETAIL)
-    marked = materialize(url_queue.mark_processed(lake.queue(), visits))
-    lake.table(URL_QUEUE).replace(marked)
+    marked = lake.table(URL_QUEUE).replace(url_queue.mark_processed(lake.queue(), visits), notes=["was_marked"])
     return marked.drop("loaded_session_id")
 
 
@@ -136,9 +134,9 @@ def queue_retry_failed(spark: SparkSession, source_dir: str, output_dir: str | N
     a flag for each endpoint that is lacking.
     """
     lake = Lake(spark, source_dir, output_dir)
-    checked = materialize(url_queue.reopen_failed(lake.queue(), lake.bronze()))
-    lake.table(URL_QUEUE).replace(checked)
-    return checked.where("was_reopened").select("url", "commodity_id", *url_queue.LACKING)
+    checked = url_queue.reopen_failed(lake.queue(), lake.bronze())
+    stored = lake.table(URL_QUEUE).replace(checked, notes=["was_reopened", *url_queue.LACKING])
+    return stored.where("was_reopened").select("url", "commodity_id", *url_queue.LACKING)
 
 
 def queue_progress(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,8 +40,7 @@ def queue_skip_urls(spark: SparkSession, source_dir: str, output_dir: str, *, ur
     """
     lake = Lake(spark, source_dir, output_dir)
     skipped = text_files.read_urls(spark, urls_path).selectExpr("url AS source_url", "bigint(NULL) AS session_id")
-    marked = url_queue.mark_processed(lake.queue(), skipped)
-    lake.table(URL_QUEUE).replace(marked)
+    marked = lake.table(URL_QUEUE).replace(url_queue.mark_processed(lake.queue(), skipped), notes=["was_marked"])
     return marked.where("was_marked").drop("was_marked")
 
 

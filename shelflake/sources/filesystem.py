@@ -29,6 +29,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location)]
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of files that Spark would read below a folder. Their names stay in the JVM."""
+    return len(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)._jdf.inputFiles())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     filesystem, location = _resolve(spark, path)

@@ -7,8 +7,9 @@ PRODUCT_DETAIL = "productDetail"
 REVIEW_STATS = "reviewStats"
 REVIEWS = "reviews"
 ENDPOINTS = (PRODUCT_DETAIL, REVIEW_STATS, REVIEWS)
-
+# The page size with which the crawler asks for reviews.
 REVIEWS_PER_PAGE = 100
+
 PRODUCT_KEY = ("product_id",)
 # A review has no id of its own, and the shop shows it under every variant of its product.
 REVIEW_KEY = ("author", "review_date", "product_name")

@@ -124,9 +124,12 @@ class Table:
             rows = self._latest(self._scan(folders, keys), columns)
         return rows.where("is_deleted IS NOT TRUE").select(*columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
-        return self.folder.write(rows.select(*self.spec.columns), SNAPSHOT, self.spec.partition_by)
+    def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table and return them as stored.
+
+        `notes` are further columns about this write alone. They are stored and returned, but `read` ignores them.
+        """
+        return self.folder.write(rows.select(*self.spec.columns, *notes), SNAPSHOT, self.spec.partition_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows` or none, and return them as stored."""

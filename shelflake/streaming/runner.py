@@ -31,13 +31,12 @@ def read_bronze_stream(lake: Lake) -> DataFrame:
     A checkpoint fixes the number of sources, so there are always two, even while one of them is empty.
     """
     loads = lake.folder(BRONZE.name)
-    schema = f"{BRONZE.ddl}, commit string"
     for folder in loads.unfinished():
-        if _count_files(lake, folder, BRONZE.ddl):
+        if filesystem.count_data_files(lake.spark, folder):
             raise RuntimeError(f"The load into {folder} has not finished. Wait for it, or run it again.")
     filesystem.make_folder(lake.spark, loads.path)
     is_abandoned = F.col("commit").isin([commit_name(folder) for folder in loads.superseded()])
-    appended = _follow(lake, loads.path, schema).where(~is_abandoned).drop("commit")
+    appended = _follow(lake, loads.path, f"{BRONZE.ddl}, commit string").where(~is_abandoned).drop("commit")
     given = read_stream(lake, BRONZE) if lake.has_source(BRONZE) or not loads.current() else _idle(lake, BRONZE)
     return given.unionByName(appended)
 
@@ -60,7 +59,7 @@ def catch_up(
 
 
 def _follow(lake: Lake, folder: str, schema: str) -> DataFrame:
-    share = math.ceil(_count_files(lake, folder, schema) / _CATCH_UP_BATCHES)
+    share = math.ceil(filesystem.count_data_files(lake.spark, folder) / _CATCH_UP_BATCHES)
     files_per_batch = min(max(share, 1), _MAX_FILES_PER_BATCH)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = lake.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -68,15 +67,12 @@ def _follow(lake: Lake, folder: str, schema: str) -> DataFrame:
 
 
 def _idle(lake: Lake, spec: TableSpec) -> DataFrame:
+    """A stream on which nothing ever arrives."""
     folder = f"{lake.output_dir}/landing/none"
     filesystem.make_folder(lake.spark, folder)
     return _follow(lake, folder, spec.ddl)
 
 
-def _count_files(lake: Lake, folder: str, schema: str) -> int:
-    return len(lake.spark.read.schema(schema).parquet(folder).inputFiles())
-
-
 def _split_into_files(lake: Lake, spec: TableSpec) -> str:
     """Copy a single-file table to a folder, once, since a stream advances file by file.
 

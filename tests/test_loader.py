@@ -1,4 +1,4 @@
-"""Loading the crawler's log into bronze exactly once."""
+"""Loading the crawler's log into bronze exactly once. The log and its broken bodies are made up."""
 
 import pytest
 
