@@ -4,11 +4,11 @@ Spark cannot prune fields inside JSON text, so each column declares the fields i
 parsed with the schema of just the columns asked for. Scalars are declared as text and cast afterwards,
 because the shop sometimes quotes them.
 
-Reading takes two steps, `parse` and `unpack`, so that superseded responses can be dropped in between and
-never pay for casts and list handling. To add a column, add an `Extract` to the document's table below.
+Reading takes two steps, `parse` and `unpack`, so that superseded responses can be dropped in between.
+To add a column, add an `Extract` to the document's table below.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,14 +20,19 @@ from shelflake.functions.binding import once
 from shelflake.functions.casts import as_bigint, as_boolean, as_double, as_int
 from shelflake.functions.identifiers import product_id_from_href
 from shelflake.functions.json_text import parse_document
+from shelflake.operators.ranking import latest_per_key
 
 
 @dataclass(frozen=True)
 class Extract:
-    """One column: the JSON `fields` it needs with their types, and the function that reads it from them."""
+    """One column: the JSON `fields` it needs with their types, and the function that reads it from them.
+
+    `is_excerpt` marks a small part of a bulky field, which is better taken out before a shuffle than after it.
+    """
 
     fields: Mapping[str, str]
     read: Callable[..., Column] = lambda value: value
+    is_excerpt: bool = False
 
 
 Extracts = Mapping[str, Extract]
@@ -46,8 +51,9 @@ def _discount_pct(price_text: Column, original_text: Column) -> Column:
     return F.when(original > 0, (original - price) / original * 100)
 
 
-def _breadcrumb_name(level: int, breadcrumb: Column) -> Column:
-    return F.get(breadcrumb, level)["category"]["name"]
+def _breadcrumb_name(level: int) -> Extract:
+    fields = {"breadcrumb": "array<struct<category struct<name string>>>"}
+    return Extract(fields, lambda breadcrumb: F.get(breadcrumb, level)["category"]["name"], is_excerpt=True)
 
 
 def _name_and_value(param: Column) -> tuple[Column, Column]:
@@ -107,7 +113,6 @@ def _star_ratings(ratings: Column) -> Column:
     )
 
 
-_BREADCRUMB = {"breadcrumb": "array<struct<category struct<name string>>>"}
 _PARAMETERS = {
     "parameterGroups": "array<struct<params array<struct<name string, values array<struct<desc string>>>>>>"
 }
@@ -137,9 +142,9 @@ DETAIL = {
     "eshop": _text("eshop"),
     "producer_id": _typed("producerId", as_int),
     "discount_pct": Extract({"gaPrice": "string", "cpriceNoCurrency": "string"}, _discount_pct),
-    "breadcrumb_section": Extract(_BREADCRUMB, partial(_breadcrumb_name, 0)),
-    "breadcrumb_category": Extract(_BREADCRUMB, partial(_breadcrumb_name, 1)),
-    "breadcrumb_subcategory": Extract(_BREADCRUMB, partial(_breadcrumb_name, 2)),
+    "breadcrumb_section": _breadcrumb_name(0),
+    "breadcrumb_category": _breadcrumb_name(1),
+    "breadcrumb_subcategory": _breadcrumb_name(2),
     "specs": Extract(_PARAMETERS, _spec_map),
     "spec_entries": Extract(_PARAMETERS, _spec_entries),
     "recommendations": Extract(
@@ -218,14 +223,25 @@ def unpack(parsed: DataFrame, extracts: Extracts) -> DataFrame:
     return parsed.select(F.expr("* EXCEPT (body)"), *columns)
 
 
+def unpack_latest(parsed: DataFrame, extracts: Extracts, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `unpack`, for only the latest row of each key. The others never pay for casts and list handling."""
+    excerpts = {name: column(extract) for name, extract in extracts.items() if extract.is_excerpt}
+    others = {name: extract for name, extract in extracts.items() if not extract.is_excerpt}
+    slim = parsed.withColumns({**excerpts, "body": F.struct(*(f"body.{field}" for field in _field_types(others)))})
+    return unpack(latest_per_key(slim, key, order), others)
+
+
 def column(extract: Extract) -> Column:
     """One typed column, read from the struct in `body`."""
     return extract.read(*(F.col(f"body.{field}") for field in extract.fields))
 
 
+def _field_types(extracts: Extracts) -> dict[str, str]:
+    return {field: kind for extract in extracts.values() for field, kind in extract.fields.items()}
+
+
 def _fields(extracts: Extracts) -> list[str]:
-    types = {field: kind for extract in extracts.values() for field, kind in extract.fields.items()}
-    return [f"{field} {kind}" for field, kind in types.items()]
+    return [f"{field} {kind}" for field, kind in _field_types(extracts).items()]
 
 
 def _struct(extracts: Extracts) -> str:

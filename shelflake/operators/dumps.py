@@ -11,7 +11,6 @@ from shelflake.functions.json_text import is_json_object
 from shelflake.functions.text import collapse_space, join_items
 from shelflake.operators import documents, silver
 from shelflake.operators.documents import DETAIL, REVIEW, REVIEW_PAGE, STATS, Extracts, pick
-from shelflake.operators.ranking import latest_per_key
 from shelflake.sources.schemas import PRODUCT_KEY, SILVER_PRODUCT, SILVER_REVIEW_STATS
 
 # Readers of the file-based tables know these two product columns by other names.
@@ -61,5 +60,4 @@ def _bodies(lines: DataFrame) -> DataFrame:
 
 def _last_per_product(parsed: DataFrame, extracts: Extracts) -> DataFrame:
     identified = parsed.withColumn("product_id", documents.column(extracts["body_product_id"]))
-    latest = latest_per_key(identified.where("product_id IS NOT NULL"), PRODUCT_KEY, ("line_no",))
-    return documents.unpack(latest, extracts)
+    return documents.unpack_latest(identified.where("product_id IS NOT NULL"), extracts, PRODUCT_KEY, ("line_no",))

@@ -27,7 +27,7 @@ def depths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
             reached = _reach_on(reached, links, depth)
             depth += 1
         reached = materialize(reached)
-        if reached.where(F.col("depth") == depth).isEmpty():
+        if reached.where(F.col("depth") == depth).join(links, "node", "left_semi").isEmpty():
             return reached
 
 

@@ -98,7 +98,7 @@ def _parse(bronze: DataFrame, endpoint: str, extracts: Extracts) -> DataFrame:
 
 
 def _latest(bronze: DataFrame, endpoint: str, extracts: Extracts) -> DataFrame:
-    return documents.unpack(latest_per_key(_parse(bronze, endpoint, extracts), PRODUCT_KEY, RECENCY), extracts)
+    return documents.unpack_latest(_parse(bronze, endpoint, extracts), extracts, PRODUCT_KEY, RECENCY)
 
 
 def _pick(document: Extracts, columns: Iterable[str]) -> Extracts:

@@ -1,4 +1,4 @@
-"""Jobs that train, apply and judge models of the price, on the gold feature table.
+"""Jobs that train, apply and evaluate models of the price, on the gold feature table.
 
 Products fall into five folds by their id modulo 5, and fold 0 is kept for testing. An error is the root mean
 square of the differences in log10(price), so 0.3 means that predictions are typically off by a factor of two.
