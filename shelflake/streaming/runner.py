@@ -37,7 +37,8 @@ def read_bronze_stream(lake: Lake) -> DataFrame:
     filesystem.make_folder(lake.spark, loads.path)
     is_abandoned = F.col("commit").isin([commit_name(folder) for folder in loads.superseded()])
     appended = _follow(lake, loads.path, f"{BRONZE.ddl}, commit string").where(~is_abandoned).drop("commit")
-    given = read_stream(lake, BRONZE) if lake.has_source(BRONZE) or not loads.current() else _idle(lake, BRONZE)
+    has_only_loads = loads.current() and not lake.has_source(BRONZE)
+    given = _idle(lake, BRONZE) if has_only_loads else read_stream(lake, BRONZE)
     return given.unionByName(appended)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shelflake.plans import ingest
+from shelflake.plans import ingest, silver
 from shelflake.streaming import crawl, layers
 from tests import awkward_data
 from tests.support import (
@@ -68,6 +68,14 @@ def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_
     assert (rows(crawl.stream_crawl_health(spark, awkward_dir, output_dir)), batches()) == (first, taken)
 
 
+def test_given_bronze_may_be_partitioned_by_endpoint(spark, awkward_dir, tmp_path, output_dir):
+    given = spark.read.parquet(f"{awkward_dir}/{BRONZE}.parquet")
+    given.write.partitionBy("endpoint").parquet(str(tmp_path / f"{BRONZE}.parquet"))
+    assert_same(silver.silver_review(spark, str(tmp_path)), expected("silver_review", awkward_dir))
+    for job in (layers.stream_silver_review, crawl.stream_crawl_health):
+        assert_same(job(spark, f"{tmp_path}/", f"{output_dir}/"), expected(job.__name__, awkward_dir))
+
+
 def test_a_late_price_corrects_the_change_after_it(spark, tmp_path, output_dir):
     def changes_after(*observations: tuple[int, float]) -> list[tuple]:
         deliver(tmp_path, BRONZE, [response(at, 1, "productDetail", detail(price), at) for at, price in observations])
