@@ -1,6 +1,6 @@
 """Joins for keys that may be null or hot.
 
-None of them carries a broadcast hint. Spark broadcasts a side when its size allows, and otherwise splits the
+The joins carry no broadcast hint. Spark broadcasts a side when its size allows, and otherwise splits the
 partitions of hot keys at run time.
 """
 
@@ -9,6 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of a few numbers take some tens of megabytes as a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it has no more than `max_rows`."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row per key. Null keys match each other.

@@ -15,6 +15,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with the file system that Spark takes it to be on, such as `hdfs://host/data`."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted. A missing folder is empty."""
     filesystem, location = _resolve(spark, folder)
