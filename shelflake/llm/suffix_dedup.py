@@ -158,7 +158,7 @@ def _sort_suffixes(batches: Batches, text_name: str, window: int, n_buckets: int
         buckets, settled = defaultdict(list), []
         for (suffix, lead, route_bytes), places in sorted(origins.items(), key=itemgetter(0)):
             buckets[xxh3_64_intdigest(suffix[:route_bytes]) % n_buckets].append((suffix, (lead, *places[0])))
-            if len(places) > 1:
+            if len(set(places)) > 1:
                 settled += [(key, tag, at - len(lead), at + len(suffix)) for key, tag, at in places]
         messages = [(bucket, False, front_code(entries)) for bucket, entries in buckets.items()]
         if settled:
@@ -210,18 +210,22 @@ def _repeated_spans(suffix_array: Iterable[tuple[int, bytes, tuple]], window: in
 
     Take the windows that start `back` bytes before their anchors. Two are equal if their suffixes lie in one
     stretch of the suffix array whose neighbours share `window - back` bytes, and their leads likewise `back`.
+    Rows that share an id get each other's anchors too, so a window can come twice and must not match itself.
     """
     shared, lengths, payloads = zip(*((common, len(suffix), payload) for common, suffix, payload in suffix_array))
     leads, keys, tags, positions = zip(*payloads)
     shared, least_back, most_back = np.array(shared), window - np.array(lengths), np.array(list(map(len, leads)))
     lead_rank, lead_shared = _rank_backwards(leads, int(most_back.max()))
+    numbers = {}
+    origin = np.array([numbers.setdefault(each, len(numbers)) for each in zip(keys, tags, positions)])
 
     nearest, furthest = np.full(len(leads), window), np.full(len(leads), -1)
     for back in range(most_back.max() + 1):
         owners = np.flatnonzero((least_back <= back) & (back <= most_back))
         stretch = np.cumsum(shared < window - back)[owners] << 32 | np.cumsum(lead_shared < back)[lead_rank[owners]]
-        _, group, sizes = np.unique(stretch, return_inverse=True, return_counts=True)
-        repeated = owners[sizes[group] > 1]
+        _, first, group = np.unique(stretch, return_index=True, return_inverse=True)
+        has_other_origin = np.bincount(group, origin[owners] != origin[owners[first]][group]) > 0
+        repeated = owners[has_other_origin[group]]
         nearest[repeated] = np.minimum(nearest[repeated], back)
         furthest[repeated] = back
     found = zip(keys, tags, positions, furthest.tolist(), nearest.tolist())
