@@ -28,13 +28,6 @@ _WORDS_PER_CALL = 2048
 _BLANK, _NEVER_BLANK, _LETTER, _STOP = 1, 2, 4, 8
 # The ASCII blanks and separators, and the first UTF-8 bytes of all other Unicode white space.
 _MAYBE_BLANK = string.whitespace.encode() + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
-_BYTE_KINDS = bytes(
-    _BLANK * (chr(byte) in string.whitespace)
-    | _NEVER_BLANK * (byte not in _MAYBE_BLANK)
-    | _LETTER * (chr(byte) in string.ascii_letters)
-    | _STOP * (chr(byte) in ".,")
-    for byte in range(256)
-)
 # All triples of these make up a text that shows whether a tokenizer merges across the cuts.
 _PROBE_PARTS = ("the", "Été", "12", ".", ",", "'s", " ", "  ", "\n", "\r\n", "\t", " ")
 
@@ -75,13 +68,16 @@ class _WordEncoder:
         self._tokenizer.encode_special_tokens = vocabulary.special_as_text
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._remembered: dict[bytes, bytes] = {}
-        probe = "".join(chain.from_iterable(product(_PROBE_PARTS, repeat=3))).encode()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._byte_kinds = _byte_kinds(added)
+        samples = chain(product(_PROBE_PARTS, repeat=3), product(("a", "\n\n", "  "), added, ("a", "  a")))
+        probe = "".join(chain.from_iterable(samples)).encode()
         self._by_words = True
         self._by_words = self.encode(pa.array([probe]))[0].tobytes() == self._tokenize([probe])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._by_words else np.unique(offsets)
+        cuts = _word_cuts(data, offsets, self._byte_kinds) if self._by_words else np.unique(offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
         distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
@@ -117,9 +113,21 @@ def _encoder(vocabulary: Vocabulary) -> _WordEncoder:
     return _WordEncoder(vocabulary)
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _byte_kinds(added_tokens: list[str]) -> bytes:
+    """The flags of each byte. A gap before an added token ends its text, and so keeps its last blank."""
+    may_extend_gap = _MAYBE_BLANK + b"".join(token.encode()[:1] for token in added_tokens)
+    return bytes(
+        _BLANK * (chr(byte) in string.whitespace)
+        | _NEVER_BLANK * (byte not in may_extend_gap)
+        | _LETTER * (chr(byte) in string.ascii_letters)
+        | _STOP * (chr(byte) in ".,")
+        for byte in range(256)
+    )
+
+
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, byte_kinds: bytes) -> np.ndarray:
     """Cut between texts, before the last blank of a gap, and between a letter and a full stop or comma."""
-    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (before & _BLANK > 0) & (after & _NEVER_BLANK > 0)
