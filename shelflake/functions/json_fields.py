@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelflake.functions.binding import once
-from shelflake.functions.json_text import END_MARKER, is_json_object
+from shelflake.functions.json_text import END_MARKER, SECRET, is_json_object
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING_VALUE = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
@@ -34,7 +34,7 @@ def _field_types_by_variant(text: Column, nested: str) -> Column:
 
     def both_levels(envelope: Column) -> Column:
         top, inner = (F.try_variant_get(envelope, path, "map<string,variant>") for path in ("$[0]", f"$[0].{nested}"))
-        is_one_value = F.try_variant_get(envelope, "$[1].end_of_text", "boolean")
+        is_one_value = F.try_variant_get(envelope, f"$[1].{SECRET}", "boolean")
         return F.when(is_one_value, _typed_fields(top, inner, nested, json_type))
 
     return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARKER}]"))), both_levels)

@@ -4,20 +4,32 @@
 follows, and it reports a syntax error in the same way as a field of an unexpected shape. The text is
 therefore parsed as the first item of a list whose second item is an end marker. The parser finds the marker
 in that place only if the text is exactly one well-formed value.
+
+The few texts that this pass flags are judged again without a schema, and read level by level if they are
+valid. Both routes use the same parser, so neither validity nor any value depends on the fields asked for. Of a
+repeated key the last value counts. The parser refuses about 1,000 levels of nesting or digits in a number.
 """
 
+import secrets
+from collections.abc import Callable
+from functools import cache, partial, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from shelflake.functions.binding import once
 
-END_MARKER = '{"end_of_text":true}'
+# A name that no input can know, so that none can close the list or forge its marker.
+SECRET = f"end_{secrets.token_hex(8)}"
+END_MARKER = f'{{"{SECRET}":true}}'
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_parsed_type = cache(DataType.fromDDL)
 
 
 def parse_document(text: Column, *fields: str) -> Column:
@@ -29,16 +41,12 @@ def parse_document(text: Column, *fields: str) -> Column:
     Exploding the result parses and filters in one step. A `where` on a parsed column would be pushed below
     the projection and parse every text a second time.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(f",{END_MARKER}]}}"))
-    schema = f"struct<items array<struct<{', '.join((*fields, 'end_of_text boolean'))}>>, error string>"
-    regular = once(F.from_json(envelope, schema, _STRICT), lambda read: F.when(F.isnull(read["error"]), read))
-    # Only the few texts that `from_json` flags take the slower variant route, which nulls just the odd part.
-    irregular = F.try_variant_get(F.try_parse_json(envelope), "$", schema)
-
-    def without_marker(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)["end_of_text"], F.slice(items, 1, 1))
-
-    return once(F.coalesce(regular, irregular)["items"], without_marker)
+    document_type = f"struct<{', '.join((*fields, f'{SECRET} string'))}>"
+    regular = _only_item(text, document_type, lambda marker: marker[SECRET] == "true")
+    rewritten = _only_item(text, "string", lambda marker: marker == END_MARKER)
+    is_object = text.rlike(r"\A\s*+\{")
+    irregular = F.transform(rewritten, lambda valid: F.when(is_object, _read_level_by_level(valid, document_type)))
+    return F.coalesce(regular, irregular)
 
 
 def read_object(text: Column, *fields: str) -> Column:
@@ -54,3 +62,47 @@ def is_json(text: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one JSON object. Never null."""
     return F.isnotnull(read_object(text))
+
+
+def _only_item(text: Column, item_type: str, is_marker: Callable[[Column], Column]) -> Column:
+    """An array of the text's value, or null if the text is broken or does not fit the type."""
+
+    def without_marker(read: Column) -> Column:
+        items = read[SECRET]
+        return F.when(F.isnull(read["error"]) & (F.size(items) == 2) & is_marker(F.get(items, 1)), F.slice(items, 1, 1))
+
+    envelope = F.concat(F.lit(f'{{"{SECRET}":['), text, F.lit(f",{END_MARKER}]}}"))
+    return once(F.from_json(envelope, f"{SECRET} array<{item_type}>, error string", _STRICT), without_marker)
+
+
+def _read_level_by_level(document: Column, document_type: str) -> Column:
+    """Read an object, as the parser has rewritten it, and null every part that has another shape than declared.
+
+    A value that is read as text is a container if it starts with a bracket. Strings that do so too are marked
+    for the time being, so that none is taken for one.
+    """
+    marked = F.regexp_replace(document, r'"(?=[{\[])', f'"{SECRET}')
+    fitted = F.to_json(_fit(marked, _parsed_type(document_type)))
+    return F.from_json(F.replace(fitted, F.lit(SECRET)), document_type)
+
+
+def _fit(value: Column, declared: DataType) -> Column:
+    if isinstance(declared, ArrayType):
+        elements = F.from_json(value, "array<string>")
+        if _is_container(declared.elementType):
+            elements = F.transform(elements, lambda element: _fit(element, declared.elementType))
+        return F.when(value.startswith("["), elements)
+    if isinstance(declared, StructType):
+        members = F.from_json(value, ", ".join(f"{name} string" for name in declared.names))
+        if containers := [field for field in declared if _is_container(field.dataType)]:
+            members = once(members, lambda texts: reduce(partial(_fit_member, texts), containers, texts))
+        return F.when(value.startswith("{"), members)
+    return value
+
+
+def _fit_member(texts: Column, fitted: Column, field: StructField) -> Column:
+    return fitted.withField(field.name, _fit(texts[field.name], field.dataType))
+
+
+def _is_container(declared: DataType) -> bool:
+    return isinstance(declared, (ArrayType, StructType))
