@@ -18,7 +18,8 @@ _ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'
 
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _COMMENT_OR_INSTRUCTION = r"<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
-_ROOT = rf"\A[^<]*+(?:<[!?][^<]*+)*+<({URLSET}|{SITEMAP_INDEX})[\s>]"
+_ROOT = rf"\A[^<]*+(?:<[!?][^<]*+)*+<({URLSET}|{SITEMAP_INDEX})(?:[\s>]|/>)"
+_END_OF_ROOT = rf"<(?:/(?:{URLSET}|{SITEMAP_INDEX})\s*+|(?:{URLSET}|{SITEMAP_INDEX})(?:\s[^<>]*)?/)>"
 _REST_OF_OPENING_TAG = r"(?:\s[^<>]*+)?(?<!/)>"
 _LOC = rf"(?s)<loc{_REST_OF_OPENING_TAG}((?:[^<]++|{_CDATA})*+)</loc\s*>"
 _TEXT_PIECE = rf"(?s){_CDATA}|&#?\w+;|[^&<]+|."
@@ -38,14 +39,13 @@ def sitemap_kind(xml: Column) -> Column:
 
 def is_closed(xml: Column) -> Column:
     """Whether a sitemap's root element is closed, as it is unless the download was cut off."""
-    return xml.rlike(rf"</(?:{URLSET}|{SITEMAP_INDEX})\s*>")
+    return xml.rlike(_END_OF_ROOT)
 
 
 def sitemap_locs(xml: Column, kind: Column) -> Column:
     """The non-empty addresses of a sitemap in order, decoded and trimmed; null for a foreign document."""
-    entries = F.when(kind == URLSET, _contents(xml, "url")).when(
-        kind == SITEMAP_INDEX, _contents(xml, "sitemap")
-    )
+    root = F.get(F.split(xml, _END_OF_ROOT, 2), 0)
+    entries = F.when(kind == URLSET, _contents(root, "url")).when(kind == SITEMAP_INDEX, _contents(root, "sitemap"))
     # The separator keeps a loc that one entry leaves open from being closed by the next.
     raw = F.regexp_extract_all(F.array_join(entries, "<>"), F.lit(_LOC), 1)
     return F.array_remove(F.transform(F.transform(raw, decode_text), strip_space), "")

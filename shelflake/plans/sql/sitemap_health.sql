@@ -2,9 +2,9 @@
 WITH fetched AS (
     SELECT sitemap_url, is_entry,
            CASE WHEN content IS NULL OR NOT regexp_matches(content, '\S') THEN 'empty'
-                WHEN regexp_extract(content, '<([^?!\s>][^\s>]*)[\s>]', 1) NOT IN ('urlset', 'sitemapindex')
+                WHEN regexp_extract(content, '<([^?!\s>][^\s>/]*)[\s>/]', 1) NOT IN ('urlset', 'sitemapindex')
                     THEN 'foreign'
-                WHEN contains(content, '</urlset>') OR contains(content, '</sitemapindex>') THEN 'ok'
+                WHEN regexp_matches(content, '</(urlset|sitemapindex)>|<(urlset|sitemapindex)[^<>]*/>') THEN 'ok'
                 ELSE 'cut_off' END AS status,
            (SELECT count(*) FROM sitemap_locs AS l WHERE l.sitemap_url = d.sitemap_url)::INT AS loc_count
     FROM sitemap_documents AS d

@@ -36,6 +36,8 @@ def test_broken_documents_keep_their_complete_addresses(spark):
         "<urlset><url><loc>a</loc></url><url><loc>b</loc><lastm": ["a", "b"],
         "<urlset><url><loc>a</loc></url><url><loc>b</lo": ["a"],
         "<urlset><url><loc>open</url><url>b</loc></url>": [],
+        "<urlset><url><loc>a</loc></url></urlset ><url><loc>outside</loc></url>": ["a"],
+        "<urlset/><url><loc>outside</loc></url>": [],
         "<html><urlset><url><loc>a</loc></url></urlset></html>": None,
         "<URLSET><url><loc>a</loc></url></URLSET>": None,
         "": None,
