@@ -11,25 +11,17 @@ repeated key the last value counts. The parser refuses about 1,000 levels of nes
 """
 
 import secrets
-from collections.abc import Callable
-from functools import cache, partial, reduce
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
-
-from shelflake.functions.binding import once
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # A name that no input can know, so that none can close the list or forge its marker.
 SECRET = f"end_{secrets.token_hex(8)}"
 END_MARKER = f'{{"{SECRET}":true}}'
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
-_parsed_type = cache(DataType.fromDDL)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
 def parse_document(text: Column, *fields: str) -> Column:
@@ -42,11 +34,8 @@ def parse_document(text: Column, *fields: str) -> Column:
     the projection and parse every text a second time.
     """
     document_type = f"struct<{', '.join((*fields, f'{SECRET} string'))}>"
-    regular = _only_item(text, document_type, lambda marker: marker[SECRET] == "true")
-    rewritten = _only_item(text, "string", lambda marker: marker == END_MARKER)
-    is_object = text.rlike(r"\A\s*+\{")
-    irregular = F.transform(rewritten, lambda valid: F.when(is_object, _read_level_by_level(valid, document_type)))
-    return F.coalesce(regular, irregular)
+    envelope = F.concat(F.lit(f'{{"{SECRET}":['), text, F.lit(f",{END_MARKER}]}}"))
+    return F.get(F.call_function("transform", F.array(envelope), F.expr(_reader(document_type))), 0)
 
 
 def read_object(text: Column, *fields: str) -> Column:
@@ -64,45 +53,38 @@ def is_json_object(text: Column) -> Column:
     return F.isnotnull(read_object(text))
 
 
-def _only_item(text: Column, item_type: str, is_marker: Callable[[Column], Column]) -> Column:
-    """An array of the text's value, or null if the text is broken or does not fit the type."""
-
-    def without_marker(read: Column) -> Column:
-        items = read[SECRET]
-        return F.when(F.isnull(read["error"]) & (F.size(items) == 2) & is_marker(F.get(items, 1)), F.slice(items, 1, 1))
-
-    envelope = F.concat(F.lit(f'{{"{SECRET}":['), text, F.lit(f",{END_MARKER}]}}"))
-    return once(F.from_json(envelope, f"{SECRET} array<{item_type}>, error string", _STRICT), without_marker)
+@cache
+def _reader(document_type: str) -> str:
+    """The SQL function from an envelope to the result of `parse_document`."""
+    regular = _only_item(document_type, f".{SECRET} = 'true'")
+    rewritten = _only_item("string", f" = '{END_MARKER}'")
+    is_object = r"envelope RLIKE r'\A[^\[]*+\[\s*+\{'"
+    # A value that is read as text is a container if it starts with a bracket. Strings that do so too are marked
+    # for the time being, so that none is taken for one.
+    marked = rf"""regexp_replace(valid, r'"(?=[{{\[])', '"{SECRET}')"""
+    fitted = f"replace(to_json({_fit(marked, DataType.fromDDL(document_type))}), '{SECRET}')"
+    irregular = f"transform({rewritten}, valid -> if({is_object}, from_json({fitted}, '{document_type}'), NULL))"
+    return f"envelope -> coalesce({regular}, {irregular})"
 
 
-def _read_level_by_level(document: Column, document_type: str) -> Column:
-    """Read an object, as the parser has rewritten it, and null every part that has another shape than declared.
+def _only_item(item_type: str, is_marker: str) -> str:
+    """An array of the value in the envelope, or null if that is broken or does not fit the type."""
+    parsed = f"from_json(envelope, '{SECRET} array<{item_type}>, error string', {_STRICT})"
+    items = f"parsed.{SECRET}"
+    is_whole = f"parsed.error IS NULL AND size({items}) = 2 AND get({items}, 1){is_marker}"
+    return f"transform(array({parsed}), parsed -> if({is_whole}, slice({items}, 1, 1), NULL))[0]"
 
-    A value that is read as text is a container if it starts with a bracket. Strings that do so too are marked
-    for the time being, so that none is taken for one.
-    """
-    marked = F.regexp_replace(document, r'"(?=[{\[])', f'"{SECRET}')
-    fitted = F.to_json(_fit(marked, _parsed_type(document_type)))
-    return F.from_json(F.replace(fitted, F.lit(SECRET)), document_type)
 
-
-def _fit(value: Column, declared: DataType) -> Column:
+def _fit(value: str, declared: DataType) -> str:
+    """Read the text of a value level by level, and null every part that has another shape than declared."""
     if isinstance(declared, ArrayType):
-        elements = F.from_json(value, "array<string>")
-        if _is_container(declared.elementType):
-            elements = F.transform(elements, lambda element: _fit(element, declared.elementType))
-        return F.when(value.startswith("["), elements)
+        elements = f"transform(from_json({value}, 'array<string>'), item -> {_fit('item', declared.elementType)})"
+        return f"if(startswith({value}, '['), {elements}, NULL)"
     if isinstance(declared, StructType):
-        members = F.from_json(value, ", ".join(f"{name} string" for name in declared.names))
-        if containers := [field for field in declared if _is_container(field.dataType)]:
-            members = once(members, lambda texts: reduce(partial(_fit_member, texts), containers, texts))
-        return F.when(value.startswith("{"), members)
+        all_text = ", ".join(f"{name} string" for name in declared.names)
+        members = f"from_json({value}, '{all_text}')"
+        if any(isinstance(field.dataType, (ArrayType, StructType)) for field in declared):
+            fitted = ", ".join(f"'{field.name}', {_fit(f'texts.{field.name}', field.dataType)}" for field in declared)
+            members = f"transform(array({members}), texts -> named_struct({fitted}))[0]"
+        return f"if(startswith({value}, '{{'), {members}, NULL)"
     return value
-
-
-def _fit_member(texts: Column, fitted: Column, field: StructField) -> Column:
-    return fitted.withField(field.name, _fit(texts[field.name], field.dataType))
-
-
-def _is_container(declared: DataType) -> bool:
-    return isinstance(declared, (ArrayType, StructType))
