@@ -16,6 +16,7 @@ from shelflake.plans import (
     loads,
     pricing,
     profile,
+    publishing,
     reviews,
     sentiment,
     silver,
@@ -24,7 +25,7 @@ from shelflake.streaming import crawl, layers
 
 Job = Callable[..., DataFrame]
 
-_PIPELINE = (discovery, ingest, bronze, silver, dumps, gold, loads)
+_PIPELINE = (discovery, ingest, bronze, silver, dumps, gold, loads, publishing)
 _ANALYSES = (profile, catalog, reviews, pricing, sentiment)
 _STREAMS = (crawl, layers)
 

@@ -1,5 +1,6 @@
 """Where a job finds its input and leaves its output."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from shelflake.sources.schemas import (
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import OutputFolder, Table
 
+log = logging.getLogger(__name__)
+
 
 class Lake:
     """The raw tables in `source_dir`, overlaid with what jobs have written to `output_dir`.
@@ -29,7 +32,8 @@ class Lake:
 
     Silver and gold tables are read from the output if a job has stored them there, and are otherwise derived
     from bronze on the spot. Their accessors take the columns wanted beside the key, all by default, so that
-    a derivation parses and shuffles no more than it must.
+    a derivation parses and shuffles no more than it must. They warn when they serve a stored table that is
+    older than the newest file of bronze.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None = None):
@@ -54,7 +58,8 @@ class Lake:
 
     def folder(self, name: str) -> OutputFolder:
         """The output of that name: a table, an export or a model."""
-        return self._folders.setdefault(name, OutputFolder(self.spark, f"{self.output_dir}/{name}"))
+        folder = OutputFolder(self.spark, f"{self.output_dir}/{name}", only_grows=name == BRONZE.name)
+        return self._folders.setdefault(name, folder)
 
     def table(self, spec: TableSpec) -> Table:
         """An output table with a declared layout, whether or not it has been written yet."""
@@ -72,6 +77,10 @@ class Lake:
         """The rows that `publish` stored last under that name."""
         return self.spark.read.parquet(self.folder(name).latest())
 
+    def publish_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `publish`, but the rows that were stored first stay, and are returned."""
+        return self.published(name) if self.folder(name).current() else self.publish(name, rows)
+
     def queue(self) -> DataFrame:
         """The queue as last written, else as given. It is empty if there is none yet."""
         return self.table(URL_QUEUE).read() if self.is_stored(URL_QUEUE) else self.source_or_empty(URL_QUEUE)
@@ -112,8 +121,8 @@ class Lake:
 
     def stored_price_features(self) -> DataFrame:
         """The feature table for jobs that read it many times. It is stored first if it is not yet."""
-        table = self.table(GOLD_PRICE_FEATURES)
-        return table.read() if table.exists() else table.replace(self.price_features())
+        table, features = self.table(GOLD_PRICE_FEATURES), self.price_features()
+        return features if table.exists() else table.replace(features)
 
     def create_views(self) -> None:
         """Make the queue, bronze, silver and the feature table available to `spark.sql` under their names."""
@@ -139,4 +148,12 @@ class Lake:
         self, spec: TableSpec, columns: Sequence[str], derive: Callable[[Sequence[str]], DataFrame]
     ) -> DataFrame:
         names = list(dict.fromkeys((*spec.key, *columns))) if columns else spec.data_columns
-        return self.table(spec).read(names) if self.is_stored(spec) else derive(names).select(*names)
+        if not self.is_stored(spec):
+            return derive(names).select(*names)
+        if self._bronze_written_at() > self.folder(spec.name).written_at():
+            log.warning("Bronze has changed since %s was stored. Run crawl_to_gold to bring it up to date.", spec.name)
+        return self.table(spec).read(names)
+
+    def _bronze_written_at(self) -> int:
+        given = filesystem.last_modified(self.spark, self.source_path(BRONZE)) if self.has_source(BRONZE) else 0
+        return max(given, self.folder(BRONZE.name).written_at() if self.is_stored(BRONZE) else 0)

@@ -8,31 +8,31 @@ from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import crawl_log, url_queue
-from shelflake.operators.sequences import with_runs
+from shelflake.operators.joins import MAX_BROADCAST_ROWS
+from shelflake.operators.sequences import with_row_numbers
 from shelflake.sources.schemas import BRONZE, CRAWL_SESSIONS, FETCH_ATTEMPTS, REVIEW_STATS, REVIEWS, URL_QUEUE
 from shelflake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Ids with gaps may use up the lower half of the 64-bit range. Beyond it, rows are numbered densely.
-_MAX_SPARSE_ID = 2**62
-
 
 class BronzeLoader:
     """Appends crawler attempts to bronze, each at most once, however often a load is stopped or repeated.
 
     Every stored row remembers its `attempt_id`, so the table itself tells what has been loaded already.
+    Without `attempts`, the loader reads the lake's whole log.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, attempts: DataFrame | None = None):
         self.lake = lake
         self.table = lake.table(BRONZE)
+        self._given_attempts = attempts
         self._last_id: int | None = None
 
     @cached_property
     def attempts(self) -> DataFrame:
         """The log as it was when first read, so that all steps of a load see the same files."""
-        return self.lake.source(FETCH_ATTEMPTS)
+        return self.lake.source(FETCH_ATTEMPTS) if self._given_attempts is None else self._given_attempts
 
     def load(self) -> DataFrame:
         """Append the visits that the queue waits for, then mark their addresses. Returns the new rows.
@@ -45,7 +45,7 @@ class BronzeLoader:
             log.info("No complete visit is waiting to be loaded.")
             return self.table.read().limit(0)
         appended = self.append_chosen(chosen)
-        self.lake.table(URL_QUEUE).replace(url_queue.mark_processed(self.lake.queue(), chosen))
+        self._mark(chosen)
         counts = (F.count_if(F.col("endpoint") == name) for name in (REVIEW_STATS, REVIEWS))
         log.info("Appended %d statistics responses and %d review pages.", *appended.agg(*counts).first())
         return appended
@@ -55,28 +55,34 @@ class BronzeLoader:
         return materialize(crawl_log.attempts_to_load(self.attempts, self.lake.queue()))
 
     def append_chosen(self, chosen: DataFrame) -> DataFrame:
-        """Append the attempts that `choose` named. Their bodies cross the network once, keyed by attempt."""
-        span = crawl_log.id_span(chosen)
-        logged = crawl_log.distinct_attempts(self.attempts.where(F.col("attempt_id").between(*span)))
-        return self._append(logged.join(chosen.select("attempt_id", "scraped_at"), "attempt_id"), span)
+        """Append the attempts that `choose` named."""
+        return self._append(self.attempts, chosen.select("attempt_id", "scraped_at", "copies"))
 
     def append_all(self, attempts: DataFrame) -> DataFrame:
         """Append any attempts, complete visit or not, each under its own time of fetching."""
-        timed = crawl_log.distinct_attempts(attempts).withColumnRenamed("fetched_at", "scraped_at")
-        return self._append(timed, crawl_log.id_span(attempts))
-
-    def _append(self, attempts: DataFrame, span: tuple[int, int]) -> DataFrame:
-        unseen = crawl_log.not_in(attempts, self.table.read(), span)
-        return self.table.append(self._with_ids(crawl_log.bronze_rows(unseen, self.lake.source(CRAWL_SESSIONS)), span))
-
-    def _with_ids(self, rows: DataFrame, span: tuple[int, int]) -> DataFrame:
-        """Give rows ids above all stored ones, rising with `attempt_id`."""
-        first, last = span
-        base = self.lake.last_response_id() if self._last_id is None else self._last_id
-        if abs(base) + last - first < _MAX_SPARSE_ID:
-            # Bronze ids may have gaps, so shifting the attempt ids spares a global sort.
-            self._last_id = base + 1 + last - first
-            return rows.withColumn("id", F.col("attempt_id") - first + (base + 1))
-        numbered = with_runs(rows, (), ("attempt_id",), ("attempt_id",))
-        self._last_id = base + numbered.count()
-        return numbered.withColumn("id", F.col("run_no") + base)
+        timed = attempts.groupBy("attempt_id", F.expr("fetched_at AS scraped_at"))
+        return self._append(attempts, materialize(timed.agg(F.expr("count(*) AS copies"))))
+
+    def _append(self, attempts: DataFrame, chosen: DataFrame) -> DataFrame:
+        """Store the chosen attempts under ids above all stored ones, rising with `attempt_id`.
+
+        Ids are handed out before the bodies are joined, so bodies are never sorted, and are shuffled at most once.
+        """
+        span = crawl_log.id_span(chosen)
+        numbered, count = with_row_numbers(crawl_log.not_in(chosen, self.table.read(), span), "attempt_id", "id")
+        last_id = self.lake.last_response_id() if self._last_id is None else self._last_id
+        self._last_id = last_id + count
+        ids = numbered.withColumn("id", F.col("id") + last_id)
+        logged = attempts.where(F.col("attempt_id").between(*span))
+        joined = logged.join(ids.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "shuffle_hash"), "attempt_id")
+        sessions = self.lake.source(CRAWL_SESSIONS)
+        return self.table.append(crawl_log.bronze_rows(crawl_log.without_copies(joined), sessions))
+
+    def _mark(self, chosen: DataFrame) -> None:
+        """Mark the visited addresses. Once the queue is stored, only their rows are written."""
+        queue = self.lake.table(URL_QUEUE)
+        if queue.exists():
+            visited = queue.read(keys=chosen.selectExpr("source_url AS url"))
+            queue.append(url_queue.mark_processed(visited, chosen))
+        else:
+            queue.replace(url_queue.mark_processed(self.lake.queue(), chosen))

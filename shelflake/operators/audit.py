@@ -25,7 +25,7 @@ _BODY_IDS = {
     "detail_id": Extract({"data": "struct<id string>"}, lambda data: as_bigint(data["id"])),
     "linked_id": STATS["body_product_id"],
 }
-# A product's pages are planned in blocks, so that even an absurd review total builds no large array.
+# A product's pages are planned in blocks, so that even an absurd review total is spread over many tasks.
 _REVIEWS_PER_BLOCK = 1000 * REVIEWS_PER_PAGE
 
 
@@ -104,6 +104,7 @@ def planned_pages(totals: DataFrame) -> DataFrame:
     offsets = f"sequence(block, least(block + {_REVIEWS_PER_BLOCK - 1}, {last}), {REVIEWS_PER_PAGE}L)"
     return (
         totals.selectExpr("*", f"explode(sequence(0L, {last}, {_REVIEWS_PER_BLOCK}L)) AS block")
+        .repartition("product_id", "block")
         .selectExpr("product_id", f"explode({offsets}) AS page_offset", "review_total")
         .withColumn("page_offset", F.expr("int(page_offset)"))
     )

@@ -73,8 +73,8 @@ def response_labels(bronze: DataFrame) -> DataFrame:
 def compact(bronze: DataFrame) -> DataFrame:
     """The first row of each run of equal usable responses to one request, with the run's length and times.
 
-    Runs are found on SHA-256 digests. Bodies are joined back by their unique id, so they are never sorted by
-    product and no hot product can pile them up in one task.
+    Runs are found on SHA-256 digests. Bodies are joined back by their unique id, through a hash table of the
+    runs, so they are never sorted and no hot product can pile them up in one task.
     """
     request = ("commodity_id", "endpoint", "page_offset")
     digests = bronze.where(is_usable()).select(
@@ -95,4 +95,5 @@ def compact(bronze: DataFrame) -> DataFrame:
             F.expr("max(scraped_at) AS last_seen"),
         )
     )
-    return bronze.where("http_status = 200").join(runs.drop("commodity_id", "endpoint", "run_no"), "id")
+    firsts = runs.drop("commodity_id", "endpoint", "run_no").hint("shuffle_hash")
+    return bronze.where("http_status = 200").join(firsts, "id")

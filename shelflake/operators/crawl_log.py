@@ -65,8 +65,9 @@ def visits(attempts: DataFrame) -> DataFrame:
 def attempts_to_load(attempts: DataFrame, queue: DataFrame) -> DataFrame:
     """Choose the earliest run's complete visit for each address that the queue is still waiting for.
 
-    Returns each `attempt_id` of those visits once, with the visit's key and its start as `scraped_at`.
-    Runs up to the one that was last loaded for an address do not count. No body is read for this.
+    Returns each `attempt_id` of those visits once, with the visit's key, its start as `scraped_at`, and the
+    number of `copies` in the log. Runs up to the one that was last loaded for an address do not count. No body
+    is read for this.
     """
     waiting = url_queue.ready(queue).selectExpr("url AS source_url", "loaded_session_id")
     chosen = (
@@ -77,16 +78,17 @@ def attempts_to_load(attempts: DataFrame, queue: DataFrame) -> DataFrame:
         .groupBy("source_url")
         .agg(F.expr("min(session_id) AS session_id"), F.expr("min_by(started_at, session_id) AS scraped_at"))
     )
-    return lookup(attempts, chosen, VISIT_KEY, "inner").select("attempt_id", *VISIT_KEY, "scraped_at").distinct()
+    of_visits = lookup(attempts, chosen, VISIT_KEY, "inner")
+    return of_visits.groupBy("attempt_id", *VISIT_KEY, "scraped_at").agg(F.expr("count(*) AS copies"))
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """Each attempt once. Rows that share an id are copies, so it does not matter which one stays."""
-    return attempts.dropDuplicates(["attempt_id"])
+def without_copies(attempts: DataFrame) -> DataFrame:
+    """Each attempt once. Only the few with several `copies` are compared."""
+    return attempts.where("copies = 1").unionByName(attempts.where("copies > 1").distinct())
 
 
 def bronze_rows(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Turn distinct attempts, each with its `scraped_at`, into bronze rows that still lack their id.
+    """Turn distinct attempts, each with its `id` and `scraped_at`, into bronze rows.
 
     A blank body or a JSON null is stored as null beside its status. An unreadable body counts as a failed
     call and loses its status too. Review pages are retried, so those without valid JSON are not stored.
@@ -105,6 +107,7 @@ def bronze_rows(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
     trimmed = attempts.withColumn("body", strip_space(body))
     judged = trimmed.where(~is_page | is_valid).withColumn("is_valid", is_page | is_valid)
     return lookup(judged, session_tokens(sessions), ["session_id"]).select(
+        "id",
         "attempt_id",
         "session_id",
         "commodity_id",

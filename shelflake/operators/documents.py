@@ -123,6 +123,7 @@ _LINKED_PRODUCT = Extract({"self": "struct<href string>"}, lambda link: product_
 
 # Columns of the `data` object of a productDetail response, under the field names of the shop's API.
 DETAIL = {
+    "is_withdrawn": Extract({}, lambda: F.isnull("body"), is_excerpt=True),
     "body_product_id": _typed("id", as_bigint),
     "name": _text("name"),
     "code": _text("code"),

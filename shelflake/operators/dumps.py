@@ -4,6 +4,8 @@ The product id therefore comes from the body, and a line's position in the dump
 Each function takes the `line_no` and `line` of one dump.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,26 @@ def reviews(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_summary(products: DataFrame, review_stats: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per product id in any of the three tables. One aggregation does the work of two outer joins."""
+    parts = (
+        products.selectExpr("product_id", "true AS is_detail", "name", "price"),
+        review_stats.selectExpr("product_id", "true AS is_stats", "avg_rating", "review_count"),
+        reviews.selectExpr("product_id", "true AS is_review", "like_count"),
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("product_id")
+        .agg(
+            F.expr("count(is_detail) > 0 AS has_detail"),
+            F.expr("count(is_stats) > 0 AS has_stats"),
+            *(F.max(name).alias(name) for name in ("name", "price", "avg_rating", "review_count")),
+            F.expr("count(is_review) AS collected_reviews"),
+            F.expr("coalesce(sum(like_count), 0) AS total_likes"),
+        )
+    )
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """One row: the `input_lines` of a dump, and the `rejected_lines` that are not JSON objects."""
     rejected = F.count_if(~is_json_object(F.col("line")))

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.times import utc_month
-from shelflake.operators.gold import eligible_products
+from shelflake.operators.gold import PRODUCT_FEATURES, STATS_FEATURES, eligible_products
 from shelflake.operators.joins import lookup
 from shelflake.operators.quantiles import MEDIAN, summarize
 from shelflake.operators.ranking import latest_per_key, top_overall
-from shelflake.operators.sequences import with_runs
+from shelflake.operators.sequences import fill_forward, with_runs
 from shelflake.sources.schemas import PRODUCT_KEY, RECENCY
 from shelflake.sources.scratch import materialize
 
@@ -118,6 +118,30 @@ def most_outdated(observations: DataFrame, size: int) -> DataFrame:
     return top_overall(rated, (F.desc("expected_changes"), F.asc("product_id")), size)
 
 
+def features_as_known(observations: DataFrame, stats_scrapes: DataFrame) -> DataFrame:
+    """Each eligible observation with the product's latest review statistics up to the same instant.
+
+    Both go into one timeline, statistics first within an instant, along which the statistics are carried
+    forward. So no observation is ever paired with more than one of them.
+    """
+    features = [name for name in PRODUCT_FEATURES if name not in PRODUCT_KEY]
+    stats = F.struct(*STATS_FEATURES, *(F.col(name).alias(f"stats_{name}") for name in ("response_id", "scraped_at")))
+    timeline = (
+        eligible_products(observations)
+        .select(*PRODUCT_KEY, *RECENCY, *features)
+        .unionByName(stats_scrapes.select(*PRODUCT_KEY, *RECENCY, stats.alias("stats")), allowMissingColumns=True)
+        .withColumn("is_observation", F.isnull("stats"))
+    )
+    filled = fill_forward(timeline, PRODUCT_KEY, ("scraped_at", "is_observation", "response_id"), "stats")
+    return filled.where("is_observation").select("response_id", "scraped_at", *PRODUCT_FEATURES, "stats.*")
+
+
+def late_products(arrived: DataFrame, last_known: DataFrame) -> DataFrame:
+    """The `product_id` of each product with a new observation that is no later than its last known one."""
+    first_arrived = arrived.groupBy("product_id").agg(F.expr(f"min({_RECENCY}) AS first_arrived"))
+    return last_known.join(first_arrived, "product_id").where(f"first_arrived <= {_RECENCY}").select("product_id")
+
+
 def price_steps(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Compare prices with the one before, wherever newly `arrived` observations change what comes before.
 

@@ -1,7 +1,7 @@
 """Joins for keys that may be null or hot.
 
-The joins carry no broadcast hint. Spark broadcasts a side when its size allows, and otherwise splits the
-partitions of hot keys at run time.
+A side gets a broadcast hint only after its rows were counted. Without one, Spark broadcasts a side when its
+size allows, and otherwise splits the partitions of hot keys at run time.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # So many rows of a few numbers take some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
+# A set of ids is covered by about 2 ** _RANGE_BITS ranges at most.
+_RANGE_BITS = 5
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -33,3 +35,28 @@ def split_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tup
     """The rows whose key occurs in `others`, and the rest. While `others` is small, `rows` is not shuffled."""
     keys = others.select(*key)
     return lookup(rows, keys, key, "left_semi"), lookup(rows, keys, key, "left_anti")
+
+
+class KeySet:
+    """The keys of an increment, prepared for picking their rows out of large tables.
+
+    `keys` is read several times. They are broadcast if there are few enough, so that no table is shuffled. If
+    the first column is an id, some ranges that cover it go to the scan, and Parquet skips what lies between.
+    """
+
+    def __init__(self, keys: DataFrame):
+        name, data_type = keys.dtypes[0]
+        self._in_ranges = "true"
+        if data_type == "bigint":
+            count, least, greatest = keys.selectExpr("count(*)", f"min({name})", f"max({name})").first()
+            shift = max(0, ((greatest or 0) - (least or 0)).bit_length() - _RANGE_BITS)
+            cells = keys.dropna(subset=name).groupBy(F.shiftright(name, shift)).agg(F.min(name), F.max(name))
+            ranges = (f"{name} >= {low}L AND {name} <= {high}L" for _, low, high in cells.collect())
+            self._in_ranges = " OR ".join(("false", *ranges))
+        else:
+            count = keys.count()
+        self._keys = F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.where(self._in_ranges).join(self._keys, self._keys.columns, "left_semi")

@@ -6,9 +6,10 @@ Where a key crosses from one slice into the next, one small row, a seam, carries
 could not see.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import lookup
@@ -22,7 +23,12 @@ def with_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns
     `run_no`, which counts from 1 within the key. `order` must tell the rows of a key apart.
     """
     values = F.struct(*columns)
-    sliced = _runs_within_slices(rows, key, order, values)
+
+    def find_runs(part: DataFrame, in_order: WindowSpec) -> DataFrame:
+        run_no = F.count_if(~F.equal_null("previous", values)).over(_so_far(in_order))
+        return part.withColumn("previous", F.lag(values).over(in_order)).withColumn("run_no", run_no)
+
+    sliced = _within_slices(rows, key, order, find_runs)
     # There is at most one seam per shuffle partition, however large the table is.
     seams = F.broadcast(_seams(sliced, key, order, values))
     return (
@@ -34,23 +40,51 @@ def with_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns
     )
 
 
-def _runs_within_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
-    """Add `_slice`, `previous` and `run_no`. The cuts come from a sample, so the result has to be stored."""
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def fill_forward(rows: DataFrame, key: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Replace each null in `column` by the last value before it among the key's rows."""
+
+    def fill(part: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return part.withColumn(column, F.last(column, ignorenulls=True).over(_so_far(in_order)))
+
+    sliced = _within_slices(rows, key, order, fill)
+    tail = F.max_by(F.struct(F.struct(*key).alias("key"), column), F.struct(*key, *order))
+    seams = (
+        sliced.groupBy("_slice")
+        .agg(tail.alias("tail"))
+        .select("_slice", "tail.*")
+        .transform(fill, Window.partitionBy("key").orderBy("_slice"))
+        .select("key.*", F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice"), F.col(column).alias("_carry"))
+    )
+    carried = lookup(sliced, F.broadcast(seams), [*key, "_slice"])
+    return carried.withColumn(column, F.coalesce(column, "_carry")).drop("_slice", "_carry")
+
+
+def with_row_numbers(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 by a column that tells them apart, and return their count as well."""
+    sliced = _within_slices(rows, (), (order,), lambda part, by: part.withColumn(name, F.row_number().over(by)))
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    rows_before = F.from_json(F.lit(str(starts)), "array<long>")[F.col("_slice")]
+    return sliced.withColumn(name, rows_before + F.col(name)).drop("_slice"), starts[-1]
+
+
+def _within_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], walk: Callable[[DataFrame, WindowSpec], DataFrame]
+) -> DataFrame:
+    """Add `_slice` and what `walk` computes inside it. The cuts come from a sample, so the result is stored."""
     # Drawing the sample is a pass of its own; the cache saves computing `rows` again for the shuffle.
     cached = rows.withColumn("_slice", F.lit(0)).persist()
     try:
-        return materialize(
-            cached.repartitionByRange(*key, *order)
-            .withColumn("_slice", F.spark_partition_id())
-            .withColumn("previous", F.lag(values).over(in_slice))
-            .withColumn("run_no", F.count_if(~F.equal_null("previous", values)).over(so_far))
-        )
+        sliced = cached.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
+        return materialize(walk(sliced, Window.partitionBy(*key, "_slice").orderBy(*order)))
     finally:
         cached.unpersist()
 
 
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _seams(sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
     """One row per slice whose first key began in an earlier slice."""
     edge = F.struct(F.struct(*key).alias("key"), values.alias("values"), "run_no")

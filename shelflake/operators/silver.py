@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.text import collapse_space, join_items
 from shelflake.operators import documents
 from shelflake.operators.documents import DETAIL, REVIEW, STATS, Extracts
-from shelflake.operators.joins import split_by_keys
+from shelflake.operators.joins import lookup
 from shelflake.operators.ranking import latest_per_key
 from shelflake.sources import schemas
 from shelflake.sources.schemas import PRODUCT_DETAIL, PRODUCT_KEY, RECENCY, REVIEW_KEY, REVIEW_STATS, REVIEWS
@@ -77,16 +77,10 @@ def pivot_stars(stats: DataFrame) -> DataFrame:
     return stats.withColumns(totals).drop("star_ratings")
 
 
-def merge(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The latest row per key of two silver tables, with `merge_action` 'inserted', 'updated' or 'kept'.
-
-    Only the stored rows that `incoming` touches take part in the comparison.
-    """
-    touched, untouched = split_by_keys(stored, incoming, key)
-    both = touched.withColumn("was_stored", F.lit(True)).unionByName(incoming.withColumn("was_stored", F.lit(False)))
-    action = F.when(F.some("was_stored"), "updated").otherwise("inserted").alias("merge_action")
-    merged = latest_per_key(both, key, RECENCY, action).drop("was_stored")
-    return merged.unionByName(untouched.withColumn("merge_action", F.lit("kept")))
+def with_merge_action(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `merge_action` to incoming silver rows: 'updated' if their key is stored, else 'inserted'."""
+    known = stored.select(*key, F.lit("updated").alias("merge_action"))
+    return lookup(incoming, known, key).fillna("inserted", "merge_action")
 
 
 def _parse(bronze: DataFrame, endpoint: str, extracts: Extracts) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import audit, bronze, silver, sketches
-from shelflake.sources import text_files
+from shelflake.sources import filesystem, text_files
 from shelflake.sources.literals import literal_table
 from shelflake.sources.schemas import ENDPOINTS
 
+JSON_LINES_EXPORT = "bronze_jsonl"
+IN_ORDER_MARKER = "_IN_ORDER"
+
 
 def bronze_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split bronze into usable rows and a quarantine, and return the verdict on every row.
@@ -27,17 +30,27 @@ def bronze_validation(spark: SparkSession, source_dir: str, output_dir: str | No
     return stored.selectExpr("id AS response_id", "commodity_id AS product_id", "endpoint", "verdict")
 
 
-def bronze_jsonl_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def bronze_jsonl_export(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, in_order: bool = False
+) -> DataFrame:
     """Write the usable bodies as one JSON-lines folder per endpoint; count lines and skipped rows.
 
     This hands the responses to tools that cannot read the lake, in the form that `jsonl_silver_run` reads.
     Replaces bronze_jsonl, with a subfolder `endpoint=<name>` each. Returns one row per endpoint: the lines
     found in the written files, and the bronze rows that were left out.
+
+    Lines carry no time, so a reader can find a product's latest scrape only if they are written `in_order`, oldest
+    first. That costs a sort of all bodies.
     """
     lake = Lake(spark, source_dir, output_dir)
     responses = lake.bronze().where(F.col("endpoint").isin(*ENDPOINTS))
-    with lake.folder("bronze_jsonl").commit() as folder:
-        text_files.write_json_lines(responses.where(bronze.is_usable()), "raw_response", "endpoint", folder)
+    order = ("scraped_at", "id") if in_order else ()
+    with lake.folder(JSON_LINES_EXPORT).commit() as folder:
+        text_files.write_json_lines(responses.where(bronze.is_usable()), "raw_response", "endpoint", folder, order)
+        for endpoint in ENDPOINTS:
+            filesystem.make_folder(spark, f"{folder}/endpoint={endpoint}")
+        if in_order:
+            filesystem.touch(spark, f"{folder}/{IN_ORDER_MARKER}")
     return (
         literal_table(spark, [(endpoint,) for endpoint in ENDPOINTS], "endpoint string")
         .join(F.broadcast(text_files.count_json_lines(spark, folder, "endpoint")), "endpoint", "left")

@@ -117,8 +117,11 @@ def queue_mark_processed(spark: SparkSession, source_dir: str, output_dir: str |
     """Mark the addresses as processed whose visit reached bronze, whether or not its calls succeeded.
 
     This repairs a queue that has fallen behind bronze. A visit ends with its productDetail call, so any such
-    row counts, unless the address was reopened after that visit. Writes url_queue and returns all rows, with
-    `was_marked` where the flag changed.
+    row counts. Writes url_queue and returns all rows, with `was_marked` where the flag changed.
+
+    An address that `queue_retry_failed` has reopened stays open if its failed visit came through the crawler log.
+    Rows of a given bronze table name no crawler run, so for those this job closes it again: run it before
+    `queue_retry_failed`, and not between that and the crawl.
     """
     lake = Lake(spark, source_dir, output_dir)
     visits = lake.bronze().where(F.col("endpoint") == PRODUCT_DETAIL)

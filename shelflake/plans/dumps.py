@@ -1,6 +1,7 @@
 """Jobs that build silver from JSON-lines dumps of response bodies instead of from bronze.
 
-A dump is either text, in a file or folder `<name>.jsonl`, or a table `<name>.parquet` of numbered lines.
+A dump is either text, in a file or folder `<name>.jsonl`, or a table `<name>.parquet` of numbered lines. Where
+the source has neither, the latest export of `bronze_jsonl_export` in the source or in the output is read.
 """
 
 import logging
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import dumps
+from shelflake.plans.bronze import IN_ORDER_MARKER, JSON_LINES_EXPORT, bronze_jsonl_export
 from shelflake.session import run_together
-from shelflake.sources import schemas, text_files
+from shelflake.sources import filesystem, schemas, text_files
+from shelflake.sources.tables import OutputFolder
 
 log = logging.getLogger(__name__)
 
 _TABLES = {
-    "products": (schemas.PRODUCT_DETAIL_LINES, dumps.products),
-    "review_stats": (schemas.REVIEW_STATS_LINES, dumps.review_stats),
-    "reviews": (schemas.REVIEW_PAGE_LINES, dumps.reviews),
+    "products": (schemas.PRODUCT_DETAIL_LINES, schemas.PRODUCT_DETAIL, dumps.products),
+    "review_stats": (schemas.REVIEW_STATS_LINES, schemas.REVIEW_STATS, dumps.review_stats),
+    "reviews": (schemas.REVIEW_PAGE_LINES, schemas.REVIEWS, dumps.reviews),
 }
 
 
@@ -68,17 +71,43 @@ def jsonl_silver_run(spark: SparkSession, source_dir: str, output_dir: str | Non
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(build_and_report, n) for n in _TABLES)))
 
 
+def bronze_export_to_silver(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export bronze as JSON lines, build the three file-based tables from that export, and sum them up by product.
+
+    The export is written in order of time, so the latest scrape wins. Returns one row per product id that the
+    bodies name: whether it has a detail and statistics, their main figures, and the number and likes of its
+    reviews. Reviews whose page names no product form one row without an id.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    bronze_jsonl_export(spark, source_dir, lake.output_dir, in_order=True)
+    export = lake.folder(JSON_LINES_EXPORT).latest()
+    builds = (partial(_build, lake, name, _exported_lines(spark, export, name)) for name in _TABLES)
+    return dumps.product_summary(*(stored for stored, _ in run_together(spark, *builds)))
+
+
 def _lines(lake: Lake, name: str) -> DataFrame:
-    spec, _ = _TABLES[name]
+    spec, *_ = _TABLES[name]
     if lake.has_source(spec):
         return lake.source(spec)
-    return text_files.read_json_lines(lake.spark, f"{lake.source_dir}/{spec.name}.jsonl")
+    text_path = f"{lake.source_dir}/{spec.name}.jsonl"
+    if not filesystem.exists(lake.spark, text_path):
+        for root in (lake.source_dir, lake.output_dir):
+            if exports := OutputFolder(lake.spark, f"{root}/{JSON_LINES_EXPORT}").current():
+                return _exported_lines(lake.spark, exports[-1], name)
+    return text_files.read_json_lines(lake.spark, text_path)
+
+
+def _exported_lines(spark: SparkSession, export: str, name: str) -> DataFrame:
+    _, endpoint, _ = _TABLES[name]
+    if not filesystem.exists(spark, f"{export}/{IN_ORDER_MARKER}"):
+        log.warning("%s was not exported in order, so a product's last line need not be its latest scrape.", export)
+    return text_files.read_json_lines(spark, f"{export}/endpoint={endpoint}")
 
 
-def _build(lake: Lake, name: str) -> tuple[DataFrame, int]:
-    """Replace one table, and return it as stored with its number of rows."""
-    _, transform = _TABLES[name]
-    stored = lake.publish(f"jsonl_silver_{name}", transform(_lines(lake, name)))
+def _build(lake: Lake, name: str, lines: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Replace one table, by default from its dump, and return it as stored with its number of rows."""
+    *_, transform = _TABLES[name]
+    stored = lake.publish(f"jsonl_silver_{name}", transform(_lines(lake, name) if lines is None else lines))
     row_count = stored.count()
     log.info("Wrote %d rows to jsonl_silver_%s.", row_count, name)
     return stored, row_count

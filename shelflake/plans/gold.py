@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.lake import Lake
-from shelflake.operators import gold
+from shelflake.operators import coverage, gold, history, silver, sitemaps, url_queue
 from shelflake.sources import text_files
-from shelflake.sources.schemas import GOLD_PRICE_FEATURES
+from shelflake.sources.schemas import GOLD_PRICE_FEATURES, SITEMAP_DOCUMENTS
 
 
 def gold_ml_price_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,3 +72,29 @@ def gold_top_product(
     lake = Lake(spark, source_dir, output_dir)
     features = lake.price_features(*gold.CATEGORY, "name", "price", "sales", "avg_rating")
     return lake.publish("gold_top_product", gold.best_sellers(features, size))
+
+
+def point_in_time_training_set(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the table of all observed prices, each with the review figures that were known at the time.
+
+    The feature table has only each product's present state, and pairing old prices with it would leak the future
+    into a model. This replaces price_training_set with one row per good detail response that has a positive
+    price and a section. Its review figures come from the product's latest good statistics response up to that
+    instant, which `stats_response_id` and `stats_scraped_at` name. Without one, they are null.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    observations = silver.product_scrapes(lake.bronze(), gold.PRODUCT_FEATURES)
+    stats = silver.review_stats_scrapes(lake.bronze(), gold.STATS_FEATURES)
+    return lake.publish("price_training_set", history.features_as_known(observations, stats))
+
+
+def product_coverage_trace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell for every known product whether it reaches the feature table, and if not, where it drops out.
+
+    One row per product that a sitemap lists, the queue holds or bronze has seen. Without a good detail response,
+    `verdict` is 'not_queued', 'not_scraped' or 'no_detail' (scraped in vain). With one, the latest decides between
+    'withdrawn', 'no_price', 'no_section' and 'in_gold'.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    page_urls = sitemaps.page_urls(lake.source(SITEMAP_DOCUMENTS))
+    return coverage.trace(page_urls, url_queue.fill_ids(lake.queue()), lake.bronze())

@@ -3,9 +3,11 @@
 `crawl_to_gold` is the one to schedule, and remembers by itself where it left off. The jobs with a `since`
 option are for applying a chosen period: their increment is the bronze rows scraped at or after that time.
 Applying a row twice does no harm, so choose it early enough to cover responses that came late. If the output
-does not hold the table yet, they first build it from the rows before that time.
+does not hold the table yet, they first build it from the rows before that time. What an increment changed
+is kept under `receipts/`, so a repeat with the same increment returns the same answer.
 """
 
+import re
 from collections.abc import Callable
 from functools import reduce
 
@@ -17,8 +19,12 @@ from shelflake.functions.times import utc_instant
 from shelflake.lake import Lake
 from shelflake.loader import BronzeLoader
 from shelflake.operators import silver
+from shelflake.operators.joins import lookup
+from shelflake.sources import filesystem
 from shelflake.sources.schemas import (
     BRONZE,
+    CRAWL_SESSIONS,
+    FETCH_ATTEMPTS,
     GOLD_PRICE_FEATURES,
     SILVER_PRODUCT,
     SILVER_REVIEW,
@@ -64,7 +70,45 @@ def crawl_to_gold(spark: SparkSession, source_dir: str, output_dir: str | None =
     refresh.catch_up(lake)
     first_appended = lake.table(BRONZE).read().agg(F.min("id")).scalar()
     is_fresh = F.coalesce(F.col("response_id") >= first_appended, F.lit(False)).alias("is_fresh")
-    return lake.price_features().join(lake.products("response_id").select("product_id", is_fresh), "product_id")
+    origins = lake.table(SILVER_PRODUCT).read(("product_id", "response_id")).select("product_id", is_fresh)
+    return lake.table(GOLD_PRICE_FEATURES).read().join(origins, "product_id")
+
+
+def crawl_to_gold_next_day(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, day_start: str = "2026-05-09 20:00"
+) -> DataFrame:
+    """Run the regular load on the crawler runs from `day_start` on, and show what that day did to each product.
+
+    The earlier runs are loaded first, unless this job has done so before. The day's load then starts from the
+    stored tables and the day's log alone. It writes only the new responses and the queue, silver and gold rows
+    that they touch. It can be stopped and repeated.
+
+    Returns the feature table. `load_no` tells which of the two loads brought a product's detail, or is 0.
+    `change_type` is 'insert', 'update' or 'kept', compared with the table after the first.
+    """
+    lake = Lake(spark, source_dir, output_dir)
+    attempts = lake.source(FETCH_ATTEMPTS)
+    earlier_runs = lake.source(CRAWL_SESSIONS).where(F.col("started_at") < utc_instant(day_start)).select("session_id")
+    receipt = f"receipts/day-from-{re.sub('[^0-9]+', '-', day_start)}"
+    if not filesystem.exists(spark, lake.folder(receipt).path):
+        BronzeLoader(lake, attempts.join(earlier_runs, "session_id", "left_semi")).load()
+        refresh.catch_up(lake)
+        filesystem.make_folder(spark, lake.folder(receipt).path)
+    BronzeLoader(lake, attempts.join(earlier_runs, "session_id", "left_anti")).load()
+    refresh.catch_up(lake, receipt)
+
+    loads = (
+        lake.table(BRONZE)
+        .read(("id", "session_id"))
+        .join(earlier_runs.withColumn("load_no", F.lit(1)), "session_id", "left")
+        .selectExpr("id AS response_id", "coalesce(load_no, 2) AS load_no")
+    )
+    origins = lake.table(SILVER_PRODUCT).read(("product_id", "response_id")).join(loads, "response_id")
+    features = lake.table(GOLD_PRICE_FEATURES).read().join(origins.drop("response_id"), "product_id", "left")
+    if not lake.folder(receipt).current():
+        return features.fillna(0, "load_no").withColumn("change_type", F.lit("kept"))
+    changes = lake.published(receipt).select("product_id", "change_type")
+    return features.join(changes, "product_id", "left").fillna({"load_no": 0, "change_type": "kept"})
 
 
 def silver_product_merge(
@@ -103,15 +147,26 @@ def gold_incremental_refresh(
     base, increment = _split(lake.bronze(), since)
     if not lake.is_stored(SILVER_PRODUCT, SILVER_REVIEW_STATS, GOLD_PRICE_FEATURES):
         refresh.rebuild_features(lake, base)
-    return refresh.update_features(lake, increment)
+    receipt = _receipt_name(GOLD_PRICE_FEATURES, increment)
+    refresh.update_features(lake, increment, receipt)
+    return lake.published(receipt)
 
 
 def _merge(lake: Lake, spec: TableSpec, build: Callable[[DataFrame], DataFrame], since: str) -> DataFrame:
     base, increment = _split(lake.bronze(), since)
     table = lake.table(spec)
     stored = table.read() if table.exists() else table.replace(build(base))
-    incoming = table.upsert(build(increment).select(*spec.columns))
-    return silver.merge(stored, incoming, spec.key).select(*spec.data_columns, "merge_action")
+    labelled = silver.with_merge_action(build(increment).select(*spec.columns), stored, spec.key)
+    incoming = lake.publish_once(_receipt_name(spec, increment), labelled)
+    table.upsert(incoming.drop("merge_action"))
+    merged = lookup(table.read(spec.data_columns), incoming.select(*spec.key, "merge_action"), spec.key)
+    return merged.fillna("kept", "merge_action")
+
+
+def _receipt_name(spec: TableSpec, increment: DataFrame) -> str:
+    """A name that only the same set of responses gets again."""
+    count, digest = increment.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(id)), 0))").first()
+    return f"receipts/{spec.name}-{count}-{digest}"
 
 
 def _split(bronze: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:

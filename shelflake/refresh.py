@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import gold, silver
+from shelflake.operators.joins import KeySet
 from shelflake.session import run_together
 from shelflake.sources.schemas import (
     GOLD_PRICE_FEATURES,
@@ -24,11 +25,12 @@ log = logging.getLogger(__name__)
 LAYER_TABLES = (SILVER_PRODUCT, SILVER_REVIEW_STATS, SILVER_REVIEW, GOLD_PRICE_FEATURES)
 
 
-def catch_up(lake: Lake) -> None:
+def catch_up(lake: Lake, receipt: str | None = None) -> None:
     """Apply the responses that reached bronze since the last call; the first call builds from all of them.
 
     Bronze ids rise in order of arrival, so the greatest id applied so far marks the place to go on from, and
-    a response that comes late is not missed. The mark moves only after all tables are written.
+    a response that comes late is not missed. The mark moves only after all tables are written. For `receipt`,
+    see `update_features`.
     """
     bronze, mark = lake.bronze(), lake.table(REFRESH_MARK)
     last_applied = mark.read().first().last_response_id if lake.is_stored(REFRESH_MARK, *LAYER_TABLES) else None
@@ -41,8 +43,8 @@ def catch_up(lake: Lake) -> None:
         return
     else:
         log.info("Applying the responses after id %d to silver and gold.", last_applied)
-        update_all(lake, pending)
-    mark.replace(pending.agg(F.max("id").alias("last_response_id")))
+        update_all(lake, pending, receipt)
+    mark.replace(pending.selectExpr(f"coalesce(max(id), {-(2**63)}L) AS last_response_id"))
 
 
 def rebuild_all(lake: Lake, bronze: DataFrame) -> None:
@@ -64,20 +66,23 @@ def rebuild_features(lake: Lake, bronze: DataFrame) -> None:
     lake.table(GOLD_PRICE_FEATURES).replace(gold.price_features(products, review_stats))
 
 
-def update_all(lake: Lake, increment: DataFrame) -> None:
+def update_all(lake: Lake, increment: DataFrame, receipt: str | None = None) -> None:
     """Upsert some bronze rows into the three silver tables, and correct the feature table."""
     run_together(
         lake.spark,
-        lambda: update_features(lake, increment),
+        lambda: update_features(lake, increment, receipt),
         lambda: lake.table(SILVER_REVIEW).upsert(silver.reviews(increment)),
     )
 
 
-def update_features(lake: Lake, increment: DataFrame) -> DataFrame:
+def update_features(lake: Lake, increment: DataFrame, receipt: str | None = None) -> None:
     """Upsert some bronze rows into silver products and statistics, and correct the feature table.
 
     Only the products that the increment touches are compared and written. Silver keeps ineligible products
-    too, so an older detail that comes late cannot bring a removed product back. Returns the changes to gold.
+    too, so an older detail that comes late cannot bring a removed product back.
+
+    Before the changes to gold are applied, they are published under the name `receipt`, unless there is such an
+    output already. So they can still be read after a repeat, which finds nothing left to change.
     """
     products, review_stats = lake.table(SILVER_PRODUCT), lake.table(SILVER_REVIEW_STATS)
     features = lake.table(GOLD_PRICE_FEATURES)
@@ -86,10 +91,12 @@ def update_features(lake: Lake, increment: DataFrame) -> DataFrame:
         lambda: products.upsert(silver.products(increment)),
         lambda: review_stats.upsert(silver.review_stats(increment)),
     )
-    touched = new_products.select("product_id").unionByName(new_stats.select("product_id"))
+    touched = KeySet(new_products.select("product_id").unionByName(new_stats.select("product_id")))
     refreshed = gold.price_features(
         products.read(gold.PRODUCT_FEATURES, touched),
         review_stats.read(("product_id", *gold.STATS_FEATURES), touched),
     )
     changes = gold.changes(features.read(keys=touched), refreshed)
-    return features.upsert(changes, delete_if=F.col("change_type") == "delete")
+    if receipt and not lake.folder(receipt).current():
+        changes = lake.publish(receipt, changes)
+    features.upsert(changes, delete_if=F.col("change_type") == "delete")

@@ -1,6 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,30 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
     return len(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)._jdf.inputFiles())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When a file, or the newest data file below a folder, was written, in milliseconds since 1970."""
+    filesystem, location = _resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    if not status.isDirectory():
+        return status.getModificationTime()
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr("coalesce(unix_millis(max(modificationTime)), 0)").first()[0]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file unless there is one."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        with closing(filesystem.create(location, False)) as stream:
+            stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     filesystem, location = _resolve(spark, path)

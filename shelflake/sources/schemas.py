@@ -25,7 +25,7 @@ class TableSpec:
     Of several rows with one `key`, the one with the greatest `recency` is current. If the table has no such
     columns, the one written last is. A table without a key keeps all its rows.
 
-    Once more than `max_deltas` small writes have piled up, the table is rewritten in one piece.
+    Once more than `max_deltas` writes have piled up, they are folded into one.
     """
 
     name: str
@@ -64,6 +64,7 @@ URL_QUEUE = TableSpec(
         # The crawler run whose visit was loaded last. An address that is queued again waits for a later one.
         "loaded_session_id": "bigint",
     },
+    key=("url",),
 )
 
 CRAWL_SESSIONS = TableSpec(
@@ -257,6 +258,8 @@ PRICE_OBSERVATIONS = TableSpec(
     "price_observations", {"product_id": "bigint", "price": "double", **_RECENCY_FIELDS}
 )
 
+LATEST_PRICES = TableSpec("latest_prices", PRICE_OBSERVATIONS.fields, key=PRODUCT_KEY, recency=RECENCY)
+
 PRICE_CHANGES = TableSpec(
     "price_changes",
     {

@@ -4,10 +4,11 @@ Every write goes to a new numbered subfolder, which counts only once it holds a
 
     silver_product/commit=00000001-snapshot/    the whole table
     silver_product/commit=00000002-delta/       rows added or changed since
+    silver_product/commit=00000034-fold/        the deltas just before it, in one piece
 
-A table is its newest complete snapshot plus the complete deltas after it. Since no file is overwritten or
-removed, a job can read the table that it is replacing, and readers see the old rows until the new ones are
-all there. A table takes one writer at a time.
+A table is its newest complete snapshot plus the complete folds and deltas after it. Since no file is
+overwritten or removed, a job can read the table that it is replacing, and readers see the old rows until the
+new ones are all there. A table takes one writer at a time.
 """
 
 import re
@@ -17,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.operators.joins import split_by_keys
+from shelflake.operators.joins import KeySet, split_by_keys
 from shelflake.operators.ranking import latest_per_key
 from shelflake.sources import filesystem
 from shelflake.sources.literals import literal_table
@@ -25,8 +26,12 @@ from shelflake.sources.schemas import TableSpec
 
 SNAPSHOT = "snapshot"
 DELTA = "delta"
+FOLD = "fold"
 
-_COMMIT_NAME = re.compile(rf"commit=[0-9]+-({SNAPSHOT}|{DELTA})")
+_COMMIT_NAME = re.compile(rf"commit=[0-9]+-({SNAPSHOT}|{DELTA}|{FOLD})")
+# A plain reader would take the subfolders for partitions and add them up. A partition of another name makes it fail.
+_GUARD = "holds=several-versions/README.txt"
+_GUARD_TEXT = "Each commit folder is one version. Read this through shelflake.lake.Lake, or run publish_outputs.\n"
 
 
 def commit_name(folder: str) -> str:
@@ -35,11 +40,15 @@ def commit_name(folder: str) -> str:
 
 
 class OutputFolder:
-    """The numbered writes of one output: a table, an export or a model."""
+    """The numbered writes of one output: a table, an export or a model.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The writes of an output that `only_grows` do add up to it, so streams may follow its folder as it is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, only_grows: bool = False):
         self.spark = spark
         self.path = path
+        self._only_grows = only_grows
         self._known_complete: set[str] = set()
 
     @contextmanager
@@ -47,6 +56,8 @@ class OutputFolder:
         """Yield a new subfolder to write to. It becomes visible if the block ends without an error."""
         last = max((int(commit_name(folder).partition("-")[0]) for folder in self._subfolders()), default=0)
         folder = f"{self.path}/commit={last + 1:08d}-{kind}"
+        if last and not self._only_grows:
+            filesystem.write_note(self.spark, f"{self.path}/{_GUARD}", _GUARD_TEXT)
         yield folder
         filesystem.touch(self.spark, f"{folder}/_SUCCESS")
 
@@ -60,6 +71,8 @@ class OutputFolder:
         """The subfolders that make up the output now, oldest first; none if it was never written."""
         folders = []
         for folder in reversed(self._subfolders()):
+            if folder.endswith(DELTA) and folders and folders[-1].endswith(FOLD):
+                continue
             if folder in self._known_complete or filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
                 folders.append(folder)
                 if folder.endswith(SNAPSHOT):
@@ -74,6 +87,10 @@ class OutputFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         return current[-1]
 
+    def written_at(self) -> int:
+        """When the last complete write ended, in milliseconds since 1970."""
+        return filesystem.last_modified(self.spark, f"{self.latest()}/_SUCCESS")
+
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need: replaced writes, and writes that broke off."""
         current = set(self.current())
@@ -106,12 +123,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self.folder.current())
 
-    def read(self, columns: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
+    def read(self, columns: Sequence[str] = (), keys: DataFrame | KeySet | None = None) -> DataFrame:
         """The current rows, narrowed to some `columns` and `keys` if given. An absent table has no rows."""
         spec, columns = self.spec, columns or self.spec.columns
         folders = self.folder.current()
         if not folders:
             return literal_table(self.folder.spark, [], spec.ddl).select(*columns)
+        keys = KeySet(keys) if isinstance(keys, DataFrame) else keys
         if not spec.key or len(folders) == 1:
             rows = self._scan(folders, keys)
         elif keys is None and folders[0].endswith(SNAPSHOT):
@@ -129,7 +147,7 @@ class Table:
 
         `notes` are further columns about this write alone. They are stored and returned, but `read` ignores them.
         """
-        return self.folder.write(rows.select(*self.spec.columns, *notes), SNAPSHOT, self.spec.partition_by)
+        return self._write(rows.select(*self.spec.columns, *notes), SNAPSHOT)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows` or none, and return them as stored."""
@@ -144,16 +162,34 @@ class Table:
         flagged = rows.withColumn("is_deleted", F.lit(False) if delete_if is None else delete_if)
         return self._write_delta(flagged).drop("is_deleted")
 
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        # Files that are sorted by an id let a read of a few keys skip most pages. The rows mostly are already.
+        if self.spec.key and self.spec.fields[self.spec.key[0]] == "bigint":
+            rows = rows.sortWithinPartitions(self.spec.key[0])
+        return self.folder.write(rows, kind, self.spec.partition_by)
+
     def _write_delta(self, rows: DataFrame) -> DataFrame:
-        stored = self.folder.write(rows, DELTA, self.spec.partition_by)
-        if self.spec.max_deltas and len(self.folder.current()) > self.spec.max_deltas:
-            self.replace(self.read())
+        stored = self._write(rows, DELTA)
+        folders = self.folder.current()
+        if self.spec.max_deltas and sum(not folder.endswith(FOLD) for folder in folders) > self.spec.max_deltas:
+            self._tidy(folders)
         return stored
 
-    def _scan(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _tidy(self, folders: Sequence[str]) -> None:
+        """Fold the deltas. A keyed table is rewritten instead once its changes are as large as what they change."""
+        deltas = self._scan([folder for folder in folders if folder.endswith(DELTA)])
+        if self.spec.key:
+            base_bytes, *change_bytes = (filesystem.size(self.folder.spark, folder) for folder in folders)
+            if sum(change_bytes) >= base_bytes:
+                self.replace(self.read())
+                return
+            deltas = self._latest(deltas, self.spec.columns)
+        self._write(deltas.drop("commit"), FOLD)
+
+    def _scan(self, folders: Sequence[str], keys: KeySet | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.spec.ddl}, is_deleted boolean, commit string")
         rows = reader.option("basePath", self.folder.path).parquet(*folders)
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+        return rows if keys is None else keys.select_from(rows)
 
     def _latest(self, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
         order = self.spec.recency or ("commit",)

@@ -1,8 +1,9 @@
 """CSV, JSON lines and plain lists: the formats in which data is exchanged with other tools."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import strip_space
@@ -33,11 +34,19 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_DIALECT, **options).csv(folder)
 
 
-def write_json_lines(rows: DataFrame, document: str, group: str, folder: str) -> None:
-    """Write the valid JSON texts of column `document`, one per line, to a subfolder per `group`."""
-    # Valid JSON has line breaks only between tokens, where a blank means the same.
-    line = F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    rows.select(group, line).write.partitionBy(group).text(folder)
+def json_line(document: str) -> Column:
+    """A column's valid JSON text on one line. It has line breaks only between tokens, where a blank means the same."""
+    return F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
+def write_json_lines(rows: DataFrame, document: str, group: str, folder: str, order: Sequence[str] = ()) -> None:
+    """Write the valid JSON texts of column `document`, one per line, to a subfolder per `group`.
+
+    With `order`, the lines of a group are sorted across its files, taken by name.
+    """
+    if order:
+        rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    rows.select(group, json_line(document)).write.partitionBy(group).text(folder)
 
 
 def count_json_lines(spark: SparkSession, folder: str, group: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelflake.lake import Lake
 from shelflake.loader import BronzeLoader
 from shelflake.operators import bronze, crawl_log, sitemaps, url_queue
-from shelflake.operators.joins import lookup
 from shelflake.sources.schemas import (
     CRAWL_HEALTH,
     FETCH_ATTEMPTS,
@@ -18,6 +17,7 @@ from shelflake.sources.schemas import (
     VISIT_STEPS,
     VISITS,
 )
+from shelflake.sources.scratch import materialize
 from shelflake.streaming.runner import catch_up, read_bronze_stream, read_stream
 
 
@@ -31,8 +31,9 @@ def stream_queue_upsert(spark: SparkSession, source_dir: str, output_dir: str |
     lake = Lake(spark, source_dir, output_dir)
     queue = lake.stored_queue()
 
-    def insert_new(urls: DataFrame) -> None:
-        queue.append(url_queue.new_entries(urls, queue.read(), datetime.now(timezone.utc)))
+    def insert_new(batch: DataFrame) -> None:
+        urls = materialize(batch.distinct())
+        queue.append(url_queue.new_entries(urls, queue.read(("url",), keys=urls), datetime.now(timezone.utc)))
 
     catch_up(lake, "stream_queue_upsert", sitemaps.page_urls(read_stream(lake, SITEMAP_DOCUMENTS)), insert_new)
     given = lake.source_or_empty(URL_QUEUE).select("url", F.lit(False).alias("is_new"))
@@ -64,10 +65,8 @@ def stream_visit_completion(spark: SparkSession, source_dir: str, output_dir: st
     steps, visits = lake.table(VISIT_STEPS), lake.table(VISITS)
 
     def recount(batch: DataFrame) -> None:
-        arrived = steps.append(batch)
-        of_same_runs = steps.read().where(F.col("session_id").between(*crawl_log.id_span(arrived, "session_id")))
-        touched = arrived.select(*VISIT_KEY).distinct()
-        visits.upsert(crawl_log.visit_progress(lookup(of_same_runs, touched, VISIT_KEY, "left_semi")))
+        touched = steps.append(batch).select(*VISIT_KEY)
+        visits.upsert(crawl_log.visit_progress(steps.read(keys=touched)))
 
     catch_up(lake, "stream_visit_completion", crawl_log.visit_steps(read_stream(lake, FETCH_ATTEMPTS)), recount)
     return visits.read()

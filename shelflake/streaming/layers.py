@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shelflake import refresh
 from shelflake.lake import Lake
 from shelflake.operators import history, silver
+from shelflake.operators.ranking import latest_per_key
 from shelflake.sources import schemas
+from shelflake.sources.scratch import materialize
 from shelflake.streaming.runner import catch_up, read_bronze_stream
 
 
@@ -54,14 +56,19 @@ def stream_price_changes(spark: SparkSession, source_dir: str, output_dir: str |
     The table price_changes has one row per detail response whose positive price differs from the product's
     positive price before it, with both prices and `change_pct`. A late response takes its place in time, which
     can add, alter or remove the change that follows it.
+
+    A batch is compared with the table latest_prices. The history is read only for products with a late response.
     """
     lake = Lake(spark, source_dir, output_dir)
     observations, changes = lake.table(schemas.PRICE_OBSERVATIONS), lake.table(schemas.PRICE_CHANGES)
+    latest = lake.table(schemas.LATEST_PRICES)
 
     def record(batch: DataFrame) -> None:
-        known = observations.read()
-        steps = history.price_steps(observations.append(batch), known)
-        changes.upsert(steps, delete_if=F.col("new_price") == F.col("old_price"))
+        arrived = observations.append(batch)
+        last_known = materialize(latest.read(keys=arrived.select("product_id")))
+        known = last_known.unionByName(observations.read(keys=materialize(history.late_products(arrived, last_known))))
+        changes.upsert(history.price_steps(arrived, known), delete_if=F.col("new_price") == F.col("old_price"))
+        latest.upsert(latest_per_key(arrived, schemas.PRODUCT_KEY, schemas.RECENCY))
 
     prices = silver.product_scrapes(read_bronze_stream(lake), ("price",)).where("price > 0")
     catch_up(lake, "stream_price_changes", prices, record)

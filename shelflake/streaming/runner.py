@@ -77,13 +77,19 @@ def _idle(lake: Lake, spec: TableSpec) -> DataFrame:
 def _split_into_files(lake: Lake, spec: TableSpec) -> str:
     """Copy a single-file table to a folder, once, since a stream advances file by file.
 
-    There are enough files for several batches and, if the table is large, for all cores in each batch.
+    There are enough files for several batches and, if the table is large, for all cores in each batch. The
+    copy remembers the file's size and time, because a stream cannot tell what is new in a file that has changed.
     """
-    folder = lake.folder(f"landing/{spec.name}")
+    folder, source = lake.folder(f"landing/{spec.name}"), lake.source_path(spec)
+    stamp = f"_source-{filesystem.size(lake.spark, source)}-{filesystem.last_modified(lake.spark, source)}"
     if not folder.current():
         rows = lake.source(spec)
         per_batch = math.ceil(rows.count() / _CATCH_UP_BATCHES)
         per_core = math.ceil(per_batch / lake.spark.sparkContext.defaultParallelism)
         with folder.commit() as path:
-            rows.write.option("maxRecordsPerFile", min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))).parquet(path)
+            filesystem.touch(lake.spark, f"{path}/{stamp}")
+            rows_per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
+            rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    if not filesystem.exists(lake.spark, f"{folder.latest()}/{stamp}"):
+        raise RuntimeError(f"{source} has changed since a stream read it. A table that grows has to be a folder.")
     return folder.latest()

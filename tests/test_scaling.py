@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
 from shelflake.operators import silver
+from shelflake.operators.bronze import compact
 from shelflake.operators.joins import lookup
 from shelflake.operators.ranking import latest_per_key, top_per_group
 from shelflake.operators.sequences import with_runs
@@ -84,6 +85,12 @@ def test_choosing_a_batch_does_not_sort_the_queue(cluster_like, tiny_dir):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+def test_compaction_never_sorts_the_bodies(cluster_like, tiny_dir):
+    plan = executed_plan(compact(Lake(cluster_like, tiny_dir).bronze()))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not any("Sort" in step and "raw_response" in step for step in plan.splitlines())
+
+
 def test_reports_on_stored_layers_do_not_touch_bronze(spark, tiny_dir, output_dir):
     loads.medallion_full_refresh(spark, tiny_dir, output_dir)
     for job in (profile.price_by_section, reviews.review_monthly_trend):

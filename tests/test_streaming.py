@@ -68,6 +68,13 @@ def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_
     assert (rows(crawl.stream_crawl_health(spark, awkward_dir, output_dir)), batches()) == (first, taken)
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, output_dir):
+    responses = [response(number, 1, "reviews", {}) for number in range(2)]
+    crawl.stream_crawl_health(spark, write_tables(tmp_path, bronze_raw_responses=responses[:1]), output_dir)
+    with pytest.raises(RuntimeError, match="has changed"):
+        crawl.stream_crawl_health(spark, write_tables(tmp_path, bronze_raw_responses=responses), output_dir)
+
+
 def test_given_bronze_may_be_partitioned_by_endpoint(spark, awkward_dir, tmp_path, output_dir):
     given = spark.read.parquet(f"{awkward_dir}/{BRONZE}.parquet")
     given.write.partitionBy("endpoint").parquet(str(tmp_path / f"{BRONZE}.parquet"))
@@ -87,6 +94,15 @@ def test_a_late_price_corrects_the_change_after_it(spark, tmp_path, output_dir):
     assert changes_after((0, 5), (4, 30)) == [(1, 5, 10), (3, 10, 20), (4, 20, 30), (5, 30, 20)]
 
 
+def test_prices_that_come_in_order_do_not_read_the_history(spark, tmp_path, output_dir):
+    for at in (1, 2):
+        deliver(tmp_path, BRONZE, [response(at, 1, "productDetail", detail(10 * at), at)])
+        changes = layers.stream_price_changes(spark, str(tmp_path), output_dir)
+        for file in Path(output_dir, "price_observations").rglob("*.parquet"):
+            file.write_bytes(b"corrupted on purpose")
+    assert rows(changes.select("old_price", "new_price")) == [(10, 20)]
+
+
 def test_a_removed_product_is_not_brought_back_by_an_older_detail(spark, tmp_path, output_dir):
     def features_after(*responses: dict) -> list[tuple]:
         deliver(tmp_path, BRONZE, list(responses))
