@@ -45,6 +45,7 @@ DEFAULT_RULES = (
     *BASE_RULES,
     Rule("symbols", lambda m: 100 * m["n_symbols"] > 25 * m["n_words"]),
     Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
+    Rule("stutter", lambda m: 100 * m["n_echo_words"] > 30 * m["n_words"]),
     Rule("word_length", lambda m: ~F.try_divide(m["word_chars"], m["n_words"]).between(2, 20)),
     Rule("few_letters", lambda m: 100 * m["n_non_letters"] > 60 * m["word_chars"]),
     Rule("shouting", lambda m: 100 * m["n_capitals"] > 60 * m["word_chars"]),

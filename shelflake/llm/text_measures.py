@@ -33,6 +33,10 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _n_echoes(values: Column) -> Column:
+    return F.size(F.filter(values, lambda value, at: value == F.get(values, at - 1)))
+
+
 def _n_repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS)
     phrases = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + k) for k in range(_PHRASE_WORDS))))
@@ -66,6 +70,8 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "word_chars": lambda text, words: F.length(F.concat_ws("", words)).cast("long"),
     # Words in a phrase of five words that the text holds twice or more, its first place included.
     "n_repeat_words": lambda text, words: _n_repeat_words(words).cast("long"),
+    # Words that equal the word before them.
+    "n_echo_words": lambda text, words: _n_echoes(words).cast("long"),
     # Lines with a word, and those of them that equal an earlier line.
     "n_lines": lambda text, words: F.size(_lines(text)).cast("long"),
     "n_dup_lines": lambda text, words: once(_lines(text), _n_repeats).cast("long"),
