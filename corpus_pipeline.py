@@ -1,15 +1,20 @@
 """From raw documents to packed training sequences, in five stages.
 
+    python corpus_pipeline.py --source <folder> --output <new folder>
+
 Every stage takes the documents that the one before has kept, and all but the last return the same columns, extra
 ones included. An empty table stays empty. The operators of `shelflake.llm` state the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import decontamination, near_duplicates, packing, quality, suffix_dedup
 from shelflake.llm.jobs import BYTE_TOKENIZER, CONTEXT_TOKENS, END_ID, MIN_REPEAT_BYTES, read_table
 from shelflake.llm.tokenization import Vocabulary
+from shelflake.session import build_session
 from shelflake.sources.scratch import materialize
 
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
