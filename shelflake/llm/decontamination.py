@@ -14,10 +14,11 @@ from shelflake.llm.columns import or_empty, row_tag
 from shelflake.operators.joins import broadcast_if_small
 from shelflake.sources.scratch import materialize
 
-# Odd sizes, so that no majority is tied. An item takes the largest that still lies inside it at any alignment.
+# Odd sizes, so that no majority is tied. An item takes the largest that lies before its last word at any alignment.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
 
 _MAX_STRIDE = 4
+_SHORT_WORD_BYTES = 4
 
 
 def find_leaks(
@@ -41,8 +42,8 @@ def find_leaks(
     Null and empty texts match nothing, and texts are searched whole. Ids may be null or repeated: rows with the
     same id and text are reported once. Other columns are ignored. If either table is empty, so is the result.
     """
-    if min(shingle_words, min_item_words) < 1 or radius < 0:
-        raise ValueError("Shingles and items need at least one word, and the radius must not be negative.")
+    if shingle_words < 1 or min_item_words < 2 or radius < 0:
+        raise ValueError("Shingles need at least one word and items two, and the radius must not be negative.")
     items = materialize(
         benchmark.select("item_id", _words(or_empty("text")).alias("words"))
         .where(F.size("words") >= min_item_words)
@@ -81,9 +82,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """The distinct stretches (`tag`, `word_start`, `word_end`) that line up with an `item` by a close window."""
     longest = WINDOW_SIZES[-1] + _MAX_STRIDE
-    lengths = items.agg(F.collect_set(F.least(F.size("words"), F.lit(longest)))).first()[0] or [1]
+    lengths = items.agg(F.collect_set(F.least(F.size("words"), F.lit(longest)))).first()[0] or [longest]
     stride = min(_MAX_STRIDE, max(1, min(lengths) // 3))
-    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride - 1 <= length) for length in lengths})
+    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride <= length) for length in lengths})
 
     documents = texts.select("tag", _words(F.col("text")).alias("words"))
     probes = simhash.with_block_keys(simhash.with_fingerprints(_windows(documents, sizes[0], stride), sizes))
@@ -99,11 +100,11 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 def _index(items: DataFrame, sizes: list[int], stride: int, radius: int) -> DataFrame:
     """The fingerprints of the items' windows, under every block key that a close fingerprint may have."""
     length = F.size("words")
-    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size + stride - 1 <= length))
+    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size + stride <= length))
     sized = items.select("item", "words", length.alias("length"), own_size.alias("own_size"))
     fingerprints = simhash.with_fingerprints(_windows(sized, sizes[0], 1), sizes)
     return (
-        simhash.with_block_keys(fingerprints.where("size = own_size AND start + size <= length"))
+        simhash.with_block_keys(fingerprints.where("size = own_size AND start + size < length"))
         .withColumn("variant", F.explode(simhash.block_variants(radius)))
         .selectExpr(
             "block_key ^ variant AS block_key", "fingerprint AS item_fingerprint", "item", "start AS offset", "length"
@@ -112,8 +113,16 @@ def _index(items: DataFrame, sizes: list[int], stride: int, radius: int) -> Data
 
 
 def _windows(rows: DataFrame, least_size: int, stride: int) -> DataFrame:
-    """Replace `words` by their `hashes`, with one row for each `start` of a window."""
-    hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).drop("words")
+    """Replace `words` by their `hashes`, with one row for each `start` of a window.
+
+    A short word is hashed together with the next. Otherwise a few repeats of "the" would outvote the rest of a
+    window, and unrelated windows would look alike.
+    """
+
+    def feature(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", at + 1)))
+
+    hashed = rows.withColumn("hashes", F.transform("words", feature)).drop("words")
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - least_size, F.lit(0)), F.lit(stride))
     return hashed.withColumn("start", F.explode(starts))
 
