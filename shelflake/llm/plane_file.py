@@ -1,8 +1,8 @@
 """A file of token ids, shuffled into planes.
 
 The ids are cut into chunks of a fixed size. A chunk is transposed so that the same byte, or the same bit, of
-all its ids lies together, and each such plane is one zstandard frame. The high planes of a vocabulary that is
-sorted by frequency are far from random, which a compressor can only use once they are apart from the low ones.
+all its ids lies together, and each such plane is one zstandard frame. In a vocabulary that is sorted by
+frequency the high planes compress far better than the low ones. Byte planes usually come out smaller than bit planes.
 
     planes           of chunk 0, lowest first, then those of chunk 1, ...
     chunk index      the offset of every plane and the end of the last, as little-endian 64-bit integers

@@ -29,7 +29,7 @@ _BLANK, _NEVER_BLANK, _LETTER, _STOP = 1, 2, 4, 8
 # The ASCII blanks and separators, and the first UTF-8 bytes of all other Unicode white space.
 _MAYBE_BLANK = string.whitespace.encode() + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 # All triples of these make up a text that shows whether a tokenizer merges across the cuts.
-_PROBE_PARTS = ("the", "Été", "12", ".", ",", "'s", " ", "  ", "\n", "\r\n", "\t", " ")
+_PROBE_PARTS = ("the", "Été", "12", ".", ",", "'s", " ", "  ", "\n", "\r\n", "\t", "\u00a0")
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ ODD_ROWS: Rows = [
     (-4, ""),
     (-3, " \t\n\x0b\x0c\r "),
     (-2, "one"),
-    (-1, "Žluťoučký 😀 KŮŇ don't  stop,  now.\x00\n\n<|endoftext|> é 12.5"),
+    (-1, "Žluťoučký 😀 KŮŇ\u00a0don't\u2003 stop,  now.\x00\n\n<|endoftext|> e\u0301 12.5"),
     (None, prose(901, 60)),
     (None, None),
     *[(900, prose(902, 60))] * 2,

@@ -69,9 +69,9 @@ def test_escaping_hides_all_control_strings_and_can_be_undone(spark, template):
     controls = [template.turn_start, template.role_end, template.turn_end, *template.reserved]
     chance = random.Random(5)
     texts = ["".join(chance.choices([*controls, template.escape_char, *"<>|/s[$\n"], k=8)) for _ in range(500)]
-    found = evaluate(spark, lambda text: F.array(template.escape(text), template.unescape(template.escape(text))), texts)
-    assert [restored for _, restored in found] == texts
-    assert not any(control in escaped for escaped, _ in found for control in controls)
+    escaped = evaluate(spark, template.escape, texts)
+    assert evaluate(spark, template.unescape, escaped) == texts
+    assert not any(control in text for text in escaped for control in controls)
 
 
 def test_an_empty_table_gives_no_examples(spark):

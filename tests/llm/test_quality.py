@@ -42,7 +42,7 @@ def measured(text: str | None) -> tuple:
 
 def test_measures_are_those_of_plain_python(spark):
     chance = random.Random(3)
-    parts = ["a ", "a ", "b ", "a\n", "\n", "😀\r\n", "#\t", " ", " \n"]
+    parts = ["a ", "a ", "b ", "a\n", "\n", "😀\r\n", "#\t", "\u00a0", " \n"]
     random_texts = ("".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(400))
     corpus = [*ODD_ROWS, (1, "a " * 5), (2, "a " * 6), (3, "a " * 50_000), *enumerate(random_texts)]
     judged = judge_documents(documents(spark, corpus).withColumn("n_words", F.lit("replaced")), report=REPORT)

@@ -35,7 +35,8 @@ def test_shards_are_even_and_gapless_and_keep_all_rows(cluster_like):
     sharded = assign_shards(table.withColumn("slot", F.lit("replaced")), 7)
     assert_runs_in_the_jvm(sharded)
     found = sorted(sharded.collect(), key=lambda row: row.row_no)
-    assert [row.row_no for row in found] == sorted(row.slot * 7 + row.shard for row in found) == list(range(len(CORPUS)))
+    assert [row.row_no for row in found] == list(range(len(CORPUS)))
+    assert sorted(row.slot * 7 + row.shard for row in found) == list(range(len(CORPUS)))
     assert [row.doc_id for row in found] == [None, None, *sorted(doc_id for doc_id, _ in CORPUS if doc_id is not None)]
     assert Counter(row[: len(table.columns)] for row in found) == Counter(map(tuple, table.collect()))
 

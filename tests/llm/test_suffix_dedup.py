@@ -76,7 +76,7 @@ def test_each_window_has_one_anchor_that_its_bytes_decide(monkeypatch, window):
 @pytest.mark.parametrize(("window", "crowded_above"), [(14, 10_000), (14, 400), (1, 10_000)])
 def test_dense_repeats_are_found_exactly(cluster_like, window, crowded_above):
     chance = random.Random(7)
-    corpus = [(doc_id % 70, "".join(chance.choices("a\0é", [6, 6, 1], k=chance.randrange(150)))) for doc_id in range(80)]
+    corpus = [(row % 70, "".join(chance.choices("a\0é", [6, 6, 1], k=chance.randrange(150)))) for row in range(80)]
     assert marked(cluster_like, corpus, window, crowded_above=crowded_above) == brute_force(corpus, window)
 
 

@@ -13,7 +13,7 @@ from shelflake.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from shelflake.llm.tokenization import Vocabulary
 from tests.llm.corpus import plain_ids, prose
 
-PARTS = [*" \n\r\t\x0b\x1c\x85\xa0 　.,'aZ1é́Σ😀", "  ", "'s", "the", "<|endoftext|>"]
+PARTS = [*" \n\r\t\x0b\x1c\x85\xa0\u2003\u3000.,'aZ1é\u0301Σ😀", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 

@@ -121,7 +121,7 @@ def test_a_large_record_is_never_whole_in_memory():
 
 @pytest.mark.parametrize(
     "damaged",
-    [b"<html>", b"WARC/1.1\r\n\r\n", *(b"WARC/1.1\r\nContent-Length: 5\r\n\r\n" + end for end in (b"ab", b"abcdefghi"))],
+    [b"<html>", b"WARC/1.1\r\n\r\n", *(b"WARC/1.1\r\nContent-Length: 5\r\n\r\n" + end for end in (b"ab", b"abc" * 3))],
 )
 def test_a_damaged_archive_is_refused(damaged):
     with pytest.raises(ValueError):
