@@ -13,15 +13,15 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelflake.models.convergence import STOPPING, require_converged
 from shelflake.models.folds import is_test
 from shelflake.sources.literals import literal_table
 
 # A recipe gives the untrained stages of a model for a number of training rows.
 Recipe = Callable[[int], list]
 
-_HASHED_FEATURES = 2**15
-# Each iteration is a pass over the training rows, and the test error stops falling after about this many.
-_MAX_ITERATIONS = 15
+# Values that share a slot share a weight, so there should be some more slots than brands, producers and categories.
+HASH_SLOTS = 2**15
 
 # As JSON arrays, null stays a value of its own and equal names under different parents stay apart.
 _CATEGORIES = {
@@ -48,13 +48,15 @@ _NUMBERS = {
 }
 
 
-def ridge(row_count: int, penalty: float = 1.0, prediction: str = "_log_prediction") -> list:
+def ridge(
+    row_count: int, penalty: float = 1.0, prediction: str = "_log_prediction", hash_slots: int = HASH_SLOTS
+) -> list:
     """A linear model. A category's weight is shrunk as if about `penalty` more rows spoke against it."""
     terms = [f"to_json(array({parts})) AS {name}" for name, parts in _CATEGORIES.items()]
     terms += [f"{scaled} AS {name}" for name, scaled in _NUMBERS.items()]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__"),
-        FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="_hashed", numFeatures=_HASHED_FEATURES),
+        FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="_hashed", numFeatures=hash_slots),
         LinearRegression(
             featuresCol="_hashed",
             labelCol="_log_price",
@@ -62,7 +64,7 @@ def ridge(row_count: int, penalty: float = 1.0, prediction: str = "_log_predicti
             regParam=penalty / row_count,
             standardization=False,
             solver="l-bfgs",
-            maxIter=_MAX_ITERATIONS,
+            **STOPPING,
         ),
     ]
 
@@ -91,7 +93,8 @@ def fit(training: DataFrame, recipe: Recipe = ridge) -> PipelineModel:
     if not row_count:
         neutral = literal_table(training.sparkSession, [(1.0,)], "price double")
         training, row_count = training.unionByName(neutral, allowMissingColumns=True), 1
-    return Pipeline(stages=recipe(row_count)).fit(training.withColumn("_log_price", F.log10("price")))
+    labelled = training.withColumn("_log_price", F.log10("price"))
+    return require_converged(Pipeline(stages=recipe(row_count)).fit(labelled))
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -1,24 +1,23 @@
 """Review sentiment learned from star ratings: a logistic regression on the words that a review uses."""
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
+from shelflake.models.convergence import STOPPING, require_converged
 from shelflake.models.folds import is_test
 from shelflake.operators.reviews import WORDING_COLUMNS, sentiment_label, with_wording, wording
 from shelflake.sources.literals import literal_table
 
-_MAX_VOCABULARY = 2**20
-_MIN_REVIEWS_PER_WORD = 2
+# Words that share a slot share a weight.
+HASH_SLOTS = 2**20
+
 # A word's weight is shrunk as if about this many more reviews spoke against it.
 _PENALTY = 4.0
-_MAX_ITERATIONS = 15
 _SCORE_STEPS = 10_000
 
 
@@ -28,19 +27,22 @@ def prepare(reviews: DataFrame) -> DataFrame:
     return with_wording(reviews).withColumns(columns).drop(*WORDING_COLUMNS)
 
 
-def fit(prepared: DataFrame) -> PipelineModel:
-    """Fit vocabulary and weights on the labelled reviews of products outside the test fold."""
+def fit(prepared: DataFrame, hash_slots: int = HASH_SLOTS) -> PipelineModel:
+    """Fit word weights on the labelled reviews of products outside the test fold.
+
+    Words are hashed into slots, and every slot in use gets a weight. So each word counts however rare it is, and
+    the model has at most `hash_slots` weights however many reviews there are.
+    """
+    slots = f"transform(words, word -> string(pmod(xxhash64(word), {hash_slots})))"
     # One wordless review of each kind smooths the prior, and keeps the fit defined when a kind is absent.
     neutral = literal_table(prepared.sparkSession, [([""], 0), ([""], 1)], "words array<string>, label int")
     training = prepared.where("label IS NOT NULL AND NOT is_test").select("words", "label").unionByName(neutral)
-    review_count, word_uses = training.selectExpr("count(*)", "sum(size(words))").first()
-    # No more words than the vocabulary holds can be this frequent, so no more than that are ever collected.
-    min_reviews = max(_MIN_REVIEWS_PER_WORD, math.ceil(word_uses / _MAX_VOCABULARY))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY, minDF=min_reviews),
-        LogisticRegression(regParam=_PENALTY / review_count, standardization=False, maxIter=_MAX_ITERATIONS),
+        SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__"),
+        CountVectorizer(inputCol="slots", outputCol="features", vocabSize=hash_slots, binary=True),
+        LogisticRegression(regParam=_PENALTY / training.count(), standardization=False, **STOPPING),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return require_converged(Pipeline(stages=stages).fit(training))
 
 
 def score(model: PipelineModel, prepared: DataFrame) -> DataFrame:

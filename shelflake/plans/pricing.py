@@ -5,6 +5,7 @@ square of the differences in log10(price), so 0.3 means that predictions are typ
 """
 
 import logging
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,25 @@ MODEL_FOLDER = "models/price"
 
 
 def price_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, retrain: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    retrain: bool = True,
+    hash_slots: int = price.HASH_SLOTS,
 ) -> DataFrame:
     """Train and save the price model without the test fold, then predict the price of every product.
 
     The model goes to models/price and is loaded from there for scoring; with `retrain` off, a saved model is
     used as it is. Replaces price_predictions, and logs the test error beside that of always guessing the mean.
+
+    Brands, producers and categories are hashed into `hash_slots` weights. Raise it for a shop with more of them.
     """
     lake = Lake(spark, source_dir, output_dir)
     features = lake.stored_price_features()
     saved = lake.folder(MODEL_FOLDER)
-    model = _train(lake, features, price.ridge) if retrain or not saved.current() else store.load(saved)
+    recipe = partial(price.ridge, hash_slots=hash_slots)
+    model = _train(lake, features, recipe) if retrain or not saved.current() else store.load(saved)
     scored = price.predict(model, features)
     predictions = lake.publish(
         "price_predictions", scored.select("product_id", is_test().alias("is_test"), "price", "predicted_price")

@@ -19,16 +19,23 @@ MODEL_FOLDER = "models/sentiment"
 
 
 def review_sentiment_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, retrain: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    retrain: bool = True,
+    hash_slots: int = sentiment.HASH_SLOTS,
 ) -> DataFrame:
     """Train and save a sentiment model with star ratings as labels, then score every worded review.
 
     `label` is 1 from four stars up and 0 up to two stars. Reviews of products whose id is divisible by 5 are
     kept for testing, and the quality on them is logged. The model goes to models/sentiment and is loaded from
     there for scoring; with `retrain` off, a saved model is used as it is. Replaces review_sentiment.
+
+    Words are hashed into `hash_slots` weights. Raise it if the reviews use far more different words.
     """
     lake = Lake(spark, source_dir, output_dir)
-    scored = _scored_reviews(lake, retrain)
+    scored = _scored_reviews(lake, retrain, hash_slots)
     stored = lake.publish(
         "review_sentiment", scored.select(*REVIEW_KEY, "product_id", "label", "is_test", "positive_score")
     )
@@ -61,10 +68,10 @@ def review_sentiment_pretrained(
     return lake.publish("review_sentiment_pretrained", worded.select(*REVIEW_KEY, "product_id", "rating", score))
 
 
-def _scored_reviews(lake: Lake, retrain: bool) -> DataFrame:
+def _scored_reviews(lake: Lake, retrain: bool, hash_slots: int = sentiment.HASH_SLOTS) -> DataFrame:
     folder = lake.folder(MODEL_FOLDER)
     prepared = sentiment.prepare(lake.reviews("product_id", "rating", *WORDING_COLUMNS))
     if retrain or not folder.current():
         prepared = materialize(prepared)
-        store.save(sentiment.fit(prepared), folder)
+        store.save(sentiment.fit(prepared, hash_slots), folder)
     return sentiment.score(store.load(folder), prepared)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflake.lake import Lake
-from shelflake.models import least_squares
+from shelflake.models import convergence, least_squares
 from shelflake.models.price_evaluation import CANDIDATES, FEATURES
 from shelflake.operators.profile import NUMERIC_COLUMNS
 from shelflake.plans import pricing
@@ -127,3 +127,9 @@ def test_the_linear_fit_is_numpys(spark, sample_dir):
 def test_a_linear_fit_is_given_only_where_it_is_unique(spark, b, y, wanted):
     fitted = rows(least_squares.fit(frame(spark, a=[1, 2, 3, 4], b=b, y=y), ["a", "b"], F.col("y")))
     assert [*(coefficient for _, coefficient, _, _ in fitted), fitted[0][-1]] == pytest.approx(wanted, abs=1e-9)
+
+
+def test_a_fit_that_runs_out_of_iterations_fails(spark, shop_dir, monkeypatch):
+    monkeypatch.setitem(convergence.STOPPING, "maxIter", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pricing.price_model(spark, shop_dir)

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from shelflake.models import pretrained
+from shelflake.models import convergence, pretrained
+from shelflake.models.sentiment import fit, score
 from shelflake.plans import sentiment
 from tests import tiny_classifier
-from tests.support import expected, response, review, rows, write_tables
+from tests.support import expected, frame, response, review, rows, write_tables
 
 ODD_REVIEWS = [
     review("no text", 5, None),
@@ -71,6 +72,22 @@ def test_odd_reviews_are_scored_and_test_ratings_do_not_leak(spark, tmp_path):
     assert scores(flipped) == pytest.approx(found)
 
 
+def test_a_word_seen_once_among_millions_counts_and_the_fit_converges(spark):
+    common = "concat(array_repeat('filler', 1100), array(if(id % 2 = 0, 'poor', 'fine'), if(id = 1, 'gem', 'it')))"
+    reviews = spark.range(2000).selectExpr(f"{common} AS words", "int(id % 2) AS label", "false AS is_test")
+    model = fit(reviews, hash_slots=1024)
+    *_, before, last = model.stages[-1].summary.objectiveHistory
+    assert before == pytest.approx(last, rel=1e-4)
+    found = scores(score(model, frame(spark, author=["rare", "unknown"], words=[["gem"], ["zyx"]])))
+    assert found["rare"] > found["unknown"]
+
+
+def test_a_fit_that_runs_out_of_iterations_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(convergence.STOPPING, "maxIter", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        sentiment.review_sentiment_model(spark, write_reviews(tmp_path))
+
+
 @pytest.mark.parametrize("page", [[], [review("Ana", 5, "fine")]], ids=["no reviews", "test reviews only"])
 def test_without_training_reviews_scores_are_neutral(spark, tmp_path, page):
     source_dir = write_tables(tmp_path, bronze_raw_responses=[response(1, 5, "reviews", {"value": page})])
