@@ -169,7 +169,8 @@ class Table:
         return self.folder.write(rows, kind, self.spec.partition_by)
 
     def _write_delta(self, rows: DataFrame) -> DataFrame:
-        stored = self._write(rows, DELTA)
+        # The first write of a keyed table is all of it, and a snapshot can be read without a shuffle.
+        stored = self._write(rows, SNAPSHOT if self.spec.key and not self.exists() else DELTA)
         folders = self.folder.current()
         if self.spec.max_deltas and sum(not folder.endswith(FOLD) for folder in folders) > self.spec.max_deltas:
             self._tidy(folders)

@@ -1,6 +1,7 @@
 """What an increment reads and writes follows the increment, not the table. The shop is made up."""
 
 import json
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from shelflake.lake import Lake
 from shelflake.operators import silver
 from shelflake.plans import loads
-from shelflake.sources.schemas import BRONZE, SILVER_PRODUCT, URL_QUEUE, TableSpec
+from shelflake.sources.schemas import BRONZE, SILVER_PRODUCT, URL_QUEUE, VISIT_STEPS, TableSpec
 from shelflake.sources.tables import OutputFolder, Table
-from tests.support import assert_same, attempt, day, detail, queued, response, rows, stopping_at, write_tables
+from shelflake.streaming import crawl, runner
+from tests.support import assert_same, attempt, day, deliver, detail, queued, response, rows, stopping_at, write_tables
 from tests.test_scaling import executed_plan
 
 FIELDS = {"id": "bigint", "noise": "bigint"}
@@ -38,6 +40,20 @@ def test_many_small_writes_never_rewrite_the_history(spark, output_dir, key):
     assert rows(table.read(["id"]).where("id <= 100")) == [(number,) for number in (*range(7), 100)]
 
 
+def test_no_batch_of_a_long_stream_rewrites_the_history(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "_MAX_FILES_PER_BATCH", 1)
+    history = [attempt(number, 1, f"/{sha256(bytes(number)).hexdigest()}", "reviews") for number in range(9000)]
+    deliver(tmp_path, "fetch_attempts", history)
+    crawl.stream_visit_completion(spark, str(tmp_path), output_dir)
+    steps = Lake(spark, str(tmp_path), output_dir).table(VISIT_STEPS)
+    steps.replace(steps.read())
+    for number in range(34):
+        deliver(tmp_path, "fetch_attempts", [attempt(10_000 + number, 2, f"/{number}", "productDetail")])
+    assert crawl.stream_visit_completion(spark, str(tmp_path), output_dir).count() == 9034
+    for table in ("visit_steps", "visits"):
+        assert rows_written(f"{output_dir}/{table}")[-36:] == [9000, *[1] * 32, 32, 1, 1]
+
+
 def test_a_delete_survives_a_fold(spark, output_dir):
     table = Table(OutputFolder(spark, output_dir), TableSpec("history", FIELDS, key=("id",), max_deltas=2))
     table.replace(noisy(spark, 0, 50_000))

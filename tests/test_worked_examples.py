@@ -189,7 +189,8 @@ def test_gold_product(run):
         gold.gold_product,
         *(scraped(1, 1, 0, 10, "Home", name="Kettle"), scraped(2, 2, 0, 0)),
         response(3, 1, "reviewStats", {"ratingAverage": 4, "reviewCount": 9, "complaint": {"rate": 0.5}}),
-        *(page(4, 1, 0, {"value": reviews}), page(5, 1, 0, {"value": reviews}), page(6, 3, 0, {"value": [review("Cy")]})),
+        *(page(4, 1, 0, {"value": reviews}), page(5, 1, 0, {"value": reviews})),
+        page(6, 3, 0, {"value": [review("Cy")]}),
     )
     assert rows(overview) == [
         (1, "Kettle", 10, "Home", 4, 9, 0.5, 2, 2, 3.5, day(2)),
@@ -306,7 +307,7 @@ def test_product_coverage_trace(run):
         response(1, 3, "productDetail", detail(10, "Home"), http_status=500),
         *(scraped(2, 4, 0, 10, "Home"), response(3, 4, "productDetail", {"data": None}, at=1)),
         *(response(4, 5, "productDetail", {"data": {}}), scraped(5, 6, 0, 10), scraped(6, 7, 0, 10, "Home")),
-        sitemap_documents=[sitemap("a", "urlset", "/a-d1.htm", "/?dq=7", "/faq"), sitemap("b", "sitemapindex", "?dq=9")],
+        sitemap_documents=[sitemap("a", "urlset", "/a-d1.htm", "?dq=7", "/faq"), sitemap("b", "sitemapindex", "?dq=9")],
         url_queue=[queued("/b-d2.htm", True, None), queued("/c-d8.htm", False, 3)],
     )
     assert rows(trace) == [
