@@ -13,7 +13,7 @@ from shelflake.functions.json_text import is_json
 from shelflake.functions.text import strip_space
 from shelflake.functions.times import batch_id
 from shelflake.operators import url_queue
-from shelflake.operators.joins import lookup
+from shelflake.operators.joins import broadcast_if_small, lookup
 from shelflake.sources.schemas import PRODUCT_DETAIL, REVIEW_STATS, REVIEWS, REVIEWS_PER_PAGE, VISIT_KEY
 
 LANDED_COLUMNS = (
@@ -70,15 +70,17 @@ def attempts_to_load(attempts: DataFrame, queue: DataFrame) -> DataFrame:
     is read for this.
     """
     waiting = url_queue.ready(queue).selectExpr("url AS source_url", "loaded_session_id")
+    # Attempts that can load nothing more are dropped at the scan, as long as the waiting addresses are few.
+    pending = lookup(attempts, broadcast_if_small(waiting), ["source_url"], "inner").where(
+        "loaded_session_id IS NULL OR session_id > loaded_session_id"
+    )
     chosen = (
-        visits(attempts)
+        visits(pending)
         .where("is_complete")
-        .join(waiting, "source_url")
-        .where("loaded_session_id IS NULL OR session_id > loaded_session_id")
         .groupBy("source_url")
         .agg(F.expr("min(session_id) AS session_id"), F.expr("min_by(started_at, session_id) AS scraped_at"))
     )
-    of_visits = lookup(attempts, chosen, VISIT_KEY, "inner")
+    of_visits = lookup(pending, chosen, VISIT_KEY, "inner")
     return of_visits.groupBy("attempt_id", *VISIT_KEY, "scraped_at").agg(F.expr("count(*) AS copies"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So many rows of a few numbers take some tens of megabytes as a hash table.
+# So many rows of a few numbers, or of one address, take some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 # A set of ids is covered by about 2 ** _RANGE_BITS ranges at most.
 _RANGE_BITS = 5

@@ -47,7 +47,8 @@ def publish_current_outputs(
     """Publish twice, before and after the scrapes from `since` on, and show what outside tools see each time.
 
     Each run rebuilds silver and gold and fills the folders of `publish_outputs`. The counts per `run_no` show
-    that the second run leaves nothing of the first. Use it to try out a new storage system or reader.
+    that the second run leaves nothing of the first. Use it to try out a new storage system or reader, in an
+    output of its own, since the first run sets the stored tables back.
     """
     lake = Lake(spark, source_dir, output_dir)
     bronze, reports = lake.bronze(), []

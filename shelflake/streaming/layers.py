@@ -62,6 +62,8 @@ def stream_price_changes(spark: SparkSession, source_dir: str, output_dir: str |
     lake = Lake(spark, source_dir, output_dir)
     observations, changes = lake.table(schemas.PRICE_OBSERVATIONS), lake.table(schemas.PRICE_CHANGES)
     latest = lake.table(schemas.LATEST_PRICES)
+    if observations.exists() and not latest.exists():
+        latest.replace(latest_per_key(observations.read(), schemas.PRODUCT_KEY, schemas.RECENCY))
 
     def record(batch: DataFrame) -> None:
         arrived = observations.append(batch)
