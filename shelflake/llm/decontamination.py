@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm import simhash
 from shelflake.llm.columns import or_empty, row_tag
-from shelflake.operators.joins import broadcast_if_small
+from shelflake.operators.joins import broadcast_if_small, lookup
 from shelflake.sources.scratch import materialize
 
 # Odd sizes, so that no majority is tied. An item takes the largest that lies before its last word at any alignment.
@@ -63,7 +63,7 @@ def find_leaks(
     wanted = items.select("item", "item_id", _shingles(F.col("words"), shingle_words).alias("wanted"))
     similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))
     return (
-        stretches.join(wanted, "item")
+        lookup(stretches, wanted, ["item"], "inner")
         .groupBy("tag", "doc_id", "item", "item_id")
         .agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("word_start")).alias("earliness"))).alias("best"))
         .where(F.col("best.similarity") >= min_similarity)

@@ -18,8 +18,8 @@ def with_totals_before(
     """Add the sums of integer `amounts` over all earlier rows, and return the grand totals as well.
 
     Rows are ordered by the integer `key`, nulls first, and then by the 64-bit hash `tie`. The order is cut into
-    slices of even size. Only the sums of the slices reach the Spark driver, and each slice is summed up by a
-    window of its own. The cuts affect the balance, never the result. `rows` is read three times.
+    slices of even size. Only the sums of the slices are collected, and each slice is summed up by a window
+    of its own. The cuts affect the balance, never the result. `rows` is read three times.
     """
     key = F.coalesce(key.cast("long"), F.lit(-(2**63)))
     tie = F.lit(0).cast("long") if tie is None else tie

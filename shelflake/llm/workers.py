@@ -1,5 +1,6 @@
 """Running Python functions over Arrow batches on the executors."""
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parent.parent
+_SHIPPING = threading.Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, *arguments) -> DataFrame:
     """The rows that `function(batches, *arguments)` yields for each partition."""
-    _ship_package(rows.sparkSession)
+    with _SHIPPING:
+        _ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
 
 

@@ -63,8 +63,8 @@ def test_filtering_keeps_rows_and_columns_as_they_are(spark):
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     def after_much_work(measures):
-        rounds = F.array_repeat(F.lit(0), 3000)
-        return F.aggregate(rounds, measures["text"], lambda text, _: F.sha2(text, 512)) != ""
+        repeats = F.array_repeat(F.lit(0), 3000)
+        return F.aggregate(repeats, measures["text"], lambda text, _: F.sha2(text, 512)) != ""
 
     rules = [
         Rule("useless", lambda m: m["n_words"] < 0),
