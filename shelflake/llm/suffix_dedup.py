@@ -14,12 +14,13 @@ by one, by all their bytes.
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -32,8 +33,9 @@ from shelflake.llm.workers import Batches, as_tuples, flat_bytes, in_blocks, map
 from shelflake.operators.joins import lookup
 from shelflake.sources.scratch import materialize
 
-# The row's key and tag, followed by a position in its text or by the start and end of a span.
-Origin = tuple[int, int, int]
+# A row's key and tag, a number that tells even equal rows apart, and a position in its text.
+Origin = tuple[int, int, int, int]
+# A row's key and tag, and the start and end of a span.
 Span = tuple[int, int, int, int]
 
 _SUFFIXES_PER_SORT = 100_000
@@ -159,7 +161,7 @@ def _sort_suffixes(batches: Batches, text_name: str, window: int, n_buckets: int
         for (suffix, lead, route_bytes), places in sorted(origins.items(), key=itemgetter(0)):
             buckets[xxh3_64_intdigest(suffix[:route_bytes]) % n_buckets].append((suffix, (lead, *places[0])))
             if len(set(places)) > 1:
-                settled += [(key, tag, at - len(lead), at + len(suffix)) for key, tag, at in places]
+                settled += [(key, tag, at - len(lead), at + len(suffix)) for key, tag, _, at in places]
         messages = [(bucket, False, front_code(entries)) for bucket, entries in buckets.items()]
         if settled:
             messages.append((settled[0][1] % n_buckets, True, _join_touching(settled)))
@@ -171,10 +173,11 @@ def _sort_suffixes(batches: Batches, text_name: str, window: int, n_buckets: int
 
 def _suffixes(batches: Batches, text_name: str, window: int) -> Iterator[tuple[tuple[bytes, bytes, int], Origin]]:
     """Each suffix with its lead and the number of its bytes that choose the bucket. Crowded anchors are negative."""
-    seed_bytes = seed_length(window)
+    seed_bytes, row_numbers = seed_length(window), count(TaskContext.get().partitionId() << 32)
     for block in in_blocks(batches, text_name):
         texts = block[text_name].cast(pa.large_binary()).fill_null(b"").to_pylist()
         for (key, tag), text, anchors in zip(as_tuples([block], "key", "tag"), texts, block["anchors"]):
+            row_no = next(row_numbers)
             for anchor in anchors.values.to_numpy().tolist():
                 packed = abs(anchor)
                 at = packed >> 32
@@ -183,10 +186,10 @@ def _suffixes(batches: Batches, text_name: str, window: int) -> Iterator[tuple[t
                     # The anchor is that of a longer text with the same id.
                     continue
                 if anchor > 0:
-                    yield (text[at:end], text[start:at], seed_bytes), (key, tag, at)
+                    yield (text[at:end], text[start:at], seed_bytes), (key, tag, row_no, at)
                 else:
                     for at in range(start, end - window + 1):
-                        yield (text[at : at + window], b"", window), (key, tag, at)
+                        yield (text[at : at + window], b"", window), (key, tag, row_no, at)
 
 
 def _merge_buckets(batches: Batches, window: int) -> Batches:
@@ -213,11 +216,11 @@ def _repeated_spans(suffix_array: Iterable[tuple[int, bytes, tuple]], window: in
     Rows that share an id get each other's anchors too, so a window can come twice and must not match itself.
     """
     shared, lengths, payloads = zip(*((common, len(suffix), payload) for common, suffix, payload in suffix_array))
-    leads, keys, tags, positions = zip(*payloads)
+    leads, keys, tags, row_numbers, positions = zip(*payloads)
     shared, least_back, most_back = np.array(shared), window - np.array(lengths), np.array(list(map(len, leads)))
     lead_rank, lead_shared = _rank_backwards(leads, int(most_back.max()))
     numbers = {}
-    origin = np.array([numbers.setdefault(each, len(numbers)) for each in zip(keys, tags, positions)])
+    origin = np.array([numbers.setdefault(each, len(numbers)) for each in zip(row_numbers, positions)])
 
     nearest, furthest = np.full(len(leads), window), np.full(len(leads), -1)
     for back in range(most_back.max() + 1):

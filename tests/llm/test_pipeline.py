@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ import corpus_pipeline
 from shelflake.llm.jobs import BYTE_TOKENIZER
 from shelflake.llm.tokenization import ID_TYPE
 from shelflake.sources.scratch import materialize
-from tests.llm.corpus import Rows, documents, plain_ids, prose
+from tests.llm.corpus import ODD_ROWS, Rows, documents, plain_ids, prose
 
 ITEM, PASSAGE = prose(100, 20), prose(101, 55)
 CLEAN = {1: prose(1, 300), 2: prose(2, 20_000), None: prose(3, 40)}
@@ -52,6 +54,22 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert list(packed.values()) == [[*ids, 1] for ids in plain_ids(BYTE_TOKENIZER, list(wanted.values()))]
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.apply_quality_rules, [-5, -4, -3, -2, -1, None]),
+        (corpus_pipeline.drop_near_duplicates, [900]),
+        (corpus_pipeline.cut_repeated_passages, [900, 900]),
+        (corpus_pipeline.drop_benchmark_leaks, []),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, dropped):
+    kept = stage(spark, documents(spark, ODD_ROWS), write_source(spark, tmp_path, [])).select("doc_id", "text")
+    found = Counter(map(tuple, kept.collect()))
+    assert found <= Counter(ODD_ROWS)
+    assert [doc_id for doc_id, _ in (Counter(ODD_ROWS) - found).elements()] == dropped
+
+
 @pytest.mark.parametrize("corpus", [[], [(None, None)]], ids=["no rows", "no good rows"])
 def test_a_corpus_without_documents_gives_no_pieces(spark, tmp_path, corpus):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, corpus)).collect() == []
