@@ -82,7 +82,7 @@ def _fit(value: str, declared: DataType) -> str:
         return f"if(startswith({value}, '['), {elements}, NULL)"
     if isinstance(declared, StructType):
         all_text = ", ".join(f"{name} string" for name in declared.names)
-        members = f"from_json({value}, '{all_text}')"
+        members = f"from_json({value}, 'struct<{all_text}>')"
         if any(isinstance(field.dataType, (ArrayType, StructType)) for field in declared):
             fitted = ", ".join(f"'{field.name}', {_fit(f'texts.{field.name}', field.dataType)}" for field in declared)
             members = f"transform(array({members}), texts -> named_struct({fitted}))[0]"
