@@ -20,8 +20,8 @@ from shelflake.llm.workers import cut_bytes, flat_bytes
 # Wherever ids are a binary column, they are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The memory of a worker takes about 100 MB at most.
-_MAX_REMEMBERED_WORDS = 600_000
+# The memory of a worker takes about 60 MB at most.
+_MAX_REMEMBERED_WORDS = 340_000
 _MAX_REMEMBERED_BYTES = 32
 _WORDS_PER_CALL = 2048
 

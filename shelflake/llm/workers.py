@@ -1,5 +1,7 @@
 """Running Python functions over Arrow batches on the executors."""
 
+import ctypes
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -12,18 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = 1 << 21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parent.parent
 _SHIPPING = threading.Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, *arguments) -> DataFrame:
-    """The rows that `function(batches, *arguments)` yields for each partition."""
+    """The rows that `function(batches, *arguments)` yields for each partition.
+
+    Unless the session has chosen a size for Arrow batches, this sets a small one. Both the JVM and the worker hold
+    several copies of a batch, all of them outside the heap.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     with _SHIPPING:
-        _ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
+        _ship_package(spark)
 
+    def run(batches: Batches) -> Batches:
+        yield from function(batches, *arguments)
+        _release_memory()
 
-def in_blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int = 1 << 21) -> Batches:
+    return rows.mapInArrow(run, schema)
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int = 2 * _BATCH_BYTES) -> Batches:
     """Cut batches into slices with at most `block_bytes` in `column`, or with one row that is larger."""
     for batch in batches:
         offsets, start = flat_bytes(batch[column])[1], 0
@@ -55,6 +71,13 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would otherwise keep the peak of every job."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors, once per application, so that it need not be installed there."""
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}-code.zip")
