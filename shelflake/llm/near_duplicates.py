@@ -30,6 +30,8 @@ from shelflake.sources.scratch import materialize
 # A tile holds one block of probes and one of members. Blocks are measured in shingles, plus some per document.
 _BLOCK_WEIGHT = 100_000
 _DOCUMENT_WEIGHT = 100
+# Where the probes are few and cheap to copy, members go in smaller blocks, which spread more evenly over tasks.
+_SMALL_BLOCK_WEIGHT = 10_000
 _LINKS_PER_BATCH = 50_000
 
 _hasher = lru_cache(maxsize=1)(CirculantMinHash)
@@ -134,9 +136,10 @@ def _components(circles: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the `label`s of similar documents of a circle, where one of them `is_probe`."""
+    probe_weight = f"greatest(sum(if(is_probe, weight, 0)), {min(_SMALL_BLOCK_WEIGHT, _BLOCK_WEIGHT)})"
     shapes = members.groupBy("leader").agg(
-        F.expr(f"int(ceil(greatest(sum(if(is_probe, weight, 0)), 1) / {_BLOCK_WEIGHT})) AS n_rows"),
-        F.expr(f"int(ceil(sum(weight) / {_BLOCK_WEIGHT})) AS n_columns"),
+        F.expr(f"int(ceil({probe_weight} / {_BLOCK_WEIGHT})) AS n_rows"),
+        F.expr(f"int(ceil(sum(weight) / least({probe_weight}, {_BLOCK_WEIGHT}))) AS n_columns"),
     )
     # A member goes to all tiles of one column, and a probe also to all tiles of one row.
     column = "transform(sequence(0L, n_rows - 1), i -> i * n_columns + pmod(xxhash64(doc_id), n_columns))"
