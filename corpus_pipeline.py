@@ -36,8 +36,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents with nothing left go, as repeated rows of that length do. Null and empty texts pass.
     """
-    cut = suffix_dedup.remove_repeats(docs, MIN_REPEAT_BYTES)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    # The texts are shuffled only once if every column that goes in is also used afterwards.
+    cut = suffix_dedup.remove_repeats(docs.drop("n_chars"), MIN_REPEAT_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*(f"`{name}`" for name in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
