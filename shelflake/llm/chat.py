@@ -72,6 +72,17 @@ def expand_replies(
     repeated rows are separate turns. Rows without a `conv_id` form one conversation. Nothing is truncated, so a
     conversation has to fit into one string, as its last example does. An empty table gives no examples.
     """
+    of_short, of_long = expand_replies_by_length(turns, template, keep_unanswered=keep_unanswered)
+    return of_short.unionByName(of_long)
+
+
+def expand_replies_by_length(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, keep_unanswered: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of `expand_replies` in two tables: those of short conversations and those of long ones.
+
+    The first is still partitioned by `conv_id`, so it can be grouped by conversation without another shuffle.
+    """
     role, text = or_empty("role"), or_empty("text")
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
     ends_example = f"turns[n - 1].role = 'assistant' OR {keep_unanswered} AND n = size(turns)"
@@ -88,7 +99,7 @@ def expand_replies(
     )
     is_short = F.col("n_turns") <= _EXAMPLES_PER_SLICE
     short = conversations.where(is_short).selectExpr("conv_id", "n_examples", "0 AS first_no", "ends", "rendered")
-    return _build_examples(short.unionByName(_spread(conversations.where(~is_short))), template)
+    return _build_examples(short, template), _build_examples(_spread(conversations.where(~is_short)), template)
 
 
 def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelflake.llm.chat import ChatTemplate, expand_replies, trainable_text
+from shelflake.llm.chat import ChatTemplate, expand_replies, expand_replies_by_length, trainable_text
 from shelflake.llm.jobs import audit_chat_formatting
 from tests.llm.corpus import assert_runs_in_the_jvm, prose, with_clashing_columns
 from tests.support import evaluate, rows
@@ -64,6 +64,14 @@ def test_a_long_conversation_is_expanded_by_several_tasks(cluster_like):
     assert len(set(rows(examples.select(F.spark_partition_id())))) > 1
 
 
+def test_examples_of_short_conversations_are_grouped_without_another_shuffle(cluster_like, capsys):
+    of_short, _ = expand_replies_by_length(turns(cluster_like, CONVERSATIONS))
+    counts = of_short.groupBy("conv_id").count()
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert dict(rows(counts)) == {1: 1, 2: 1, 4: 3, 5: 2, None: 1}
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<|b|>", "<|c|>", ("$$",), "\\")])
 def test_escaping_hides_all_control_strings_and_can_be_undone(spark, template):
     controls = [template.turn_start, template.role_end, template.turn_end, *template.reserved]
