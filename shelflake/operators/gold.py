@@ -68,17 +68,25 @@ def at_every_depth(rows: DataFrame) -> DataFrame:
 
 
 def category_stats(features: DataFrame) -> DataFrame:
-    """Range, prices, stock and sales for every node of the category tree."""
+    """Range, prices, stock and sales for every node of the category tree.
+
+    Products are first reduced to the distinct prices and producers of each leaf, and only those are rolled up.
+    """
+    prices = features.groupBy(*CATEGORY_PATH, "price").agg(
+        F.count("price").alias("products"), F.count_if("in_stock").alias("stocked"), F.sum("sales").alias("sales")
+    )
+    producers = features.select(*CATEGORY_PATH, "producer_id").distinct()
     return summarize(
-        at_every_depth(features),
+        at_every_depth(prices.unionByName(producers, allowMissingColumns=True)),
         CATEGORY_NODE,
         "price",
         MEDIAN,
-        F.count("price").alias("product_count"),
-        F.count_if("in_stock").alias("in_stock_count"),
+        F.sum("products").alias("product_count"),
+        F.sum("stocked").alias("in_stock_count"),
         F.count_distinct("producer_id").alias("producer_count"),
-        F.avg("price").alias("mean_price"),
+        F.expr("try_divide(sum(price * products), sum(products)) AS mean_price"),
         F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales"),
+        frequency="products",
     ).selectExpr("* EXCEPT (total_sales)", "total_sales")
 
 

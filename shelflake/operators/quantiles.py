@@ -18,15 +18,21 @@ _BANDS_PER_LOG_UNIT = 256
 
 
 def summarize(
-    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], *aggregates: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    *aggregates: Column,
+    frequency: str | None = None,
 ) -> DataFrame:
     """One row per group with `aggregates` and the named quantiles of the finite numbers in `value`.
 
     Quantile q interpolates linearly at place q * (n - 1) among the n sorted non-null values. The quantiles
     reach the final aggregation as extra rows that are null in all other columns, which saves a join, so
-    `aggregates` must skip nulls: count a column, not `*`.
+    `aggregates` must skip nulls: count a column, not `*`. Where values are counted already, `frequency` names
+    the column that says how many each row stands for.
     """
-    shares = _quantile_shares(rows, group, value, quantiles)
+    shares = _quantile_shares(rows, group, value, quantiles, F.sum(frequency) if frequency else F.count("*"))
     return (
         rows.unionByName(shares, allowMissingColumns=True)
         .groupBy(*group)
@@ -35,14 +41,14 @@ def summarize(
 
 
 def _quantile_shares(
-    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], size: Column
 ) -> DataFrame:
     """The one or two weighted values per group that add up to each quantile."""
     band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT)
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(F.struct(*group).alias("group"), F.col(value).cast("double").alias("value"))
-        .agg(F.count("*").alias("size"))
+        .agg(size.alias("size"))
         .withColumn("band", band)
     )
     weights = {name: _weight(fraction) for name, fraction in quantiles.items()}
