@@ -1,14 +1,17 @@
 """Price estimates from plain group statistics: the baseline to beat, and encodings to feed other models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import warranty_months
 from shelflake.models.folds import FOLDS, TEST_FOLD, fold_no, is_test
 from shelflake.operators.gold import CATEGORY, CATEGORY_NODE, CATEGORY_PATH, at_every_depth
-from shelflake.operators.joins import lookup
+from shelflake.operators.joins import broadcast_if_small, lookup
 from shelflake.operators.quantiles import summarize
 from shelflake.operators.ranking import latest_per_key
+from shelflake.sources.scratch import materialize
 
 MIN_PEERS = 5
 ENCODED_GROUPS = {
@@ -45,15 +48,24 @@ def feature_matrix(features: DataFrame) -> DataFrame:
     """Encode section, category, producer and sub-store by the mean log price of other products in them.
 
     A row's mean leaves out its own fold and the test fold, so no price leaks into its own features and no
-    test price into any. Each group carries one mean per fold, and a row picks the one for its fold.
+    test price into any. Each group carries one mean per fold, and a row picks the one for its fold. All means
+    come from one pass, and while they are few enough to broadcast, the products are not shuffled.
     """
     rows = features.withColumns({"fold_no": fold_no(), "log_price": F.log10("price")})
     means_by_fold = F.array(
         *(F.expr(f"avg(log_price) FILTER (WHERE fold_no NOT IN ({TEST_FOLD}, {fold}))") for fold in range(FOLDS))
     )
-    encoded = rows.withColumn("overall_mean", F.get(rows.agg(means_by_fold).scalar(), "fold_no"))
+    keys = sorted({key for group in ENCODED_GROUPS.values() for key in group})
+    grouped = rows.groupingSets([[], *map(list, ENCODED_GROUPS.values())], *keys)
+    all_means = materialize(grouped.agg(means_by_fold.alias("means"), F.array(*map(F.grouping, keys)).alias("unused")))
+
+    def means_of(group: Sequence[str]) -> DataFrame:
+        unused = F.lit([int(key not in group) for key in keys]).cast("array<tinyint>")
+        return all_means.where(F.col("unused") == unused).select(*group, "means")
+
+    encoded = rows.withColumn("overall_mean", F.get(means_of(()).scalar(), "fold_no"))
     for name, group in ENCODED_GROUPS.items():
-        means = rows.groupBy(*group).agg(means_by_fold.alias(name))
+        means = broadcast_if_small(means_of(group).withColumnRenamed("means", name))
         encoded = lookup(encoded, means, group).withColumn(name, F.coalesce(F.get(name, "fold_no"), "overall_mean"))
     warranty = warranty_months(F.col("warranty")).alias("warranty_months")
     return encoded.select("product_id", "fold_no", "log_price", *ENCODED_GROUPS, warranty, "sales")
