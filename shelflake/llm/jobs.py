@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import (
+    abuse_words,
     chat,
     decontamination,
     near_duplicates,
@@ -20,6 +21,7 @@ from shelflake.llm import (
 )
 from shelflake.llm.columns import or_empty
 from shelflake.llm.tokenization import Vocabulary
+from shelflake.sources import filesystem
 from shelflake.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -95,9 +97,18 @@ def archive_pages(spark: SparkSession, source_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact")
 
 
+def quality_rules(spark: SparkSession, source_dir: str) -> tuple[quality.Rule, ...]:
+    """The default rules and, if the source folder has `labels`, an abuse rule learned from its toxic documents."""
+    if not filesystem.exists(spark, f"{source_dir}/labels.parquet"):
+        return quality.DEFAULT_RULES
+    documents, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    return (*quality.DEFAULT_RULES, abuse_words.abuse_rule(abuse_words.learn_abuse_words(documents, labels)))
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its basic measures, whether it fails a base rule, and whether it passes all rules."""
-    judged = quality.judge_documents(read_table(spark, source_dir, "documents"), report=_QUALITY_MEASURES)
+    documents = read_table(spark, source_dir, "documents")
+    judged = quality.judge_documents(documents, quality_rules(spark, source_dir), report=_QUALITY_MEASURES)
     base_failures = F.array(*(rule.rejects(judged) for rule in quality.BASE_RULES))
     base_failed = F.array_contains(base_failures, True).alias("base_failed")
     return judged.select("doc_id", *_QUALITY_MEASURES, base_failed, F.isnull("rejected_by").alias("kept"))
