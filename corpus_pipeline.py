@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import decontamination, near_duplicates, packing, quality, suffix_dedup
-from shelflake.llm.jobs import BYTE_TOKENIZER, CONTEXT_TOKENS, END_ID, MIN_REPEAT_BYTES, read_table
+from shelflake.llm.jobs import BYTE_TOKENIZER, CONTEXT_TOKENS, END_ID, MIN_REPEAT_BYTES, quality_rules, read_table
 from shelflake.llm.tokenization import Vocabulary
 from shelflake.session import build_session
 from shelflake.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule. Null and empty texts do; ids play no part."""
-    return quality.drop_low_quality(docs)
+    """Drop the documents that fail a quality rule. Null and empty texts do; each row is judged by its text alone.
+
+    If the source folder has `labels`, one of the rules looks for the words that mark its toxic documents.
+    """
+    return quality.drop_low_quality(docs, quality_rules(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
