@@ -29,9 +29,11 @@ def learn_abuse_words(
     Labels without an id or a verdict are ignored, and an id or a text with both verdicts is toxic. Copies count
     once, null texts have no words, and other columns are ignored. Without texts of both kinds the list is empty.
     """
+    # From a plain explode Spark infers a filter on the words, which it would compute for all documents at the scan.
     counts = materialize(
         _labelled_words(documents, labels, max_labelled)
-        .select("toxic", F.explode("words").alias("word"))
+        .select("toxic", F.explode_outer("words").alias("word"))
+        .dropna(subset="word")
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
     )
