@@ -10,6 +10,7 @@ from shelflake.lake import Lake
 from shelflake.operators import crawl_log, url_queue
 from shelflake.operators.joins import MAX_BROADCAST_ROWS
 from shelflake.operators.sequences import with_row_numbers
+from shelflake.session import run_together
 from shelflake.sources.schemas import BRONZE, CRAWL_SESSIONS, FETCH_ATTEMPTS, REVIEW_STATS, REVIEWS, URL_QUEUE
 from shelflake.sources.scratch import materialize
 
@@ -46,8 +47,9 @@ class BronzeLoader:
             return self.table.read().limit(0)
         appended = self.append_chosen(chosen)
         self._mark(chosen)
-        counts = (F.count_if(F.col("endpoint") == name) for name in (REVIEW_STATS, REVIEWS))
-        log.info("Appended %d statistics responses and %d review pages.", *appended.agg(*counts).first())
+        if log.isEnabledFor(logging.INFO):
+            counts = (F.count_if(F.col("endpoint") == name) for name in (REVIEW_STATS, REVIEWS))
+            log.info("Appended %d statistics responses and %d review pages.", *appended.agg(*counts).first())
         return appended
 
     def choose(self) -> DataFrame:
@@ -68,9 +70,12 @@ class BronzeLoader:
 
         Ids are handed out before the bodies are joined, so bodies are never sorted, and are shuffled at most once.
         """
-        span = crawl_log.id_span(chosen)
+        span, last_id = run_together(
+            chosen.sparkSession,
+            lambda: crawl_log.id_span(chosen),
+            lambda: self.lake.last_response_id() if self._last_id is None else self._last_id,
+        )
         numbered, count = with_row_numbers(crawl_log.not_in(chosen, self.table.read(), span), "attempt_id", "id")
-        last_id = self.lake.last_response_id() if self._last_id is None else self._last_id
         self._last_id = last_id + count
         ids = numbered.withColumn("id", F.col("id") + last_id)
         logged = attempts.where(F.col("attempt_id").between(*span))

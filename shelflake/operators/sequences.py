@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shelflake.operators.joins import lookup
 from shelflake.sources.scratch import materialize
 
+# The bits of `monotonically_increasing_id` below those of the partition.
+_ROW_ID_BITS = 33
+
 
 def with_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Find each key's runs of neighbouring rows that are equal in `columns`, nulls equal.
@@ -61,7 +64,10 @@ def fill_forward(rows: DataFrame, key: Sequence[str], order: Sequence[str], colu
 
 def with_row_numbers(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 by a column that tells them apart, and return their count as well."""
-    sliced = _within_slices(rows, (), (order,), lambda part, by: part.withColumn(name, F.row_number().over(by)))
+    # The low bits of this id count the rows of a partition, which a window would need another shuffle for.
+    place = F.monotonically_increasing_id() % 2**_ROW_ID_BITS + 1
+    ordered = rows.repartitionByRange(order).sortWithinPartitions(order)
+    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), name: place}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
     rows_before = F.from_json(F.lit(str(starts)), "array<long>")[F.col("_slice")]

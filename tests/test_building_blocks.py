@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelflake.operators.joins import lookup, split_by_keys
 from shelflake.operators.quantiles import summarize
 from shelflake.operators.ranking import latest_per_key, top_overall, top_per_group
-from shelflake.operators.sequences import with_runs
+from shelflake.operators.sequences import with_row_numbers, with_runs
 from tests.support import frame, rows
 
 SIZE = 600
@@ -49,6 +49,19 @@ def test_top_rows_of_each_group_and_overall(table, groups, records):
     assert set(rows(top_overall(table, [F.desc("time")], 2))) == {(*records[-1], 1), (*records[-2], 2)}
 
 
+def test_rows_are_numbered_without_gaps_across_partitions(cluster_like):
+    ids = [number * 7919 % 1009 for number in range(500)]
+    numbered, count = with_row_numbers(frame(cluster_like, id=ids).repartition(3), "id", "row_no")
+    assert count == len(ids)
+    assert rows(numbered) == [(each, row_no) for row_no, each in enumerate(sorted(ids), start=1)]
+
+
+def test_counted_values_give_the_quantiles_of_the_repeated_ones(cluster_like):
+    counted = frame(cluster_like, key=["a"] * 4, value=[1.0, 2.0, 10.0, 1.0], times=[1, 1, 4, 2])
+    found = summarize(counted, ["key"], "value", {"low": 0.25, "middle": 0.5}, frequency="times")
+    assert rows(found) == [("a", 1.0, 6.0)]
+
+
 def test_null_keys_find_each_other(cluster_like, table, groups):
     labels = frame(cluster_like, key=[None, "a"], label=["no key", "first"])
     counts = dict(rows(lookup(table, labels, ["key"], "inner").groupBy("label").count()))
