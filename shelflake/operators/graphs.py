@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import lookup
-from shelflake.sources.scratch import materialize
+from shelflake.sources.scratch import LoopState, materialize
 
 # Hops between two stored states. Rank caught in a loop of 2, 3 or 6 nodes is back in place after so many.
 _HOPS_PER_PASS = 6
@@ -22,11 +22,12 @@ def depths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     `links` has one row per `node` that leads anywhere, with its `targets` as an array, and is read many times.
     """
     reached, depth = starts.select("node", F.lit(0).alias("depth")), 0
+    stored = LoopState()
     while True:
         for _ in range(_HOPS_PER_PASS):
             reached = _reach_on(reached, links, depth)
             depth += 1
-        reached = materialize(reached)
+        reached = stored.replace(reached)
         if reached.where(F.col("depth") == depth).join(links, "node", "left_semi").isEmpty():
             return reached
 
@@ -39,6 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left. The merges are then traced back. A chain of n nodes takes about log n steps.
     """
     merges = []
+    # Every step's edges are kept, as the merges are read from them. They shrink geometrically.
     remaining = materialize(_undirected(edges))
     while not remaining.isEmpty():
         merge = _merge_targets(remaining, seed=len(merges))
@@ -80,8 +82,9 @@ def page_rank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     allowed = tolerance / (2 + tolerance)
 
     state = nodes.selectExpr("node", "0D AS rank", "1D AS pending")
+    stored = LoopState()
     while True:
-        state = materialize(_pass_rank_on(state, links, damping))
+        state = stored.replace(_pass_rank_on(state, links, damping))
         residual = state.selectExpr(
             "coalesce(max(pending), 0D) AS largest",
             "sum(pending) AS total",

@@ -77,13 +77,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name inside `parent`. Only that folder goes when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """Creates a folder with a new name inside `parent`. Only that folder goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

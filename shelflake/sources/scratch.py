@@ -11,7 +11,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that every executor can reach and that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, _shared_root(spark), f"shelflake-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,10 +20,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Compared with `checkpoint()` it runs
     the plan once instead of twice, and later steps get column pruning and a true size for choosing joins.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """The scratch table of a loop. It takes the room of two passes, however many there are."""
+
+    def __init__(self):
+        self._folder: filesystem.TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, and only then remove the table of the call before, which nothing may read again."""
+        folder = _new_folder(rows.sparkSession, "loop")
+        stored = _store(rows, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> filesystem.TemporaryFolder:
+    return filesystem.TemporaryFolder(spark, _shared_root(spark), f"shelflake-{purpose}")
 
 
 def _shared_root(spark: SparkSession) -> str:
