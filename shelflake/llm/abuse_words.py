@@ -51,16 +51,25 @@ def learn_abuse_words(
     return [row.word for row in telling.orderBy(evidence.desc(), "word").take(max_words)]
 
 
-def abuse_rule(words: Sequence[str], *, min_distinct: int = 2, min_percent: float = 1.0) -> Rule:
+def abuse_rule(
+    words: Sequence[str],
+    *,
+    min_distinct: int = 2,
+    min_percent: float = 1.0,
+    tirade_distinct: int = 6,
+    tirade_percent: float = 0.1,
+) -> Rule:
     """Reject a text with `min_distinct` of the lower-case `words`, if their uses are `min_percent` of its words.
 
-    So neither one ambiguous word nor a quotation in a long text rejects it. An empty list rejects nothing.
+    So neither one ambiguous word nor a quotation in a long text rejects it. A tirade, which has `tirade_distinct`
+    of the words, needs only `tirade_percent`, lest the text around it hide it. An empty list rejects nothing.
     """
 
     def rejects(measures: Mapping[str, Column]) -> Column:
         def are_many(uses: Column) -> Column:
-            is_varied = F.size(F.array_distinct(uses)) >= min_distinct
-            return is_varied & (100 * F.size(uses) >= min_percent * measures["n_words"])
+            n_distinct = F.size(F.array_distinct(uses))
+            percent = F.when(n_distinct >= tirade_distinct, tirade_percent).otherwise(min_percent)
+            return (n_distinct >= min_distinct) & (100 * F.size(uses) >= percent * measures["n_words"])
 
         return once(F.filter(_letter_runs(measures["text"]), lambda word: word.isin(*words)), are_many)
 

@@ -52,6 +52,17 @@ def test_the_rule_needs_several_insults_that_are_not_lost_in_the_text(spark, wor
     assert rows(judged.where("rejected_by IS NOT NULL").select("doc_id")) == rejected
 
 
+def test_a_tirade_is_caught_in_a_long_text_unless_it_is_as_rare_as_chance(spark):
+    insults = [f"snarfle{ending}" for ending in "abcdef"]
+    corpus = [
+        (1, f"{prose(1, 5000)} {' '.join(insults)}"),
+        (2, f"{prose(2, 5000)} {' '.join(insults[:5] * 2)}"),
+        (3, f"{prose(3, 7000)} {' '.join(insults)}"),
+    ]
+    judged = judge_documents(documents(spark, corpus), [abuse_rule(insults)])
+    assert rows(judged.where("rejected_by IS NOT NULL").select("doc_id")) == [(1,)]
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample_dir):
     source_dir = sample_dir.removesuffix("sf0.01") + "sf0.1"
     table = read_table(spark, source_dir, "documents")
