@@ -1,31 +1,22 @@
-"""Finding benchmark items in a corpus, by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items in a corpus, by the shingles that they share with item-sized stretches of a document.
 
-Items are sorted into a few window sizes, and every window of that size in an item is indexed. Documents get a
-window of each size at every few words, so any copy of an item holds a whole window. A window within the Hamming
-radius of an indexed one makes a candidate: the stretch of the document that lines up with the whole item. That
-stretch is then compared with the item exactly.
+The shingle at every word of a document is looked up in an index of the items' shingles. A stretch can only reach a
+similarity if it holds that share of the item's weight, so regions whose hits weigh less are dropped without losing
+a match. In the other regions, the stretch at every word is compared with the item exactly.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm import simhash
 from shelflake.llm.columns import or_empty, row_tag
 from shelflake.operators.joins import broadcast_if_small, lookup
 from shelflake.sources.scratch import materialize
 
-# Odd sizes, so that no majority is tied. An item takes the largest that lies before its last word at any alignment.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
-
-_MAX_STRIDE = 4
-_SHORT_WORD_BYTES = 4
-
 
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
-    radius: int = 7,
     shingle_words: int = 3,
     min_similarity: float = 0.5,
     min_item_words: int = 5,
@@ -34,16 +25,17 @@ def find_leaks(
 
     Words are lower-cased runs of letters and digits. `similarity` is the weighted Jaccard similarity of the
     shingle sets of the item and of as many words of the document from `word_start` on, at the best place, or the
-    first of equals. A shingle weighs its characters, so runs of short function words count for less.
+    first of equals. Either end of the document may cut that stretch short. A shingle weighs its characters, so
+    runs of short function words count for less.
 
-    Every copy of an item's words is found. An edited copy is found if one of its windows stays within `radius`
-    bits. Items below `min_item_words` words are left out, since any large corpus holds them by chance.
+    Every copy that reaches `min_similarity` is found, however it was edited. Items below `min_item_words` words
+    are left out, since any large corpus holds them by chance.
 
     Null and empty texts match nothing, and texts are searched whole. Ids may be null or repeated: rows with the
     same id and text are reported once. Other columns are ignored. If either table is empty, so is the result.
     """
-    if shingle_words < 1 or min_item_words < 2 or radius < 0:
-        raise ValueError("Shingles need at least one word and items two, and the radius must not be negative.")
+    if shingle_words < 1 or min_item_words < 2 or min_similarity <= 0:
+        raise ValueError("Shingles need at least one word and items two, and the similarity must be positive.")
     items = materialize(
         benchmark.select("item_id", _words(or_empty("text")).alias("words"))
         .where(F.size("words") >= min_item_words)
@@ -51,24 +43,16 @@ def find_leaks(
         .withColumn("item", F.xxhash64("item_id", "words"))
     )
     texts = documents.select(row_tag(documents).alias("tag"), "doc_id", or_empty("text").alias("text"))
-    candidates = materialize(_candidates(texts, items, radius))
-    stretches = (
+    candidates = materialize(_candidates(texts, items, shingle_words, min_similarity))
+    regions = (
         texts.join(broadcast_if_small(candidates.select("tag")), "tag", "left_semi")
-        .join(candidates.groupBy("tag").agg(F.expr("collect_list(struct(item, word_start, word_end)) AS found")), "tag")
+        .join(candidates.groupBy("tag").agg(F.expr("collect_list(struct(item, origin, length)) AS found")), "tag")
         .select("tag", "doc_id", "found", _words(F.col("text")).alias("words"))
         .select("tag", "doc_id", "words", F.inline("found"))
-        .withColumn("words", F.expr("slice(words, word_start + 1, word_end - word_start)"))
-        .select("tag", "doc_id", "item", "word_start", _shingles(F.col("words"), shingle_words).alias("found"))
-    )
-    wanted = items.select("item", "item_id", _shingles(F.col("words"), shingle_words).alias("wanted"))
-    similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))
-    return (
-        lookup(stretches, wanted, ["item"], "inner")
-        .groupBy("tag", "doc_id", "item", "item_id")
-        .agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("word_start")).alias("earliness"))).alias("best"))
-        .where(F.col("best.similarity") >= min_similarity)
-        .selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS word_start")
+        .withColumn("words", F.expr("slice(words, origin + 1, 2 * length)"))
     )
+    wholes = _with_shingles(items, shingle_words).select("item", "item_id", F.col("shingles").alias("wanted"))
+    return _best_matches(regions, wholes, shingle_words, min_similarity).drop("tag", "item")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -79,63 +63,73 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return documents.join(leaked, row_tag(documents) == leaked["doc_id"], "left_anti")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The distinct stretches (`tag`, `word_start`, `word_end`) that line up with an `item` by a close window."""
-    longest = WINDOW_SIZES[-1] + _MAX_STRIDE
-    lengths = items.agg(F.collect_set(F.least(F.size("words"), F.lit(longest)))).first()[0] or [longest]
-    stride = min(_MAX_STRIDE, max(1, min(lengths) // 3))
-    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride <= length) for length in lengths})
+def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """The regions (`tag`, `origin`) that share enough weight with an `item` of `length` words to hold a match.
 
-    documents = texts.select("tag", _words(F.col("text")).alias("words"))
-    probes = simhash.with_block_keys(simhash.with_fingerprints(_windows(documents, sizes[0], stride), sizes))
-    index = broadcast_if_small(materialize(_index(items, sizes, stride, radius)))
-    return (
-        probes.join(index, "block_key")
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-        .selectExpr("tag", "item", "greatest(start - offset, 0) AS word_start", "start - offset + length AS word_end")
+    A region starts at every multiple of the length and is twice as long, so it holds all of each stretch that
+    starts in its first half. Repeated shingles and hash collisions can only add candidates.
+    """
+    sizes = items.agg(F.collect_set(F.least(F.size("words"), F.lit(shingle_words)))).first()[0] or [shingle_words]
+    index = (
+        _with_shingles(items, shingle_words)
+        .withColumn("least_weight", _weight(F.array_distinct("shingles")))
+        .select("item", "length", "least_weight", "words", F.posexplode("shingles").alias("at", "shingle"))
+        .select("item", "length", "least_weight", _key(shingle_words).alias("key"), F.length("shingle").alias("weight"))
         .distinct()
     )
+    probes = (
+        texts.select("tag", _words(F.col("text")).alias("words"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - min(sizes), F.lit(0)))))
+        .select("tag", "at", F.explode(F.array(*map(_key, sizes))).alias("key"))
+    )
+    return (
+        probes.join(broadcast_if_small(materialize(index)), "key")
+        .withColumn("origin", F.expr("explode(array(at - at % length, at - at % length - length))"))
+        .where("origin >= 0")
+        .groupBy("tag", "item", "origin", "length")
+        .agg((F.sum("weight") / F.min("least_weight")).alias("share"))
+        .where(F.col("share") >= min_similarity)
+        .drop("share")
+    )
 
 
-def _index(items: DataFrame, sizes: list[int], stride: int, radius: int) -> DataFrame:
-    """The fingerprints of the items' windows, under every block key that a close fingerprint may have."""
-    length = F.size("words")
-    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size + stride <= length))
-    sized = items.select("item", "words", length.alias("length"), own_size.alias("own_size"))
-    fingerprints = simhash.with_fingerprints(_windows(sized, sizes[0], 1), sizes)
+def _best_matches(regions: DataFrame, targets: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Per document and item, the stretch most like a `wanted` run of the item's shingles, if it is similar enough."""
+    # The stretches of a document's first region include those that its beginning cuts short.
+    shifts = F.expr("sequence(if(origin = 0, 1 - span, 0), least(length, size(shingles)) - 1)")
+    similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))
     return (
-        simhash.with_block_keys(fingerprints.where("size = own_size AND start + size < length"))
-        .withColumn("variant", F.explode(simhash.block_variants(radius)))
-        .selectExpr(
-            "block_key ^ variant AS block_key", "fingerprint AS item_fingerprint", "item", "start AS offset", "length"
-        )
+        lookup(regions.withColumn("shingles", _shingles(shingle_words)).drop("words"), targets, ["item"], "inner")
+        .withColumns({"span": F.size("wanted"), "wanted": F.array_distinct("wanted")})
+        .where(_weight(F.array_intersect("shingles", "wanted")) / _weight(F.col("wanted")) >= min_similarity)
+        .withColumn("shift", F.explode(shifts))
+        .withColumn("found", F.expr("slice(shingles, greatest(shift, 0) + 1, span + least(shift, 0))"))
+        .withColumn("earliness", F.expr("-origin - greatest(shift, 0)"))
+        .groupBy("tag", "doc_id", "item", "item_id")
+        .agg(F.max(F.struct(similarity.alias("similarity"), "earliness")).alias("best"))
+        .where(F.col("best.similarity") >= min_similarity)
+        .selectExpr("tag", "item", "doc_id", "item_id", "best.similarity", "-best.earliness AS word_start")
     )
 
 
-def _windows(rows: DataFrame, least_size: int, stride: int) -> DataFrame:
-    """Replace `words` by their `hashes`, with one row for each `start` of a window.
-
-    A short word is hashed together with the next. Otherwise a few repeats of "the" would outvote the rest of a
-    window, and unrelated windows would look alike.
-    """
+def _with_shingles(items: DataFrame, size: int) -> DataFrame:
+    return items.withColumn("length", F.size("words")).withColumn("shingles", _shingles(size))
 
-    def feature(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", at + 1)))
 
-    hashed = rows.withColumn("hashes", F.transform("words", feature)).drop("words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - least_size, F.lit(0)), F.lit(stride))
-    return hashed.withColumn("start", F.explode(starts))
+def _key(size: int) -> Column:
+    """A hash of the `size` `words` from the index `at` on, or of as many as there are."""
+    return F.xxhash64(*(F.get("words", F.col("at") + place) for place in range(size)))
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(words: Column, size: int) -> Column:
-    """The distinct runs of `size` words. Fewer words are one shingle."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-    runs = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + place) for place in range(size))))
-    return F.array_distinct(runs)
+def _shingles(size: int) -> Column:
+    """All runs of `size` `words` in order, or of the item's `length` if that is less."""
+    width = F.least(F.col("length"), F.lit(size))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    return F.transform(starts, lambda at: F.concat_ws(" ", F.slice("words", at + 1, width)))
 
 
 def _weight(shingles: Column) -> Column:

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflake.llm import decontamination, simhash
-from shelflake.llm.decontamination import WINDOW_SIZES, drop_contaminated, find_leaks
+from shelflake.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.corpus import ODD_ROWS, Rows, assert_runs_in_the_jvm, documents, prose
 from tests.support import frame, rows
 
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
+
 
 def benchmark(spark, items: Rows):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
@@ -25,6 +27,16 @@ def weighted_similarity(first: list[str], second: list[str]) -> float:
     return sum(map(len, one & other)) / sum(map(len, one | other))
 
 
+def best_stretch(words: list[str], targets: list[list[str]]) -> tuple[float, int] | None:
+    """The similarity and start of the best of all stretches, if it reaches 0.5."""
+    similarity, earliness = max(
+        (weighted_similarity(target, words[max(at, 0) : at + len(target)]), -max(at, 0))
+        for target in targets
+        for at in range(1 - len(target), len(words))
+    )
+    return (similarity, -earliness) if similarity >= 0.5 else None
+
+
 def test_each_bit_of_a_fingerprint_is_a_majority(spark):
     chance = random.Random(4)
     hashes = [signed(chance.getrandbits(64)) for _ in range(70)]
@@ -62,6 +74,32 @@ def test_items_of_every_length_are_found_at_every_alignment(cluster_like, shorte
     assert rows(leaks) == [(no, item, 1.0, lead) for no, (item, lead, _) in planted.items()]
 
 
+def test_edited_items_of_every_length_are_found_as_by_brute_force(cluster_like):
+    # The edits are made up for the test: words are replaced, inserted or deleted at random.
+    chance = random.Random(6)
+    items = [(length, prose(length, length)) for length in (*range(5, 61), 150)]
+    corpus, wanted = [], set()
+    for item, text in items:
+        for no in range(100 * item, 100 * item + 12):
+            words = text.split()
+            for _ in range(1 + no % 4):
+                at, (removed, added) = chance.randrange(len(words)), chance.choice([(1, 1), (0, 1), (1, 0)])
+                words[at : at + removed] = ["edited"] * added
+            words = [*prose(no, chance.choice([0, 1, 30, 71])).split(), *words, *prose(no + 50, no % 3).split()]
+            corpus.append((no, " ".join(words)))
+            if best := best_stretch(words, [text.split()]):
+                wanted.add((no, item, *best))
+    found = set(rows(find_leaks(documents(cluster_like, corpus), benchmark(cluster_like, items))))
+    assert len(wanted) > 400
+    assert not wanted - found, f"{len(wanted - found)} of {len(wanted)} are missed or scored differently"
+
+
+def test_an_item_shorter_than_a_shingle_is_found(spark):
+    corpus, items = [(1, f"{prose(1, 9)} red fox {prose(2, 9)}"), (2, "red hen")], [(1, "Red fox"), (2, prose(2, 9))]
+    leaks = find_leaks(documents(spark, corpus), benchmark(spark, items), min_item_words=2)
+    assert rows(leaks) == [(1, 1, 1.0, 9), (1, 2, 1.0, 11)]
+
+
 @pytest.fixture(scope="module")
 def awkward() -> tuple[Rows, Rows]:
     item, words = prose(1, 58), prose(1, 58).split()
@@ -103,5 +141,5 @@ def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tiny_d
     session.conf.set("spark.sql.adaptive.enabled", "false")
     texts = session.read.parquet(f"{tiny_dir}/documents.parquet").selectExpr("doc_id AS tag", "text")
     items = frame(session, item=list(range(5, 60)), words=[prose(length, length).split() for length in range(5, 60)])
-    decontamination._candidates(texts, items, 7).explain("codegen")
+    decontamination._candidates(texts, items, 3, 0.5).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
