@@ -2,7 +2,8 @@
 
 The shingle at every word of a document is looked up in an index of the items' shingles. A stretch can only reach a
 similarity if it holds that share of the item's weight, so regions whose hits weigh less are dropped without losing
-a match. In the other regions, the stretch at every word is compared with the item exactly.
+a match. In the other regions, the stretch at every word is compared with the item exactly. Where the whole item is
+not found, each of its parts is sought in the same way.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,10 @@ from shelflake.llm.columns import or_empty, row_tag
 from shelflake.operators.joins import broadcast_if_small, lookup
 from shelflake.sources.scratch import materialize
 
+# A part is half of an item, within these bounds. Shorter ones would be matched by stock phrases.
+_MIN_PART_WORDS = 11
+_MAX_PART_WORDS = 47
+
 
 def find_leaks(
     documents: DataFrame,
@@ -31,6 +36,9 @@ def find_leaks(
     Every copy that reaches `min_similarity` is found, however it was edited. Items below `min_item_words` words
     are left out, since any large corpus holds them by chance.
 
+    A document that does not match the whole item is tested in the same way against every part of it: each run of
+    half its words, but of 11 at least and 47 at most. `similarity` and `word_start` are then those of the best part.
+
     Null and empty texts match nothing, and texts are searched whole. Ids may be null or repeated: rows with the
     same id and text are reported once. Other columns are ignored. If either table is empty, so is the result.
     """
@@ -44,7 +52,7 @@ def find_leaks(
     )
     texts = documents.select(row_tag(documents).alias("tag"), "doc_id", or_empty("text").alias("text"))
     candidates = materialize(_candidates(texts, items, shingle_words, min_similarity))
-    regions = (
+    regions = materialize(
         texts.join(broadcast_if_small(candidates.select("tag")), "tag", "left_semi")
         .join(candidates.groupBy("tag").agg(F.expr("collect_list(struct(item, origin, length)) AS found")), "tag")
         .select("tag", "doc_id", "found", _words(F.col("text")).alias("words"))
@@ -52,7 +60,10 @@ def find_leaks(
         .withColumn("words", F.expr("slice(words, origin + 1, 2 * length)"))
     )
     wholes = _with_shingles(items, shingle_words).select("item", "item_id", F.col("shingles").alias("wanted"))
-    return _best_matches(regions, wholes, shingle_words, min_similarity).drop("tag", "item")
+    of_wholes = materialize(_best_matches(regions, wholes, shingle_words, min_similarity))
+    unmatched = regions.join(of_wholes, ["tag", "item"], "left_anti")
+    of_parts = _best_matches(unmatched, _parts(items, shingle_words), shingle_words, min_similarity)
+    return of_wholes.unionByName(of_parts).drop("tag", "item")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -70,9 +81,10 @@ def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int, min_simi
     starts in its first half. Repeated shingles and hash collisions can only add candidates.
     """
     sizes = items.agg(F.collect_set(F.least(F.size("words"), F.lit(shingle_words)))).first()[0] or [shingle_words]
+    least_weight = F.min(_weight(F.array_distinct("wanted"))).alias("least_weight")
     index = (
         _with_shingles(items, shingle_words)
-        .withColumn("least_weight", _weight(F.array_distinct("shingles")))
+        .join(_parts(items, shingle_words).groupBy("item").agg(least_weight), "item")
         .select("item", "length", "least_weight", "words", F.posexplode("shingles").alias("at", "shingle"))
         .select("item", "length", "least_weight", _key(shingle_words).alias("key"), F.length("shingle").alias("weight"))
         .distinct()
@@ -112,6 +124,18 @@ def _best_matches(regions: DataFrame, targets: DataFrame, shingle_words: int, mi
     )
 
 
+def _parts(items: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles that are `wanted` for each part of each item. An item too short to divide is its only part."""
+    half = f"least(greatest(int(length DIV 2), {_MIN_PART_WORDS}), {_MAX_PART_WORDS}, length)"
+    return (
+        _with_shingles(items, shingle_words)
+        .withColumn("span", F.expr(f"greatest({half} - {shingle_words} + 1, 1)"))
+        .withColumn("at", F.expr("explode(sequence(0, size(shingles) - span))"))
+        .withColumn("wanted", F.expr("slice(shingles, at + 1, span)"))
+        .drop("words", "length", "shingles", "span", "at")
+    )
+
+
 def _with_shingles(items: DataFrame, size: int) -> DataFrame:
     return items.withColumn("length", F.size("words")).withColumn("shingles", _shingles(size))
 

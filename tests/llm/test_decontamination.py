@@ -94,6 +94,25 @@ def test_edited_items_of_every_length_are_found_as_by_brute_force(cluster_like):
     assert not wanted - found, f"{len(wanted - found)} of {len(wanted)} are missed or scored differently"
 
 
+def test_parts_of_items_are_found_as_by_brute_force(cluster_like):
+    chance = random.Random(7)
+    items = [(length, prose(length, length)) for length in (*range(5, 61, 3), 120)]
+    corpus, wanted = [], set()
+    for item, text in items:
+        whole, size = text.split(), min(max(item // 2, 11), 47, item)
+        parts = [whole[at : at + size] for at in range(item - size + 1)]
+        for percent in (20, 30, 40, 50, 60, 80):
+            no, copied = 100 * item + percent, item * percent // 100
+            at = chance.randint(0, item - copied)
+            words = [*prose(no, chance.choice([0, 40])).split(), *whole[at : at + copied], *prose(no + 1, 40).split()]
+            corpus.append((no, " ".join(words)))
+            if best := best_stretch(words, [whole]) or best_stretch(words, parts):
+                wanted.add((no, item, *best))
+    found = rows(find_leaks(documents(cluster_like, corpus), benchmark(cluster_like, items)))
+    assert {100 * item + 50 for item, _ in items if item >= 20} <= {row[0] for row in found}
+    assert found == sorted(wanted)
+
+
 def test_an_item_shorter_than_a_shingle_is_found(spark):
     corpus, items = [(1, f"{prose(1, 9)} red fox {prose(2, 9)}"), (2, "red hen")], [(1, "Red fox"), (2, prose(2, 9))]
     leaks = find_leaks(documents(spark, corpus), benchmark(spark, items), min_item_words=2)
