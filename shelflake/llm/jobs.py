@@ -114,17 +114,20 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select("doc_id", *_QUALITY_MEASURES, base_failed, F.isnull("rejected_by").alias("kept"))
 
 
-def shard_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shuffle all documents into 24 shards with equal numbers of rows: each one's size, checksum and place.
+def shard_plan(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents to 24 shards with equal numbers of rows and read them back: size, checksum and place.
 
     `law` names what the shards balance. `grown_shard` is null, since another shard would move every row.
     """
+    folder = output_dir or f"{scratch_folder(spark, 'shards')}/documents"
+    sharded = sharding.assign_shards(read_table(spark, source_dir, "documents"), N_SHARDS)
+    sharding.write_shards(sharded, folder)
     text = or_empty("text").cast("binary")
-    sized = read_table(spark, source_dir, "documents").select(
-        "doc_id", (F.length(text).cast("long") + _ID_BYTES).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return sharding.assign_shards(sized, N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return (
+        spark.read.schema(sharded.schema)
+        .parquet(folder)
+        .withColumns({"size": F.length(text).cast("long") + _ID_BYTES, "text_crc32": F.crc32(text)})
+        .selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
     )
 
 
