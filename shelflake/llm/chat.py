@@ -3,13 +3,15 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.llm.columns import or_empty
+from shelflake.operators.joins import broadcast_if_small
+from shelflake.sources.scratch import materialize
 
-# The examples of a conversation grow with the square of its length, so no task builds more than so many in a row.
-_EXAMPLES_PER_SLICE = 32
+# The examples of a conversation grow with the square of its length, so it is handled in blocks of so many turns.
+_BLOCK_TURNS = 32
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,8 @@ def expand_replies(
     gets one more example that holds all of it and has an empty mask.
 
     Null texts and roles are empty. Turns without a number come last, ties are ordered by role and text, and
-    repeated rows are separate turns. Rows without a `conv_id` form one conversation. Nothing is truncated, so a
-    conversation has to fit into one string, as its last example does. An empty table gives no examples.
+    repeated rows are separate turns. Each row without a `conv_id` is a conversation of its own. Nothing is
+    truncated, so an example with all its context has to fit into one string. An empty table gives no examples.
     """
     of_short, of_long = expand_replies_by_length(turns, template, keep_unanswered=keep_unanswered)
     return of_short.unionByName(of_long)
@@ -79,27 +81,22 @@ def expand_replies(
 def expand_replies_by_length(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, keep_unanswered: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The examples of `expand_replies` in two tables: those of short conversations and those of long ones.
+    """The examples of `expand_replies` in two tables: those of short conversations with an id, and the rest.
 
     The first is still partitioned by `conv_id`, so it can be grouped by conversation without another shuffle.
     """
-    role, text = or_empty("role"), or_empty("text")
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    ends_example = f"turns[n - 1].role = 'assistant' OR {keep_unanswered} AND n = size(turns)"
-    conversations = (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select(
-            "conv_id",
-            F.size("turns").alias("n_turns"),
-            F.transform("turns", lambda each: template.render(each["role"], each["text"])).alias("rendered"),
-            F.expr(f"filter(sequence(1, size(turns)), n -> {ends_example}) AS ends"),
-        )
-        .withColumn("n_examples", F.size("ends"))
-    )
-    is_short = F.col("n_turns") <= _EXAMPLES_PER_SLICE
-    short = conversations.where(is_short).selectExpr("conv_id", "n_examples", "0 AS first_no", "ends", "rendered")
-    return _build_examples(short, template), _build_examples(_spread(conversations.where(~is_short)), template)
+    turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    named = turns.where("conv_id IS NOT NULL")
+    lengths = named.groupBy("conv_id").count()
+    long_ids = broadcast_if_small(materialize(lengths.where(F.col("count") > _BLOCK_TURNS).select("conv_id")))
+
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    in_order = F.sort_array(F.collect_list(turn)).alias("turns")
+    short = named.join(long_ids, "conv_id", "left_anti").groupBy("conv_id").agg(in_order)
+    lone = turns.where("conv_id IS NULL").select("conv_id", F.array(turn).alias("turns"))
+    of_short, of_lone = (_single_slices(each, template, keep_unanswered) for each in (short, lone))
+    of_long = _block_slices(named.join(long_ids, "conv_id", "left_semi"), template, keep_unanswered)
+    return _build_examples(of_short, template), _build_examples(of_long.unionByName(of_lone), template)
 
 
 def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -107,15 +104,55 @@ def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.expr("substring(text, loss_start + 1, loss_length)"))
 
 
-def _spread(conversations: DataFrame) -> DataFrame:
-    """Deal the examples of long conversations to many tasks, each slice with just the turns that it needs."""
-    return (
-        conversations.withColumn(
-            "first_no", F.expr(f"explode(sequence(0, greatest(n_examples - 1, 0), {_EXAMPLES_PER_SLICE}))")
+def _single_slices(conversations: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
+    """One slice for each short list of `turns`, with the `ends` of all its examples."""
+    ends_example = f"turns[n - 1].role = 'assistant' OR {keep_unanswered} AND n = size(turns)"
+    return conversations.select(
+        "conv_id",
+        F.transform("turns", lambda each: template.render(each["role"], each["text"])).alias("rendered"),
+        F.expr(f"filter(sequence(1, size(turns)), n -> {ends_example}) AS ends"),
+    ).withColumns({"n_examples": F.size("ends"), "first_no": F.lit(0)})
+
+
+def _block_slices(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
+    """One slice for each block in which examples end, joined to the blocks up to it and dealt to many tasks."""
+    conversation = Window.partitionBy("conv_id")
+    so_far = conversation.orderBy("block")
+    ends_example = f"replies[n - 1] OR {keep_unanswered} AND is_final AND n = size(replies)"
+    # Where examples end follows from the roles alone, so no text goes through the window over a conversation.
+    slices = materialize(
+        _blocks(turns.withColumn("text", F.lit("")), F.col("role") == "assistant", "replies")
+        .withColumn("turns_before", F.sum(F.size("replies")).over(so_far) - F.size("replies"))
+        .withColumn("is_final", F.isnull(F.lead("block").over(so_far)))
+        .withColumn("ends", F.expr(f"filter(sequence(1, size(replies)), n -> {ends_example})"))
+        .where("size(ends) > 0")
+        .select(
+            "conv_id",
+            F.col("block").alias("last_block"),
+            F.sum(F.size("ends")).over(conversation).cast("int").alias("n_examples"),
+            (F.sum(F.size("ends")).over(so_far) - F.size("ends")).cast("int").alias("first_no"),
+            F.expr("transform(ends, n -> int(turns_before + n)) AS ends"),
         )
-        .withColumn("ends", F.expr(f"slice(ends, first_no + 1, {_EXAMPLES_PER_SLICE})"))
-        .selectExpr("conv_id", "n_examples", "first_no", "ends", "slice(rendered, 1, array_max(ends)) AS rendered")
-        .repartition("conv_id", "first_no")
+    )
+    return (
+        _blocks(turns, template.render(F.col("role"), F.col("text")), "rendered")
+        .join(broadcast_if_small(slices), "conv_id")
+        .where("block <= last_block")
+        .groupBy("conv_id", "n_examples", "first_no", "ends")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "rendered")))["rendered"]).alias("rendered"))
+    )
+
+
+def _blocks(turns: DataFrame, value: Column, name: str) -> DataFrame:
+    """The `value` of each turn, gathered into lists of bounded length. `block` rises along a conversation."""
+    # Tied or missing numbers can put any number of turns into one range, so each range is cut again by rank.
+    in_range = Window.partitionBy("conv_id", "turn_range").orderBy("turn", "role", "text")
+    return (
+        turns.withColumn("turn_range", F.floor(F.col("turn") / _BLOCK_TURNS))
+        .withColumn("rank", F.row_number().over(in_range) - 1)
+        .groupBy("conv_id", "turn_range", F.expr(f"rank DIV {_BLOCK_TURNS}").alias("piece"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"].alias(name))
+        .selectExpr("conv_id", "struct(isnull(turn_range) AS unnumbered, turn_range, piece) AS block", name)
     )
 
 

@@ -141,30 +141,14 @@ def audit_chat_formatting(turns: DataFrame, template: chat.ChatTemplate = chat.C
 
     `turns_sha256` covers the role and the text of every turn, each followed by a line feed. `loss_chars` and
     `loss_sha256` cover the text under the masks of all examples, in order, and `formatted_chars` their whole texts.
+    Each turn without a `conv_id` gets a row of its own.
     """
-    of_short, of_long = chat.expand_replies_by_length(turns, template, keep_unanswered=True)
-    return _read_back(of_short, template).unionByName(_read_back(of_long, template))
-
-
-def _read_back(examples: DataFrame, template: chat.ChatTemplate) -> DataFrame:
-    """Sum up the examples of each conversation. Their contexts are dropped first, so only replies are sorted."""
-    lines = F.expr(r"concat_ws('', transform(parsed, turn -> concat(turn.role, '\n', turn.text, '\n')))")
+    of_short, of_rest = chat.expand_replies_by_length(turns, template, keep_unanswered=True)
+    short, rest = _read_back(of_short, template), _read_back(of_rest, template)
     return (
-        examples.withColumn("parsed", F.when(F.col("is_last"), template.parse(F.col("text"))))
-        .select(
-            "conv_id",
-            F.array_size("parsed").cast("long").alias("n_turns"),
-            F.when(F.col("is_last"), F.sha2(lines, 256)).alias("turns_sha256"),
-            F.struct("example_no", chat.trainable_text(template).alias("text")).alias("trained"),
-            F.length("text").alias("formatted_chars"),
-        )
-        .groupBy("conv_id")
-        .agg(
-            F.max("n_turns").alias("n_turns"),
-            F.max("turns_sha256").alias("turns_sha256"),
-            F.concat_ws("", F.sort_array(F.collect_list("trained"))["text"]).alias("trained"),
-            F.sum("formatted_chars").alias("formatted_chars"),
-        )
+        _sum_up(short)
+        .unionByName(_sum_up(rest.where("conv_id IS NOT NULL")))
+        .unionByName(rest.where("conv_id IS NULL").withColumn("trained", F.col("trained.text")))
         .selectExpr(
             *("conv_id", "n_turns", "turns_sha256"),
             "bigint(length(trained)) AS loss_chars",
@@ -172,3 +156,24 @@ def _read_back(examples: DataFrame, template: chat.ChatTemplate) -> DataFrame:
             "formatted_chars",
         )
     )
+
+
+def _read_back(examples: DataFrame, template: chat.ChatTemplate) -> DataFrame:
+    """What each example says and trains on. Its context is dropped, so only replies are sorted later."""
+    lines = F.expr(r"concat_ws('', transform(parsed, turn -> concat(turn.role, '\n', turn.text, '\n')))")
+    return examples.withColumn("parsed", F.when(F.col("is_last"), template.parse(F.col("text")))).select(
+        "conv_id",
+        F.array_size("parsed").cast("long").alias("n_turns"),
+        F.when(F.col("is_last"), F.sha2(lines, 256)).alias("turns_sha256"),
+        F.struct("example_no", chat.trainable_text(template).alias("text")).alias("trained"),
+        F.length("text").alias("formatted_chars"),
+    )
+
+
+def _sum_up(examples: DataFrame) -> DataFrame:
+    return examples.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.concat_ws("", F.sort_array(F.collect_list("trained"))["text"]).alias("trained"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )

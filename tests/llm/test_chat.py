@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelflake.llm import chat
 from shelflake.llm.chat import ChatTemplate, expand_replies, expand_replies_by_length, trainable_text
 from shelflake.llm.jobs import audit_chat_formatting
 from tests.llm.corpus import assert_runs_in_the_jvm, prose, with_clashing_columns
@@ -21,7 +22,7 @@ CONVERSATIONS = {
     5: [(0, "assistant<|text|>", "odd role"), (1, "assistant", "twice"), (1, "assistant", "twice")],
     6: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(201)],
     7: [(turn, "user", "monologue") for turn in range(40)],
-    None: [(0, "user", prose(1, 40_000)), (1, "assistant", prose(2, 40_000))],
+    8: [(0, "user", prose(1, 40_000)), (1, "assistant", prose(2, 40_000))],
 }
 
 
@@ -64,12 +65,32 @@ def test_a_long_conversation_is_expanded_by_several_tasks(cluster_like):
     assert len(set(rows(examples.select(F.spark_partition_id())))) > 1
 
 
+def test_turns_without_a_conversation_are_not_merged(spark):
+    said = [(0, "user", "unrelated"), (1, "assistant", "yes"), (1, "assistant", "yes"), (2, "assistant", "no")]
+    table = turns(spark, {None: said})
+    found = rows(expand_replies(table).select("text", "example_no", "is_last"))
+    assert found == [(f"<s>assistant<|text|>{text}</s>", 0, True) for text in ("no", "yes", "yes")]
+    assert rows(audit_chat_formatting(table).select("n_turns", "loss_chars")) == [(1, 0), (1, 2), (1, 3), (1, 3)]
+
+
+def test_a_hot_conversation_is_gathered_in_bounded_blocks_however_it_is_numbered(cluster_like):
+    numbers = [*range(-40, 40), *[50] * 100, *range(100, 4000, 100), *[None] * 100]
+    said = [(turn, ("assistant", "user", "user")[no % 3], f"turn {no}") for no, turn in enumerate(numbers)]
+    said.sort(key=lambda turn: (turn[0] is None, turn[0] or 0, *turn[1:]))
+    table = turns(cluster_like, {1: said})
+    assert max(len(row.texts) for row in chat._blocks(table, F.col("text"), "texts").collect()) == 32
+    rendered = [f"<s>{role}<|text|>{text}</s>" for _, role, text in said]
+    ends = [*(end for end, (_, role, _) in enumerate(said, 1) if role == "assistant"), len(said)]
+    found = expand_replies(table, keep_unanswered=True).select("example_no", "is_last", "text")
+    assert rows(found) == [(no, end == len(said), "".join(rendered[:end])) for no, end in enumerate(ends)]
+
+
 def test_examples_of_short_conversations_are_grouped_without_another_shuffle(cluster_like, capsys):
     of_short, _ = expand_replies_by_length(turns(cluster_like, CONVERSATIONS))
     counts = of_short.groupBy("conv_id").count()
     counts.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
-    assert dict(rows(counts)) == {1: 1, 2: 1, 4: 3, 5: 2, None: 1}
+    assert dict(rows(counts)) == {1: 1, 2: 1, 4: 3, 5: 2, 8: 1}
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<|b|>", "<|c|>", ("$$",), "\\")])
