@@ -15,7 +15,7 @@ from shelflake.plans.loads import DEFAULT_SINCE
 from shelflake.session import run_together
 from shelflake.sources import mirror, text_files
 from shelflake.sources.schemas import ENDPOINTS, GOLD_PRICE_FEATURES
-from shelflake.sources.scratch import materialize
+from shelflake.sources.scratch import materialize, short_lived_folder
 
 
 class _Format(NamedTuple):
@@ -27,48 +27,62 @@ class _Format(NamedTuple):
 _PARQUET = _Format("parquet", lambda rows, path: rows.write.parquet(path), lambda spark, path: spark.read.parquet(path))
 _CSV = _Format("csv", text_files.write_csv, partial(text_files.read_csv, schema=GOLD_PRICE_FEATURES.ddl))
 _JSON_LINES = _Format("jsonl", lambda rows, path: rows.write.text(path), lambda spark, path: spark.read.text(path))
+_GZIP_LINES = _Format("jsonl.gz", lambda rows, path: rows.write.text(path, compression="gzip"), _JSON_LINES.read)
 
 
-def publish_outputs(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+def publish_outputs(spark: SparkSession, source_dir: str, output_dir: str, *, compress: bool = False) -> DataFrame:
     """Bring silver and gold up to date, and publish them and the exports as plain folders under `published/`.
 
     The folders are silver_product, silver_review_stats, silver_review and gold_ml_price_features as Parquet,
     gold_csv, and jsonl_<endpoint> with the usable bodies. Each holds exactly the current rows once the job has
     ended, and a stopped job can be repeated. Returns the rows and products that a plain read of each folder finds.
+
+    As plain text the bodies take several times the room of bronze. With `compress` they go to `.jsonl.gz` files
+    instead of `.jsonl`, so their readers must know gzip. Files of the other kind from earlier runs are emptied.
     """
     lake = Lake(spark, source_dir, output_dir)
     refresh.catch_up(lake)
-    return _publish(lake, lake.bronze())
+    return _publish(lake, lake.bronze(), compress)
 
 
 def publish_current_outputs(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, since: str = DEFAULT_SINCE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: str = DEFAULT_SINCE,
+    compress: bool = True,
 ) -> DataFrame:
     """Publish twice, before and after the scrapes from `since` on, and show what outside tools see each time.
 
     Each run rebuilds silver and gold and fills the folders of `publish_outputs`. The counts per `run_no` show
     that the second run leaves nothing of the first. Use it to try out a new storage system or reader, in an
-    output of its own, since the first run sets the stored tables back.
+    output of its own, since the first run sets the stored tables back. Since most bodies are written twice, the
+    JSON lines are gzip files unless `compress` is off.
     """
     lake = Lake(spark, source_dir, output_dir)
     bronze, reports = lake.bronze(), []
     for run_no, responses in enumerate((bronze.where(F.col("scraped_at") < utc_instant(since)), bronze), start=1):
         refresh.rebuild_all(lake, responses)
-        reports.append(_publish(lake, responses).select(F.lit(run_no).alias("run_no"), "*"))
+        reports.append(_publish(lake, responses, compress).select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.unionByName, reports)
 
 
-def _publish(lake: Lake, bronze: DataFrame) -> DataFrame:
+def _publish(lake: Lake, bronze: DataFrame, compress: bool) -> DataFrame:
+    lines, other_lines = (_GZIP_LINES, _JSON_LINES) if compress else (_JSON_LINES, _GZIP_LINES)
     outputs = {spec.name: (lake.table(spec).read(spec.data_columns), _PARQUET) for spec in refresh.LAYER_TABLES}
     outputs["gold_csv"] = (lake.table(GOLD_PRICE_FEATURES).read(), _CSV)
     for endpoint in ENDPOINTS:
         usable = bronze.where((F.col("endpoint") == endpoint) & is_usable())
-        outputs[f"jsonl_{endpoint}"] = (usable.select(text_files.json_line("raw_response")), _JSON_LINES)
+        outputs[f"jsonl_{endpoint}"] = (usable.select(text_files.json_line("raw_response")), lines)
     root = f"{lake.output_dir}/published"
 
-    def stage(name: str) -> list[tuple[str, str]]:
-        rows, form = outputs[name]
-        return mirror.stage(rows, f"{root}/{name}", form.suffix, form.write)
+    def stage(name: str, staging: str) -> list[tuple[str, str]]:
+        (rows, form), folder = outputs[name], f"{root}/{name}"
+        pairs = mirror.stage(rows, folder, form.suffix, form.write, staging)
+        if form is lines and mirror.part_names(lake.spark, folder, other_lines.suffix):
+            pairs += mirror.stage(rows.limit(0), folder, other_lines.suffix, other_lines.write, f"{staging}/other")
+        return pairs
 
     def count(name: str) -> DataFrame:
         found = outputs[name][1].read(lake.spark, f"{root}/{name}")
@@ -76,6 +90,7 @@ def _publish(lake: Lake, bronze: DataFrame) -> DataFrame:
         return found.selectExpr(f"'{name}' AS output_name", "count(*) AS row_count", f"{products} AS product_count")
 
     # All is computed before any published file changes, so the folders are out of step only during the copy.
-    staged = run_together(lake.spark, *(partial(stage, name) for name in outputs))
-    mirror.copy_files(lake.spark, [pair for pairs in staged for pair in pairs])
+    with short_lived_folder(lake.spark, "publish") as scratch:
+        staged = run_together(lake.spark, *(partial(stage, name, f"{scratch}/{name}") for name in outputs))
+        mirror.copy_files(lake.spark, [pair for pairs in staged for pair in pairs])
     return materialize(reduce(DataFrame.unionByName, map(count, outputs)))

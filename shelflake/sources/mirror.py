@@ -12,26 +12,33 @@ from shelflake.sources.scratch import scratch_folder
 Writer = Callable[[DataFrame, str], None]
 
 
-def stage(rows: DataFrame, folder: str, suffix: str, write: Writer) -> list[tuple[str, str]]:
+def stage(rows: DataFrame, folder: str, suffix: str, write: Writer, staging: str = "") -> list[tuple[str, str]]:
     """Write `rows` to scratch files, and pair each with its target `part-<number>.<suffix>` in `folder`.
 
     Where an earlier run left more parts, those are paired with a file without rows. Other files are left alone.
+    The scratch files go to `staging`, by default a folder that lasts as long as the application.
     """
     spark = rows.sparkSession
     filesystem.make_folder(spark, folder)
-    folder, staging = (filesystem.qualified(spark, path) for path in (folder, scratch_folder(spark, "publish")))
+    staging = staging or scratch_folder(spark, "publish")
+    folder, staging = (filesystem.qualified(spark, path) for path in (folder, staging))
 
     def written(table: DataFrame, name: str) -> list[str]:
         write(table, f"{staging}/{name}")
         return sorted(filesystem.glob(spark, f"{staging}/{name}/part-*"))
 
     sources = written(rows, "rows")
-    parts = {name for name in filesystem.list_names(spark, folder) if re.fullmatch(rf"part-[0-9]{{7}}\.{suffix}", name)}
-    parts |= {f"part-{number:07d}.{suffix}" for number in range(len(sources))}
+    parts = part_names(spark, folder, suffix) | {f"part-{number:07d}.{suffix}" for number in range(len(sources))}
     blank = written(rows.limit(0), "blank")[0] if len(parts) > len(sources) else None
     return [(source, f"{folder}/{part}") for source, part in zip_longest(sources, sorted(parts), fillvalue=blank)]
 
 
+def part_names(spark: SparkSession, folder: str, suffix: str) -> set[str]:
+    """The parts with that suffix which earlier runs have left in `folder`."""
+    pattern = re.compile(rf"part-[0-9]{{7}}\.{re.escape(suffix)}")
+    return set(filter(pattern.fullmatch, filesystem.list_names(spark, folder)))
+
+
 def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
     """Copy each source onto its target, one task per file. Repeating it does no harm."""
 

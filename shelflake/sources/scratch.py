@@ -1,6 +1,8 @@
 """Intermediate results in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `scratch_folder`, but the folder is removed as soon as the block ends."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
