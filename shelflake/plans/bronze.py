@@ -31,7 +31,12 @@ def bronze_validation(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def bronze_jsonl_export(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, in_order: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    in_order: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Write the usable bodies as one JSON-lines folder per endpoint; count lines and skipped rows.
 
@@ -40,13 +45,16 @@ def bronze_jsonl_export(
     found in the written files, and the bronze rows that were left out.
 
     Lines carry no time, so a reader can find a product's latest scrape only if they are written `in_order`, oldest
-    first. That costs a sort of all bodies.
+    first. That costs a sort of all bodies. Plain lines take several times the room of bronze; `compress` writes
+    gzip files instead.
     """
     lake = Lake(spark, source_dir, output_dir)
     responses = lake.bronze().where(F.col("endpoint").isin(*ENDPOINTS))
     order = ("scraped_at", "id") if in_order else ()
     with lake.folder(JSON_LINES_EXPORT).commit() as folder:
-        text_files.write_json_lines(responses.where(bronze.is_usable()), "raw_response", "endpoint", folder, order)
+        text_files.write_json_lines(
+            responses, "raw_response", "endpoint", folder, order, keep=bronze.is_usable(), compress=compress
+        )
         for endpoint in ENDPOINTS:
             filesystem.make_folder(spark, f"{folder}/endpoint={endpoint}")
         if in_order:

@@ -74,12 +74,12 @@ def jsonl_silver_run(spark: SparkSession, source_dir: str, output_dir: str | Non
 def bronze_export_to_silver(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export bronze as JSON lines, build the three file-based tables from that export, and sum them up by product.
 
-    The export is written in order of time, so the latest scrape wins. Returns one row per product id that the
-    bodies name: whether it has a detail and statistics, their main figures, and the number and likes of its
+    The export is written as gzip files in order of time, so the latest scrape wins. Returns one row per product id
+    that the bodies name: whether it has a detail and statistics, their main figures, and the number and likes of its
     reviews. Reviews whose page names no product form one row without an id.
     """
     lake = Lake(spark, source_dir, output_dir)
-    bronze_jsonl_export(spark, source_dir, lake.output_dir, in_order=True)
+    bronze_jsonl_export(spark, source_dir, lake.output_dir, in_order=True, compress=True)
     export = lake.folder(JSON_LINES_EXPORT).latest()
     builds = (partial(_build, lake, name, _exported_lines(spark, export, name)) for name in _TABLES)
     return dumps.product_summary(*(stored for stored, _ in run_together(spark, *builds)))

@@ -20,6 +20,8 @@ _CSV_DIALECT = {
 }
 # A CSV file with line breaks inside its values is read by one task, so no file may grow large.
 _CSV_ROWS_PER_FILE = 1_000_000
+# A task sorts so much text without spilling it to disk.
+_SORTED_BYTES_PER_TASK = 64 * 2**20
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -39,14 +41,28 @@ def json_line(document: str) -> Column:
     return F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
-def write_json_lines(rows: DataFrame, document: str, group: str, folder: str, order: Sequence[str] = ()) -> None:
+def write_json_lines(
+    rows: DataFrame,
+    document: str,
+    group: str,
+    folder: str,
+    order: Sequence[str] = (),
+    *,
+    keep: Column | str = "true",
+    compress: bool = False,
+) -> None:
     """Write the valid JSON texts of column `document`, one per line, to a subfolder per `group`.
 
-    With `order`, the lines of a group are sorted across its files, taken by name.
+    With `order`, the lines of a group are sorted across its files, taken by name, and the number of tasks
+    follows the size of the texts. That is measured before the filter `keep`, which may be costly. With `compress`,
+    the files are gzip.
     """
+    kept, codec = rows.where(keep), "gzip" if compress else None
     if order:
-        rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    rows.select(group, json_line(document)).write.partitionBy(group).text(folder)
+        size = rows.agg(F.sum(F.octet_length(document))).first()[0] or 0
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // _SORTED_BYTES_PER_TASK + 1)
+        kept = kept.repartitionByRange(tasks, group, *order).sortWithinPartitions(group, *order)
+    kept.select(group, json_line(document)).write.partitionBy(group).text(folder, compression=codec)
 
 
 def count_json_lines(spark: SparkSession, folder: str, group: str) -> DataFrame:

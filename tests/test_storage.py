@@ -1,6 +1,7 @@
 """Stored tables, exchange formats and the scratch folder."""
 
 import csv
+import gzip
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -118,6 +119,25 @@ def test_exported_lines_equal_the_bodies_and_feed_the_file_based_job(spark, tmp_
     assert rows(dumps.jsonl_silver_products(spark, str(tmp_path)).select("product_id", "price")) == [(7, 20.0)]
 
 
+def test_the_export_for_silver_is_compressed_and_in_order_of_time(spark, tmp_path, output_dir):
+    bodies = [detail(price, "Home", id=7, spec="steel, 2 l, ž " * 1000) for price in range(30)]
+    responses = [response(30 - at, 7, "productDetail", body, at) for at, body in enumerate(bodies)]
+    source = write_tables(tmp_path / "raw", bronze_raw_responses=responses[::-1])
+    assert rows(dumps.bronze_export_to_silver(spark, source, output_dir).select("product_id", "price")) == [(7, 29.0)]
+    stored = b"".join(part.read_bytes() for part in sorted(Path(output_dir).glob("bronze_jsonl/*/*/part-*")))
+    assert len(stored) < len(json.dumps(bodies)) / 10
+    assert list(map(json.loads, gzip.decompress(stored).splitlines())) == bodies
+
+
+def test_more_text_is_sorted_by_more_tasks(cluster_like, output_dir, monkeypatch):
+    monkeypatch.setattr(text_files, "_SORTED_BYTES_PER_TASK", 1000)
+    table = cluster_like.range(10_000, 16_000).selectExpr("id", "string(id) AS body", "'a' AS kind")
+    text_files.write_json_lines(table, "body", "kind", output_dir, ["id"])
+    parts = [part.read_text() for part in sorted(Path(output_dir).glob("kind=a/part-*"))]
+    assert max(map(len, parts)) < 2500
+    assert list(map(int, "".join(parts).split())) == list(range(10_000, 16_000))
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     stored = scratch.materialize(spark.range(3))
