@@ -1,7 +1,9 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+# Spark reads the setting when it plans a write and again when it runs it, so no thread may reset it in between.
+_open_files_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to the jobs. Without `master` the one given to spark-submit applies."""
@@ -41,6 +48,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def unsorted_subfolders(spark: SparkSession) -> Iterator[None]:
+    """Let a `partitionBy` write in the block keep a file open per subfolder, instead of sorting each task's rows.
+
+    A task then holds one write buffer per subfolder, not its whole uncompressed input. It falls back on the sort
+    if it meets more than a few subfolders. A limit that the session has chosen applies instead.
+    """
+    with _open_files_lock:
+        is_chosen = spark.conf.get(_OPEN_FILES, None) is not None
+        if not is_chosen:
+            spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+        try:
+            yield
+        finally:
+            if not is_chosen:
+                spark.conf.unset(_OPEN_FILES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

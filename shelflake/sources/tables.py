@@ -13,13 +13,14 @@ new ones are all there. A table takes one writer at a time.
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import KeySet, split_by_keys
 from shelflake.operators.ranking import latest_per_key
+from shelflake.session import unsorted_subfolders
 from shelflake.sources import filesystem
 from shelflake.sources.literals import literal_table
 from shelflake.sources.schemas import TableSpec
@@ -63,7 +64,7 @@ class OutputFolder:
 
     def write(self, rows: DataFrame, kind: str = SNAPSHOT, partition_by: Sequence[str] = ()) -> DataFrame:
         """Commit `rows` as Parquet and return them as read from the new files."""
-        with self.commit(kind) as folder:
+        with self.commit(kind) as folder, unsorted_subfolders(rows.sparkSession) if partition_by else nullcontext():
             rows.write.partitionBy(*partition_by).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 

@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import strip_space
+from shelflake.session import unsorted_subfolders
 
 # Quotes are doubled as in RFC 4180 and nothing is trimmed. The fixed line separator stops the parser from
 # rewriting a CR LF inside a value.
@@ -62,7 +64,8 @@ def write_json_lines(
         size = rows.agg(F.sum(F.octet_length(document))).first()[0] or 0
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // _SORTED_BYTES_PER_TASK + 1)
         kept = kept.repartitionByRange(tasks, group, *order).sortWithinPartitions(group, *order)
-    kept.select(group, json_line(document)).write.partitionBy(group).text(folder, compression=codec)
+    with nullcontext() if order else unsorted_subfolders(rows.sparkSession):
+        kept.select(group, json_line(document)).write.partitionBy(group).text(folder, compression=codec)
 
 
 def count_json_lines(spark: SparkSession, folder: str, group: str) -> DataFrame:

@@ -15,7 +15,8 @@ from shelflake.operators.joins import lookup
 from shelflake.operators.ranking import latest_per_key, top_per_group
 from shelflake.operators.sequences import with_runs
 from shelflake.plans import bronze, catalog, discovery, ingest, loads, pricing, profile, reviews
-from shelflake.sources.schemas import BRONZE
+from shelflake.sources.schemas import BRONZE, ENDPOINTS
+from tests.support import response, write_tables
 
 # Jobs that are a single plan, with the number of endpoints that they read.
 ENDPOINTS_READ = {
@@ -91,6 +92,16 @@ def test_compaction_never_sorts_the_bodies(cluster_like, tiny_dir):
     assert not any("Sort" in step and "raw_response" in step for step in plan.splitlines())
 
 
+@pytest.mark.parametrize("job", [bronze.bronze_validation, bronze.bronze_jsonl_export], ids=lambda job: job.__name__)
+def test_bodies_reach_their_subfolders_without_a_sort(spark, tmp_path, output_dir, job):
+    responses = [response(number, 1, ENDPOINTS[number % 3], "{}" if number % 4 else None) for number in range(24)]
+    job(spark, write_tables(tmp_path / "raw", bronze_raw_responses=responses), output_dir)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and output_dir in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_reports_on_stored_layers_do_not_touch_bronze(spark, tiny_dir, output_dir):
     loads.medallion_full_refresh(spark, tiny_dir, output_dir)
     for job in (profile.price_by_section, reviews.review_monthly_trend):
