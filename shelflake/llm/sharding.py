@@ -40,13 +40,14 @@ def assign_shards(rows: DataFrame, n_shards: int, *, key: str = "doc_id", seed:
     return placed.select(row.alias("row")).select("row.*")
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
+def write_shards(sharded: DataFrame, folder: str, *, compression: str = "zstd") -> None:
     """Write the result of `assign_shards` to a new folder, with one subfolder per shard.
 
     A shard is written by many tasks. Its files, taken in the order of their names, hold its slots in order.
+    Texts take about a third less room with zstd than with Spark's default, snappy.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    ordered.write.partitionBy("shard").parquet(folder, compression=compression)
 
 
 def permute(number: Column, count: int, seed: int) -> Column:

@@ -63,6 +63,18 @@ def test_written_shards_hold_their_slots_in_order(cluster_like, tmp_path):
     assert [row.slot for part in parts for row in cluster_like.read.parquet(part).collect()] == list(range(45))
 
 
+def test_written_shards_are_smaller_than_with_the_default_codec(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    words = "transform(sequence(1, 2000), n -> concat('word', pmod(hash(id, n), 5000)))"
+    table = session.range(100, numPartitions=2).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    table.write.parquet(str(tmp_path / "plain"))
+    write_shards(assign_shards(table, 2), str(tmp_path / "shards"))
+    sizes = {folder.name: sum(part.stat().st_size for part in folder.rglob("part-*")) for folder in tmp_path.iterdir()}
+    assert sizes["shards"] < 0.75 * sizes["plain"]
+    assert rows(session.read.parquet(str(tmp_path / "shards")).select("doc_id", "text")) == rows(table)
+
+
 def test_an_empty_table_stays_empty_and_shards_are_required(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
     with pytest.raises(ValueError):
